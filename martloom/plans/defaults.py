@@ -1,0 +1,25 @@
+"""The reporting calendar that jobs use unless told otherwise.
+
+No model reads the clock, so a run can always be reproduced. A scheduler passes the dates of its own run.
+"""
+
+from datetime import date, datetime
+
+REPORT_TIME = datetime(2024, 12, 20, 12)
+REPORT_DAY = REPORT_TIME.date()
+
+# When the message backlog is landed on top of the raw tables.
+BACKLOG_LOAD_TIME = datetime(2025, 1, 20)
+
+# When the ad tables were loaded before the present run.
+EARLIER_AD_LOADS = (datetime(2024, 5, 1), datetime(2024, 9, 1))
+
+# When customer snapshots are taken, and the moments at which the history is read back.
+SNAPSHOT_TIMES = (datetime(2024, 4, 1), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 1))
+REVIEW_TIMES = (datetime(2024, 3, 1), datetime(2024, 6, 1), datetime(2024, 12, 1))
+
+# The state that value tiers are compared with.
+MID_YEAR = datetime(2024, 7, 1)
+
+# The day from which buyer models predict: 90 days before the report, so that the outcome is known.
+FORECAST_CUTOFF = date(2024, 9, 21)
