@@ -20,6 +20,18 @@ METRIC_TOPICS = {
 RAW_TABLE_OF_TOPIC = CHANGE_TOPICS | METRIC_TOPICS
 TOPIC_OF_RAW_TABLE = {table: topic for topic, table in RAW_TABLE_OF_TOPIC.items()}
 
+# The primary key of the source table behind each change table.
+PRIMARY_KEYS = {
+    "raw_crm_customers": "customer_id",
+    "raw_crm_contacts": "contact_id",
+    "raw_crm_campaigns": "campaign_id",
+    "raw_crm_campaign_responses": "response_id",
+    "raw_ecom_orders": "order_id",
+    "raw_ecom_order_items": "order_item_id",
+    "raw_ecom_products": "product_id",
+    "raw_ecom_page_views": "page_view_id",
+}
+
 MESSAGE_SCHEMA = (
     "kafka_topic string, kafka_partition int, kafka_offset bigint, "
     "message_key string, message_value string, message_time timestamp_ntz"

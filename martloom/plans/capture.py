@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.feeds import CHANGE_TOPICS, PRIMARY_KEYS
 from martloom.folders import materialize, output_folder
 from martloom.models.replica import Replica
+from martloom.sinks.backfill import backfill_and_follow
 from martloom.sinks.tables import rebuild
 from martloom.sources.change_log import unwrap_changes
+from martloom.sources.databases import read_source_table
 from martloom.sources.tables import read_table
 
 
@@ -24,3 +27,24 @@ def cdc_orders_replica(spark: SparkSession, data_dir: str, *, output_dir: str |
     replica.load_snapshot(messages)
     replica.apply_changes(messages)
     return replica.read()
+
+
+def database_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    crm_url: str,
+    crm_position: int,
+    ecommerce_url: str,
+    ecommerce_position: int,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Read the eight source tables over JDBC, land them, and carry on with the changes logged after the read."""
+    urls = {"crm": crm_url, "ecommerce": ecommerce_url}
+    tables = {}
+    for topic, raw_table in CHANGE_TOPICS.items():
+        source, _, table = topic.partition(".")
+        tables[topic] = read_source_table(spark, urls[source], table, PRIMARY_KEYS[raw_table])
+    positions = {"crm": crm_position, "ecommerce": ecommerce_position}
+    envelopes = read_table(spark, data_dir, "cdc_envelopes")
+    return backfill_and_follow(tables, positions, envelopes, f"{output_folder(spark, output_dir)}/backfill")

@@ -12,6 +12,8 @@ from martloom.operators.joins import stack
 from martloom.quality import offsets
 from martloom.sinks.raw_zone import rejected_messages
 from martloom.sinks.tables import rebuild
+from martloom.sources.avro_messages import as_json_messages
+from martloom.sources.record_schemas import SchemaCatalog
 from martloom.sources.tables import read_table, read_tables, stream_table
 from martloom.streaming.landing import Landing
 
@@ -26,6 +28,16 @@ def raw_landing_stream(
     return Landing(spark, folder).catch_up(stream_table(spark, data_dir, "topic_messages", batch_rows, folder))
 
 
+def avro_landing_stream(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
+) -> DataFrame:
+    """Stream the binary metric topics into their raw tables as JSON, setting undecodable messages aside."""
+    folder = f"{output_folder(spark, output_dir)}/avro_landing"
+    catalog = SchemaCatalog(read_table(spark, data_dir, "record_schemas"))
+    messages = stream_table(spark, data_dir, "avro_messages", batch_rows, folder)
+    return Landing(spark, folder).catch_up(as_json_messages(messages, catalog))
+
+
 def raw_landing_resume(
     spark: SparkSession,
     data_dir: str,

@@ -24,14 +24,24 @@ class MessageLog:
     The stored rows are their own record of what has been seen, so there is no stream state to grow or to
     lose, and no limit on lateness. Offsets rise, so a batch touches few blocks: checking it reads three
     columns of those blocks only, and within them only the row groups that overlap its offsets.
+    A log must always be opened with the same ``offsets_per_block``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str, splits: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        split_by: str,
+        splits: Sequence[str],
+        offsets_per_block: int = OFFSETS_PER_BLOCK,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = no_rows(spark, f"{split_by} string, {schema}")
         self._split_by = split_by
         self._splits = splits
+        self._block = F.expr(f"pmod(kafka_offset DIV {offsets_per_block}, {BLOCKS})")
 
     def create_missing(self) -> None:
         for name in self._splits:
@@ -61,7 +71,7 @@ class MessageLog:
         """The folders that ``rows`` belong in, and a filter for the span of their offsets in each split."""
         spans = (
             rows.groupBy(self._split_by)
-            .agg(F.collect_set(_offset_block()), F.min("kafka_offset"), F.max("kafka_offset"))
+            .agg(F.collect_set(self._block), F.min("kafka_offset"), F.max("kafka_offset"))
             .collect()
         )
         folders, in_reach = set(), F.lit(False)
@@ -75,7 +85,7 @@ class MessageLog:
         counts = Observation()
         per_split = (F.count_if(F.col(self._split_by) == name).alias(name) for name in self._splits)
         arranged = (
-            rows.select(*self._empty.columns, _offset_block().alias("offset_block"))
+            rows.select(*self._empty.columns, self._block.alias("offset_block"))
             .hint("rebalance", self._split_by, "offset_block")
             .sortWithinPartitions(self._split_by, "offset_block", "kafka_offset")
             .observe(counts, *per_split)
@@ -90,7 +100,3 @@ class MessageLog:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
         return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders)).select(self._empty.columns)
-
-
-def _offset_block() -> Column:
-    return F.expr(f"pmod(kafka_offset DIV {OFFSETS_PER_BLOCK}, {BLOCKS})")

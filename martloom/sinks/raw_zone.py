@@ -12,7 +12,7 @@ from martloom.functions.labels import first_label
 from martloom.functions.payloads import is_json, with_computed_once
 from martloom.functions.times import instant, utc_now
 from martloom.operators.joins import stack, union_all
-from martloom.sinks.message_log import MessageLog
+from martloom.sinks.message_log import OFFSETS_PER_BLOCK, MessageLog
 
 RAW_TABLES = tuple(RAW_TABLE_OF_TOPIC.values())
 DEAD_LETTERS = "dead_letters"
@@ -63,8 +63,14 @@ class RawZone:
     their messages do not land again, but they are neither copied nor changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, inherited: Mapping[str, DataFrame] | None = None):
-        self._log = MessageLog(spark, path, RAW_SCHEMA, "raw_table", [*RAW_TABLES, DEAD_LETTERS])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        inherited: Mapping[str, DataFrame] | None = None,
+        offsets_per_block: int = OFFSETS_PER_BLOCK,
+    ):
+        self._log = MessageLog(spark, path, RAW_SCHEMA, "raw_table", [*RAW_TABLES, DEAD_LETTERS], offsets_per_block)
         self._inherited = dict(inherited or {})
 
     def create_missing_tables(self) -> None:

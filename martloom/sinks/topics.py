@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from martloom.operators.joins import lookup
 from martloom.sinks.tables import Table
 
-# ``monotonically_increasing_id`` keeps a row's number within its task in the lower 33 bits.
-_ROW_NUMBER_BITS = 2**33 - 1
+
+def number_in_task() -> Column:
+    """A row's number within its task, from 0: the lower 33 bits of ``monotonically_increasing_id``."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 class Topic:
@@ -31,11 +33,10 @@ class Topic:
         """
         if self._table.exists():
             messages = lookup(messages, self.read().select("pull_id").distinct(), ["pull_id"], "left_anti")
-        row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS)
         numbered = messages.select(
             F.lit(self.name).alias("kafka_topic"),
             F.spark_partition_id().alias("kafka_partition"),
-            (self._next_offset(F.spark_partition_id()) + row_number).alias("kafka_offset"),
+            (self._next_offset(F.spark_partition_id()) + number_in_task()).alias("kafka_offset"),
             F.lit(None).cast("string").alias("message_key"),
             "message_value",
             "message_time",

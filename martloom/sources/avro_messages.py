@@ -88,3 +88,20 @@ def decode_messages(messages: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     """One typed row per distinct metric message."""
     decoded = with_decoded_record(messages.dropDuplicates(list(MESSAGE_ID)), catalog)
     return decoded.select(*MESSAGE_ID, "status", "schema_id", "record.*")
+
+
+def as_json_messages(messages: DataFrame, catalog: SchemaCatalog) -> DataFrame:
+    """A batch or stream of framed messages in the form that the landing sink takes.
+
+    A record becomes JSON with every non-null field of its schema. An unreadable value becomes its status and
+    its bytes in hexadecimal. That is not JSON, so the sink keeps it as a dead letter.
+    """
+    kinds = {field.name: field.kind for schema in catalog.schemas for field in schema.fields}
+    columns = ", ".join(f"`{name}` {'bigint' if kind in ('int', 'long') else kind}" for name, kind in kinds.items())
+    status = F.col("status")
+    value = F.when(status == "ok", F.to_json("record", {"ignoreNullFields": "true"})).when(
+        status != "tombstone", F.concat_ws(": ", status, F.hex("message_value"))
+    )
+    return with_decoded_record(messages, catalog, columns or METRIC_COLUMNS).select(
+        *MESSAGE_ID, F.lit(None).cast("string").alias("message_key"), value.alias("message_value"), "message_time"
+    )

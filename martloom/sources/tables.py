@@ -1,4 +1,4 @@
-"""Input tables stored as ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
+"""Input tables: ``<data_dir>/<name>.parquet``, as one file or a folder of files, or the tables of a raw zone."""
 
 from collections.abc import Iterable
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds import MESSAGE_SCHEMA, RAW_SCHEMA, RAW_TABLE_OF_TOPIC
-from martloom.folders import output_folder
+from martloom.folders import Folder, output_folder
 
 INPUT_SCHEMAS = {
     **dict.fromkeys(RAW_TABLE_OF_TOPIC.values(), RAW_SCHEMA),
@@ -31,7 +31,8 @@ BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    entry, options = _locate(spark, data_dir, name)
+    return spark.read.schema(INPUT_SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{entry}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -46,27 +47,33 @@ def stream_table(
     A batch is made of whole files. If one of those present is over the limit, the files not seen before are
     first cut into smaller ones below ``work_dir``, and the stream reads these.
     """
+    entry, options = _locate(spark, data_dir, name)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    by_size = _stream_files(spark, name, path, maxBytesPerTrigger=BATCH_BYTES)
+    path = f"{data_dir}/{{{entry}}}"
+
+    def stream(source: str, **limit: int) -> DataFrame:
+        return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options, **limit).parquet(source)
+
+    def rows_in_largest_file(source: str) -> int:
+        files = spark.read.schema(INPUT_SCHEMAS[name]).options(**options).parquet(source)
+        return files.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
+
     if batch_rows is None:
-        return by_size
+        return stream(path, maxBytesPerTrigger=BATCH_BYTES)
     if batch_rows < 1:
         raise ValueError("batch_rows must be at least 1.")
-    largest = _rows_in_largest_file(spark, name, path)
+    largest = rows_in_largest_file(path)
     if largest > batch_rows:
         spool = f"{output_folder(spark, work_dir)}/spool"
+        cutting = stream(path, maxBytesPerTrigger=BATCH_BYTES).writeStream.trigger(availableNow=True)
         path = f"{spool}/files"
-        cutting = by_size.writeStream.trigger(availableNow=True).option("maxRecordsPerFile", batch_rows)
-        cutting.start(path, "parquet", checkpointLocation=f"{spool}/progress").awaitTermination()
-        largest = _rows_in_largest_file(spark, name, path)
-    return _stream_files(spark, name, path, maxFilesPerTrigger=max(batch_rows // largest, 1))
-
-
-def _stream_files(spark: SparkSession, name: str, path: str, **limit: int) -> DataFrame:
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**limit).parquet(path)
+        cutting.start(path, "parquet", checkpointLocation=f"{spool}/progress", maxRecordsPerFile=batch_rows).awaitTermination()
+        largest = rows_in_largest_file(path)
+    return stream(path, maxFilesPerTrigger=max(batch_rows // largest, 1))
 
 
-def _rows_in_largest_file(spark: SparkSession, name: str, path: str) -> int:
-    per_file = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).groupBy("_metadata.file_path").count()
-    return per_file.agg(F.max("count")).first()[0] or 1
+def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, bool]]:
+    """The table's file or folder inside ``data_dir``, and the reader options that it needs."""
+    if Folder(spark, data_dir).contains(f"raw_table={name}"):
+        return f"raw_table={name}", {"recursiveFileLookup": True}
+    return f"{name}.parquet", {}
