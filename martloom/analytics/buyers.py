@@ -63,7 +63,8 @@ def with_rfm_scores(profiles: DataFrame) -> DataFrame:
     """
     profiles = materialize(profiles)
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("purchases"), "m_score": F.col("revenue")}
-    histogram = profiles.withColumns(merits).unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
+    measured = profiles.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    histogram = measured.groupBy("measure", "merit").count()
     ranked = in_order(histogram, ["measure"], ["merit"], through=running_sum("count"), buyers=group_sum("count"))
     score = F.expr(f"1 + {SCORE_LEVELS} * (through - count) DIV buyers")
     floors = ranked.groupBy("measure", score).agg(F.min("merit")).collect()

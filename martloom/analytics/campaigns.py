@@ -18,7 +18,9 @@ SPIKE_FACTOR, SPIKE_LOOKBACK_DAYS, SPIKE_LEAST_DAYS = 3, 14, 5
 
 def spend_to_sessions(ads: DataFrame, traffic: DataFrame) -> DataFrame:
     """Ad spend beside paid traffic, per day and campaign name. One aggregate over both replaces an outer join."""
-    spend = ads.selectExpr("ad_date AS activity_date", "lower(campaign_name) AS campaign", "true AS is_ad", "cost", "clicks")
+    spend = ads.selectExpr(
+        "ad_date AS activity_date", "lower(campaign_name) AS campaign", "true AS is_ad", "cost", "clicks"
+    )
     visits = traffic.where(F.col("channel_group").isin(*PAID_CHANNELS)).selectExpr(
         "session_date AS activity_date", "lower(campaign) AS campaign", "false AS is_ad", "sessions", "conversions"
     )
@@ -72,7 +74,9 @@ def acquisition_cost(ads: DataFrame, purchases: DataFrame) -> DataFrame:
         money(F.sum("cost")).alias("ad_spend"),
         money(F.sum("amount")).alias("revenue"),
         F.count_if("is_new").alias("new_buyers"),
-    ).withColumns({"cost_per_new_buyer": ratio("ad_spend", "new_buyers"), "revenue_per_spend": ratio("revenue", "ad_spend")})
+    ).withColumns(
+        {"cost_per_new_buyer": ratio("ad_spend", "new_buyers"), "revenue_per_spend": ratio("revenue", "ad_spend")}
+    )
 
 
 def daily_pacing(ads: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def stage_transitions(customer_changes: DataFrame) -> DataFrame:
 
     The median is exact. It comes from ranking the durations, not from holding them in one aggregate buffer.
     """
-    staged = distinct_versions(customer_changes).select("customer_id", "valid_from", F.col("lifecycle_stage").alias("to_stage"))
+    staged = distinct_versions(customer_changes).selectExpr("customer_id", "valid_from", "lifecycle_stage AS to_stage")
     versions = in_order(staged.dropna(), ["customer_id"], ["valid_from"], from_stage=previous("to_stage"))
     stays = versions.where(~F.col("to_stage").eqNullSafe(F.col("from_stage")))
     moves = (

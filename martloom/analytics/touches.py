@@ -46,7 +46,8 @@ def last_touch(purchases: DataFrame, responses: DataFrame, window_days: int = WI
         .agg(F.collect_list(F.struct("day", *TOUCH_ORDER)).alias("nearby"))
     )
     eligible = F.filter("nearby", lambda touch: F.datediff("order_date", touch["day"]).between(0, window_days))
-    joined = lookup(purchases.withColumn("period", _period("order_date", window_days)), nearby, ["customer_id", "period"])
+    in_periods = purchases.withColumn("period", _period("order_date", window_days))
+    joined = lookup(in_periods, nearby, ["customer_id", "period"])
     return joined.withColumn("touch", F.array_max(eligible)).select(
         "order_id",
         "customer_id",

@@ -32,6 +32,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def required_options(job: Callable[..., DataFrame]) -> list[str]:
+    return [option.name for option in _options(job) if option.default is option.empty]
+
+
+def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martloom", description="Marketing analytics jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -40,9 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                command.add_argument(f"--{option.name.replace('_', '-')}", **_argument_settings(option))
+        for option in _options(job):
+            command.add_argument(f"--{option.name.replace('_', '-')}", **_argument_settings(option))
     return parser
 
 

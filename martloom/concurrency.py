@@ -15,3 +15,8 @@ def run_together(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
     """Run every step to its end, whether or not others fail. ``result()`` returns or raises a step's outcome."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         return {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+
+
+def results_of(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+    """Run every step to its end and return the results, or raise the first step's error."""
+    return {name: outcome.result() for name, outcome in run_together(spark, steps).items()}

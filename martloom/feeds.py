@@ -136,6 +136,7 @@ PAGE_VIEW_FIELDS = {"visitor_id": "string", "viewed_at": "timestamp_ntz"}
 
 MODELLED_TABLES = tuple(PAYLOAD_FIELDS)
 MODELLED_CHANGE_TABLES = tuple(table for table in MODELLED_TABLES if table in CHANGE_TOPICS.values())
+AD_TABLES = ("raw_google_ads", "raw_fb_ads")
 
 
 def payload_fields(raw_table: str, *names: str) -> dict[str, str]:

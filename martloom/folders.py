@@ -76,6 +76,13 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
+    def has_subfolder(self, name: str) -> bool:
+        return self._file_system.isDirectory(self._child(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def create_subfolder(self, name: str) -> None:
         self._file_system.mkdirs(self._child(name))
 

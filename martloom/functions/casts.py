@@ -8,9 +8,9 @@ depend on neither the ANSI mode nor the session time zone.
 TEMPORAL_TYPES = ("date", "timestamp_ntz")
 
 _NUMBER = "^[-+0-9.eE]+$"
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_COMPACT_DAY = "(?!0000)[0-9]{8}"
-_UTC_TIME = "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+]00:00)?"
+# Year, separator, month and day. The separator is a dash in both places or in neither.
+_DAY = r"(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+_UTC_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+]00:00)?)?"
 
 # The years 1 to 9999, counted from 1970 in days and in microseconds.
 _EPOCH_DAYS = "-719162 AND 2932896"
@@ -35,27 +35,24 @@ def read_as(value: str, sql_type: str) -> str:
         number = f"try_cast({text} AS double)"
         return f"CASE WHEN abs({number}) < double('Infinity') AND {text} RLIKE '{_NUMBER}' THEN {number} END"
     if sql_type == "date":
-        days = _epoch_count(value, _EPOCH_DAYS)
-        return f"coalesce({day_from_text(text)}, date_from_unix_date(CAST({days} AS int)))"
+        days = f"CAST({_epoch_count(value, _EPOCH_DAYS)} AS int)"
+        return _by_json_kind(value, f"date_from_unix_date({days})", day_from_text(text))
     if sql_type == "timestamp_ntz":
-        micros = _epoch_count(value, _EPOCH_MICROS)
-        return (
-            f"CASE WHEN {text} RLIKE '^{_DAY}({_UTC_TIME})?$' THEN try_cast({text} AS timestamp_ntz) "
-            f"ELSE TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * {micros} END"
-        )
+        elapsed = f"INTERVAL '0.000001' SECOND * {_epoch_count(value, _EPOCH_MICROS)}"
+        spelled = f"try_cast(regexp_extract({text}, '^{_UTC_TIME}$', 0) AS timestamp_ntz)"
+        return _by_json_kind(value, f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {elapsed}", spelled)
     raise ValueError(f"A JSON value cannot be read as {sql_type}.")
 
 
 def day_from_text(text: str) -> str:
     """The real day that the SQL expression ``text`` spells as ``yyyy-MM-dd`` or ``yyyyMMdd``."""
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return (
-        f"CASE WHEN {text} RLIKE '^{_DAY}$' THEN try_cast({text} AS date) "
-        f"WHEN {text} RLIKE '^{_COMPACT_DAY}$' THEN try_cast({dashed} AS date) END"
-    )
+    return f"try_cast(regexp_replace(regexp_extract({text}, r'^{_DAY}$', 0), r'{_DAY}', '$1-$3-$4') AS date)"
+
+
+def _by_json_kind(variant: str, if_integer: str, otherwise: str) -> str:
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', {if_integer}, {otherwise})"
 
 
 def _epoch_count(variant: str, valid_range: str) -> str:
     count = f"try_cast({variant} AS bigint)"
-    is_integer = f"schema_of_variant({variant}) = 'BIGINT'"
-    return f"CASE WHEN {is_integer} AND {count} BETWEEN {valid_range} THEN {count} END"
+    return f"CASE WHEN {count} BETWEEN {valid_range} THEN {count} END"

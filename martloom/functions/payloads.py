@@ -22,6 +22,11 @@ def _followed_by(source: str, mark: str) -> Column:
     return F.concat(F.lit("["), source, F.lit(f",{mark}]"))
 
 
+def _objects(source: str, fields: Mapping[str, str]) -> Column:
+    members = ", ".join(f"`{field}` {held_as}" for field, held_as in {**fields, _END_MARK: "int"}.items())
+    return F.from_json(_followed_by(source, f'{{"{_END_MARK}":1}}'), f"array<struct<{members}>>", _STANDARD_JSON)
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its result.
 
@@ -33,8 +38,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def is_json(source: str) -> Column:
     """Whether the column holds exactly one JSON value, of any kind. Never null."""
-    parsed = F.from_json(_followed_by(source, f'"{_END_MARK}"'), "array<string>", _STANDARD_JSON)
-    return F.get(parsed, 1).eqNullSafe(_END_MARK)
+    # Nearly all values are objects, which can be checked without copying anything out of them.
+    as_object = F.get(_objects(source, {}), 1)[_END_MARK]
+    as_text = F.get(F.from_json(_followed_by(source, f'"{_END_MARK}"'), "array<string>", _STANDARD_JSON), 1)
+    return as_object.eqNullSafe(1) | as_text.eqNullSafe(_END_MARK)
 
 
 def opening_character(source: str) -> Column:
@@ -54,9 +61,7 @@ def with_object(rows: DataFrame, source: str, name: str, fields: Mapping[str, st
 
     ``fields`` maps the wanted top-level fields to ``string`` or ``variant``; all others are skipped unread.
     """
-    members = ", ".join(f"`{field}` {held_as}" for field, held_as in {**fields, _END_MARK: "int"}.items())
-    text = _followed_by(source, f'{{"{_END_MARK}":1}}')
-    parsed = with_computed_once(rows, name, F.from_json(text, f"array<struct<{members}>>", _STANDARD_JSON))
+    parsed = with_computed_once(rows, name, _objects(source, fields))
     return parsed.withColumn(name, F.expr(f"IF(get({name}, 1).{_END_MARK} = 1, get({name}, 0), NULL)"))
 
 

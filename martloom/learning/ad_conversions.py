@@ -32,7 +32,7 @@ def expected_conversions(ads: DataFrame) -> DataFrame:
     overall = ad_sets.agg(F.try_divide(F.sum("conversions"), F.sum("clicks"))).first()[0] or 0.0
     rates = ad_sets.select(*_LEVELS[-1], F.lit(overall).alias("rate"))
     for level in _LEVELS:
-        evidence = ad_sets.groupBy(*level).agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"))
+        evidence = ad_sets.groupBy(*level).agg(*(F.sum(name).alias(name) for name in ("clicks", "conversions")))
         surprise = (F.col("conversions") + _PRIOR_CONVERSIONS) / (F.col("rate") * F.col("clicks") + _PRIOR_CONVERSIONS)
         rates = lookup(rates, evidence, level).select(*_LEVELS[-1], (F.col("rate") * surprise).alias("rate"))
     expected = (F.col("clicks") * F.col("rate")).alias("expected_conversions")

@@ -45,10 +45,9 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int = HORI
 def churn_chances(histories: DataFrame) -> DataFrame:
     """A logistic regression for the buyers who make no purchase within the horizon."""
     churned = F.col("next_purchases") == 0
-    probability = _fitted_mean(histories, churned.cast("double"), "binomial")
-    return histories.select(
-        "buyer", "purchases", "revenue", "recency_days", churned.alias("churned"), "holdout", probability.alias("churn_probability")
-    )
+    probability = _fitted_mean(histories, churned.cast("double"), "binomial").alias("churn_probability")
+    record = ("buyer", "purchases", "revenue", "recency_days")
+    return histories.select(*record, churned.alias("churned"), "holdout", probability)
 
 
 def revenue_forecast(histories: DataFrame) -> DataFrame:
@@ -89,6 +88,7 @@ def _fitted_mean(histories: DataFrame, label: Column, family: str) -> Column:
         return F.lit(0.5 if lowest is None else lowest)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = GeneralizedLinearRegression(family=family, regParam=_PRIOR_BUYERS / buyers, tol=1e-4).fit(vectors)
-    linear = sum((value * float(weight) for value, weight in zip(features.values(), model.coefficients)), F.lit(model.intercept))
+    terms = (value * float(weight) for value, weight in zip(features.values(), model.coefficients))
+    linear = sum(terms, F.lit(model.intercept))
     odds = F.exp(F.least(linear, F.lit(_LARGEST_LINEAR_TERM)))
     return odds / (1 + odds) if family == "binomial" else odds

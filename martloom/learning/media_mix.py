@@ -91,7 +91,8 @@ def _baseline_terms(days: pd.DataFrame) -> np.ndarray:
     day_no = days.index.to_numpy()
     season = 2 * np.pi * day_no / 365.25
     traffic = days["unpaid_sessions"] / (days["unpaid_sessions"].abs().max() or 1.0)
-    return np.column_stack([np.eye(7)[day_no % 7], np.linspace(-1, 1, len(days)), np.sin(season), np.cos(season), traffic])
+    weekday, trend = np.eye(7)[day_no % 7], np.linspace(-1, 1, len(days))
+    return np.column_stack([weekday, trend, np.sin(season), np.cos(season), traffic])
 
 
 def _fit(design: np.ndarray, revenue: np.ndarray) -> np.ndarray:

@@ -18,7 +18,9 @@ def with_segments(profiles: DataFrame, segments: int, seed: int = 1) -> DataFram
     profiles = materialize(profiles)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = profiles.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    coordinates = [(value - mean) / spread for value, (mean, spread) in zip(logs, moments) if (spread or 0) > _NO_SPREAD]
+    coordinates = [
+        (value - mean) / spread for value, (mean, spread) in zip(logs, moments) if (spread or 0) > _NO_SPREAD
+    ]
     if not coordinates:
         return profiles.withColumn("segment_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))

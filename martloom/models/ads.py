@@ -1,6 +1,6 @@
 """Ad performance across both platforms: per record, per day and per campaign."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import LOAD_ORDER
@@ -45,7 +45,7 @@ def unified_performance(reports: DataFrame) -> DataFrame:
     return with_efficiency_ratios(reports.select("ad_date", *_SERIES, *AD_MEASURES, "frequency", "platform"))
 
 
-def daily_performance(reports: DataFrame) -> DataFrame:
+def daily_performance(reports: DataFrame, *further_aggregates: Column) -> DataFrame:
     """The daily ad fact. Names are part of its grain, so a campaign renamed between pulls gives two rows."""
     totals = reports.groupBy("ad_date", "platform", *_SERIES).agg(
         F.sum("impressions").alias("impressions"),
@@ -54,6 +54,7 @@ def daily_performance(reports: DataFrame) -> DataFrame:
         exact_sum("conversions").alias("conversions"),
         exact_sum("conversion_value").alias("conversion_value"),
         F.sum("reach").alias("reach"),
+        *further_aggregates,
     )
     return with_efficiency_ratios(totals)
 
@@ -90,7 +91,7 @@ def campaign_roi(ads: DataFrame) -> DataFrame:
 def newest_pulls(reports: DataFrame) -> DataFrame:
     """The newest record of each day and ad set. Pulls overlap, so adding up all of them counts days twice."""
     newest = latest_per_key(reports.dropna(subset=AD_KEY), AD_KEY, PULL_ORDER)
-    return newest.select(*AD_KEY, *AD_NAMES, *AD_MEASURES, "extracted_at")
+    return newest.select(*AD_KEY, *AD_NAMES, *AD_MEASURES, *PULL_ORDER)
 
 
 def distinct_pulls(reports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.times import instant
 from martloom.models import ads, customers, history, purchases, staging, traffic
-from martloom.sources.tables import read_table
+from martloom.sources.tables import read_for_parsing
 
 STAGING_VIEWS: dict[str, Callable[["Models"], DataFrame]] = {
     "stg_crm_customers": lambda models: models.customers(),
@@ -38,7 +38,7 @@ class Models:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, **options: bool) -> "Models":
-        return cls(partial(read_table, spark, data_dir), **options)
+        return cls(partial(read_for_parsing, spark, data_dir), **options)
 
     def loaded_before(self, cutoff: datetime | None) -> "Models":
         """The models as a run at ``cutoff`` saw them, or as they are for None. The filter reaches the scan."""
@@ -52,6 +52,9 @@ class Models:
         view.createOrReplaceTempView(name)
         return view
 
+    def changes(self, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
+        return staging.changes(self.raw(raw_table), raw_table, fields)
+
     def customers(self, fields: Sequence[str] = ()) -> DataFrame:
         return staging.customers(self.raw("raw_crm_customers"), fields, drop_deleted=self.drop_deleted)
 

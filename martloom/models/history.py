@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds import LOAD_ORDER
-from martloom.functions.times import utc_now
+from martloom.functions.times import day_of, instant, utc_now
 from martloom.models import staging
 from martloom.operators.latest import latest_per_key
 from martloom.operators.versions import chain_versions, snapshot_changes
-from martloom.sinks.tables import KeyedTable
+from martloom.sinks.tables import KeyedTable, time_label
 
 TRACKED_FIELDS = ("email", "company", "industry", "segment", "lifecycle_stage", "lead_source")
 VERSION_KEY = ("customer_id", "valid_from")
@@ -39,16 +39,34 @@ class Snapshot:
     :func:`~martloom.operators.versions.snapshot_changes` explains the merge and its two options.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, *, close_missing: bool = False, no_overlap: bool = False):
-        self._key, self._close_missing, self._no_overlap = key, close_missing, no_overlap
-        self._table = KeyedTable(spark, path, [key, "version_no"])
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, *, close_deleted: bool = False, no_overlap: bool = False
+    ):
+        self._key, self._close_deleted, self._no_overlap = key, close_deleted, no_overlap
+        # A run adds at most one version to a key, so no key is hot.
+        self._table = KeyedTable(spark, path, [key, "version_no"], shuffle_by=[key])
+
+    def take(self, change_rows: DataFrame, run_time: datetime) -> None:
+        """Record the source as its change feed showed it at ``run_time``.
+
+        A key without new rows cannot have changed, so only the rows loaded since the last run are parsed.
+        """
+        (last_load_day,) = self._table.greatest(day_of("loaded_at"))
+        recent = staging.loaded_since(change_rows, last_load_day).where(F.col("loaded_at") < instant(run_time))
+        latest = latest_per_key(recent.dropna(subset=self._key), [self._key], LOAD_ORDER)
+        state = latest.drop("kafka_offset", "kafka_partition")
+        self.merge(state if self._close_deleted else state.drop("deleted"), run_time)
 
     def merge(self, state: DataFrame, run_time: datetime | None = None) -> None:
-        """Record the source as it stands now, or stood at ``run_time``. A run time is recorded only once."""
-        stored = self._table.read() if self._table.exists() else None
-        close_missing_at = (run_time or utc_now()) if self._close_missing else None
-        changes = snapshot_changes(state, stored, self._key, close_missing_at=close_missing_at, no_overlap=self._no_overlap)
-        self._table.upsert(changes, f"{run_time:%Y%m%d-%H%M%S-%f}" if run_time else "")
+        """Record rows as they stand now, or stood at ``run_time``. A run time is recorded only once."""
+        changes = snapshot_changes(
+            state,
+            self._table.read() if self._table.exists() else None,
+            self._key,
+            close_deleted_at=(run_time or utc_now()) if self._close_deleted else None,
+            no_overlap=self._no_overlap,
+        )
+        self._table.upsert(changes, time_label(run_time))
 
     def read(self) -> DataFrame:
         """All versions, each with a surrogate key ``scd_id``."""

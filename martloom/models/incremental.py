@@ -1,12 +1,17 @@
-"""Stored daily ad tables that each run extends instead of rebuilding."""
+"""Stored daily ad tables that each run extends instead of rebuilding.
+
+Their rows remember when their records were loaded, so a run parses only the raw rows that are new to it.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.times import month_of
+from martloom.functions.times import day_of, month_of
 from martloom.models import ads
+from martloom.models.staging import loaded_since
+from martloom.operators.joins import union_all
 from martloom.sinks.tables import KeyedTable, Table
 
 
@@ -15,28 +20,33 @@ def by_ad_month() -> dict[str, Column]:
     return {"ad_month": month_of("ad_date")}
 
 
-def _latest_day(table: Table) -> date | None:
-    return table.read().agg(F.max("ad_date")).first()[0] if table.exists() else None
-
-
 class AppendedAdFact:
     """The daily ad fact, to which a run adds only the days after the latest stored one.
 
-    Stored days never change, so records that arrive late or restate such a day are left out.
+    Stored days never change, so records that arrive late or restate such a day are left out until the
+    table is rebuilt.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, partition_by=by_ad_month())
 
     def load(self, reports: DataFrame) -> None:
-        latest_day = _latest_day(self._table)
+        latest_day, last_load_day = self._table.greatest("ad_date", "load_day")
         if latest_day is None:
-            self._table.replace(ads.daily_performance(reports))
+            self.rebuild(reports)
         else:
-            self._table.append(ads.daily_performance(reports.where(F.col("ad_date") > latest_day)))
+            later_days = loaded_since(reports, last_load_day).where(F.col("ad_date") > latest_day)
+            self._table.append(self._days(later_days))
+
+    def rebuild(self, reports: DataFrame) -> None:
+        self._table.replace(self._days(reports))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("load_day")
+
+    @staticmethod
+    def _days(reports: DataFrame) -> DataFrame:
+        return ads.daily_performance(reports, F.max(day_of("loaded_at")).alias("load_day"))
 
 
 class RestatedAdFact:
@@ -46,12 +56,26 @@ class RestatedAdFact:
         # Days before the lookback are never written again, not even to compact the table.
         self._table = KeyedTable(spark, path, ads.AD_KEY, partition_by=by_ad_month(), compact_after=None)
 
-    def load(self, reports: DataFrame, run_no: int, lookback_days: int) -> None:
-        """Take the days after the latest stored one less ``lookback_days``. A run number loads only once."""
-        latest_day = _latest_day(self._table)
+    def load(self, reports: DataFrame, lookback_days: int, run_name: str = "") -> None:
+        """Take the days after the latest stored one less ``lookback_days``. A named run loads only once."""
+        if lookback_days < 0:
+            raise ValueError("lookback_days cannot be negative.")
+        latest_day, last_load_day, last_run = self._table.greatest(
+            "ad_date", day_of("loaded_at"), F.struct("last_run", "lookback_days")
+        )
         if latest_day is not None:
-            reports = reports.where(F.col("ad_date") > F.date_sub(F.lit(latest_day), lookback_days))
-        self._table.upsert(ads.newest_pulls(reports).withColumn("last_run", F.lit(run_no)), f"run-{run_no}")
+            # A longer lookback reaches days whose late records the earlier runs passed over.
+            unseen = reports if lookback_days > last_run.lookback_days else loaded_since(reports, last_load_day)
+            reports = self._candidates(unseen, latest_day, lookback_days)
+        run = {"last_run": F.lit(self._table.write_count() + 1), "lookback_days": F.lit(lookback_days)}
+        self._table.upsert(ads.newest_pulls(reports).withColumns(run), run_name)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select(*ads.AD_KEY, *ads.AD_NAMES, *ads.AD_MEASURES, "extracted_at", "last_run")
+
+    def _candidates(self, unseen: DataFrame, latest_day: date, lookback_days: int) -> DataFrame:
+        """The new records of the revisited days, and the stored ones that they compete with."""
+        horizon = F.date_sub(F.lit(latest_day), lookback_days)
+        revisited = F.col("ad_date") > horizon
+        stored = self._table.read(revisited & (F.col("ad_month") >= month_of(horizon)))
+        return union_all([unseen.where(revisited), stored])

@@ -1,12 +1,14 @@
 """Staging: raw JSON rows become typed rows, and change feeds become current state."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import LOAD_ORDER, payload_fields
 from martloom.functions.payloads import read_payload
+from martloom.functions.times import instant
 from martloom.operators.latest import latest_per_key
 
 GOOGLE_PLATFORM = "google_ads"
@@ -16,6 +18,19 @@ PLATFORMS = (GOOGLE_PLATFORM, FACEBOOK_PLATFORM)
 # Columns that only serve to choose between overlapping pulls.
 _PULL_DETAILS = ("extracted_at", "kafka_offset", "kafka_partition")
 
+# Landing stamps a batch before it commits it, so a row can turn up this long after its load time.
+LONGEST_LANDING = timedelta(days=1)
+
+
+def loaded_since(rows: DataFrame, last_load_day: date | None) -> DataFrame:
+    """The rows that a run which saw a load of ``last_load_day`` may have missed; all rows for None.
+
+    The filter reaches the Parquet scan, so an incremental run neither reads nor parses the older files.
+    """
+    if last_load_day is None:
+        return rows
+    return rows.where(F.col("loaded_at") >= instant(last_load_day) - LONGEST_LANDING)
+
 
 def changes(raw: DataFrame, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
     """Every row of a change table: its payload fields, ``deleted`` and its place in the load order.

@@ -65,6 +65,7 @@ def _add_sat_out_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
         "transform(array_except(sat_out_b, sat_out_a), basket -> named_struct('basket', basket, 'item', item_a)))"
     )
     pair = ["item_a", "item_b", "baskets_a", "baskets_b", "counted"]
-    probed = lookup(pairs.select(*pair, F.inline_outer(probes)), members.withColumn("found", F.lit(1)), ["basket", "item"])
+    found = members.withColumn("found", F.lit(1))
+    probed = lookup(pairs.select(*pair, F.inline_outer(probes)), found, ["basket", "item"])
     totals = probed.groupBy(*pair).agg((F.col("counted") + F.count("found")).alias("baskets_both"))
     return totals.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")

@@ -30,9 +30,8 @@ def win_probabilities(
     # Staying in a state delays the outcome without changing it.
     leaving = steps.where(~F.col("state").eqNullSafe(F.col("next_state")))
     totals = leaving.groupBy("state").agg(F.sum("steps").alias("total"))
-    moves = materialize(
-        lookup(leaving, totals, ["state"]).selectExpr("state", "next_state", "steps / total AS share", "wins / total AS win")
-    )
+    shares = ("steps / total AS share", "wins / total AS win")
+    moves = materialize(lookup(leaving, totals, ["state"]).selectExpr("state", "next_state", *shares))
     solve = _solve_in_memory if moves.count() <= most_in_memory else _solve_distributed
     return solve(moves, blocked)
 

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.arithmetic import or_zero
 from martloom.functions.times import instant
 from martloom.operators.latest import latest_per_key
 from martloom.operators.ordered import following, in_order, position
 
+VERSION_COLUMNS = ("version_no", "valid_from", "valid_to", "closed_by")
+
 
 def chain_versions(versions: DataFrame, key: str) -> DataFrame:
     """Add ``version_no`` and ``valid_to`` to rows that are unique by ``key`` and ``valid_from``."""
@@ -28,46 +31,49 @@ def snapshot_changes(
     history: DataFrame | None,
     key: str,
     *,
-    close_missing_at: datetime | None = None,
+    close_deleted_at: datetime | None = None,
     no_overlap: bool = False,
 ) -> DataFrame:
     """The versions that one snapshot run opens or closes, to be upserted by ``key`` and ``version_no``.
 
-    ``state`` is the source as it stands, with an ``updated_at`` column; the job fails if it holds a key
-    twice. A key without an open version gains one. A later ``updated_at`` closes the open version and
-    opens the next. With ``close_missing_at``, keys that have left the source are closed at that time.
+    ``state`` holds the present row, with its ``updated_at``, of every key that may have changed; the job
+    fails if it holds a key twice. A key without an open version gains one. A later ``updated_at`` closes the
+    open version and opens the next. With ``close_deleted_at``, the column ``deleted`` marks the keys that
+    have left the source, and their versions are closed at that time.
 
     A key that returns opens at its ``updated_at``, which may lie before the end of its last version;
     ``no_overlap`` moves the start up to that end.
     """
+    fields = [name for name in state.columns if close_deleted_at is None or name != "deleted"]
+    present = F.lit(True) if close_deleted_at is None else ~F.col("incoming.deleted")
     incoming = _one_row_per_key(state, key)
-    opened = {
-        "version_no": F.lit(1),
-        "valid_from": F.col("incoming.updated_at"),
-        "valid_to": F.lit(None).cast("timestamp_ntz"),
-        "closed_by": F.lit(None).cast("string"),
-    }
-    if history is None:
-        return incoming.select("incoming.*", *(value.alias(name) for name, value in opened.items()))
+    updated_at = F.col("incoming.updated_at")
 
-    last = latest_per_key(history, [key], ["version_no"]).select(key, F.struct(*state.columns, *opened).alias("last"))
-    present = F.col("incoming").isNotNull()
-    is_open = F.col("last").isNotNull() & F.col("last.closed_by").isNull()
-    updated = is_open & (F.col("incoming.updated_at") > F.col("last.updated_at"))
+    def opened(version_no: Column, valid_from: Column) -> Column:
+        return F.struct(
+            *(f"incoming.{name}" for name in fields),
+            version_no.alias("version_no"),
+            valid_from.alias("valid_from"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+            F.lit(None).cast("string").alias("closed_by"),
+        )
 
-    opened["version_no"] = F.coalesce("last.version_no", F.lit(0)) + 1
-    if no_overlap:
-        opened["valid_from"] = F.greatest("incoming.updated_at", "last.valid_from", "last.valid_to")
-    next_version = F.struct("incoming.*", *(value.alias(name) for name, value in opened.items()))
+    def closed(valid_to: Column, reason: str) -> Column:
+        return F.col("last").withField("valid_to", valid_to).withField("closed_by", F.lit(reason))
 
-    def closed(at, reason):
-        return F.col("last").withField("valid_to", at).withField("closed_by", F.lit(reason))
+    if history is None:
+        return incoming.where(present).select(F.inline(F.array(opened(F.lit(1), updated_at))))
 
-    closing = F.when(updated, closed(opened["valid_from"], "update"))
-    if close_missing_at is not None:
-        closing = closing.when(is_open & ~present, closed(instant(close_missing_at), "delete"))
-    opening = F.when(updated | (present & ~is_open), next_version)
-    return incoming.join(last, key, "full").select(F.inline(F.array_compact(F.array(closing, opening))))
+    last = latest_per_key(history, [key], ["version_no"]).select(key, F.struct(*fields, *VERSION_COLUMNS).alias("last"))
+    is_open = F.col("last").isNotNull() & F.col("last.closed_by").isNull()
+    updated = present & is_open & (updated_at > F.col("last.updated_at"))
+    start = F.greatest(updated_at, "last.valid_from", "last.valid_to") if no_overlap else updated_at
+
+    closing = F.when(updated, closed(start, "update"))
+    if close_deleted_at is not None:
+        closing = closing.when(is_open & ~present, closed(instant(close_deleted_at), "delete"))
+    opening = F.when(updated | (present & ~is_open), opened(or_zero("last.version_no") + 1, start))
+    return incoming.join(last, key, "left").select(F.inline(F.array_compact(F.array(closing, opening))))
 
 
 def _one_row_per_key(state: DataFrame, key: str) -> DataFrame:

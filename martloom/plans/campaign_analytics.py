@@ -39,7 +39,9 @@ def purchase_last_touch(spark: SparkSession, data_dir: str, *, window_days: int
     return touches.last_touch(models.customer_purchases, models.responses, window_days)
 
 
-def campaign_multi_touch_credit(spark: SparkSession, data_dir: str, *, window_days: int = touches.WINDOW_DAYS) -> DataFrame:
+def campaign_multi_touch_credit(
+    spark: SparkSession, data_dir: str, *, window_days: int = touches.WINDOW_DAYS
+) -> DataFrame:
     """Split purchase revenue among campaigns under first-touch, last-touch and linear attribution."""
     models = Models.over(spark, data_dir)
     return touches.multi_touch_credit(models.customer_purchases, models.responses, window_days)

@@ -1,27 +1,27 @@
 """Jobs on the captured change log of the two databases."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martloom.feeds import CHANGE_TOPICS, PRIMARY_KEYS
 from martloom.folders import materialize, output_folder
 from martloom.models.replica import Replica
+from martloom.quality.feed_status import capture_activity
 from martloom.sinks.backfill import backfill_and_follow
 from martloom.sinks.tables import rebuild
 from martloom.sources.change_log import unwrap_changes
 from martloom.sources.databases import read_source_table
-from martloom.sources.tables import read_table
+from martloom.sources.tables import read_for_parsing
 
 
 def cdc_unwrap_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn change envelopes into flat messages, with deletes as flagged rows, and write one folder per topic."""
-    messages = unwrap_changes(read_table(spark, data_dir, "cdc_envelopes"))
-    return rebuild(messages, f"{output_folder(spark, output_dir)}/change_topics", {"topic": F.col("kafka_topic")})
+    messages = unwrap_changes(read_for_parsing(spark, data_dir, "cdc_envelopes"))
+    return rebuild(messages, f"{output_folder(spark, output_dir)}/change_topics", ["kafka_topic"])
 
 
 def cdc_orders_replica(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build a copy of the shop's orders table from its snapshot, then merge all later changes into it."""
-    envelopes = read_table(spark, data_dir, "cdc_envelopes")
+    envelopes = read_for_parsing(spark, data_dir, "cdc_envelopes")
     messages = materialize(unwrap_changes(envelopes, {"ecommerce": ["ecommerce_source.orders"]}))
     replica = Replica(spark, f"{output_folder(spark, output_dir)}/orders_replica", "raw_ecom_orders", "order_id")
     replica.load_snapshot(messages)
@@ -29,6 +29,11 @@ def cdc_orders_replica(spark: SparkSession, data_dir: str, *, output_dir: str |
     return replica.read()
 
 
+def capture_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was captured from each source table, how much of it is unusable, and how far capture has come."""
+    return capture_activity(read_for_parsing(spark, data_dir, "cdc_envelopes"))
+
+
 def database_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -46,5 +51,5 @@ def database_backfill(
         source, _, table = topic.partition(".")
         tables[topic] = read_source_table(spark, urls[source], table, PRIMARY_KEYS[raw_table])
     positions = {"crm": crm_position, "ecommerce": ecommerce_position}
-    envelopes = read_table(spark, data_dir, "cdc_envelopes")
+    envelopes = read_for_parsing(spark, data_dir, "cdc_envelopes")
     return backfill_and_follow(tables, positions, envelopes, f"{output_folder(spark, output_dir)}/backfill")

@@ -5,10 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.analytics import buyers, lifecycle
-from martloom.models import staging
 from martloom.models.graph import Models
 from martloom.plans.defaults import MID_YEAR, REPORT_DAY
-from martloom.sources.tables import read_table
 
 
 def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +28,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY)
 def value_tier_migration(spark: SparkSession, data_dir: str, *, since: datetime = MID_YEAR) -> DataFrame:
     """How buyers have moved between value tiers, replaying the order feed as it stood at ``since``."""
     fields = ["order_id", "customer_email", "status", "total_amount"]
-    changes = staging.changes(read_table(spark, data_dir, "raw_ecom_orders"), "raw_ecom_orders", fields)
-    return buyers.tier_migration(changes, since)
+    return buyers.tier_migration(Models.over(spark, data_dir).changes("raw_ecom_orders", fields), since)
 
 
 def lifecycle_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +44,5 @@ def products_bought_together(spark: SparkSession, data_dir: str, *, least_basket
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve duplicate CRM records into identities, through the email addresses they have ever shared."""
-    raw = read_table(spark, data_dir, "raw_crm_customers")
-    return lifecycle.identity_clusters(staging.changes(raw, "raw_crm_customers", ["customer_id", "email"]))
+    changes = Models.over(spark, data_dir).changes("raw_crm_customers", ["customer_id", "email"])
+    return lifecycle.identity_clusters(changes)

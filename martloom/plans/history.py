@@ -18,10 +18,10 @@ def snap_crm_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:
     """Merge the customers, as they stood at each of ``run_times``, into a stored type-2 history."""
-    models = Models.over(spark, data_dir)
+    changes = Models.over(spark, data_dir).changes("raw_crm_customers")
     snapshot = Snapshot(spark, f"{output_folder(spark, output_dir)}/snap_crm_customers", "customer_id")
-    for run_time in run_times:
-        snapshot.merge(models.loaded_before(run_time).customers().dropna(subset="customer_id"), run_time)
+    for run_time in sorted(run_times):
+        snapshot.take(changes, run_time)
     return snapshot.read().drop("closed_by")
 
 
@@ -34,11 +34,11 @@ def snapshot_hard_deletes(
     no_overlap: bool = False,
 ) -> DataFrame:
     """A customer snapshot that closes the versions of deleted customers and reopens those who return."""
-    models = Models.over(spark, data_dir, drop_deleted=True)
+    changes = Models.over(spark, data_dir).changes("raw_crm_customers", ["customer_id", *_PROFILE, "updated_at"])
     path = f"{output_folder(spark, output_dir)}/snap_live_customers"
-    snapshot = Snapshot(spark, path, "customer_id", close_missing=True, no_overlap=no_overlap)
-    for run_time in run_times:
-        snapshot.merge(models.loaded_before(run_time).customers(["customer_id", *_PROFILE, "updated_at"]), run_time)
+    snapshot = Snapshot(spark, path, "customer_id", close_deleted=True, no_overlap=no_overlap)
+    for run_time in sorted(run_times):
+        snapshot.take(changes, run_time)
     return snapshot.read().select("customer_id", "version_no", *_PROFILE, "valid_from", "valid_to", "closed_by")
 
 

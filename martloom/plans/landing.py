@@ -2,19 +2,22 @@
 
 import logging
 import math
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martloom.feeds import MODELLED_TABLES
+from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, MODELLED_TABLES
 from martloom.folders import output_folder
 from martloom.operators.joins import stack
 from martloom.quality import offsets
-from martloom.sinks.raw_zone import rejected_messages
+from martloom.quality.feed_status import backlog_by_partition
+from martloom.sinks.raw_zone import RAW_TABLES, rejected_messages
 from martloom.sinks.tables import rebuild
 from martloom.sources.avro_messages import as_json_messages
-from martloom.sources.record_schemas import SchemaCatalog
-from martloom.sources.tables import read_table, read_tables, stream_table
+from martloom.sources.broker import stream_topics
+from martloom.sources.record_schemas import read_catalog
+from martloom.sources.tables import present_tables, read_for_parsing, read_table, read_tables, stream_table
 from martloom.streaming.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -25,7 +28,7 @@ def raw_landing_stream(
 ) -> DataFrame:
     """Stream the eleven topics into their raw tables, each message once, and return those tables."""
     folder = f"{output_folder(spark, output_dir)}/{Landing.name}"
-    return Landing(spark, folder).catch_up(stream_table(spark, data_dir, "topic_messages", batch_rows, folder))
+    return Landing(spark, folder).run(stream_table(spark, data_dir, "topic_messages", batch_rows, folder))
 
 
 def avro_landing_stream(
@@ -33,9 +36,33 @@ def avro_landing_stream(
 ) -> DataFrame:
     """Stream the binary metric topics into their raw tables as JSON, setting undecodable messages aside."""
     folder = f"{output_folder(spark, output_dir)}/avro_landing"
-    catalog = SchemaCatalog(read_table(spark, data_dir, "record_schemas"))
+    catalog = read_catalog(spark, data_dir)
     messages = stream_table(spark, data_dir, "avro_messages", batch_rows, folder)
-    return Landing(spark, folder).catch_up(as_json_messages(messages, catalog))
+    return Landing(spark, folder).run(as_json_messages(messages, catalog))
+
+
+def broker_landing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    servers: str,
+    output_dir: str,
+    avro: bool = True,
+    batch_rows: int | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Land the eleven topics straight from Kafka: until caught up, or with a batch ``every`` so often until stopped.
+
+    With ``avro``, the metric topics are decoded under the record schemas in ``data_dir``. They then have a
+    subscription of their own, to which ``batch_rows`` applies separately.
+    """
+    subscribe = partial(stream_topics, spark, servers, batch_rows=batch_rows)
+    if avro:
+        metrics = as_json_messages(subscribe(METRIC_TOPICS, value_type="binary"), read_catalog(spark, data_dir))
+        messages = subscribe(CHANGE_TOPICS).unionByName(metrics)
+    else:
+        messages = subscribe()
+    return Landing(spark, f"{output_dir}/{Landing.name}").run(messages, every)
 
 
 def raw_landing_resume(
@@ -61,13 +88,13 @@ def raw_landing_resume(
     landing = Landing(spark, folder, existing)
     before = landing.read()
     if restart_after:
-        landing.catch_up(stream, max_batches=restart_after)
-    return offsets.landing_balance(before, landing.catch_up(stream), backlog, landing.landed)
+        landing.run(stream, max_batches=restart_after)
+    return offsets.landing_balance(before, landing.run(stream), backlog, landing.landed)
 
 
 def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store every message that the sink does not land, with the reason, so that it can be repaired and replayed."""
-    rejected = rejected_messages(read_table(spark, data_dir, "topic_messages"))
+    rejected = rejected_messages(read_for_parsing(spark, data_dir, "topic_messages"))
     stored = rebuild(rejected, f"{output_folder(spark, output_dir)}/rejected_messages")
     log.info("Messages not landed: %s", dict(stored.groupBy("reason").count().collect()))
     return stored
@@ -76,9 +103,15 @@ def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str
 def raw_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rewrite the raw tables with one row per message, one folder per table, and read them back."""
     compacted = offsets.first_copies(stack(read_tables(spark, data_dir, MODELLED_TABLES), "raw_table"))
-    return rebuild(compacted, f"{output_folder(spark, output_dir)}/compacted", {"table": F.col("raw_table")})
+    return rebuild(compacted, f"{output_folder(spark, output_dir)}/compacted", ["raw_table"])
 
 
 def landing_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that never landed, as holes in each raw table's offsets."""
     return offsets.offset_gaps(stack(read_tables(spark, data_dir, MODELLED_TABLES), "raw_table"))
+
+
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the raw tables are behind their topics: the messages waiting in each partition, and since when."""
+    raw_tables = read_tables(spark, data_dir, present_tables(spark, data_dir, RAW_TABLES))
+    return backlog_by_partition(read_table(spark, data_dir, "topic_messages"), raw_tables)

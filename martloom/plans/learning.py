@@ -28,7 +28,9 @@ def buyer_revenue_forecast(
     return buyer_outlook.revenue_forecast(buyer_outlook.buyer_histories(purchases, cutoff, horizon_days))
 
 
-def customer_behaviour_segments(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, segments: int = 5) -> DataFrame:
+def customer_behaviour_segments(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, segments: int = 5
+) -> DataFrame:
     """Group buyers into segments by their recency, frequency and revenue."""
     return with_segments(buyer_profiles(Models.over(spark, data_dir).purchases, as_of), segments)
 
@@ -41,4 +43,5 @@ def ad_conversion_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the shop revenue due to each ad platform, allowing for carry-over and saturation."""
     models = Models.over(spark, data_dir)
-    return media_mix.platform_effects(media_mix.daily_series(models.newest_ads, models.newest_traffic, models.purchases))
+    series = media_mix.daily_series(models.newest_ads, models.newest_traffic, models.purchases)
+    return media_mix.platform_effects(series)

@@ -5,12 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.feeds import AD_TABLES
 from martloom.folders import output_folder
 from martloom.models import ads
 from martloom.models.graph import Models
-from martloom.models.incremental import AppendedAdFact, RestatedAdFact, by_ad_month
+from martloom.models.incremental import AppendedAdFact, RestatedAdFact
+from martloom.operators.joins import union_all
 from martloom.plans.defaults import EARLIER_AD_LOADS
-from martloom.sinks.tables import rebuild
+from martloom.sinks.tables import rebuild, time_label
+from martloom.sources.tables import read_tables
 
 
 def unified_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +24,10 @@ def unified_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_ad_performance_daily(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, newest_pulls_only: bool = False
 ) -> DataFrame:
-    """Rebuild the daily ad fact in full."""
-    daily = Models.over(spark, data_dir, newest_pulls_only=newest_pulls_only).daily_ads
-    return rebuild(daily, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily", by_ad_month())
+    """Rebuild the daily ad fact in full, which also takes in what incremental loads have left out."""
+    fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
+    fact.rebuild(Models.over(spark, data_dir, newest_pulls_only=newest_pulls_only).counted_ads)
+    return fact.read()
 
 
 def fct_ad_performance_incremental(
@@ -35,7 +39,7 @@ def fct_ad_performance_incremental(
 ) -> DataFrame:
     """Add the days after the latest stored one to the daily ad fact.
 
-    ``earlier_loads`` are made up for first, each seeing only the raw rows that had been loaded by its time.
+    ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
     models = Models.over(spark, data_dir)
     fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
@@ -77,14 +81,16 @@ def ad_performance_lookback_merge(
     output_dir: str | None = None,
     lookback_days: int = 8,
     earlier_loads: Sequence[datetime] = EARLIER_AD_LOADS,
-    first_run_no: int = 1,
 ) -> DataFrame:
     """Upsert the newest pulls of recent days into a stored table, so that restated figures replace old ones.
 
-    ``earlier_loads`` are made up for first, each seeing only the raw rows that had been loaded by its time.
+    ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
     models = Models.over(spark, data_dir)
     fact = RestatedAdFact(spark, f"{output_folder(spark, output_dir)}/ad_performance_restated")
-    for run_no, cutoff in enumerate((*earlier_loads, None), first_run_no):
-        fact.load(models.loaded_before(cutoff).ad_reports, run_no, lookback_days)
+    for cutoff in earlier_loads:
+        fact.load(models.loaded_before(cutoff).ad_reports, lookback_days, time_label(cutoff))
+    # The raw tables only grow, so their size tells a repeated run from one that has news.
+    raw_rows = union_all(read_tables(spark, data_dir, AD_TABLES).values()).count()
+    fact.load(models.ad_reports, lookback_days, f"{raw_rows}-rows-{lookback_days}-days")
     return fact.read()

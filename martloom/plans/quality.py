@@ -15,8 +15,8 @@ from martloom.quality.data_tests import run_data_tests
 from martloom.quality.freshness import ERROR_AFTER, WARN_AFTER, table_freshness
 from martloom.sinks.tables import no_rows, rebuild
 from martloom.sources.api_feeds import API_FEEDS
-from martloom.sources.record_schemas import VERSION_IN_FORCE, SchemaCatalog
-from martloom.sources.tables import read_table, read_tables
+from martloom.sources.record_schemas import VERSION_IN_FORCE, read_catalog
+from martloom.sources.tables import read_for_parsing, read_tables
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
@@ -45,24 +45,24 @@ def source_freshness(
 
 def feed_schema_conformance(spark: SparkSession, data_dir: str, *, schema_version: int = VERSION_IN_FORCE) -> DataFrame:
     """Check the landed metric records against their registered schemas, field by field."""
-    catalog = SchemaCatalog(read_table(spark, data_dir, "record_schemas"))
-    results = {
-        feed.name: payload_audits.schema_conformance(read_table(spark, data_dir, METRIC_TOPICS[feed.topic]), schema)
-        for feed in API_FEEDS
-        if (schema := catalog.for_topic(feed.topic, schema_version))
-    }
+    catalog = read_catalog(spark, data_dir)
+    results = {}
+    for feed in API_FEEDS:
+        if schema := catalog.for_topic(feed.topic, schema_version):
+            raw = read_for_parsing(spark, data_dir, METRIC_TOPICS[feed.topic])
+            results[feed.name] = payload_audits.schema_conformance(raw, schema)
     return stack(results, "feed") if results else no_rows(spark, f"feed string, {payload_audits.CONFORMANCE_COLUMNS}")
 
 
 def staging_cast_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the values of the change tables that staging would silently turn into nulls."""
-    unreadable = payload_audits.unreadable_values(read_tables(spark, data_dir, MODELLED_CHANGE_TABLES))
-    return rebuild(unreadable, f"{output_folder(spark, output_dir)}/cast_quarantine")
+    raw_tables = {name: read_for_parsing(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
+    return rebuild(payload_audits.unreadable_values(raw_tables), f"{output_folder(spark, output_dir)}/cast_quarantine")
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each raw table's payload fields and JSON kinds, and when each was first and last seen."""
-    return payload_audits.field_census(read_tables(spark, data_dir, MODELLED_TABLES))
+    return payload_audits.field_census({name: read_for_parsing(spark, data_dir, name) for name in MODELLED_TABLES})
 
 
 def ad_fact_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from martloom.analytics import dashboard, sketches
 from martloom.feeds import MODELLED_CHANGE_TABLES
 from martloom.models.graph import Models
 from martloom.plans.defaults import REPORT_DAY, REPORT_TIME
-from martloom.sources.tables import read_table
+from martloom.sources.tables import read_table, read_tables
 
 
 def value_tier_report(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
@@ -19,7 +19,7 @@ def value_tier_report(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
 def dashboard_headline(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Customer records, change events per hour, month-to-date ad spend and blended return, in one row."""
     models = Models.over(spark, data_dir)
-    change_tables = [models.raw(name) for name in MODELLED_CHANGE_TABLES]
+    change_tables = read_tables(spark, data_dir, MODELLED_CHANGE_TABLES).values()
     return dashboard.headline(models.customer_scores(as_of.date()), change_tables, models.ad_reports, as_of)
 
 

@@ -21,7 +21,7 @@ def _catch_up(
     job: type[StreamJob], table: str, spark: SparkSession, data_dir: str, output_dir: str | None, batch_rows: int | None
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/{job.name}"
-    return job(spark, folder).catch_up(stream_table(spark, data_dir, table, batch_rows, folder))
+    return job(spark, folder).run(stream_table(spark, data_dir, table, batch_rows, folder))
 
 
 def stream_latest_state(

@@ -1,83 +1,43 @@
 """End-to-end jobs: the whole warehouse from the raw tables, and each kind of source through to its mart."""
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.concurrency import run_together
 from martloom.feeds import MODELLED_CHANGE_TABLES, TOPIC_OF_RAW_TABLE
 from martloom.folders import output_folder
 from martloom.models import ads
-from martloom.models.graph import STAGING_VIEWS, Models
-from martloom.models.history import Snapshot
-from martloom.models.incremental import AppendedAdFact, by_ad_month
-from martloom.operators.joins import stack, union_all
+from martloom.models.graph import Models
+from martloom.models.incremental import AppendedAdFact
+from martloom.operators.joins import union_all
 from martloom.plans.defaults import BACKLOG_LOAD_TIME, REPORT_DAY
-from martloom.quality.data_tests import run_data_tests
 from martloom.sinks.publishing import publish_json
 from martloom.sinks.raw_zone import RawZone
 from martloom.sinks.tables import rebuild
 from martloom.sources.api_feeds import AD_FEEDS
 from martloom.sources.api_pages import DAYS_BACK
-from martloom.sources.tables import read_table, read_tables, stream_table
+from martloom.sources.tables import read_for_parsing, stream_table
 from martloom.streaming.landing import Landing
+from martloom.warehouse import Warehouse
 
-MATERIALIZATIONS = {
-    **dict.fromkeys(STAGING_VIEWS, "view"),
-    "dim_customer_360": "table",
-    "fct_marketing_attribution": "table",
-    "fct_ad_performance_daily": "incremental",
-    "fct_campaign_roi": "table",
-    "snap_crm_customers": "snapshot",
-}
 
-
-def warehouse_build(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = REPORT_DAY) -> DataFrame:
-    """Build every model, take the customer snapshot, test the stored marts, and report one row per model.
-
-    The four chains of models do not depend on each other and are built side by side.
-    """
-    folder = output_folder(spark, output_dir)
-    models = Models.over(spark, data_dir)
-    built = {name: models.create_view(name) for name in STAGING_VIEWS}
-
-    def table(name: str, rows: DataFrame) -> dict[str, DataFrame]:
-        return {name: rebuild(rows, f"{folder}/{name}")}
-
-    def ad_marts() -> dict[str, DataFrame]:
-        daily = AppendedAdFact(spark, f"{folder}/fct_ad_performance_daily")
-        daily.load(models.ad_reports)
-        return {"fct_ad_performance_daily": daily.read()} | table("fct_campaign_roi", ads.campaign_roi(daily.read()))
-
-    def customer_snapshot() -> dict[str, DataFrame]:
-        snapshot = Snapshot(spark, f"{folder}/snap_crm_customers", "customer_id")
-        snapshot.merge(built["stg_crm_customers"].dropna(subset="customer_id"))
-        return {"snap_crm_customers": snapshot.read()}
-
-    chains = {
-        "customers": partial(table, "dim_customer_360", models.customer_360(as_of)),
-        "traffic": partial(table, "fct_marketing_attribution", models.attribution),
-        "ads": ad_marts,
-        "history": customer_snapshot,
-    }
-    for chain in run_together(spark, chains).values():
-        built |= chain.result()
-    return _build_report(built)
+def warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORT_DAY,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Build every model, take the customer snapshot, test the stored marts, and report one row per model."""
+    return Warehouse(spark, output_folder(spark, output_dir), Models.over(spark, data_dir)).build(as_of, full_refresh)
 
 
-def _build_report(built: dict[str, DataFrame]) -> DataFrame:
-    sizes = {
-        name: rows.agg(F.lit(MATERIALIZATIONS[name]).alias("materialization"), F.count("*").alias("row_count"))
-        for name, rows in built.items()
-    }
-    per_model = union_all([stack(sizes, "model"), run_data_tests(built)]).groupBy("model")
-    return per_model.agg(
-        F.max("materialization").alias("materialization"),
-        F.max("row_count").alias("row_count"),
-        F.count_if(F.col("status") != "pass").alias("failed_tests"),
-    )
+def warehouse_query(spark: SparkSession, data_dir: str, *, output_dir: str, sql: str) -> DataFrame:
+    """Run a Spark SQL query over the models of the warehouse that was built into ``output_dir``."""
+    Warehouse(spark, output_folder(spark, output_dir), Models.over(spark, data_dir)).create_views()
+    return spark.sql(sql)
 
 
 def changes_to_customer_360(
@@ -90,17 +50,21 @@ def changes_to_customer_360(
 ) -> DataFrame:
     """Land the change backlog on top of the raw tables, then rebuild the customer dimension as of ``run_time``."""
     folder = output_folder(spark, output_dir)
-    landing = Landing(spark, f"{folder}/customer_landing", read_tables(spark, data_dir, MODELLED_CHANGE_TABLES), run_time)
+    existing = {name: read_for_parsing(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
+    landing = Landing(spark, f"{folder}/customer_landing", existing, run_time)
     messages = stream_table(spark, data_dir, "topic_messages", batch_rows, landing.folder)
-    landing.catch_up(messages.where(F.col("kafka_topic").isin([TOPIC_OF_RAW_TABLE[name] for name in MODELLED_CHANGE_TABLES])))
+    landing.run(messages.where(F.col("kafka_topic").isin([TOPIC_OF_RAW_TABLE[name] for name in existing])))
     return rebuild(Models(landing.zone.table).customer_360(run_time.date()), f"{folder}/dim_customer_360")
 
 
-def api_to_campaign_roi(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, days_back: int = DAYS_BACK) -> DataFrame:
+def api_to_campaign_roi(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, days_back: int = DAYS_BACK
+) -> DataFrame:
     """Publish the ad APIs' responses, land the messages, and rebuild the daily ad fact and campaign ROI."""
     folder = output_folder(spark, output_dir)
-    published = publish_json(read_table(spark, data_dir, "api_pages"), f"{folder}/topics", AD_FEEDS, days_back)
+    published = publish_json(read_for_parsing(spark, data_dir, "api_pages"), f"{folder}/topics", AD_FEEDS, days_back)
     zone = RawZone(spark, f"{folder}/ad_landing")
     zone.land(union_all(publication.topic.read() for publication in published))
-    daily = rebuild(Models(zone.table).daily_ads, f"{folder}/fct_ad_performance_daily", by_ad_month())
-    return rebuild(ads.campaign_roi(daily), f"{folder}/fct_campaign_roi")
+    daily = AppendedAdFact(spark, f"{folder}/fct_ad_performance_daily")
+    daily.rebuild(Models(zone.table).ad_reports)
+    return rebuild(ads.campaign_roi(daily.read()), f"{folder}/fct_campaign_roi")

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.arithmetic import or_zero
-from martloom.functions.labels import BEST_HEALTH_SCORE, ENGAGEMENT_STATUSES, PERFORMANCE_TIERS, VALUE_TIERS, first_label
+from martloom.functions.labels import (
+    BEST_HEALTH_SCORE,
+    ENGAGEMENT_STATUSES,
+    PERFORMANCE_TIERS,
+    VALUE_TIERS,
+    first_label,
+)
 from martloom.models.staging import PLATFORMS
 from martloom.operators.joins import stack, union_all
 
@@ -80,7 +86,8 @@ def run_data_tests(models: Mapping[str, DataFrame], tests: Mapping[str, Sequence
     Failures are results and never stop the run. A test that cannot be evaluated, say because its column
     does not exist, gets the status ``error``.
     """
-    results = stack({name: _model_results(models[name], declared) for name, declared in tests.items() if declared}, "model")
+    per_model = {name: _model_results(models[name], declared) for name, declared in tests.items() if declared}
+    results = stack(per_model, "model")
     failures = F.col("failures")
     return results.withColumn("status", first_label([("pass", failures == 0), ("fail", failures > 0)], "error"))
 

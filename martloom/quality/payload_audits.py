@@ -16,6 +16,7 @@ from martloom.sources.record_schemas import RecordSchema
 
 CONFORMANCE_COLUMNS = "field_name string, ok_rows bigint, missing_rows bigint, wrong_type_rows bigint"
 
+_VERDICTS = ("ok", "missing", "wrong_type")
 # The JSON kinds other than number, and how the type of such a variant begins.
 _JSON_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "null": "VOID", "object": "OBJECT", "array": "ARRAY"}
 _ROW_ID = ("kafka_partition", "kafka_offset", "loaded_at")
@@ -28,7 +29,7 @@ def schema_conformance(raw: DataFrame, schema: RecordSchema) -> DataFrame:
     counts = [
         F.struct(
             F.lit(field.name).alias("field_name"),
-            *(F.expr(f"count_if(`{field.name}` = '{verdict}') AS {verdict}_rows") for verdict in ("ok", "missing", "wrong_type")),
+            *(F.expr(f"count_if(`{field.name}` = '{verdict}') AS {verdict}_rows") for verdict in _VERDICTS),
         )
         for field in schema.fields
     ]

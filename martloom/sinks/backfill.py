@@ -69,11 +69,8 @@ class Backfill:
         """Land the captured changes that no snapshot reflects, each once."""
         covered_until = _by_topic(self.handover_positions())
         changes = unwrap_changes(envelopes).where(covered_until.isNull() | (F.col("log_position") > covered_until))
-        return self.zone.land(
-            changes.selectExpr(
-                "kafka_topic", "0 AS kafka_partition", "log_position AS kafka_offset", "record_key AS message_key", "message_value"
-            )
-        )
+        messages = changes.withColumnsRenamed({"log_position": "kafka_offset", "record_key": "message_key"})
+        return self.zone.land(messages.withColumn("kafka_partition", F.lit(0)))
 
     def live_keys(self, raw_table: str) -> DataFrame:
         """The primary key, as text, and the ``record_key`` of each row that the raw table shows to exist."""

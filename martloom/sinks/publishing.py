@@ -37,7 +37,11 @@ def publish_json(
 
 
 def publish_avro(
-    pages: DataFrame, folder: str, catalog: SchemaCatalog, feeds: Sequence[ApiFeed] = API_FEEDS, days_back: int = DAYS_BACK
+    pages: DataFrame,
+    folder: str,
+    catalog: SchemaCatalog,
+    feeds: Sequence[ApiFeed] = API_FEEDS,
+    days_back: int = DAYS_BACK,
 ) -> list[Publication]:
     """A feed without a registered schema publishes nothing."""
 
@@ -82,7 +86,8 @@ def pull_report(pages: DataFrame, published: Sequence[Publication]) -> DataFrame
     facts = [unread_outcomes(unread).withColumn("message", F.lit(None).cast("int"))]
     for extraction, topic in published:
         facts.append(extraction.outcomes.select(*ATTEMPT, "outcome", "records", "accepted"))
-        facts.append(topic.read().select(F.lit(extraction.feed.name).alias("feed"), "pull_id", F.lit(1).alias("message")))
+        marks = {"feed": F.lit(extraction.feed.name), "message": F.lit(1)}
+        facts.append(topic.read().select("pull_id").withColumns(marks))
     accepted = F.some("accepted")
     accepted_records = or_zero(F.sum(F.when(F.col("accepted"), F.col("records"))))
     pulls = union_all(facts).groupBy(*PULL)

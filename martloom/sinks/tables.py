@@ -9,6 +9,7 @@ there. A table is its last replacing write and the writes after it. Nothing is e
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +23,19 @@ from martloom.operators.latest import latest_per_key
 # A boolean column by which rows handed to an upsert can ask for their key to be removed.
 REMOVED = "_removed"
 
+Layout = Sequence[str] | Mapping[str, Column]
+
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def time_label(moment: datetime | None) -> str:
+    """The write label of the run for a given time; no label for None."""
+    return f"{moment:%Y%m%d-%H%M%S-%f}" if moment else ""
+
+
 class _Write(NamedTuple):
     """The parts of a write folder's name."""
 
@@ -44,8 +52,9 @@ class _Write(NamedTuple):
 class Table:
     """A table that is replaced or appended to as a whole.
 
-    ``partition_by`` maps folder columns to the expressions that derive them. Filters given to :meth:`read`
-    can use these columns to skip folders. With ``schema``, a table that does not exist reads as empty.
+    ``partition_by`` names the folder columns, or maps them to the expressions that derive them. Derived ones
+    are hidden, but filters given to :meth:`read` can use them to skip folders. With ``schema``, a table that
+    does not exist reads as empty.
 
     A write may carry a ``label`` such as a batch id. It is skipped if one with that label has finished.
     """
@@ -55,12 +64,13 @@ class Table:
         spark: SparkSession,
         path: str,
         *,
-        partition_by: Mapping[str, Column] | None = None,
+        partition_by: Layout = (),
         schema: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = dict(partition_by or {})
+        self._partition_by = list(partition_by)
+        self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
         self._schema = schema
         finished = (marker.split("/")[0] for marker in self._folder.find("write=*/_SUCCESS"))
         self._writes = [_Write(*name.removeprefix("write=").split(".")) for name in finished]
@@ -68,6 +78,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes)
 
+    def write_count(self) -> int:
+        return int(self._writes[-1].number) if self._writes else 0
+
     def has_write(self, label: str) -> bool:
         return bool(label) and any(write.label == label for write in self._writes)
 
@@ -75,6 +88,12 @@ class Table:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
         return self._scan(where).drop("write")
 
+    def greatest(self, *columns: Column | str) -> tuple:
+        """The greatest value of each column since the table was last replaced; None where there is none."""
+        if not self.exists():
+            return (None,) * len(columns)
+        return tuple(self._scan(None).agg(*map(F.max, columns)).first())
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, "replace", label)
 
@@ -83,7 +102,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The write folders that are no longer part of the table."""
-        return [f"{self._folder.path}/{write.folder}" for write in self._writes[: -len(self._live_writes())]]
+        live = self._live_writes()
+        return [f"{self._folder.path}/{write.folder}" for write in self._writes if write not in live]
 
     def _live_writes(self) -> list[_Write]:
         replacing = [index for index, write in enumerate(self._writes) if write.mode == "replace"]
@@ -97,20 +117,20 @@ class Table:
             return no_rows(self._spark, self._schema)
         live = self._live_writes()
         schema = StructType.fromJson(json.loads(self._folder.read_text(f"{live[-1].folder}/_schema.json")))
+        columns = [name for name in schema.names if name not in self._derived]
         reader = self._spark.read.schema(schema.add("write", "string")).option("basePath", self._folder.path)
         rows = reader.parquet(*(f"{self._folder.path}/{write.folder}" for write in live))
-        return (rows if where is None else rows.where(where)).drop(*self._partition_by)
+        return (rows if where is None else rows.where(where)).select(*columns, "write")
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds letters, digits and dashes only, unlike {label!r}.")
         if self.has_write(label):
             return
-        number = int(self._writes[-1].number) + 1 if self._writes else 1
-        write = _Write(f"{number:010d}", mode, label, uuid.uuid4().hex[:8])
+        write = _Write(f"{self.write_count() + 1:010d}", mode, label, uuid.uuid4().hex[:8])
         if self._partition_by:
             # Rebalancing gathers each folder's rows into few files, yet splits a folder that is too big.
-            rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
+            rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_by)
         # A partitioned write of no rows leaves no Parquet file to learn the columns from.
         self._folder.write_text(f"{write.folder}/_schema.json", rows.schema.json())
         writer = rows.write.mode("append").partitionBy(*self._partition_by)
@@ -124,6 +144,9 @@ class KeyedTable(Table):
 
     Of a key's stored rows, reading takes the greatest in ``newest_by`` and then the last written. Once the
     table is made of ``compact_after`` writes, the next upsert first folds them into one.
+
+    Reading shuffles by the keys, or by ``shuffle_by`` so that a following step can reuse that shuffle. These
+    have to be some of the keys, and to have few rows per value.
     """
 
     def __init__(
@@ -133,13 +156,15 @@ class KeyedTable(Table):
         keys: Sequence[str],
         *,
         newest_by: Sequence[str] = (),
+        shuffle_by: Sequence[str] = (),
         compact_after: int | None = 64,
-        partition_by: Mapping[str, Column] | None = None,
+        partition_by: Layout = (),
         schema: str | None = None,
     ):
         super().__init__(spark, path, partition_by=partition_by, schema=schema)
         self._keys = keys
         self._newest_by = newest_by
+        self._shuffle_by = shuffle_by
         self._compact_after = compact_after
 
     def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -154,6 +179,7 @@ class KeyedTable(Table):
         if matching is not None:
             rows = having_keys(rows, matching)
         if len(self._live_writes()) > 1:
+            rows = rows.repartition(*self._shuffle_by) if self._shuffle_by else rows
             rows = latest_per_key(rows, self._keys, [*self._newest_by, "write"])
         return rows.where(~F.col(REMOVED)).drop("write", REMOVED)
 
@@ -173,7 +199,7 @@ class KeyedTable(Table):
         super()._write(flagged, mode, label)
 
 
-def rebuild(rows: DataFrame, path: str, partition_by: Mapping[str, Column] | None = None) -> DataFrame:
+def rebuild(rows: DataFrame, path: str, partition_by: Layout = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as stored."""
     table = Table(rows.sparkSession, path, partition_by=partition_by)
     table.replace(rows)

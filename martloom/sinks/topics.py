@@ -1,4 +1,4 @@
-"""Metric topics kept as Parquet tables, from which the landing sink or a broker writer takes over."""
+"""Metric topics kept as Parquet tables, which the landing sink can read or a broker can be fed from."""
 
 import json
 
@@ -24,6 +24,7 @@ class Topic:
             f"message_key string, message_value {value_type}, message_time timestamp_ntz, pull_id bigint"
         )
         self._table = Table(spark, f"{folder}/{name}", schema=schema)
+        self._sent = Table(spark, f"{folder}/sent/{name}", schema="pull_id bigint")
 
     def publish(self, messages: DataFrame) -> int:
         """Append, all or nothing, the messages of the pulls that the topic does not hold yet, and count them.
@@ -46,6 +47,13 @@ class Topic:
         self._table.append(numbered.observe(written, F.count("*").alias("messages")))
         return written.get["messages"]
 
+    def send_to_broker(self, servers: str) -> None:
+        """Write the pulls that were not sent yet to Kafka. They are noted afterwards, so a crash loses none."""
+        waiting = lookup(self.read(), self._sent.read(), ["pull_id"], "left_anti")
+        records = waiting.selectExpr("kafka_topic AS topic", "message_value AS value")
+        records.write.save(format="kafka", **{"kafka.bootstrap.servers": servers})
+        self._sent.append(waiting.select("pull_id").distinct())
+
     def read(self) -> DataFrame:
         return self._table.read()
 

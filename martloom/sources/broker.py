@@ -1,4 +1,4 @@
-"""Kafka as the source and sink of messages. Needs Spark's ``spark-sql-kafka`` package on the cluster."""
+"""Kafka as the source of messages. Needs Spark's ``spark-sql-kafka`` package on the cluster."""
 
 from collections.abc import Iterable
 
@@ -9,29 +9,6 @@ from martloom.feeds import RAW_TABLE_OF_TOPIC
 from martloom.functions.times import from_zoned
 
 
-def subscription(servers: str, topics: Iterable[str], batch_rows: int | None = None) -> dict[str, str]:
-    """Reader options that start at the oldest retained message when there is no recorded progress."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return options | ({"maxOffsetsPerTrigger": str(batch_rows)} if batch_rows else {})
-
-
-def as_messages(records: DataFrame, value_type: str = "string") -> DataFrame:
-    """The Kafka source's columns under the names that the jobs use. Framed Avro values stay ``binary``."""
-    return records.select(
-        F.col("topic").alias("kafka_topic"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
-        F.col("key").cast("string").alias("message_key"),
-        F.col("value").cast(value_type).alias("message_value"),
-        from_zoned(F.col("timestamp")).alias("message_time"),
-    )
-
-
-def as_broker_records(messages: DataFrame) -> DataFrame:
-    """Messages under the column names of the Kafka sink."""
-    return messages.selectExpr("kafka_topic AS topic", "message_key AS key", "message_value AS value")
-
-
 def stream_topics(
     spark: SparkSession,
     servers: str,
@@ -40,5 +17,18 @@ def stream_topics(
     batch_rows: int | None = None,
     value_type: str = "string",
 ) -> DataFrame:
-    reader = spark.readStream.format("kafka").options(**subscription(servers, topics, batch_rows))
-    return as_messages(reader.load(), value_type)
+    """The topics' messages, from the oldest retained one unless the query has recorded progress.
+
+    Framed Avro values need the ``value_type`` binary.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    if batch_rows:
+        options["maxOffsetsPerTrigger"] = str(batch_rows)
+    return spark.readStream.load(format="kafka", **options).select(
+        F.col("topic").alias("kafka_topic"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast(value_type).alias("message_value"),
+        from_zoned(F.col("timestamp")).alias("message_time"),
+    )

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import CHANGE_TOPICS, DELETE_FLAG
 from martloom.functions.payloads import with_computed_once, with_variant
 
 SNAPSHOT_READ, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
+# What identifies a change, however often it is captured.
+CHANGE_ID = ("source_name", "log_position")
 
 
 def captured_tables() -> dict[str, list[str]]:
@@ -20,25 +22,36 @@ def captured_tables() -> dict[str, list[str]]:
     return tables
 
 
-def unwrap_changes(envelopes: DataFrame, allowed: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """One message per distinct change of a table that ``allowed`` lists for its source.
+def change_topic() -> Column:
+    return F.concat_ws(".", "source_name", "source_table")
+
+
+def with_change(envelopes: DataFrame) -> DataFrame:
+    """Turn ``envelope`` into a variant and add the struct ``change`` with its ``op`` and its ``row`` image.
 
-    The message is the row after the change, or before a delete, with the delete flag added. Tombstones,
-    unknown operations and envelopes without a row image are dropped. Fields pass through as variants, so
-    no table's columns need to be known here.
+    The image is the row after the change, or before a delete; it is null if the envelope is unusable.
+    Its fields are variants, so no table's columns need to be known here.
     """
-    allowed = captured_tables() if allowed is None else allowed
-    topics = [f"{source}.{table}" for source, tables in allowed.items() for table in tables]
-    routed = envelopes.withColumn("kafka_topic", F.concat_ws(".", "source_name", "source_table"))
-    listed = routed.where(F.col("kafka_topic").isin(topics) & F.col("envelope").isNotNull())
 
-    def image(side: str):
+    def image(side: str) -> Column:
         return F.try_variant_get("envelope", f"$.{side}", "map<string, variant>")
 
-    op = F.try_variant_get("envelope", "$.op", "string")
+    op = F.col("op")
     row = F.when(op == DELETE, image("before")).when(op.isin(SNAPSHOT_READ, INSERT, UPDATE), image("after"))
-    parsed = with_variant(listed, "envelope", "envelope")
-    changes = with_computed_once(parsed, "change", F.struct(op.alias("op"), row.alias("row")))
+    parsed = with_variant(envelopes, "envelope", "envelope")
+    with_op = parsed.withColumn("op", F.try_variant_get("envelope", "$.op", "string"))
+    return with_computed_once(with_op, "change", F.struct(op, row.alias("row"))).drop("op")
+
+
+def unwrap_changes(envelopes: DataFrame, allowed: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """One message per distinct change of a table that ``allowed`` lists for its source.
+
+    The message is the row image with the delete flag added. Tombstones, unknown operations and envelopes
+    without an image are dropped.
+    """
+    allowed = captured_tables() if allowed is None else allowed
+    topics = [f"{source}.{table}" for source, tables in allowed.items() for table in tables]
+    listed = envelopes.where(change_topic().isin(topics) & F.col("envelope").isNotNull())
 
     deleted = F.col("change.op") == DELETE
     flagged_row = F.map_concat(
@@ -46,12 +59,12 @@ def unwrap_changes(envelopes: DataFrame, allowed: Mapping[str, Sequence[str]] |
         F.create_map(F.lit(DELETE_FLAG), deleted.cast("string").cast("variant")),
     )
     return (
-        changes.where(F.col("change.row").isNotNull())
+        with_change(listed)
+        .where(F.col("change.row").isNotNull())
         .withColumn("fields", flagged_row)
         .select(
-            "source_name",
-            "log_position",
-            "kafka_topic",
+            *CHANGE_ID,
+            change_topic().alias("kafka_topic"),
             "record_key",
             "change.op",
             deleted.alias("deleted"),
@@ -59,5 +72,5 @@ def unwrap_changes(envelopes: DataFrame, allowed: Mapping[str, Sequence[str]] |
             F.size("fields").alias("field_count"),
             F.to_json("fields").alias("message_value"),
         )
-        .dropDuplicates(["source_name", "log_position"])
+        .dropDuplicates(list(CHANGE_ID))
     )

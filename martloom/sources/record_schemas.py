@@ -3,15 +3,19 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.avro_binary import ARROW_TYPES, AvroField
+from martloom.sources.tables import read_table
 
 # The schema version that records are published under and checked against.
 VERSION_IN_FORCE = 2
 # The registry is configuration that every task needs, so it has to stay small.
 MOST_SCHEMAS = 10_000
 
+# The pairs of a written type and a wider one that Avro lets a reader ask for instead.
+_PROMOTIONS = {("int", "long"), ("int", "double"), ("long", "double")}
+
 
 @dataclass(frozen=True)
 class RecordSchema:
@@ -19,6 +23,27 @@ class RecordSchema:
     subject: str
     version: int
     fields: tuple[AvroField, ...]
+    # The names of the fields that declare a default.
+    defaulted: frozenset[str]
+
+    @classmethod
+    def parse(cls, schema_id: int, subject: str, version: int, definition: str) -> "RecordSchema":
+        declared = json.loads(definition)["fields"]
+        defaulted = frozenset(field["name"] for field in declared if "default" in field)
+        return cls(schema_id, subject, version, tuple(map(_field, declared)), defaulted)
+
+    def unreadable_fields(self, writer: "RecordSchema") -> list[str]:
+        """The fields of this schema that Avro's resolution rules cannot fill from every record of ``writer``."""
+        written = {field.name: field for field in writer.fields}
+
+        def resolves(wanted: AvroField) -> bool:
+            found = written.get(wanted.name)
+            if found is None:
+                return wanted.name in self.defaulted
+            null_fits = found.null_branch is None or wanted.null_branch is not None
+            return null_fits and (found.kind == wanted.kind or (found.kind, wanted.kind) in _PROMOTIONS)
+
+        return [field.name for field in self.fields if not resolves(field)]
 
 
 class SchemaCatalog:
@@ -28,10 +53,7 @@ class SchemaCatalog:
         rows = table.select("schema_id", "subject", "schema_version", "definition").take(MOST_SCHEMAS + 1)
         if len(rows) > MOST_SCHEMAS:
             raise ValueError(f"The schema table has more than {MOST_SCHEMAS} rows.")
-        self.schemas = [
-            RecordSchema(schema_id, subject, version, tuple(map(_field, json.loads(definition)["fields"])))
-            for schema_id, subject, version, definition in sorted(rows)
-        ]
+        self.schemas = [RecordSchema.parse(*row) for row in sorted(rows)]
 
     def for_topic(self, topic: str, version: int = VERSION_IN_FORCE) -> RecordSchema | None:
         """The schema of a topic's values in the given version, if one is registered."""
@@ -39,6 +61,10 @@ class SchemaCatalog:
         return next((schema for schema in self.schemas if (schema.subject, schema.version) == wanted), None)
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> SchemaCatalog:
+    return SchemaCatalog(read_table(spark, data_dir, "record_schemas"))
+
+
 def _field(declaration: dict) -> AvroField:
     name, kind, null_branch = declaration["name"], declaration["type"], None
     if isinstance(kind, list) and len(kind) == 2 and "null" in kind:

@@ -29,16 +29,30 @@ INPUT_SCHEMAS = {
 # The size of a micro-batch when no row limit is given.
 BATCH_BYTES = 256 * 2**30
 
+# Spark reads a table up to this size in one or two tasks, although compressed JSON takes long to parse.
+SMALL_TABLE_BYTES = 8 * 2**20
+# The least share of such a table that is worth a task of its own.
+SHARE_BYTES = 128 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    entry, options = _locate(spark, data_dir, name)
-    return spark.read.schema(INPUT_SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{entry}")
+    return _InputTable(spark, data_dir, name).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str]:
+    return [name for name in names if _InputTable(spark, data_dir, name).exists()]
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a small table is dealt out to idle cores. No larger one is shuffled."""
+    table = _InputTable(spark, data_dir, name)
+    return table.spread_if_small(table.read())
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_rows: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
@@ -47,33 +61,49 @@ def stream_table(
     A batch is made of whole files. If one of those present is over the limit, the files not seen before are
     first cut into smaller ones below ``work_dir``, and the stream reads these.
     """
-    entry, options = _locate(spark, data_dir, name)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    path = f"{data_dir}/{{{entry}}}"
-
-    def stream(source: str, **limit: int) -> DataFrame:
-        return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options, **limit).parquet(source)
-
-    def rows_in_largest_file(source: str) -> int:
-        files = spark.read.schema(INPUT_SCHEMAS[name]).options(**options).parquet(source)
-        return files.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
-
+    table = _InputTable(spark, data_dir, name)
     if batch_rows is None:
-        return stream(path, maxBytesPerTrigger=BATCH_BYTES)
+        return table.spread_if_small(table.stream(maxBytesPerTrigger=BATCH_BYTES))
     if batch_rows < 1:
         raise ValueError("batch_rows must be at least 1.")
-    largest = rows_in_largest_file(path)
+    largest = table.rows_in_largest_file()
     if largest > batch_rows:
-        spool = f"{output_folder(spark, work_dir)}/spool"
-        cutting = stream(path, maxBytesPerTrigger=BATCH_BYTES).writeStream.trigger(availableNow=True)
-        path = f"{spool}/files"
-        cutting.start(path, "parquet", checkpointLocation=f"{spool}/progress", maxRecordsPerFile=batch_rows).awaitTermination()
-        largest = rows_in_largest_file(path)
-    return stream(path, maxFilesPerTrigger=max(batch_rows // largest, 1))
-
-
-def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, bool]]:
-    """The table's file or folder inside ``data_dir``, and the reader options that it needs."""
-    if Folder(spark, data_dir).contains(f"raw_table={name}"):
-        return f"raw_table={name}", {"recursiveFileLookup": True}
-    return f"{name}.parquet", {}
+        table = table.cut_up(f"{output_folder(spark, work_dir)}/spool", batch_rows)
+        largest = table.rows_in_largest_file()
+    return table.stream(maxFilesPerTrigger=max(batch_rows // largest, 1))
+
+
+class _InputTable:
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self._spark, self._name = spark, name
+        self._folder = Folder(spark, data_dir)
+        in_raw_zone = self._folder.contains(f"raw_table={name}")
+        self._entry = f"raw_table={name}" if in_raw_zone else f"{name}.parquet"
+        self._reading = {"format": "parquet", "schema": INPUT_SCHEMAS[name], "recursiveFileLookup": in_raw_zone}
+
+    def exists(self) -> bool:
+        return self._folder.contains(self._entry)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.load(f"{self._folder.path}/{self._entry}", **self._reading)
+
+    def stream(self, **batch_limit: int) -> DataFrame:
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        entry = self._entry if self._folder.has_subfolder(self._entry) else f"{{{self._entry}}}"
+        return self._spark.readStream.load(f"{self._folder.path}/{entry}", **self._reading, **batch_limit)
+
+    def spread_if_small(self, rows: DataFrame) -> DataFrame:
+        size = self._folder.size_of(self._entry)
+        shares = min(size // SHARE_BYTES, self._spark.sparkContext.defaultParallelism)
+        return rows.repartition(shares) if shares > 1 and size <= SMALL_TABLE_BYTES else rows
+
+    def rows_in_largest_file(self) -> int:
+        return self.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
+
+    def cut_up(self, folder: str, rows_per_file: int) -> "_InputTable":
+        """Extend a copy of the table in ``folder`` by the files that it lacks, cut to size."""
+        copy = _InputTable(self._spark, folder, self._name)
+        writer = self.stream(maxBytesPerTrigger=BATCH_BYTES).writeStream.trigger(availableNow=True)
+        settings = {"checkpointLocation": f"{folder}/progress", "maxRecordsPerFile": rows_per_file}
+        writer.start(f"{folder}/{copy._entry}", "parquet", **settings).awaitTermination()
+        return copy

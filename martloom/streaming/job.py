@@ -48,8 +48,10 @@ class StreamJob(ABC):
         """Cache rows until the current batch is merged."""
         return self._batch_scope.enter_context(cached(rows))
 
-    def start(self, stream: DataFrame, every: timedelta | None = None, max_batches: int | None = None) -> StreamingQuery:
-        """Start the job: with a batch ``every`` so often until it is stopped, or else until it has caught up."""
+    def start(
+        self, stream: DataFrame, every: timedelta | None = None, max_batches: int | None = None
+    ) -> StreamingQuery:
+        """Start the job in the background. :meth:`run` explains the options."""
         merged = 0
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -65,9 +67,12 @@ class StreamJob(ABC):
         writer = self.select(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(run_batch).start(checkpointLocation=f"{self.folder}/progress")
 
-    def catch_up(self, stream: DataFrame, max_batches: int | None = None) -> DataFrame:
-        """Merge what has arrived since the last run, or only its first ``max_batches``, and return the result."""
-        query = self.start(stream, max_batches=max_batches)
+    def run(self, stream: DataFrame, every: timedelta | None = None, max_batches: int | None = None) -> DataFrame:
+        """Merge what has arrived since the last run, or only its first ``max_batches``, and return the result.
+
+        With ``every``, the job does not end when it has caught up but looks for more at that interval.
+        """
+        query = self.start(stream, every, max_batches)
         try:
             query.awaitTermination()
         except StreamingQueryException as error:

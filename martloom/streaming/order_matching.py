@@ -59,7 +59,9 @@ class OrderItemMatches(StreamJob):
     def _changed_matches(self, known: DataFrame) -> DataFrame:
         # Joining by time slot as well spreads a busy order, and only compares messages that lie close.
         slot = slot_of("message_time", self._lag)
-        items = known.where(F.col("kafka_topic") == _ITEMS).select("order_id", slot.alias("slot"), F.struct("*").alias("item"))
+        items = known.where(F.col("kafka_topic") == _ITEMS).select(
+            "order_id", slot.alias("slot"), F.struct("*").alias("item")
+        )
         orders = known.where(F.col("kafka_topic") == _ORDERS).select(
             "order_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), F.struct("*").alias("head")
         )
@@ -69,7 +71,8 @@ class OrderItemMatches(StreamJob):
 
         # A stored line that now meets an order loses its row without one, if it had such a row.
         withdrawal = F.when(F.col("item.is_new"), F.lit([False])).otherwise(F.lit([False, True]))
-        rows = pairs.withColumn(REMOVED, F.explode(withdrawal)).withColumn("head", F.when(~F.col(REMOVED), F.col("head")))
+        head = F.when(~F.col(REMOVED), F.col("head"))
+        rows = pairs.withColumn(REMOVED, F.explode(withdrawal)).withColumn("head", head)
         return rows.select(
             F.col("item.kafka_partition").alias("item_partition"),
             F.col("item.kafka_offset").alias("item_offset"),

@@ -33,12 +33,14 @@ class PageViewSessions(StreamJob):
         ids = "kafka_topic string, kafka_partition int, kafka_offset bigint"
         self._counted = MessageLog(spark, f"{folder}/counted_views", ids, "target", [_PAGE_VIEWS])
         schema = "visitor_id string, session_start timestamp_ntz, session_end timestamp_ntz, page_views bigint"
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION, partition_by=by_week("session_end"), schema=schema)
+        layout = by_week("session_end")
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION, partition_by=layout, schema=schema)
 
     def select(self, stream: DataFrame) -> DataFrame:
         messages = stream.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[_PAGE_VIEWS])
         views = read_payload(messages, PAGE_VIEW_FIELDS, source="message_value", keep=MESSAGE_ID)
-        return views.where(~F.col("deleted")).select(F.lit(_PAGE_VIEWS).alias("target"), *MESSAGE_ID, *PAGE_VIEW_FIELDS).dropna()
+        complete = views.where(~F.col("deleted")).dropna(subset=list(PAGE_VIEW_FIELDS))
+        return complete.select(F.lit(_PAGE_VIEWS).alias("target"), *MESSAGE_ID, *PAGE_VIEW_FIELDS)
 
     def merge(self, batch: DataFrame, label: str) -> None:
         with self._counted.unseen(batch) as unseen:
@@ -77,7 +79,8 @@ class PageViewSessions(StreamJob):
             F.collect_list(F.when(F.col("is_stored"), span)).alias("absorbed"),
             F.every("is_stored").alias("unchanged"),
         )
-        rows = sessions.where(~F.col("unchanged")).withColumn("span", F.explode(F.array_union(F.array(span), "absorbed")))
+        spans = F.array_union(F.array(span), "absorbed")
+        rows = sessions.where(~F.col("unchanged")).withColumn("span", F.explode(spans))
         return rows.select("visitor_id", "span.*", "page_views", (F.col("span") != span).alias(REMOVED))
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import LOAD_ORDER, TOPIC_OF_RAW_TABLE
+from martloom.feeds import AD_TABLES, LOAD_ORDER, TOPIC_OF_RAW_TABLE
 from martloom.functions.arithmetic import exact_sum, money, or_zero
 from martloom.models import ads, staging
 from martloom.operators.joins import union_all
@@ -113,11 +113,10 @@ class CampaignSpend(RetractingTotals):
 
     def select(self, stream: DataFrame) -> DataFrame:
         as_raw = stream.withColumnsRenamed({"message_value": "record_value", "message_time": "loaded_at"})
-        google, facebook = (
-            as_raw.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[table]) for table in ("raw_google_ads", "raw_fb_ads")
-        )
+        google, facebook = (as_raw.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[table]) for table in AD_TABLES)
         reports = ads.ad_reports(staging.google_reports(google), staging.facebook_reports(facebook))
-        return reports.dropna(subset=ads.AD_KEY).select(*ads.AD_KEY, *ads.PULL_ORDER, "clicks", "cost", "conversion_value")
+        keyed = reports.dropna(subset=ads.AD_KEY)
+        return keyed.select(*ads.AD_KEY, *ads.PULL_ORDER, "clicks", "cost", "conversion_value")
 
     def _affected_records(self, incoming: DataFrame) -> DataFrame:
         # All ad sets of a campaign's day are needed to tell whether the day is new.
@@ -129,7 +128,8 @@ class CampaignSpend(RetractingTotals):
 
     def _add_up(self, contributions: DataFrame) -> DataFrame:
         campaigns = contributions.groupBy(*self.group_key)
-        return campaigns.agg(F.sum("ad_days").alias("ad_days"), F.max("last_ad_date").alias("last_ad_date"), *_spend_sums())
+        calendar = F.sum("ad_days").alias("ad_days"), F.max("last_ad_date").alias("last_ad_date")
+        return campaigns.agg(*calendar, *_spend_sums())
 
     def read(self) -> DataFrame:
         return self._totals.read()

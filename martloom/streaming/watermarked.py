@@ -27,6 +27,7 @@ def distinct_deliveries(messages: DataFrame, lateness: timedelta) -> DataFrame:
 
 def hourly_changes(messages: DataFrame, lateness: timedelta) -> DataFrame:
     """Distinct change events per topic and clock hour, as a streaming aggregate."""
-    hours = _distinct_with_event_time(change_events(messages), lateness).groupBy("kafka_topic", F.window("event_time", "1 hour"))
+    events = _distinct_with_event_time(change_events(messages), lateness)
+    hours = events.groupBy("kafka_topic", F.window("event_time", "1 hour"))
     counts = hours.agg(F.count("*").alias("changes"), F.count_if("deleted").alias("deletes"))
     return counts.select("kafka_topic", from_zoned(F.col("window.start")).alias("hour_start"), "changes", "deletes")
