@@ -8,9 +8,11 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

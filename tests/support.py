@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martloom.feeds import TOPIC_OF_RAW_TABLE
 from martloom.plans import sql
@@ -64,11 +64,18 @@ def message(table: str, offset: int, payload, time: str = "2025-01-01", key: str
     }
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(input_table(name, rows), INPUT_SCHEMAS[name])
+
+
 def add_file(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add one file to an input table, as a source that receives more data does."""
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(input_table(name, rows), table_folder / f"{len(list(table_folder.iterdir())):03d}.parquet")
+    target = table_folder / f"{len(list(table_folder.iterdir())):03d}.parquet"
+    # Spark passes over names that begin with an underscore, so a running stream never sees half a file.
+    pq.write_table(input_table(name, rows), table_folder / "_incoming")
+    (table_folder / "_incoming").rename(target)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
@@ -105,6 +112,15 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, _rounded(value)) for value in row])
 
 
+def records(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}
+
+
 def _rounded(value):
     return float(f"{value:.9g}") if isinstance(value, float) else value
 
