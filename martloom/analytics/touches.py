@@ -5,13 +5,13 @@ touches are first reduced to days, so that the work per purchase is bounded by t
 even for a customer with millions of both.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.folders import materialize
-from martloom.functions.arithmetic import money
+from martloom.functions.arithmetic import money, ratio
 from martloom.functions.times import day_of
-from martloom.operators.joins import lookup
+from martloom.operators.joins import lookup, union_all
 from martloom.operators.latest import latest_per_key
 
 # A touch counts for purchases on its own day and so many days after it.
@@ -60,42 +60,69 @@ def last_touch(purchases: DataFrame, responses: DataFrame, window_days: int = WI
 
 def multi_touch_credit(purchases: DataFrame, responses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """The revenue of each campaign under first-touch, last-touch and linear attribution."""
-    # A customer's purchases on one day have the same touches, so they are credited together.
-    occasion = ["customer_id", "order_date"]
-    occasions = purchases.groupBy(*occasion).agg(F.count("*").alias("purchases"), F.sum("total_amount").alias("amount"))
-    touch_days = (
+    touch_days = materialize(
         touch_rows(responses)
         .distinct()
-        .groupBy("customer_id", "campaign_id", day_of("responded_at").alias("day"))
+        .groupBy("customer_id", day_of("responded_at").alias("day"), "campaign_id")
         .agg(F.count("*").alias("touches"), F.min("responded_at").alias("first"), F.max("responded_at").alias("last"))
     )
-    reached = lookup(
-        _in_reached_periods(touch_days, window_days),
-        occasions.withColumn("period", _period("order_date", window_days)),
-        ["customer_id", "period"],
-        "inner",
+    timeline = materialize(_customer_timeline(purchases, touch_days, window_days))
+
+    # Purchases that the campaign's next touch reaches as well are left to that touch, so each counts once.
+    next_touch = Window.partitionBy("customer_id", "campaign_id").orderBy("day")
+    handed_over = F.least("bought_in_reach", F.lead("bought_before").over(next_touch))
+    reaching = timeline.where("bought_in_reach > bought_before")
+    shares = lookup(touch_days, reaching, ["customer_id", "day"], "inner").select(
+        "campaign_id",
+        (handed_over - F.col("bought_before")).alias("purchases"),
+        (F.col("touches") * F.col("earned_per_touch")).alias("linear_revenue"),
     )
-    influence = materialize(
-        reached.where(F.datediff("order_date", "day").between(0, window_days))
-        .groupBy(*occasion, "purchases", "amount", "campaign_id")
-        .agg(F.sum("touches").alias("touches"), F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-    journeys = influence.groupBy(*occasion).agg(
-        F.sum("touches").alias("all_touches"),
-        F.min(F.struct("first", "campaign_id"))["campaign_id"].alias("opener"),
-        F.max(F.struct("last", "campaign_id"))["campaign_id"].alias("closer"),
+    credits = [
+        timeline.selectExpr("opener AS campaign_id", "amount AS first_touch_revenue").dropna(),
+        timeline.selectExpr("closer AS campaign_id", "amount AS last_touch_revenue").dropna(),
+    ]
+    campaigns = union_all([shares, *credits]).groupBy("campaign_id")
+    return campaigns.agg(
+        F.sum("purchases").alias("purchases"),
+        money(F.sum("first_touch_revenue")).alias("first_touch_revenue"),
+        money(F.sum("last_touch_revenue")).alias("last_touch_revenue"),
+        F.sum("linear_revenue").alias("linear_revenue"),
     )
 
-    def revenue_as(role: str) -> Column:
-        return money(F.sum(F.when(F.col("campaign_id") == F.col(role), F.col("amount"))))
-
-    return (
-        lookup(influence, journeys, occasion, "inner")
-        .groupBy("campaign_id")
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            revenue_as("opener").alias("first_touch_revenue"),
-            revenue_as("closer").alias("last_touch_revenue"),
-            F.sum(F.col("amount").cast("double") * F.col("touches") / F.col("all_touches")).alias("linear_revenue"),
-        )
+
+def _customer_timeline(purchases: DataFrame, touch_days: DataFrame, window_days: int) -> DataFrame:
+    """One row per customer and day with a touch or a purchase.
+
+    The day's purchases come to ``amount``, and ``opener`` and ``closer`` are the campaigns that touched them
+    first and last. A touch on that day earns ``earned_per_touch``. The customer has ``bought_before`` times
+    by then, and ``bought_in_reach`` times when the touch stops counting.
+    """
+    events = union_all([touch_days, purchases.selectExpr("customer_id", "order_date AS day", "total_amount").dropna()])
+    days = events.groupBy("customer_id", "day").agg(
+        F.sum("touches").alias("touches"),
+        F.min(F.when(F.col("touches") > 0, F.struct("first", "campaign_id"))).alias("first"),
+        F.max(F.when(F.col("touches") > 0, F.struct("last", "campaign_id"))).alias("last"),
+        F.count("total_amount").alias("purchases"),
+        F.sum("total_amount").alias("amount"),
+        F.unix_date("day").alias("day_no"),
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("day_no")
+    behind, ahead = so_far.rangeBetween(-window_days, 0), so_far.rangeBetween(0, window_days)
+    looking_back = days.withColumns(
+        {
+            "opener": F.min("first").over(behind)["campaign_id"],
+            "closer": F.max("last").over(behind)["campaign_id"],
+            "share": ratio("amount", F.sum("touches").over(behind)),
+            "bought_before": F.sum("purchases").over(so_far) - F.col("purchases"),
+        }
+    )
+    return looking_back.select(
+        "customer_id",
+        "day",
+        "amount",
+        "opener",
+        "closer",
+        F.sum("share").over(ahead).alias("earned_per_touch"),
+        "bought_before",
+        (F.col("bought_before") + F.sum("purchases").over(ahead)).alias("bought_in_reach"),
     )

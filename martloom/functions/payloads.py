@@ -49,20 +49,25 @@ def opening_character(source: str) -> Column:
     return F.substring(F.ltrim(source, F.lit(_WHITE_SPACE)), 1, 1)
 
 
-def with_variant(rows: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the column ``name``: the JSON text in ``source`` as a variant, or null if it is invalid."""
+def with_document(rows: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the column ``name``: the JSON text in ``source`` parsed for :func:`value_at`, or null if it is invalid."""
     parsed = with_computed_once(rows, name, F.try_parse_json(_followed_by(source, f'"{_END_MARK}"')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return parsed.withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", "variant")))
+    return parsed.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "string") == _END_MARK, F.col(name)))
+
+
+def value_at(document: str, path: str, sql_type: str) -> Column:
+    """What a document holds at a path such as ``.paging.next``. Any part that does not fit the type is null."""
+    return F.try_variant_get(document, f"$[0]{path}", sql_type)
 
 
 def with_object(rows: DataFrame, source: str, name: str, fields: Mapping[str, str]) -> DataFrame:
     """Add the struct column ``name``, which is null unless ``source`` holds a JSON object.
 
     ``fields`` maps the wanted top-level fields to ``string`` or ``variant``; all others are skipped unread.
+    Filter only on what a generator has made of the column, as :func:`with_computed_once` explains.
     """
-    parsed = with_computed_once(rows, name, _objects(source, fields))
-    return parsed.withColumn(name, F.expr(f"IF(get({name}, 1).{_END_MARK} = 1, get({name}, 0), NULL)"))
+    whole_object = F.expr(f"IF(get({name}, 1).{_END_MARK} = 1, get({name}, 0), NULL)")
+    return rows.withColumn(name, _objects(source, fields)).withColumn(name, whole_object)
 
 
 def read_payload(
@@ -70,12 +75,11 @@ def read_payload(
 ) -> DataFrame:
     """One typed column per payload field, then ``deleted``, ``is_object`` and the ``keep`` columns.
 
-    A field is null where it is missing or unreadable, and all are where the payload is no JSON object.
+    A field is null where it is missing or unreadable, and all are where the payload is no JSON object. The
+    fields come out of a generator, so each is parsed and cast once however many filters test it.
     """
     held_as = {name: "variant" if kind in TEMPORAL_TYPES else "string" for name, kind in fields.items()}
-    return with_object(rows, source, "payload", held_as | {DELETE_FLAG: "string"}).selectExpr(
-        *(f"{read_as(f'payload.`{name}`', kind)} AS `{name}`" for name, kind in fields.items()),
-        f"payload.{DELETE_FLAG} <=> 'true' AS deleted",
-        "payload IS NOT NULL AS is_object",
-        *keep,
-    )
+    typed = [f"{read_as(f'payload.`{name}`', kind)} AS `{name}`" for name, kind in fields.items()]
+    typed += [f"payload.{DELETE_FLAG} <=> 'true' AS deleted", "payload IS NOT NULL AS is_object"]
+    payloads = with_object(rows, source, "payload", held_as | {DELETE_FLAG: "string"})
+    return payloads.selectExpr(f"inline(array(struct({', '.join(typed)})))", *keep)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import labels
@@ -10,6 +10,10 @@ from martloom.functions.arithmetic import money_sum, or_zero, ratio
 from martloom.functions.text import sorted_list
 from martloom.functions.times import day_of
 
+# The fields of orders and their lines that the order summary is made from.
+ORDER_FIELDS = ("order_id", "customer_email", "order_date", "status", "total_amount", "payment_method", "channel")
+LINE_FIELDS = ("order_item_id", "order_id", "product_id")
+
 SCORE_COLUMNS = ("value_tier", "engagement_status", "campaign_engagement_level", "customer_health_score")
 DIMENSION_COLUMNS = (
     "customer_id",
@@ -46,13 +50,10 @@ _ZERO_WITHOUT_ACTIVITY = (
 )
 
 
-def lines_per_order(items: DataFrame) -> DataFrame:
+def lines_per_order(items: DataFrame, *further_aggregates: Column) -> DataFrame:
     """Each order's lines rolled up, so that joining them cannot multiply the order."""
     return items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        F.count("line_total").alias("priced_items"),
-        F.count_distinct("product_id").alias("unique_products"),
-        money_sum("line_total").alias("items_total"),
+        F.count("*").alias("item_count"), F.count_distinct("product_id").alias("unique_products"), *further_aggregates
     )
 
 

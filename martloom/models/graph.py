@@ -1,14 +1,12 @@
 """How the models depend on each other and on the raw tables."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martloom.functions.times import instant
 from martloom.models import ads, customers, history, purchases, staging, traffic
 from martloom.sources.tables import read_for_parsing
 
@@ -16,9 +14,9 @@ STAGING_VIEWS: dict[str, Callable[["Models"], DataFrame]] = {
     "stg_crm_customers": lambda models: models.customers(),
     "stg_ecom_orders": lambda models: models.orders(),
     "stg_ecom_order_items": lambda models: models.order_items,
-    "stg_ga_sessions": lambda models: staging.without_pull_details(models.traffic_reports),
-    "stg_google_ads": lambda models: staging.without_pull_details(models.google_reports),
-    "stg_fb_ads": lambda models: staging.without_pull_details(models.facebook_reports),
+    "stg_ga_sessions": lambda models: models.traffic_reports(),
+    "stg_google_ads": lambda models: staging.google_reports(models.raw("raw_google_ads")),
+    "stg_fb_ads": lambda models: staging.facebook_reports(models.raw("raw_fb_ads")),
 }
 
 
@@ -40,12 +38,6 @@ class Models:
     def over(cls, spark: SparkSession, data_dir: str, **options: bool) -> "Models":
         return cls(partial(read_for_parsing, spark, data_dir), **options)
 
-    def loaded_before(self, cutoff: datetime | None) -> "Models":
-        """The models as a run at ``cutoff`` saw them, or as they are for None. The filter reaches the scan."""
-        if cutoff is None:
-            return self
-        return replace(self, raw=lambda name: self.raw(name).where(F.col("loaded_at") < instant(cutoff)))
-
     def create_view(self, name: str) -> DataFrame:
         """Expose one of the ``STAGING_VIEWS`` to SQL in the session, and return it."""
         view = STAGING_VIEWS[name](self)
@@ -65,6 +57,12 @@ class Models:
     def order_items(self) -> DataFrame:
         return staging.order_items(self.raw("raw_ecom_order_items"), drop_deleted=self.drop_deleted)
 
+    @cached_property
+    def order_contents(self) -> DataFrame:
+        """The order lines without their amounts."""
+        lines = self.changes("raw_ecom_order_items", customers.LINE_FIELDS)
+        return staging.current_state(lines, "order_item_id", self.drop_deleted)
+
     @cached_property
     def responses(self) -> DataFrame:
         return staging.campaign_responses(self.raw("raw_crm_campaign_responses"))
@@ -73,34 +71,27 @@ class Models:
     def customer_changes(self) -> DataFrame:
         return history.dated_changes(self.raw("raw_crm_customers"))
 
-    @cached_property
-    def google_reports(self) -> DataFrame:
-        return staging.google_reports(self.raw("raw_google_ads"))
+    def traffic_reports(self, pull_details: bool = False) -> DataFrame:
+        return staging.traffic_reports(self.raw("raw_ga_sessions"), pull_details=pull_details)
 
-    @cached_property
-    def facebook_reports(self) -> DataFrame:
-        return staging.facebook_reports(self.raw("raw_fb_ads"))
-
-    @cached_property
-    def traffic_reports(self) -> DataFrame:
-        return staging.traffic_reports(self.raw("raw_ga_sessions"))
-
-    @cached_property
-    def ad_reports(self) -> DataFrame:
-        return ads.ad_reports(self.google_reports, self.facebook_reports)
+    def ad_reports(self, pull_details: bool = False) -> DataFrame:
+        return ads.ad_reports(
+            staging.google_reports(self.raw("raw_google_ads"), pull_details=pull_details),
+            staging.facebook_reports(self.raw("raw_fb_ads"), pull_details=pull_details),
+        )
 
     @cached_property
     def newest_ads(self) -> DataFrame:
-        return ads.newest_pulls(self.ad_reports)
+        return ads.newest_pulls(self.ad_reports(pull_details=True))
 
     @cached_property
     def newest_traffic(self) -> DataFrame:
-        return traffic.newest_attribution(self.traffic_reports)
+        return traffic.newest_attribution(self.traffic_reports(pull_details=True))
 
     @property
     def counted_ads(self) -> DataFrame:
         """The ad records that the facts add up."""
-        return self.newest_ads if self.newest_pulls_only else self.ad_reports
+        return self.newest_ads if self.newest_pulls_only else self.ad_reports()
 
     @cached_property
     def daily_ads(self) -> DataFrame:
@@ -112,8 +103,8 @@ class Models:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        reports = traffic.newest_pulls(self.traffic_reports) if self.newest_pulls_only else self.traffic_reports
-        return traffic.marketing_attribution(reports)
+        reports = self.traffic_reports(pull_details=self.newest_pulls_only)
+        return traffic.marketing_attribution(traffic.newest_pulls(reports) if self.newest_pulls_only else reports)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -129,11 +120,12 @@ class Models:
 
     @cached_property
     def order_summary(self) -> DataFrame:
-        return customers.order_summary(self.orders(), self.order_items, normalize_email=self.normalize_email)
+        orders = self.orders(customers.ORDER_FIELDS)
+        return customers.order_summary(orders, self.order_contents, normalize_email=self.normalize_email)
 
     def customer_scores(self, as_of: date) -> DataFrame:
         """The dimension's rows with their scores only, which need neither profiles nor order lines."""
-        summary = customers.order_summary(self.orders(), normalize_email=self.normalize_email)
+        summary = customers.order_summary(self.orders(customers.ORDER_FIELDS), normalize_email=self.normalize_email)
         return customers.scored_customers(self.customers(purchases.CUSTOMER_FIELDS), summary, self.engagement, as_of)
 
     def customer_360(self, as_of: date) -> DataFrame:

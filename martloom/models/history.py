@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds import LOAD_ORDER
-from martloom.functions.times import day_of, instant, utc_now
+from martloom.functions.times import day_of, utc_now
 from martloom.models import staging
 from martloom.operators.latest import latest_per_key
 from martloom.operators.versions import chain_versions, snapshot_changes
@@ -52,7 +52,7 @@ class Snapshot:
         A key without new rows cannot have changed, so only the rows loaded since the last run are parsed.
         """
         (last_load_day,) = self._table.greatest(day_of("loaded_at"))
-        recent = staging.loaded_since(change_rows, last_load_day).where(F.col("loaded_at") < instant(run_time))
+        recent = staging.loaded_before(staging.loaded_since(change_rows, last_load_day), run_time)
         latest = latest_per_key(recent.dropna(subset=self._key), [self._key], LOAD_ORDER)
         state = latest.drop("kafka_offset", "kafka_partition")
         self.merge(state if self._close_deleted else state.drop("deleted"), run_time)

@@ -1,7 +1,7 @@
 """Staging: raw JSON rows become typed rows, and change feeds become current state."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,15 @@ GOOGLE_PLATFORM = "google_ads"
 FACEBOOK_PLATFORM = "facebook_ads"
 PLATFORMS = (GOOGLE_PLATFORM, FACEBOOK_PLATFORM)
 
-# Columns that only serve to choose between overlapping pulls.
-_PULL_DETAILS = ("extracted_at", "kafka_offset", "kafka_partition")
-
 # Landing stamps a batch before it commits it, so a row can turn up this long after its load time.
 LONGEST_LANDING = timedelta(days=1)
 
 
+def loaded_before(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that a run at ``run_time`` could see."""
+    return rows.where(F.col("loaded_at") < instant(run_time))
+
+
 def loaded_since(rows: DataFrame, last_load_day: date | None) -> DataFrame:
     """The rows that a run which saw a load of ``last_load_day`` may have missed; all rows for None.
 
@@ -69,31 +71,29 @@ def campaign_responses(raw: DataFrame) -> DataFrame:
     return changes(raw, "raw_crm_campaign_responses")
 
 
-def traffic_reports(raw: DataFrame) -> DataFrame:
-    """Every web-traffic record, with the details of the pull that delivered it."""
-    return _metric_records(raw, "raw_ga_sessions").withColumnRenamed("date", "session_date")
+def traffic_reports(raw: DataFrame, *, pull_details: bool = False) -> DataFrame:
+    """Every web-traffic record."""
+    return _metric_records(raw, "raw_ga_sessions", pull_details).withColumnRenamed("date", "session_date")
 
 
-def google_reports(raw: DataFrame) -> DataFrame:
-    """Every search-ad record with its pull details, its cost turned from micros into currency."""
+def google_reports(raw: DataFrame, *, pull_details: bool = False) -> DataFrame:
+    """Every search-ad record, its cost turned from micros into currency."""
     return (
-        _metric_records(raw, "raw_google_ads", GOOGLE_PLATFORM)
+        _metric_records(raw, "raw_google_ads", pull_details, GOOGLE_PLATFORM)
         .withColumnsRenamed({"date": "ad_date", "cost_micros": "cost"})
         .withColumn("cost", F.expr("try_cast(cost * 0.000001 AS decimal(12,2))"))
     )
 
 
-def facebook_reports(raw: DataFrame) -> DataFrame:
-    """Every social-ad record with its pull details, under the metric names that both platforms share."""
+def facebook_reports(raw: DataFrame, *, pull_details: bool = False) -> DataFrame:
+    """Every social-ad record, under the metric names that both platforms share."""
     shared_names = {"date": "ad_date", "spend": "cost", "actions": "conversions", "action_values": "conversion_value"}
-    return _metric_records(raw, "raw_fb_ads", FACEBOOK_PLATFORM).withColumnsRenamed(shared_names)
-
-
-def without_pull_details(reports: DataFrame) -> DataFrame:
-    return reports.drop(*_PULL_DETAILS)
+    return _metric_records(raw, "raw_fb_ads", pull_details, FACEBOOK_PLATFORM).withColumnsRenamed(shared_names)
 
 
-def _metric_records(raw: DataFrame, raw_table: str, platform: str | None = None) -> DataFrame:
-    fields = payload_fields(raw_table)
+def _metric_records(raw: DataFrame, raw_table: str, pull_details: bool, platform: str | None = None) -> DataFrame:
+    """``pull_details`` adds the columns that serve only to choose between overlapping pulls."""
+    fields = {name: kind for name, kind in payload_fields(raw_table).items() if pull_details or name != "extracted_at"}
+    load = LOAD_ORDER if pull_details else ["loaded_at"]
     tags = [F.lit(platform).alias("platform")] if platform else []
-    return read_payload(raw, fields, keep=LOAD_ORDER).select(*fields, *tags, *LOAD_ORDER)
+    return read_payload(raw, fields, keep=load).select(*fields, *tags, *load)

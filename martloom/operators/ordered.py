@@ -1,15 +1,15 @@
 """Ordered window functions that never put a whole group in one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, which stalls on a guest account that
-holds a third of all orders. :func:`in_order` gives the same answers in three steps:
+holds a third of all orders. :func:`in_order` runs that plain window for ordinary keys, and gives the same
+answers for hot ones in three steps:
 
-1. Range-partition by key and order. A hot key is thereby cut into slices of ordinary size.
-2. Summarise the slices of every key that crosses a cut. Such a key opens a slice, so there are at most two
-   summaries per partition, whatever the size of the data.
-3. Run the window inside each slice and correct it by what the key's other slices carry over.
+1. Range-partition their rows by key and order, which cuts each key into slices of ordinary size.
+2. Summarise each slice of each key, and work out what it takes over from the key's other slices.
+3. Run the window inside each slice and correct it by what was taken over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from martloom.folders import materialize
 
+# A key with about this many rows or more is hot. That is judged from a sample of one row in so many.
+HOT_KEY_ROWS = 5_000
+_ROWS_PER_SAMPLED_ROW = 100
+
 _START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
 
@@ -79,18 +83,35 @@ def following(column: str) -> SlicedFunction:
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **added: SlicedFunction) -> DataFrame:
     """Add one column per keyword, computed over each key's rows in ascending ``order``.
 
-    ``order`` must be unique within a key. Null is a key like any other. The slices are materialized,
-    since they come from a sample and every step has to see the same ones.
+    ``order`` must be unique within a key. Null is a key like any other.
     """
+    rows = materialize(rows)
+    hot_hashes = _hot_key_hashes(rows, keys)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    whole_key = Window.partitionBy(*keys).orderBy(*order)
+    values = {name: function.value(F.lit(None), whole_key) for name, function in added.items()}
+    ordinary = rows.where(~is_hot).withColumns(values)
+    return ordinary.unionByName(_in_slices(rows.where(is_hot), keys, order, added)) if hot_hashes else ordinary
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hottest keys, at most one per shuffle partition. No other key can outweigh an average partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.sample(1 / _ROWS_PER_SAMPLED_ROW, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = sampled.where(F.col("count") * _ROWS_PER_SAMPLED_ROW >= HOT_KEY_ROWS)
+    return [key_hash for key_hash, _ in hot.orderBy(F.desc("count")).take(partitions)]
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], added: Mapping[str, SlicedFunction]
+) -> DataFrame:
+    # The cuts come from a sample, and every step has to see the same ones.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    group = F.struct(*keys)
+    grouped = sliced.withColumn("_group", F.struct(*keys))
     carried = {name: f"_carried_{name}" for name in added}
 
-    openers = sliced.groupBy("_slice").agg(F.min(group).alias("_opener")).select("_opener")
-    summaries = (
-        sliced.join(F.broadcast(openers), group == F.col("_opener"), "left_semi")
-        .groupBy(group.alias("_group"), "_slice")
-        .agg(*(function.summary(F.struct(*order)).alias(carried[name]) for name, function in added.items()))
+    summaries = grouped.groupBy("_group", "_slice").agg(
+        *(function.summary(F.struct(*order)).alias(carried[name]) for name, function in added.items())
     )
     slices = Window.partitionBy("_group").orderBy("_slice")
     carries = summaries.withColumns(
@@ -99,5 +120,5 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **added
 
     inside_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     values = [function.value(F.col(carried[name]), inside_slice).alias(name) for name, function in added.items()]
-    with_carries = sliced.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")
-    return with_carries.select(*rows.columns, *values)
+    # There is one carry per hot key and one more per cut, so at most two per shuffle partition.
+    return grouped.join(F.broadcast(carries), ["_group", "_slice"], "left").select(*rows.columns, *values)

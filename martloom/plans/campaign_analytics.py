@@ -30,7 +30,7 @@ def campaign_rolling_performance(spark: SparkSession, data_dir: str) -> DataFram
 
 def ad_metric_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far early pulls differ from the final figures, to learn when a day's numbers can be trusted."""
-    return campaigns.restatements(Models.over(spark, data_dir).ad_reports)
+    return campaigns.restatements(Models.over(spark, data_dir).ad_reports(pull_details=True))
 
 
 def purchase_last_touch(spark: SparkSession, data_dir: str, *, window_days: int = touches.WINDOW_DAYS) -> DataFrame:

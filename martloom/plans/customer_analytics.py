@@ -39,7 +39,7 @@ def lifecycle_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame
 def products_bought_together(spark: SparkSession, data_dir: str, *, least_baskets: int = 3) -> DataFrame:
     """Pairs of products that share purchases, with their lift, for cross-sell campaigns."""
     models = Models.over(spark, data_dir)
-    return buyers.product_pairs(models.purchases, models.order_items, least_baskets)
+    return buyers.product_pairs(models.purchases, models.order_contents, least_baskets)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

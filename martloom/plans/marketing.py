@@ -10,6 +10,7 @@ from martloom.folders import output_folder
 from martloom.models import ads
 from martloom.models.graph import Models
 from martloom.models.incremental import AppendedAdFact, RestatedAdFact
+from martloom.models.staging import loaded_before
 from martloom.operators.joins import union_all
 from martloom.plans.defaults import EARLIER_AD_LOADS
 from martloom.sinks.tables import rebuild, time_label
@@ -18,7 +19,7 @@ from martloom.sources.tables import read_tables
 
 def unified_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both ad platforms in one schema, each with its five efficiency ratios."""
-    return ads.unified_performance(Models.over(spark, data_dir).ad_reports)
+    return ads.unified_performance(Models.over(spark, data_dir).ad_reports())
 
 
 def fct_ad_performance_daily(
@@ -41,10 +42,11 @@ def fct_ad_performance_incremental(
 
     ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
-    models = Models.over(spark, data_dir)
+    reports = Models.over(spark, data_dir).ad_reports()
     fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
-    for cutoff in (*earlier_loads, None):
-        fact.load(models.loaded_before(cutoff).ad_reports)
+    for run_time in sorted(earlier_loads):
+        fact.load(loaded_before(reports, run_time))
+    fact.load(reports)
     return fact.read()
 
 
@@ -66,7 +68,7 @@ def fct_marketing_attribution(
 
 def ad_performance_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ad figures without double counting: the newest pull of each day and ad set."""
-    return ads.counted_newest_pulls(Models.over(spark, data_dir).ad_reports)
+    return ads.counted_newest_pulls(Models.over(spark, data_dir).ad_reports(pull_details=True))
 
 
 def attribution_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +88,11 @@ def ad_performance_lookback_merge(
 
     ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
-    models = Models.over(spark, data_dir)
+    reports = Models.over(spark, data_dir).ad_reports(pull_details=True)
     fact = RestatedAdFact(spark, f"{output_folder(spark, output_dir)}/ad_performance_restated")
-    for cutoff in earlier_loads:
-        fact.load(models.loaded_before(cutoff).ad_reports, lookback_days, time_label(cutoff))
+    for run_time in sorted(earlier_loads):
+        fact.load(loaded_before(reports, run_time), lookback_days, time_label(run_time))
     # The raw tables only grow, so their size tells a repeated run from one that has news.
     raw_rows = union_all(read_tables(spark, data_dir, AD_TABLES).values()).count()
-    fact.load(models.ad_reports, lookback_days, f"{raw_rows}-rows-{lookback_days}-days")
+    fact.load(reports, lookback_days, f"{raw_rows}-rows-{lookback_days}-days")
     return fact.read()

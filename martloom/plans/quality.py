@@ -82,7 +82,7 @@ def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both take part in two relations.
     customers = materialize(models.customers(["customer_id", "email"]))
     orders = materialize(models.orders(["order_id", "customer_email"]))
-    return reconciliation.lost_references(customers, orders, models.order_items, models.responses)
+    return reconciliation.lost_references(customers, orders, models.order_contents, models.responses)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def dashboard_headline(spark: SparkSession, data_dir: str, *, as_of: datetime =
     """Customer records, change events per hour, month-to-date ad spend and blended return, in one row."""
     models = Models.over(spark, data_dir)
     change_tables = read_tables(spark, data_dir, MODELLED_CHANGE_TABLES).values()
-    return dashboard.headline(models.customer_scores(as_of.date()), change_tables, models.ad_reports, as_of)
+    return dashboard.headline(models.customer_scores(as_of.date()), change_tables, models.ad_reports(), as_of)
 
 
 def top_campaigns_by_roas(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

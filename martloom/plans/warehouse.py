@@ -16,7 +16,7 @@ from martloom.sinks.publishing import publish_json
 from martloom.sinks.raw_zone import RawZone
 from martloom.sinks.tables import rebuild
 from martloom.sources.api_feeds import AD_FEEDS
-from martloom.sources.api_pages import DAYS_BACK
+from martloom.sources.api_pages import DAYS_BACK, read_pages
 from martloom.sources.tables import read_for_parsing, stream_table
 from martloom.streaming.landing import Landing
 from martloom.warehouse import Warehouse
@@ -62,9 +62,9 @@ def api_to_campaign_roi(
 ) -> DataFrame:
     """Publish the ad APIs' responses, land the messages, and rebuild the daily ad fact and campaign ROI."""
     folder = output_folder(spark, output_dir)
-    published = publish_json(read_for_parsing(spark, data_dir, "api_pages"), f"{folder}/topics", AD_FEEDS, days_back)
+    published = publish_json(read_pages(spark, data_dir), f"{folder}/topics", AD_FEEDS, days_back)
     zone = RawZone(spark, f"{folder}/ad_landing")
     zone.land(union_all(publication.topic.read() for publication in published))
     daily = AppendedAdFact(spark, f"{folder}/fct_ad_performance_daily")
-    daily.rebuild(Models(zone.table).ad_reports)
+    daily.rebuild(Models(zone.table).ad_reports())
     return rebuild(ads.campaign_roi(daily.read()), f"{folder}/fct_campaign_roi")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martloom.functions.arithmetic import or_zero
 from martloom.operators.joins import stack, union_all
-from martloom.sinks.raw_zone import RAW_TABLES, route
+from martloom.sinks.message_log import reach_of
+from martloom.sinks.raw_zone import RAW_TABLES, route, target_table
 
 _LOG = ("raw_table", "kafka_partition")
 OFFSETS_PER_SCAN = 2**16
@@ -61,14 +62,15 @@ def landing_balance(before: DataFrame, after: DataFrame, messages: DataFrame, ap
     All three are counted separately, so that a loss or a double would show as a sum that does not add up.
     """
     place = [*_LOG, "kafka_offset"]
-    sightings = stack({"before": before.select(*place), "offered": route(messages).select(*place)}, "seen")
-    per_message = sightings.groupBy(*place).agg(
-        F.count_if(F.col("seen") == "before").alias("rows_before"),
-        (F.some(F.col("seen") == "before") & F.some(F.col("seen") == "offered")).cast("int").alias("already_landed"),
-    )
+    listed = messages.withColumn("raw_table", target_table()).dropna(subset="raw_table")
+    near_the_messages = before.where(reach_of(listed, "raw_table").condition)
+    sightings = stack({"before": near_the_messages.select(*place), "offered": route(messages).select(*place)}, "seen")
+    redelivered = (F.some(F.col("seen") == "before") & F.some(F.col("seen") == "offered")).cast("int")
+    per_message = sightings.groupBy(*place).agg(redelivered.alias("already_landed"))
     reported = [F.struct(F.lit(name), F.lit(appended.get(name, 0)).cast("bigint")) for name in RAW_TABLES]
     counts = union_all(
         [
+            before.select("raw_table", F.lit(1).alias("rows_before")),
             per_message,
             before.sparkSession.range(1).select(F.inline(F.array(*reported)).alias("raw_table", "rows_appended")),
             after.select("raw_table", F.lit(1).alias("rows_after")),

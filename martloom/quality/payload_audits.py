@@ -10,7 +10,7 @@ from martloom.folders import materialize
 from martloom.functions.avro_binary import AvroField
 from martloom.functions.casts import read_as
 from martloom.functions.labels import first_label
-from martloom.functions.payloads import with_object, with_variant
+from martloom.functions.payloads import value_at, with_document, with_object
 from martloom.operators.joins import stack
 from martloom.sources.record_schemas import RecordSchema
 
@@ -67,10 +67,8 @@ def _unreadable_values(raw: DataFrame, raw_table: str) -> DataFrame:
 
 def field_census(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields the payloads of each table have, as which JSON kind, how often and since when."""
-    objects = (
-        with_variant(stack(raw_tables, "raw_table"), "record_value", "payload")
-        .select("raw_table", "loaded_at", F.col("payload").try_cast("map<string, variant>").alias("fields"))
-    )
+    payloads = with_document(stack(raw_tables, "raw_table"), "record_value", "payload")
+    objects = payloads.withColumn("fields", value_at("payload", "", "map<string, variant>"))
     # One nameless entry per object counts the objects in the same pass.
     entries = F.array_append(F.map_entries("fields"), F.lit(None).cast("struct<key: string, value: variant>"))
     fields = objects.select("raw_table", "loaded_at", F.inline(entries).alias("field_name", "value"))

@@ -40,6 +40,9 @@ def lost_references(customers: DataFrame, orders: DataFrame, items: DataFrame, r
 
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Whether each order's total equals its lines, less its discount, plus its shipping."""
+    lines = lines_per_order(
+        items, F.count("line_total").alias("priced_items"), money_sum("line_total").alias("items_total")
+    )
     expected = F.col("items_total") - or_zero("discount_amount") + or_zero("shipping_amount")
     difference = (F.col("total_amount") - expected).cast(MONEY)
     verdict = first_label(
@@ -52,7 +55,7 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     return (
         orders.dropna(subset="order_id")
-        .join(lines_per_order(items), "order_id", "left")
+        .join(lines, "order_id", "left")
         .select(
             "order_id",
             "total_amount",

@@ -4,6 +4,7 @@ import secrets
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,30 @@ from martloom.sinks.tables import no_rows
 # Runs of offsets are dealt out over a fixed ring of subfolders.
 OFFSETS_PER_BLOCK = 2**22
 BLOCKS = 1024
+# A block is written in so many stretches, so that one busy topic keeps several tasks at work.
+_STRETCHES_PER_BLOCK = 64
+
+
+class Reach(NamedTuple):
+    """Where stored copies of some messages could be."""
+
+    folders: set[str]
+    # A filter that passes all such copies. Its offset bounds let the scan skip row groups.
+    condition: Column
+
+
+def reach_of(rows: DataFrame, split_by: str, offsets_per_block: int = OFFSETS_PER_BLOCK) -> Reach:
+    block = _block(offsets_per_block)
+    spans = rows.groupBy(split_by).agg(F.collect_set(block), F.min("kafka_offset"), F.max("kafka_offset"))
+    folders, condition = set(), F.lit(False)
+    for name, blocks, lowest, highest in spans.collect():
+        folders.update(f"{split_by}={name}/offset_block={number}" for number in blocks)
+        condition |= (F.col(split_by) == name) & F.col("kafka_offset").between(lowest, highest) & block.isin(blocks)
+    return Reach(folders, condition)
+
+
+def _block(offsets_per_block: int) -> Column:
+    return F.expr(f"pmod(kafka_offset DIV {offsets_per_block}, {BLOCKS})")
 
 
 class MessageLog:
@@ -41,7 +66,7 @@ class MessageLog:
         self._empty = no_rows(spark, f"{split_by} string, {schema}")
         self._split_by = split_by
         self._splits = splits
-        self._block = F.expr(f"pmod(kafka_offset DIV {offsets_per_block}, {BLOCKS})")
+        self._offsets_per_block = offsets_per_block
 
     def create_missing(self) -> None:
         for name in self._splits:
@@ -61,32 +86,22 @@ class MessageLog:
             yield rows.dropDuplicates(list(MESSAGE_ID))
             return
         with cached(rows):
-            touched_blocks, in_reach = self._reach(rows)
-            holders = [self._read_folders(sorted(touched_blocks & stored_blocks)), also_seen]
-            seen = union_all(held for held in holders if held is not None).where(in_reach)
+            reach = reach_of(rows, self._split_by, self._offsets_per_block)
+            holders = [self._read_folders(sorted(reach.folders & stored_blocks)), also_seen]
+            seen = union_all(held for held in holders if held is not None).where(reach.condition)
             # Copies go first: the join then reuses that shuffle and meets each message only once.
             yield rows.dropDuplicates(list(MESSAGE_ID)).join(seen, list(MESSAGE_ID), "left_anti")
 
-    def _reach(self, rows: DataFrame) -> tuple[set[str], Column]:
-        """The folders that ``rows`` belong in, and a filter for the span of their offsets in each split."""
-        spans = (
-            rows.groupBy(self._split_by)
-            .agg(F.collect_set(self._block), F.min("kafka_offset"), F.max("kafka_offset"))
-            .collect()
-        )
-        folders, in_reach = set(), F.lit(False)
-        for name, blocks, lowest, highest in spans:
-            folders.update(f"{self._split_by}={name}/offset_block={block}" for block in blocks)
-            in_reach |= (F.col(self._split_by) == name) & F.col("kafka_offset").between(lowest, highest)
-        return folders, in_reach
-
     def append(self, rows: DataFrame) -> Counter[str]:
         """Store rows that came from :meth:`unseen`, and count them by split."""
         counts = Observation()
         per_split = (F.count_if(F.col(self._split_by) == name).alias(name) for name in self._splits)
+        stretch = F.floor(F.col("kafka_offset") / (self._offsets_per_block / _STRETCHES_PER_BLOCK))
         arranged = (
-            rows.select(*self._empty.columns, self._block.alias("offset_block"))
-            .hint("rebalance", self._split_by, "offset_block")
+            rows.select(*self._empty.columns, _block(self._offsets_per_block).alias("offset_block"))
+            .withColumn("stretch", stretch)
+            .hint("rebalance", self._split_by, "stretch")
+            .drop("stretch")
             .sortWithinPartitions(self._split_by, "offset_block", "kafka_offset")
             .observe(counts, *per_split)
         )

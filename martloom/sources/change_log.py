@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import CHANGE_TOPICS, DELETE_FLAG
-from martloom.functions.payloads import with_computed_once, with_variant
+from martloom.functions.payloads import value_at, with_computed_once, with_document
 
 SNAPSHOT_READ, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
 # What identifies a change, however often it is captured.
@@ -27,20 +27,16 @@ def change_topic() -> Column:
 
 
 def with_change(envelopes: DataFrame) -> DataFrame:
-    """Turn ``envelope`` into a variant and add the struct ``change`` with its ``op`` and its ``row`` image.
+    """Replace ``envelope`` by the struct ``change`` with its ``op`` and its ``row`` image.
 
     The image is the row after the change, or before a delete; it is null if the envelope is unusable.
     Its fields are variants, so no table's columns need to be known here.
     """
-
-    def image(side: str) -> Column:
-        return F.try_variant_get("envelope", f"$.{side}", "map<string, variant>")
-
+    before, after = (value_at("envelope", side, "map<string, variant>") for side in (".before", ".after"))
     op = F.col("op")
-    row = F.when(op == DELETE, image("before")).when(op.isin(SNAPSHOT_READ, INSERT, UPDATE), image("after"))
-    parsed = with_variant(envelopes, "envelope", "envelope")
-    with_op = parsed.withColumn("op", F.try_variant_get("envelope", "$.op", "string"))
-    return with_computed_once(with_op, "change", F.struct(op, row.alias("row"))).drop("op")
+    row = F.when(op == DELETE, before).when(op.isin(SNAPSHOT_READ, INSERT, UPDATE), after)
+    parsed = with_document(envelopes, "envelope", "envelope").withColumn("op", value_at("envelope", ".op", "string"))
+    return with_computed_once(parsed, "change", F.struct(op, row.alias("row"))).drop("op", "envelope")
 
 
 def unwrap_changes(envelopes: DataFrame, allowed: Mapping[str, Sequence[str]] | None = None) -> DataFrame:

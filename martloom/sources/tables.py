@@ -1,6 +1,6 @@
 """Input tables: ``<data_dir>/<name>.parquet``, as one file or a folder of files, or the tables of a raw zone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +47,13 @@ def present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
     return [name for name in names if _InputTable(spark, data_dir, name).exists()]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but a small table is dealt out to idle cores. No larger one is shuffled."""
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`read_table`, but a small table is dealt out to idle cores. No larger one is shuffled.
+
+    Rows that are equal in ``keys`` stay together, which spares a deduplication by them its own shuffle.
+    """
     table = _InputTable(spark, data_dir, name)
-    return table.spread_if_small(table.read())
+    return table.spread_if_small(table.read(), keys)
 
 
 def stream_table(
@@ -62,6 +65,8 @@ def stream_table(
     first cut into smaller ones below ``work_dir``, and the stream reads these.
     """
     table = _InputTable(spark, data_dir, name)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
     if batch_rows is None:
         return table.spread_if_small(table.stream(maxBytesPerTrigger=BATCH_BYTES))
     if batch_rows < 1:
@@ -92,10 +97,10 @@ class _InputTable:
         entry = self._entry if self._folder.has_subfolder(self._entry) else f"{{{self._entry}}}"
         return self._spark.readStream.load(f"{self._folder.path}/{entry}", **self._reading, **batch_limit)
 
-    def spread_if_small(self, rows: DataFrame) -> DataFrame:
+    def spread_if_small(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         size = self._folder.size_of(self._entry)
         shares = min(size // SHARE_BYTES, self._spark.sparkContext.defaultParallelism)
-        return rows.repartition(shares) if shares > 1 and size <= SMALL_TABLE_BYTES else rows
+        return rows.repartition(shares, *keys) if shares > 1 and size <= SMALL_TABLE_BYTES else rows
 
     def rows_in_largest_file(self) -> int:
         return self.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import AD_TABLES, LOAD_ORDER, TOPIC_OF_RAW_TABLE
+from martloom.feeds import LOAD_ORDER, TOPIC_OF_RAW_TABLE
 from martloom.functions.arithmetic import exact_sum, money, or_zero
 from martloom.models import ads, staging
+from martloom.models.graph import Models
 from martloom.operators.joins import union_all
 from martloom.operators.latest import latest_per_key
 from martloom.sinks.tables import KeyedTable
@@ -113,9 +114,8 @@ class CampaignSpend(RetractingTotals):
 
     def select(self, stream: DataFrame) -> DataFrame:
         as_raw = stream.withColumnsRenamed({"message_value": "record_value", "message_time": "loaded_at"})
-        google, facebook = (as_raw.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[table]) for table in AD_TABLES)
-        reports = ads.ad_reports(staging.google_reports(google), staging.facebook_reports(facebook))
-        keyed = reports.dropna(subset=ads.AD_KEY)
+        models = Models(lambda table: as_raw.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[table]))
+        keyed = models.ad_reports(pull_details=True).dropna(subset=ads.AD_KEY)
         return keyed.select(*ads.AD_KEY, *ads.PULL_ORDER, "clicks", "cost", "conversion_value")
 
     def _affected_records(self, incoming: DataFrame) -> DataFrame:

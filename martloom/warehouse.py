@@ -25,8 +25,6 @@ MATERIALIZATIONS = {
     "snap_crm_customers": "snapshot",
 }
 
-# The views that pick the current row of each key.
-_STATE_VIEWS = ("stg_crm_customers", "stg_ecom_orders", "stg_ecom_order_items")
 # The views that have one row for each row of a raw table.
 _RECORD_VIEWS = {"stg_ga_sessions": "raw_ga_sessions", "stg_google_ads": "raw_google_ads", "stg_fb_ads": "raw_fb_ads"}
 
@@ -72,12 +70,13 @@ class Warehouse:
         return _build_report(built | staged | unparsed, run_data_tests(built))
 
     def _build_customer_models(self, as_of: date) -> dict[str, DataFrame]:
-        """Returns the rows of the state views that the models were built from."""
-
-        def stage(view: str) -> DataFrame:
-            return materialize_as_table(self.read(view))
-
-        staged = results_of(self._spark, {view: partial(stage, view) for view in _STATE_VIEWS})
+        """Returns the staged rows that the models were built from, by the name of their view."""
+        needed = {
+            "stg_crm_customers": self._models.customers(),
+            "stg_ecom_orders": self._models.orders(customers.ORDER_FIELDS),
+            "stg_ecom_order_items": self._models.order_contents,
+        }
+        staged = results_of(self._spark, {view: partial(materialize_as_table, rows) for view, rows in needed.items()})
         profiles, orders, items = staged.values()
 
         def build_dimension() -> None:

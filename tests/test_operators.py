@@ -29,10 +29,10 @@ def test_the_latest_row_is_picked_before_the_shuffle(spark):
 
 @pytest.fixture
 def events(spark):
-    """2,000 events in shuffled order. One key has three in five, the null key one, and some labels are null."""
-    return spark.range(2000).selectExpr(
+    """Events in shuffled order. One key has three in five, the null key one, and some labels are null."""
+    return spark.range(40_000).selectExpr(
         "CASE WHEN id % 5 < 3 THEN 'hot' WHEN id % 5 = 3 THEN string(id % 97) END AS key",
-        "id * 7919 % 2003 AS time",
+        "id * 7919 % 40009 AS time",
         "id % 11 AS amount",
         "nullif(id % 3, 0) AS label",
     )

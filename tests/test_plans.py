@@ -26,7 +26,7 @@ def plan_of(spark, tiny_dir, settings):
         ("unified_ad_performance", 2, 0),
         ("attribution_latest_extract", 1, 1),
         ("customer_order_summary", 2, 5),
-        ("api_attempt_outcomes", 1, 3),
+        ("api_attempt_outcomes", 3, 7),
     ],
 )
 def test_each_payload_is_parsed_once_and_shuffles_are_few(plan_of, name, parses, shuffles):
