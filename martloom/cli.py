@@ -12,6 +12,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from martloom import plans
+from martloom.folders import materialize
 from martloom.session import build_session
 
 _READERS = {
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+        command.add_argument("--fail-if", metavar="SQL", help="exit with status 1 if a result row meets this condition")
         for option in _options(job):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_argument_settings(option))
     return parser
@@ -68,11 +70,15 @@ def _argument_settings(option: inspect.Parameter) -> dict:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, save = options.pop("job"), options.pop("save")
+    job, save, fail_if = (options.pop(name) for name in ("job", "save", "fail_if"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martloom").setLevel(logging.INFO)
     result = job(build_session(), **options)
+    if fail_if:
+        result = materialize(result)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=40)
+    if fail_if and (failing := result.where(fail_if).count()):
+        raise SystemExit(f"Rows where {fail_if}: {failing}")

@@ -153,6 +153,7 @@ def decode_versions(
 
 
 def _as_type(values: pa.Array | None, wanted: pa.DataType, rows: int) -> pa.Array:
-    """Whole numbers widen to doubles. A field that is absent, or of another kind altogether, is null."""
-    readable = values is not None and (values.type == wanted or (values.type, wanted) == (pa.int64(), pa.float64()))
+    """Whole numbers widen to doubles, and numbers to text. A field that is absent or too wide is null."""
+    widths = [pa.int64(), pa.float64(), pa.string()]
+    readable = values is not None and widths.index(values.type) <= widths.index(wanted)
     return values.cast(wanted, safe=False) if readable else pa.nulls(rows, wanted)

@@ -1,7 +1,7 @@
 """What each buyer will do next: the chance of not buying again, and the revenue to expect.
 
 Both models see only purchases before a cutoff day and are fitted to what followed it. About a quarter of the
-buyers are held out of the fit, so that the predictions can be judged.
+buyers are held out of the fit, so that the predictions can be checked.
 """
 
 from datetime import date

@@ -5,35 +5,24 @@ the season and unpaid traffic. A platform's spend carries over into later days w
 diminishing returns, as in Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape
 Effects" (2017). The data is observational, so the figures guide budgets but do not replace an experiment.
 
-Spark reduces the feeds to one row per day. The fit works on those rows, so its size is set by the calendar.
+The feeds are reduced to one row per day. The model is fitted to those rows and, in parallel, to many bootstrap
+draws of their weeks, which tell how far the estimates can be trusted.
 """
 
-from dataclasses import dataclass
-from itertools import product
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.arithmetic import ratio
 from martloom.functions.labels import PAID_CHANNELS
+from martloom.learning import spend_response
 from martloom.models.staging import PLATFORMS
 from martloom.operators.joins import union_all
 
-RESULT_SCHEMA = (
-    "platform string, days int, spend double, carry_over double, half_saturation_spend double, "
-    "attributed_revenue double, attributed_revenue_error double, revenue_share double, "
-    "return_on_spend double, marginal_return double, holdout_error double, baseline_holdout_error double"
-)
+# The fit travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(spend_response)
 
-# The shapes that are tried: the share of an effect left after a day, and the daily spend at which half the
-# greatest effect is reached, as a multiple of the platform's mean.
-CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8, 0.9)
-HALF_SATURATIONS = (0.5, 1.0, 2.0, 8.0)
-# With fewer days than this nothing is estimated.
-LEAST_DAYS = 42
-# One week in so many is held out when the shapes are chosen and the error is measured.
-_HOLDOUT_EVERY = 5
+DRAWS = 100
 
 
 def daily_series(ads: DataFrame, traffic: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -50,107 +39,33 @@ def daily_series(ads: DataFrame, traffic: DataFrame, purchases: DataFrame) -> Da
     return facts.groupBy("day").agg(*(F.sum(name).cast("double").alias(name) for name in facts.columns[1:]))
 
 
-def platform_effects(series: DataFrame) -> DataFrame:
-    """One row per platform with its fitted shape, the revenue attributed to it and its returns.
+def platform_effects(series: DataFrame, draws: int = DRAWS) -> DataFrame:
+    """One row per platform with its fitted shape and the revenue due to it; none if there are too few days.
 
-    ``marginal_return`` is the revenue per extra unit of spend, which is what budgets should equalise.
-    ``holdout_error`` is the model's root mean square error on held-out weeks. Unless it is below
-    ``baseline_holdout_error``, the error without any ad terms, the data shows no effect of spend.
+    ``attributed_low`` and ``attributed_high`` enclose nine draws in ten. ``marginal_return`` is the revenue per
+    extra unit of spend, which is what budgets should equalise. ``holdout_error`` is the root mean square error
+    on the weeks that a draw left out. Unless it is below ``baseline_holdout_error``, the same without any ad
+    terms, the data shows no effect of spend, and what is attributed comes from having many shapes to choose from.
     """
-    days = _covered_days(series.withColumn("day", F.unix_date("day")).toPandas())
-    estimates = _estimates(days) if len(days) >= LEAST_DAYS else [{} for _ in PLATFORMS]
-    rows = [
-        {"platform": name, "days": len(days), "spend": float(days[name].sum())} | estimate
-        for name, estimate in zip(PLATFORMS, estimates)
-    ]
-    return series.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
-
-
-def _covered_days(series: pd.DataFrame) -> pd.DataFrame:
-    """Every day of the span for which both spend and revenue are recorded, with zero for what is absent."""
-    series = series.set_index("day").astype(float)
-    recorded = [series[list(PLATFORMS)].dropna(how="all").index, series["revenue"].dropna().index]
-    if any(days.empty for days in recorded):
-        return series.iloc[:0]
-    first, last = max(days.min() for days in recorded), min(days.max() for days in recorded)
-    return series.reindex(range(first, last + 1)).fillna(0.0)
-
-
-@dataclass(frozen=True)
-class _Shape:
-    carry_over: float
-    half_saturation_spend: float
-
-    def response(self, spend: pd.Series) -> np.ndarray:
-        """How much of its greatest effect the platform has on each day, from 0 to 1."""
-        pressure = spend.clip(lower=0).ewm(alpha=1 - self.carry_over).mean()
-        return (pressure / (pressure + self.half_saturation_spend)).fillna(0.0).to_numpy()
-
-
-def _baseline_terms(days: pd.DataFrame) -> np.ndarray:
-    day_no = days.index.to_numpy()
-    season = 2 * np.pi * day_no / 365.25
-    traffic = days["unpaid_sessions"] / (days["unpaid_sessions"].abs().max() or 1.0)
-    weekday, trend = np.eye(7)[day_no % 7], np.linspace(-1, 1, len(days))
-    return np.column_stack([weekday, trend, np.sin(season), np.cos(season), traffic])
-
-
-def _fit(design: np.ndarray, revenue: np.ndarray) -> np.ndarray:
-    """Least squares in which the leading platform terms cannot be negative: the worst such is dropped in turn."""
-    used = np.ones(design.shape[1], bool)
-    while True:
-        weights = np.zeros(design.shape[1])
-        weights[used] = np.linalg.lstsq(design[:, used], revenue, rcond=None)[0]
-        worst = weights[: len(PLATFORMS)].argmin()
-        if weights[worst] >= 0:
-            return weights
-        used[worst] = False
-
-
-def _estimates(days: pd.DataFrame) -> list[dict[str, float | None]]:
-    revenue, baseline = days["revenue"].to_numpy(), _baseline_terms(days)
-    fitted = np.arange(len(days)) // 7 % _HOLDOUT_EVERY != _HOLDOUT_EVERY - 1
-
-    def error(responses, on: np.ndarray) -> float:
-        design = np.column_stack([*responses, baseline])
-        return float(np.sqrt(np.mean((design @ _fit(design[fitted], revenue[fitted]) - revenue)[on] ** 2)))
-
-    def candidates(spend: pd.Series) -> list[tuple[_Shape, np.ndarray]]:
-        usual = float(spend.clip(lower=0).mean())
-        shapes = (_Shape(kept, multiple * usual) for kept, multiple in product(CARRY_OVERS, HALF_SATURATIONS))
-        return [(shape, shape.response(spend)) for shape in shapes]
-
-    choices = product(*(candidates(days[name]) for name in PLATFORMS))
-    shapes, responses = zip(*min(choices, key=lambda choice: error([curve for _, curve in choice], fitted)))
-    accuracy = {
-        "holdout_error": error(responses, ~fitted),
-        "baseline_holdout_error": error(np.zeros_like(responses), ~fitted),
-    }
-
-    design = np.column_stack([*responses, baseline])
-    weights = _fit(design, revenue)
-    noise = np.sum((design @ weights - revenue) ** 2) / (len(days) - design.shape[1])
-    weight_errors = np.sqrt(noise * np.sum(np.linalg.pinv(design) ** 2, axis=1))
-    return [
-        _platform_figures(days[name], shape, weight, weight_error, revenue.sum()) | accuracy
-        for name, shape, weight, weight_error in zip(PLATFORMS, shapes, weights, weight_errors)
-    ]
-
-
-def _platform_figures(
-    spend: pd.Series, shape: _Shape, weight: float, weight_error: float, all_revenue: float
-) -> dict[str, float | None]:
-    def per(amount: float, base: float) -> float | None:
-        return float(amount / base) if base > 0 else None
-
-    effect = shape.response(spend).sum()
-    effect_of_one_percent_more = shape.response(spend * 1.01).sum() - effect
-    return {
-        "carry_over": shape.carry_over,
-        "half_saturation_spend": shape.half_saturation_spend,
-        "attributed_revenue": float(weight * effect),
-        "attributed_revenue_error": float(weight_error * effect),
-        "revenue_share": per(weight * effect, all_revenue),
-        "return_on_spend": per(weight * effect, spend.sum()),
-        "marginal_return": per(weight * effect_of_one_percent_more, spend.sum() * 0.01),
-    }
+    copies = series.withColumn("day", F.unix_date("day")).withColumn("draw", F.explode(F.lit(list(range(draws + 1)))))
+    spread = copies.repartition(min(draws + 1, series.sparkSession.sparkContext.defaultParallelism), "draw")
+    fits = spread.groupBy("draw").applyInPandas(lambda days: spend_response.fit(days, PLATFORMS), spend_response.FIT)
+
+    def on_all_days(name: str) -> Column:
+        return F.min_by(name, "draw")
+
+    def on_held_out_days(name: str) -> Column:
+        return F.sqrt(ratio(F.sum(name), F.sum("held_out_days"), None))
+
+    attributed, spend = on_all_days("attributed_revenue"), on_all_days("spend")
+    return fits.groupBy("platform").agg(
+        *(on_all_days(name).alias(name) for name in ("days", "spend", "carry_over", "half_saturation_spend")),
+        attributed.alias("attributed_revenue"),
+        F.percentile("attributed_revenue", 0.05).alias("attributed_low"),
+        F.percentile("attributed_revenue", 0.95).alias("attributed_high"),
+        ratio(attributed, on_all_days("revenue"), None).alias("revenue_share"),
+        ratio(attributed, spend, None).alias("return_on_spend"),
+        ratio(on_all_days("revenue_slope"), spend, None).alias("marginal_return"),
+        on_held_out_days("squared_error").alias("holdout_error"),
+        on_held_out_days("baseline_squared_error").alias("baseline_holdout_error"),
+    )

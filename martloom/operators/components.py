@@ -22,7 +22,8 @@ def smallest_members(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
     while True:
-        links = materialize_as_table(_contract_partitions(links))
+        # The first contraction leaves a hub one link per partition, so its links can then meet in one task.
+        links = materialize_as_table(_contract_partitions(_contract_partitions(links).repartition("node")))
         if _only_stars(links):
             return links
         links = _skip_to_grandparents(links)
@@ -34,10 +35,7 @@ def _skip_to_grandparents(links: DataFrame) -> DataFrame:
 
 
 def _contract_partitions(links: DataFrame) -> DataFrame:
-    """Replace the links of each partition by links to the smallest node that they reach there.
-
-    That keeps components whole under any partitioning, so Spark is free to split the links of a hub.
-    """
+    """Replace the links of each partition by links to the smallest node that they reach there."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
@@ -54,7 +52,7 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
         members = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
 
-    return links.hint("rebalance", "node").mapInArrow(contract, links.schema)
+    return links.mapInArrow(contract, links.schema)
 
 
 def _only_stars(links: DataFrame) -> bool:

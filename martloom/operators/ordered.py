@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martloom.folders import materialize
 
-# A key with about this many rows or more is hot. That is judged from a sample of one row in so many.
+# A key with about this many rows or more is hot. Sizes are estimated from a sample of one row in so many.
 HOT_KEY_ROWS = 5_000
 _ROWS_PER_SAMPLED_ROW = 100
 

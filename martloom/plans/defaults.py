@@ -16,7 +16,7 @@ EARLIER_AD_LOADS = (datetime(2024, 5, 1), datetime(2024, 9, 1))
 
 # When customer snapshots are taken, and the moments at which the history is read back.
 SNAPSHOT_TIMES = (datetime(2024, 4, 1), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 1))
-REVIEW_TIMES = (datetime(2024, 3, 1), datetime(2024, 6, 1), datetime(2024, 12, 1))
+READ_BACK_TIMES = (datetime(2024, 3, 1), datetime(2024, 6, 1), datetime(2024, 12, 1))
 
 # The state that value tiers are compared with.
 MID_YEAR = datetime(2024, 7, 1)

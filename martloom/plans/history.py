@@ -9,7 +9,7 @@ from martloom.folders import output_folder
 from martloom.models.graph import Models
 from martloom.models.history import Snapshot, full_history
 from martloom.operators.versions import versions_at
-from martloom.plans.defaults import REVIEW_TIMES, SNAPSHOT_TIMES
+from martloom.plans.defaults import READ_BACK_TIMES, SNAPSHOT_TIMES
 
 _PROFILE = ("email", "segment", "lifecycle_stage")
 
@@ -53,7 +53,7 @@ def customers_as_of(
     *,
     output_dir: str | None = None,
     run_times: Sequence[datetime] = SNAPSHOT_TIMES,
-    moments: Sequence[datetime] = REVIEW_TIMES,
+    moments: Sequence[datetime] = READ_BACK_TIMES,
 ) -> DataFrame:
     """The customer base as the snapshot history shows it at each of ``moments``."""
     history = snap_crm_customers(spark, data_dir, output_dir=output_dir, run_times=run_times)

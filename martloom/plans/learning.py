@@ -40,8 +40,8 @@ def ad_conversion_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_conversions.expected_conversions(Models.over(spark, data_dir).newest_ads)
 
 
-def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_mix_model(spark: SparkSession, data_dir: str, *, draws: int = media_mix.DRAWS) -> DataFrame:
     """Estimate the shop revenue due to each ad platform, allowing for carry-over and saturation."""
     models = Models.over(spark, data_dir)
     series = media_mix.daily_series(models.newest_ads, models.newest_traffic, models.purchases)
-    return media_mix.platform_effects(series)
+    return media_mix.platform_effects(series, draws)

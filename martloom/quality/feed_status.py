@@ -80,5 +80,5 @@ def schema_usage(messages: DataFrame, catalog: SchemaCatalog, reader_version: in
     ]
     # There is at most one verdict per schema, and the catalog limits their number.
     known = F.broadcast(messages.sparkSession.createDataFrame(verdicts, _VERDICT))
-    judged = usage.join(known, ["kafka_topic", "schema_id"], "left")
-    return judged.withColumn("compatible", F.col("unreadable_fields").eqNullSafe(""))
+    rated = usage.join(known, ["kafka_topic", "schema_id"], "left")
+    return rated.withColumn("compatible", F.col("unreadable_fields").eqNullSafe(""))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # None of these changes a result. They are defaults only: whatever the cluster sets wins.
@@ -23,7 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     conf = SparkConf().setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
-    conf.setIfMissing("spark.app.name", "martloom")
+    # What spark-submit was given can be seen only once the JVM is there.
+    SparkContext._ensure_initialized(conf=conf)
+    submitted = SparkConf()
     for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
+        if not submitted.contains(name):
+            conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(avro_binary)
 
 _MAGIC_BYTE = b"\x00"
 _HEADER_BYTES = 5
+# The type that each kind of field is decoded to, from the narrowest to the widest.
+_SQL_TYPES = {"int": "bigint", "long": "bigint", "double": "double", "string": "string"}
 
 # The fields of all three metric records, side by side.
 METRIC_COLUMNS = (
@@ -96,8 +98,10 @@ def as_json_messages(messages: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     A record becomes JSON with every non-null field of its schema. An unreadable value becomes its status and
     its bytes in hexadecimal. That is not JSON, so the sink keeps it as a dead letter.
     """
-    kinds = {field.name: field.kind for schema in catalog.schemas for field in schema.fields}
-    columns = ", ".join(f"`{name}` {'bigint' if kind in ('int', 'long') else kind}" for name, kind in kinds.items())
+    # A field whose kind differs between schemas takes the widest, which comes last.
+    fields = [field for schema in catalog.schemas for field in schema.fields]
+    types = {field.name: sql_type for kind, sql_type in _SQL_TYPES.items() for field in fields if field.kind == kind}
+    columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
     status = F.col("status")
     value = F.when(status == "ok", F.to_json("record", {"ignoreNullFields": "true"})).when(
         status != "tombstone", F.concat_ws(": ", status, F.hex("message_value"))

@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.cli import jobs
 from martloom.feeds import TOPIC_OF_RAW_TABLE
 from martloom.plans import sql
 from martloom.sources.tables import INPUT_SCHEMAS
@@ -99,6 +101,17 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_jobs(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future[pa.Table]]:
+    """Run jobs a few at a time, since on small tables each spends its time waiting for its next stage."""
+    runnable = jobs()
+
+    def run(name: str) -> pa.Table:
+        return runnable[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
     with database(data_dir) as connection:

@@ -14,7 +14,7 @@ from martloom.plans.extraction import avro_decode_metrics, avro_publish_metrics,
 from martloom.plans.landing import avro_landing_stream
 from martloom.sources.record_schemas import RecordSchema
 from tests.brute_force import avro_record
-from tests.support import at, records, rows, stated, stored_rows, write_tables
+from tests.support import at, message, records, rows, stated, stored_rows, write_tables
 
 DECLARED = [
     {"name": "text", "type": "string"},
@@ -150,6 +150,17 @@ def test_readable_messages_land_as_json(spark, sample_dir):
     assert {message_id(row): json.loads(row["record_value"]) for row in landed} == expected
 
 
+def test_a_field_that_changed_its_kind_lands_under_every_version(spark, tmp_path):
+    bodies = {"string": b"\x02x", "long": b"\x0e"}
+    schemas, messages = [], []
+    for version, (kind, body) in enumerate(bodies.items()):
+        definition = json.dumps({"fields": [{"name": "campaign_id", "type": kind}]})
+        schemas.append({"schema_id": version, "subject": "", "schema_version": version, "definition": definition})
+        messages.append(message("raw_fb_ads", version, None) | {"message_value": version.to_bytes(5) + body})
+    landed = avro_landing_stream(spark, write_tables(tmp_path, record_schemas=schemas, avro_messages=messages))
+    assert rows(landed, "record_value") == [('{"campaign_id":"7"}',), ('{"campaign_id":"x"}',)]
+
+
 def test_published_bodies_decode_to_the_extracted_records(spark, sample_dir):
     schemas = registered_fields(sample_dir)
     published = Counter(

@@ -4,10 +4,11 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameReader
 
-from martloom.feeds import TOPIC_OF_RAW_TABLE
+from martloom.feeds import CHANGE_TOPICS, PRIMARY_KEYS, TOPIC_OF_RAW_TABLE
 from martloom.models import staging
-from martloom.plans.capture import capture_status, cdc_orders_replica, cdc_unwrap_changes
+from martloom.plans.capture import capture_status, cdc_orders_replica, cdc_unwrap_changes, database_backfill
 from martloom.sinks.backfill import Backfill, backfill_and_follow
 from martloom.sources.change_log import CHANGE_ID, unwrap_changes
 from martloom.sources.databases import range_predicates, range_starts_query
@@ -121,3 +122,23 @@ def test_key_ranges_cover_a_source_table_exactly_once(key, size):
         parts = [source.sql(f"FROM customers WHERE {part}").fetchall() for part in range_predicates("id", starts[1:])]
         assert sorted(row for part in parts for row in part) == sorted(source.sql("FROM customers").fetchall())
         assert size < 100 or len(parts) >= 4
+
+
+def test_all_eight_tables_are_read_in_ranges_and_landed(spark, tmp_path, monkeypatch):
+    source, urls_read = duckdb.connect(), set()
+    for topic, raw_table in CHANGE_TOPICS.items():
+        _, schema, table = topic.split(".")
+        source.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        source.sql(f"CREATE TABLE {schema}.{table} AS SELECT range AS {PRIMARY_KEYS[raw_table]} FROM range(100)")
+
+    def read_from_duckdb(reader, url, table, predicates=("true",)):
+        urls_read.add((url, "public." in table))
+        parts = " UNION ALL ".join(f"SELECT * FROM {table} WHERE {predicate}" for predicate in predicates)
+        return spark.createDataFrame(source.sql(parts).to_arrow_table())
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_from_duckdb)
+    data_dir = write_tables(tmp_path, cdc_envelopes=[change(5, "u", 1), change(6, "u", 1)])
+    report = database_backfill(spark, data_dir, crm_url="a", crm_position=9, ecommerce_url="b", ecommerce_position=5)
+    expected = [(topic, 100, int(topic == ORDERS)) for topic in sorted(CHANGE_TOPICS)]
+    assert rows(report, "kafka_topic", "snapshot_rows", "change_rows") == expected
+    assert urls_read == {("a", True), ("b", False)}

@@ -3,25 +3,25 @@
 import pytest
 
 from martloom.cli import jobs, required_options
-from tests.support import write_tables
+from tests.support import run_jobs, write_tables
 
 # The jobs that report on a fixed list of things, and the length of that list.
 FIXED_ROWS = {
     "dashboard_headline": 1,
     "data_test_suite": 10,
-    "media_mix_model": 2,
     "raw_landing_resume": 11,
     "source_freshness": 7,
     "value_tier_report": 5,
     "warehouse_build": 11,
 }
+SELF_CONTAINED_JOBS = sorted(name for name, job in jobs().items() if not required_options(job))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory):
+    return run_jobs(spark, SELF_CONTAINED_JOBS, write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", sorted(name for name, job in jobs().items() if not required_options(job)))
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("name", SELF_CONTAINED_JOBS)
+def test_job_runs_on_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

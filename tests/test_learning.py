@@ -1,4 +1,4 @@
-"""The fitted models, judged on rows that they were not fitted to."""
+"""The fitted models, checked on rows that they were not fitted to."""
 
 from datetime import date, timedelta
 
@@ -106,7 +106,9 @@ def test_the_media_mix_model_recovers_planted_effects(spark):
     search, social = effects["google_ads"], effects["facebook_ads"]
     assert search["carry_over"] == 0.6
     assert search["attributed_revenue"] == pytest.approx(caused.sum(), rel=0.05)
-    assert 0 < search["marginal_return"] < search["return_on_spend"]
+    assert search["attributed_low"] < caused.sum() < search["attributed_high"]
+    with_more = 900 * 1.001 * pressure / (1.001 * pressure + days.google_ads.mean())
+    assert search["marginal_return"] == pytest.approx((with_more - caused).sum() / (0.001 * search["spend"]), rel=0.05)
     assert 0 <= social["attributed_revenue"] < 0.1 * caused.sum()
     assert search["holdout_error"] < 0.2 * search["baseline_holdout_error"]
 
@@ -114,5 +116,6 @@ def test_the_media_mix_model_recovers_planted_effects(spark):
 def test_the_media_mix_model_reports_both_platforms_of_the_sample(spark, sample_dir):
     effects = learning.media_mix_model(spark, sample_dir).toPandas()
     assert sorted(effects.platform) == ["facebook_ads", "google_ads"]
-    assert effects.notna().all(axis=None)
-    assert (effects.attributed_revenue >= 0).all()
+    assert effects.drop(columns=["carry_over", "half_saturation_spend"]).notna().all(axis=None)
+    assert effects.carry_over.isna().equals(effects.attributed_revenue == 0)
+    assert effects.eval("attributed_revenue >= 0 and 0 <= attributed_low <= attributed_high").all()

@@ -102,6 +102,13 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark, many_partitions):
     assert rows(found) == sorted((node, root) for node, root in cluster_roots(edges).items() if node != root)
 
 
+def test_components_merge_when_no_partitions_are_coalesced(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    edges = [(f"z{number}", f"{side}{number}") for side in "ab" for number in range(200)]
+    found = smallest_members(spark.createDataFrame(edges, "one string, other string"))
+    assert rows(found) == sorted((f"{side}{number}", f"a{number}") for side in "bz" for number in range(200))
+
+
 @pytest.mark.parametrize("least_shared", [1, 3])
 def test_frequent_pairs_with_baskets_of_every_size(spark, least_shared):
     chance = random.Random(4)

@@ -42,7 +42,7 @@ def test_bookkeeping_jobs_read_no_payloads(plan_of, name):
 
 
 def test_an_incremental_run_skips_old_rows_in_the_scan(spark, tiny_dir):
-    recent = loaded_since(Models.over(spark, tiny_dir).ad_reports, date(2024, 12, 1))
+    recent = loaded_since(Models.over(spark, tiny_dir).ad_reports(), date(2024, 12, 1))
     assert final_plan(recent).count("GreaterThanOrEqual(loaded_at,2024-11-30") == 2
 
 

@@ -41,6 +41,13 @@ def test_the_backlog_reaches_the_dimension_once(spark, sample_dir, tmp_path):
     assert RawZone(spark, f"{tmp_path}/customer_landing/raw").dead_letters().count() > 0
 
 
+def test_a_condition_on_the_result_can_fail_the_command(spark, tiny_dir):
+    check = ["source_freshness", tiny_dir, "--fail-if", "status = 'error'", "--as-of"]
+    main([*check, "2024-01-01"])
+    with pytest.raises(SystemExit, match="status = 'error': 7"):
+        main([*check, "2030-01-01"])
+
+
 @pytest.mark.parametrize(
     "command, options",
     [
@@ -54,4 +61,4 @@ def test_the_backlog_reaches_the_dimension_once(spark, sample_dir, tmp_path):
 def test_keyword_arguments_are_typed_command_line_options(command, options):
     parsed = vars(build_parser().parse_args(command.split()))
     assert parsed.pop("job").__name__ == command.split()[0]
-    assert parsed == {"data_dir": "in", "save": None} | options
+    assert parsed == {"data_dir": "in", "save": None, "fail_if": None} | options
