@@ -68,3 +68,8 @@ def rounded_ratio(
     scaled = ratio(numerator, divisor, otherwise) * float(times * 10**places)
     # Adding zero turns the negative zero of a tiny negative quotient into plain zero.
     return F.rint(scaled * _PAST_TIES) / float(10**places) + 0.0
+
+
+def bit_in_word(number: str) -> Column:
+    """The bit that stands for a whole number in a bitmap of 64 numbers."""
+    return F.expr(f"shiftleft(1L, CAST({number} & 63 AS int))")

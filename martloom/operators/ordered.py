@@ -95,7 +95,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **added
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hottest keys, at most one per shuffle partition. No other key can outweigh an average partition."""
+    """The hottest keys, at most one per shuffle partition, so that no other key outweighs an average partition.
+
+    The sample only picks each key's route. Both routes give every row, with the same values.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows.sample(1 / _ROWS_PER_SAMPLED_ROW, seed=0).groupBy(F.xxhash64(*keys)).count()
     hot = sampled.where(F.col("count") * _ROWS_PER_SAMPLED_ROW >= HOT_KEY_ROWS)

@@ -7,34 +7,57 @@ from martloom.models.graph import Models
 
 
 def campaign_spend_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad spend beside the site traffic that it bought, showing untagged spend and unfunded traffic."""
+    """Ad spend beside the site traffic that it bought, showing untagged spend and unfunded traffic.
+
+    One row per day and lower-cased campaign name on either side, both from their newest pulls. Only paid
+    channels count as bought traffic.
+    """
     models = Models.over(spark, data_dir)
     return campaigns.spend_to_sessions(models.newest_ads, models.newest_traffic)
 
 
 def channel_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly channel mix, with subtotals and session-weighted rates."""
+    """The monthly channel mix, with subtotals and session-weighted rates.
+
+    One row per month and channel, per month, per channel and in total, named in ``grain``. Each day counts
+    once, by its newest pull.
+    """
     return campaigns.monthly_channel_mix(Models.over(spark, data_dir).newest_traffic)
 
 
 def monthly_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly ad spend against shop revenue and first-time buyers."""
+    """Monthly ad spend against shop revenue and first-time buyers.
+
+    One row per month. It uses what the shop took in, and not the conversion value that the platforms claim.
+    """
     models = Models.over(spark, data_dir)
     return campaigns.acquisition_cost(models.newest_ads, models.purchases)
 
 
 def campaign_rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily pacing per campaign: trailing seven-day return, running spend and spend spikes."""
+    """Daily pacing per campaign: trailing seven-day return, running spend and spend spikes.
+
+    One row per campaign and day. A spike is a day that costs over three times the mean of the fortnight before,
+    given five days to compare with.
+    """
     return campaigns.daily_pacing(Models.over(spark, data_dir).newest_ads)
 
 
 def ad_metric_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far early pulls differ from the final figures, to learn when a day's numbers can be trusted."""
+    """How far early pulls differ from the final figures, to learn when a day's numbers can be trusted.
+
+    One row per platform and age of the report in days. It shows how long the lookback of
+    ``ad_performance_lookback_merge`` has to be.
+    """
     return campaigns.restatements(Models.over(spark, data_dir).ad_reports(pull_details=True))
 
 
 def purchase_last_touch(spark: SparkSession, data_dir: str, *, window_days: int = touches.WINDOW_DAYS) -> DataFrame:
-    """Attribute each purchase to the campaign that its customer last responded to."""
+    """Attribute each purchase to the campaign that its customer last responded to.
+
+    One row per purchase. A response counts on its own day and for ``window_days`` after it; a purchase without
+    one has no campaign.
+    """
     models = Models.over(spark, data_dir)
     return touches.last_touch(models.customer_purchases, models.responses, window_days)
 
@@ -42,18 +65,30 @@ def purchase_last_touch(spark: SparkSession, data_dir: str, *, window_days: int
 def campaign_multi_touch_credit(
     spark: SparkSession, data_dir: str, *, window_days: int = touches.WINDOW_DAYS
 ) -> DataFrame:
-    """Split purchase revenue among campaigns under first-touch, last-touch and linear attribution."""
+    """Split purchase revenue among campaigns under first-touch, last-touch and linear attribution.
+
+    One row per CRM campaign with a response in the ``window_days`` up to a purchase. All three rules hand out
+    the same total.
+    """
     models = Models.over(spark, data_dir)
     return touches.multi_touch_credit(models.customer_purchases, models.responses, window_days)
 
 
 def campaign_journey_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a customer journey passing through each campaign ends in a first purchase."""
+    """The chance that a customer journey passing through each campaign ends in a first purchase.
+
+    A journey is a customer's responses up to the first purchase. One row per CRM campaign, from the Markov
+    chain of the steps between them.
+    """
     models = Models.over(spark, data_dir)
     return journeys.conversion_chances(journeys.journey_steps(models.responses, models.customer_purchases))
 
 
 def campaign_removal_effects(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The share of first purchases that would be lost without each of the busiest campaigns."""
+    """The share of first purchases that would be lost without each of the busiest campaigns.
+
+    One row for each of ``count`` campaigns. In the chain of ``campaign_journey_conversion``, journeys that
+    reach the campaign are taken to end there.
+    """
     models = Models.over(spark, data_dir)
     return journeys.removal_effects(journeys.journey_steps(models.responses, models.customer_purchases), count)

@@ -14,13 +14,21 @@ from martloom.sources.tables import read_for_parsing
 
 
 def cdc_unwrap_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn change envelopes into flat messages, with deletes as flagged rows, and write one folder per topic."""
+    """Turn change envelopes into flat messages, with deletes as flagged rows, and write one folder per topic.
+
+    One row per distinct change of a captured table. Its value is the whole row as JSON, so a snapshot read acts
+    as an insert.
+    """
     messages = unwrap_changes(read_for_parsing(spark, data_dir, "cdc_envelopes"))
     return rebuild(messages, f"{output_folder(spark, output_dir)}/change_topics", ["kafka_topic"])
 
 
 def cdc_orders_replica(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Build a copy of the shop's orders table from its snapshot, then merge all later changes into it."""
+    """Build a copy of the shop's orders table from its snapshot, then merge all later changes into it.
+
+    One row per order that exists. Any change beats the snapshot and a higher log position beats a lower, so
+    arrival order does not matter.
+    """
     envelopes = read_for_parsing(spark, data_dir, "cdc_envelopes")
     messages = materialize(unwrap_changes(envelopes, {"ecommerce": ["ecommerce_source.orders"]}))
     replica = Replica(spark, f"{output_folder(spark, output_dir)}/orders_replica", "raw_ecom_orders", "order_id")
@@ -30,7 +38,10 @@ def cdc_orders_replica(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def capture_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was captured from each source table, how much of it is unusable, and how far capture has come."""
+    """What was captured from each source table, how much of it is unusable, and how far capture has come.
+
+    One row per source table. Tables that are not on the allow-list show up too, since their changes go nowhere.
+    """
     return capture_activity(read_for_parsing(spark, data_dir, "cdc_envelopes"))
 
 
@@ -44,7 +55,11 @@ def database_backfill(
     ecommerce_position: int,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Read the eight source tables over JDBC, land them, and carry on with the changes logged after the read."""
+    """Read the eight source tables over JDBC, land them, and carry on with the changes logged after the read.
+
+    Note each database's log position before the read. Run again with later positions, the job re-syncs the raw
+    tables, and rows that have vanished get a delete. One row per table says what was landed.
+    """
     urls = {"crm": crm_url, "ecommerce": ecommerce_url}
     tables = {}
     for topic, raw_table in CHANGE_TOPICS.items():

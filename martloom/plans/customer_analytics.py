@@ -10,39 +10,67 @@ from martloom.plans.defaults import MID_YEAR, REPORT_DAY
 
 
 def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by the segment and lifecycle stage that the customer had when ordering."""
+    """Monthly revenue by the segment and lifecycle stage that the customer had when ordering.
+
+    A purchase takes the customer's version at the end of its day, so later promotions do not rewrite the past.
+    Purchases without one count under nulls.
+    """
     models = Models.over(spark, data_dir)
     return lifecycle.revenue_by_segment(models.customer_purchases, models.customer_changes)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat purchasing and cumulative value of monthly first-purchase cohorts."""
+    """Repeat purchasing and cumulative value of monthly first-purchase cohorts.
+
+    One row per cohort and month since, with the share of its buyers who bought then and the revenue per buyer
+    so far.
+    """
     return buyers.cohort_retention(Models.over(spark, data_dir).purchases)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and revenue, relative to all buyers."""
+    """Score every buyer from 1 to 5 on recency, frequency and revenue, relative to all buyers.
+
+    A score is the fifth that the buyer falls in by the exact share of those who do worse, so equal values get
+    equal scores.
+    """
     return buyers.with_rfm_scores(buyers.buyer_profiles(Models.over(spark, data_dir).purchases, as_of))
 
 
 def value_tier_migration(spark: SparkSession, data_dir: str, *, since: datetime = MID_YEAR) -> DataFrame:
-    """How buyers have moved between value tiers, replaying the order feed as it stood at ``since``."""
+    """How buyers have moved between value tiers, replaying the order feed as it stood at ``since``.
+
+    One row per pair of tiers, with its buyers and the change in their revenue. Refunds since then can move a
+    buyer down.
+    """
     fields = ["order_id", "customer_email", "status", "total_amount"]
     return buyers.tier_migration(Models.over(spark, data_dir).changes("raw_ecom_orders", fields), since)
 
 
 def lifecycle_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CRM funnel: how often and how fast customers move between lifecycle stages."""
+    """The CRM funnel: how often and how fast customers move between lifecycle stages.
+
+    One row per pair of stages, backward moves included, with the mean and the exact median of the days spent in
+    the first.
+    """
     return lifecycle.stage_transitions(Models.over(spark, data_dir).customer_changes)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, *, least_baskets: int = 3) -> DataFrame:
-    """Pairs of products that share purchases, with their lift, for cross-sell campaigns."""
+    """Pairs of products that share purchases, with their lift, for cross-sell campaigns.
+
+    One row per pair that shares at least ``least_baskets`` purchases. A lift above 1 means that the two meet
+    more often than by chance.
+    """
     models = Models.over(spark, data_dir)
     return buyers.product_pairs(models.purchases, models.order_contents, least_baskets)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve duplicate CRM records into identities, through the email addresses they have ever shared."""
+    """Resolve duplicate CRM records into identities, through the email addresses they have ever shared.
+
+    One row per customer id, with the smallest id and the size of its cluster. Addresses match in any case, and
+    links are followed however long the chain.
+    """
     changes = Models.over(spark, data_dir).changes("raw_crm_customers", ["customer_id", "email"])
     return lifecycle.identity_clusters(changes)

@@ -13,17 +13,28 @@ from martloom.sinks.tables import rebuild
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str, *, normalize_email: bool = False) -> DataFrame:
-    """Lifetime figures of completed orders and their lines, per customer email."""
+    """Lifetime figures of completed orders and their lines, per customer email.
+
+    One row per email as the orders spell it, unless ``normalize_email``. Items are counted as lines, not by
+    quantity.
+    """
     return Models.over(spark, data_dir, normalize_email=normalize_email).order_summary
 
 
 def campaign_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign response figures per customer."""
+    """Campaign response figures per customer.
+
+    One row per customer id that responded, known to the CRM or not. Every landed row counts as a response.
+    """
     return Models.over(spark, data_dir).engagement
 
 
 def customer_scores(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """The value tier, recency status, engagement level and health score of every customer."""
+    """The value tier, recency status, engagement level and health score of every customer.
+
+    The rows of ``dim_customer_360`` with the scores only, which is much cheaper.
+    :mod:`martloom.functions.labels` has the limits and points.
+    """
     return Models.over(spark, data_dir).customer_scores(as_of).select("customer_id", "order_email", *SCORE_COLUMNS)
 
 
@@ -36,13 +47,20 @@ def dim_customer_360(
     drop_deleted: bool = False,
     normalize_email: bool = False,
 ) -> DataFrame:
-    """Rebuild the customer dimension: CRM profile, lifetime orders, campaign responses and scores."""
+    """Rebuild the customer dimension: CRM profile, lifetime orders, campaign responses and scores.
+
+    Orders find their customer by email in any case, and a customer gets one row for each spelling that the
+    orders use. Tenure and recency are counted up to ``as_of``.
+    """
     models = Models.over(spark, data_dir, drop_deleted=drop_deleted, normalize_email=normalize_email)
     return rebuild(models.customer_360(as_of), f"{output_folder(spark, output_dir)}/dim_customer_360")
 
 
 def live_customer_360(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """Each existing customer once: deleted rows are dropped, and order emails match in any case."""
+    """Each existing customer once: deleted rows are dropped, and order emails match in any case.
+
+    This is the list to address campaigns to. Customers who share an email each get all of its orders.
+    """
     models = Models.over(spark, data_dir, drop_deleted=True, normalize_email=True)
     return models.customer_scores(as_of).select(
         "customer_id",
@@ -58,6 +76,10 @@ def live_customer_360(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
 
 
 def fct_purchases(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the order-level fact: purchases tied to one CRM customer and numbered per buyer."""
+    """Rebuild the order-level fact: purchases tied to one CRM customer and numbered per buyer.
+
+    A purchase is a completed order with an id, a date and an amount, and its buyer is its email in lower case.
+    Of customers who share that email, the smallest id gets it.
+    """
     numbered = purchases.numbered(Models.over(spark, data_dir).customer_purchases)
     return rebuild(numbered, f"{output_folder(spark, output_dir)}/fct_purchases")

@@ -17,7 +17,11 @@ _PROFILE = ("email", "segment", "lifecycle_stage")
 def snap_crm_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:
-    """Merge the customers, as they stood at each of ``run_times``, into a stored type-2 history."""
+    """Merge the customers, as they stood at each of ``run_times``, into a stored type-2 history.
+
+    One row per version. A run sees the rows loaded before its time, and opens a version only where
+    ``updated_at`` has moved forward. A run that is repeated or interrupted changes nothing.
+    """
     changes = Models.over(spark, data_dir).changes("raw_crm_customers")
     snapshot = Snapshot(spark, f"{output_folder(spark, output_dir)}/snap_crm_customers", "customer_id")
     for run_time in sorted(run_times):
@@ -33,7 +37,11 @@ def snapshot_hard_deletes(
     run_times: Sequence[datetime] = SNAPSHOT_TIMES,
     no_overlap: bool = False,
 ) -> DataFrame:
-    """A customer snapshot that closes the versions of deleted customers and reopens those who return."""
+    """A customer snapshot that closes the versions of deleted customers and reopens those who return.
+
+    A deleted customer's version ends at the time of the run that noticed. One who returns with an old update
+    time overlaps that version unless ``no_overlap``.
+    """
     changes = Models.over(spark, data_dir).changes("raw_crm_customers", ["customer_id", *_PROFILE, "updated_at"])
     path = f"{output_folder(spark, output_dir)}/snap_live_customers"
     snapshot = Snapshot(spark, path, "customer_id", close_deleted=True, no_overlap=no_overlap)
@@ -43,7 +51,11 @@ def snapshot_hard_deletes(
 
 
 def customer_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete type-2 customer history, rebuilt from the retained change feed in one run."""
+    """The complete type-2 customer history, rebuilt from the retained change feed in one run.
+
+    One row per customer and update time, each valid until the next. Unlike a snapshot, it shows the versions
+    that lasted less than the time between two runs.
+    """
     return full_history(Models.over(spark, data_dir).customer_changes)
 
 
@@ -55,6 +67,10 @@ def customers_as_of(
     run_times: Sequence[datetime] = SNAPSHOT_TIMES,
     moments: Sequence[datetime] = READ_BACK_TIMES,
 ) -> DataFrame:
-    """The customer base as the snapshot history shows it at each of ``moments``."""
+    """The customer base as the snapshot history shows it at each of ``moments``.
+
+    The snapshots of ``run_times`` that are not stored yet are taken first. One row per moment and version in
+    force.
+    """
     history = snap_crm_customers(spark, data_dir, output_dir=output_dir, run_times=run_times)
     return versions_at(history.select("customer_id", *_PROFILE, "valid_from", "valid_to"), moments)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.concurrency import results_of
 from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, MODELLED_TABLES
 from martloom.folders import output_folder
 from martloom.operators.joins import stack
@@ -26,7 +27,11 @@ log = logging.getLogger(__name__)
 def raw_landing_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Stream the eleven topics into their raw tables, each message once, and return those tables."""
+    """Stream the eleven topics into their raw tables, each message once, and return those tables.
+
+    Unlisted topics and tombstones are dropped, and values that are not JSON go to a dead-letter table. Progress
+    is recorded after each batch of at most ``batch_rows``, and a later run carries on from there.
+    """
     folder = f"{output_folder(spark, output_dir)}/{Landing.name}"
     return Landing(spark, folder).run(stream_table(spark, data_dir, "topic_messages", batch_rows, folder))
 
@@ -34,7 +39,10 @@ def raw_landing_stream(
 def avro_landing_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Stream the binary metric topics into their raw tables as JSON, setting undecodable messages aside."""
+    """Stream the binary metric topics into their raw tables as JSON, setting undecodable messages aside.
+
+    The result is that of ``raw_landing_stream``, so staging need not know how a record travelled.
+    """
     folder = f"{output_folder(spark, output_dir)}/avro_landing"
     catalog = read_catalog(spark, data_dir)
     messages = stream_table(spark, data_dir, "avro_messages", batch_rows, folder)
@@ -93,7 +101,10 @@ def raw_landing_resume(
 
 
 def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store every message that the sink does not land, with the reason, so that it can be repaired and replayed."""
+    """Store every message that the sink does not land, with the reason, so that it can be repaired and replayed.
+
+    One row per distinct message. The reason is unlisted_topic, tombstone or invalid_json.
+    """
     rejected = rejected_messages(read_for_parsing(spark, data_dir, "topic_messages"))
     stored = rebuild(rejected, f"{output_folder(spark, output_dir)}/rejected_messages")
     log.info("Messages not landed: %s", dict(stored.groupBy("reason").count().collect()))
@@ -101,17 +112,33 @@ def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def raw_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the raw tables with one row per message, one folder per table, and read them back."""
-    compacted = offsets.first_copies(stack(read_tables(spark, data_dir, MODELLED_TABLES), "raw_table"))
-    return rebuild(compacted, f"{output_folder(spark, output_dir)}/compacted", ["raw_table"])
+    """Rewrite the raw tables with one row per message, one folder per table, and read them back.
+
+    A sink that lands at least once leaves doubles, which inflate every sum. The first copy is kept, and the
+    given tables stay as they are.
+    """
+    folder = f"{output_folder(spark, output_dir)}/compacted"
+    rewrites = {
+        name: partial(rebuild, offsets.first_copies(raw), f"{folder}/{name}")
+        for name, raw in read_tables(spark, data_dir, MODELLED_TABLES).items()
+    }
+    return stack(results_of(spark, rewrites), "raw_table")
 
 
 def landing_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that never landed, as holes in each raw table's offsets."""
+    """Find the messages that never landed, as holes in each raw table's offsets.
+
+    One row per hole, with its ends and the load time of the message after it. Those ranges can be read from the
+    broker again.
+    """
     return offsets.offset_gaps(stack(read_tables(spark, data_dir, MODELLED_TABLES), "raw_table"))
 
 
 def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the raw tables are behind their topics: the messages waiting in each partition, and since when."""
+    """How far the raw tables are behind their topics: the messages waiting in each partition, and since when.
+
+    One row per raw table and partition. Holes below the highest landed offset are left to
+    ``landing_offset_audit``.
+    """
     raw_tables = read_tables(spark, data_dir, present_tables(spark, data_dir, RAW_TABLES))
     return backlog_by_partition(read_table(spark, data_dir, "topic_messages"), raw_tables)

@@ -15,7 +15,11 @@ from martloom.plans.defaults import FORECAST_CUTOFF, REPORT_DAY
 def churn_prediction(
     spark: SparkSession, data_dir: str, *, cutoff: date = FORECAST_CUTOFF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Each buyer's chance of making no purchase in the days from ``cutoff`` on."""
+    """Each buyer's chance of making no purchase in the days from ``cutoff`` on.
+
+    One row per buyer known at ``cutoff``, with what really happened. The model sees only earlier purchases, and
+    is not fitted to the buyers marked ``holdout``.
+    """
     purchases = Models.over(spark, data_dir).purchases
     return buyer_outlook.churn_chances(buyer_outlook.buyer_histories(purchases, cutoff, horizon_days))
 
@@ -23,7 +27,10 @@ def churn_prediction(
 def buyer_revenue_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = FORECAST_CUTOFF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Each buyer's expected revenue in the days from ``cutoff`` on."""
+    """Each buyer's expected revenue in the days from ``cutoff`` on.
+
+    The buyers and the ``holdout`` of ``churn_prediction``, with their real revenue beside the forecast.
+    """
     purchases = Models.over(spark, data_dir).purchases
     return buyer_outlook.revenue_forecast(buyer_outlook.buyer_histories(purchases, cutoff, horizon_days))
 
@@ -31,17 +38,28 @@ def buyer_revenue_forecast(
 def customer_behaviour_segments(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, segments: int = 5
 ) -> DataFrame:
-    """Group buyers into segments by their recency, frequency and revenue."""
+    """Group buyers into segments by their recency, frequency and revenue.
+
+    One row per buyer. The segments come from k-means, so their numbers have no order.
+    """
     return with_segments(buyer_profiles(Models.over(spark, data_dir).purchases, as_of), segments)
 
 
 def ad_conversion_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversions to expect from each ad set's day, to spot days that over- or under-deliver."""
+    """The conversions to expect from each ad set's day, to spot days that over- or under-deliver.
+
+    One row per day and ad set with known clicks and conversions. Days marked ``holdout`` have no influence on
+    any prediction.
+    """
     return ad_conversions.expected_conversions(Models.over(spark, data_dir).newest_ads)
 
 
 def media_mix_model(spark: SparkSession, data_dir: str, *, draws: int = media_mix.DRAWS) -> DataFrame:
-    """Estimate the shop revenue due to each ad platform, allowing for carry-over and saturation."""
+    """Estimate the shop revenue due to each ad platform, allowing for carry-over and saturation.
+
+    One row per platform with its attributed revenue, an interval from ``draws`` bootstrap fits, and the return
+    on further spend. Trust it only if ``holdout_error`` is below the baseline's.
+    """
     models = Models.over(spark, data_dir)
     series = media_mix.daily_series(models.newest_ads, models.newest_traffic, models.purchases)
     return media_mix.platform_effects(series, draws)

@@ -18,14 +18,21 @@ from martloom.sources.tables import read_tables
 
 
 def unified_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of both ad platforms in one schema, each with its five efficiency ratios."""
+    """The records of both ad platforms in one schema, each with its five efficiency ratios.
+
+    One row per raw row. Ratios are rounded as decimals would be, and are 0 where the divisor is not positive.
+    """
     return ads.unified_performance(Models.over(spark, data_dir).ad_reports())
 
 
 def fct_ad_performance_daily(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, newest_pulls_only: bool = False
 ) -> DataFrame:
-    """Rebuild the daily ad fact in full, which also takes in what incremental loads have left out."""
+    """Rebuild the daily ad fact in full, which also takes in what incremental loads have left out.
+
+    One row per day, platform, campaign and ad set, by id and by name. Overlapping pulls add up unless
+    ``newest_pulls_only``. Ratios are taken from the sums.
+    """
     fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
     fact.rebuild(Models.over(spark, data_dir, newest_pulls_only=newest_pulls_only).counted_ads)
     return fact.read()
@@ -53,7 +60,11 @@ def fct_ad_performance_incremental(
 def fct_campaign_roi(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, newest_pulls_only: bool = False
 ) -> DataFrame:
-    """Rebuild return on ad spend and the performance tier per campaign name and platform."""
+    """Rebuild return on ad spend and the performance tier per campaign name and platform.
+
+    Campaigns that share a name are merged. The tier goes by the unrounded return: excellent from 5, good from 3
+    and break_even from 1.
+    """
     roi = Models.over(spark, data_dir, newest_pulls_only=newest_pulls_only).campaign_roi
     return rebuild(roi, f"{output_folder(spark, output_dir)}/fct_campaign_roi")
 
@@ -61,18 +72,28 @@ def fct_campaign_roi(
 def fct_marketing_attribution(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, newest_pulls_only: bool = False
 ) -> DataFrame:
-    """Rebuild daily traffic and conversions per source, medium and campaign, with their marketing channel."""
+    """Rebuild daily traffic and conversions per source, medium and campaign, with their marketing channel.
+
+    The first matching rule of :data:`martloom.functions.labels.CHANNEL_RULES` names the channel. Conversions
+    are the site's goal completions, and means are not weighted.
+    """
     attribution = Models.over(spark, data_dir, newest_pulls_only=newest_pulls_only).attribution
     return rebuild(attribution, f"{output_folder(spark, output_dir)}/fct_marketing_attribution")
 
 
 def ad_performance_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily ad figures without double counting: the newest pull of each day and ad set."""
+    """Daily ad figures without double counting: the newest pull of each day and ad set.
+
+    The time of the pull decides and not that of its landing, so an old pull that lands late changes nothing.
+    """
     return ads.counted_newest_pulls(Models.over(spark, data_dir).ad_reports(pull_details=True))
 
 
 def attribution_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily channel traffic without double counting: the newest pull of each day, source, medium and campaign."""
+    """Daily channel traffic without double counting: the newest pull of each day, source, medium and campaign.
+
+    Records without a day are left out. A null source, medium or campaign is a value of its own.
+    """
     return Models.over(spark, data_dir).newest_traffic
 
 

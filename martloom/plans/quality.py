@@ -20,7 +20,10 @@ from martloom.sources.tables import read_for_parsing, read_tables
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """Run the declared data tests on the four marts, computed afresh from the raw tables."""
+    """Run the declared data tests on the four marts, computed afresh from the raw tables.
+
+    One row per test with its failures and status. :data:`martloom.quality.data_tests.MART_TESTS` declares them.
+    """
     models = Models.over(spark, data_dir)
     marts = {
         "dim_customer_360": models.customer_360(as_of),
@@ -39,12 +42,19 @@ def source_freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
-    """How long ago each raw table was last loaded, rated against a warning and an error limit."""
+    """How long ago each raw table was last loaded, rated against a warning and an error limit.
+
+    One row per table, with the status pass, warn or error. A table without rows is an error.
+    """
     return table_freshness(read_tables(spark, data_dir, MODELLED_TABLES), as_of, warn_after, error_after)
 
 
 def feed_schema_conformance(spark: SparkSession, data_dir: str, *, schema_version: int = VERSION_IN_FORCE) -> DataFrame:
-    """Check the landed metric records against their registered schemas, field by field."""
+    """Check the landed metric records against their registered schemas, field by field.
+
+    One row per feed and field, counting the records that have it right, lack it or hold the wrong kind of
+    value. Unlike staging, this takes a quoted number for wrong.
+    """
     catalog = read_catalog(spark, data_dir)
     results = {}
     for feed in API_FEEDS:
@@ -55,29 +65,46 @@ def feed_schema_conformance(spark: SparkSession, data_dir: str, *, schema_versio
 
 
 def staging_cast_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the values of the change tables that staging would silently turn into nulls."""
+    """Store the values of the change tables that staging would silently turn into nulls.
+
+    One row per raw row and field, with the value as it was written and the place of its message.
+    """
     raw_tables = {name: read_for_parsing(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
     return rebuild(payload_audits.unreadable_values(raw_tables), f"{output_folder(spark, output_dir)}/cast_quarantine")
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover each raw table's payload fields and JSON kinds, and when each was first and last seen."""
+    """Discover each raw table's payload fields and JSON kinds, and when each was first and last seen.
+
+    One row per table, top-level field and kind. A source that adds, drops or retypes a column shows here first.
+    """
     return payload_audits.field_census({name: read_for_parsing(spark, data_dir, name) for name in MODELLED_TABLES})
 
 
 def ad_fact_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where renamed campaigns or ad sets break the daily ad fact's unique key."""
+    """Find where renamed campaigns or ad sets break the daily ad fact's unique key.
+
+    One row per day and ad set that has several fact rows, with the campaign names that they go by.
+    """
     return reconciliation.duplicate_ad_keys(Models.over(spark, data_dir).daily_ads)
 
 
 def ad_incremental_drift(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Bring the incremental ad fact up to date and set it against a full build, to find days to backfill."""
+    """Bring the incremental ad fact up to date and set it against a full build, to find days to backfill.
+
+    One row per day and platform on which the two differ in rows or cost, because records came after the day was
+    stored.
+    """
     incremental = marketing.fct_ad_performance_incremental(spark, data_dir, output_dir=output_dir)
     return reconciliation.ad_fact_drift(Models.over(spark, data_dir).daily_ads, incremental)
 
 
 def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the references that the customer dimension's joins silently lose."""
+    """List the references that the customer dimension's joins silently lose.
+
+    One row per missing parent, with the number of rows that refer to it: lines without an order, and orders or
+    responses without a customer.
+    """
     models = Models.over(spark, data_dir)
     # Both take part in two relations.
     customers = materialize(models.customers(["customer_id", "email"]))
@@ -86,7 +113,11 @@ def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll order lines up to their orders and check them against the order totals."""
+    """Roll order lines up to their orders and check them against the order totals.
+
+    One row per order of any status. The verdict is match, mismatch, incomplete where an amount is missing, or
+    no_items.
+    """
     models = Models.over(spark, data_dir)
     orders = models.orders(["order_id", "total_amount", "discount_amount", "shipping_amount"])
     return reconciliation.order_totals(orders, models.order_items)

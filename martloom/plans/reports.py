@@ -12,32 +12,52 @@ from martloom.sources.tables import read_table, read_tables
 
 
 def value_tier_report(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """The size and mean health score of each value tier."""
+    """The size and mean health score of each value tier.
+
+    One row for each of the five tiers, counting the rows of the customer dimension.
+    """
     return dashboard.tier_sizes(Models.over(spark, data_dir).customer_scores(as_of))
 
 
 def dashboard_headline(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Customer records, change events per hour, month-to-date ad spend and blended return, in one row."""
+    """Customer records, change events per hour, month-to-date ad spend and blended return, in one row.
+
+    The change rate is the mean of the 24 hours before ``as_of``. Spend and return run from the first of its
+    month through its day.
+    """
     models = Models.over(spark, data_dir)
     change_tables = read_tables(spark, data_dir, MODELLED_CHANGE_TABLES).values()
     return dashboard.headline(models.customer_scores(as_of.date()), change_tables, models.ad_reports(), as_of)
 
 
 def top_campaigns_by_roas(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """The campaigns with the best return on ad spend."""
+    """The campaigns with the best return on ad spend.
+
+    They are ranked by the rounded return of ``fct_campaign_roi`` and then by name, however little they spent.
+    """
     return dashboard.best_campaigns(Models.over(spark, data_dir).campaign_roi, count)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated unique buyers by month and sales channel, with subtotals."""
+    """Estimated unique buyers by month and sales channel, with subtotals.
+
+    Buyers cannot be added up across months or channels, so each level has its own row, named in ``grain``.
+    Purchases are counted exactly.
+    """
     return sketches.distinct_buyers(Models.over(spark, data_dir).purchases)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail order values per sales channel."""
+    """Estimated median and tail order values per sales channel.
+
+    One row per channel with its 50th, 90th and 99th percentile, since a few large orders distort the mean.
+    """
     return sketches.order_value_quantiles(Models.over(spark, data_dir).purchases)
 
 
 def approx_hot_message_keys(spark: SparkSession, data_dir: str, *, least_share: float = 0.025) -> DataFrame:
-    """The source rows that flood a topic, such as a stock counter or a sync loop."""
+    """The source rows that flood a topic, such as a stock counter or a sync loop.
+
+    One row per message key that makes up about ``least_share`` or more of its topic's keyed messages.
+    """
     return sketches.hot_keys(read_table(spark, data_dir, "topic_messages"), least_share)

@@ -6,30 +6,49 @@ from martloom.models.graph import Models
 
 
 def stg_crm_customers(spark: SparkSession, data_dir: str, *, drop_deleted: bool = False) -> DataFrame:
-    """The typed current state of each CRM customer."""
+    """The typed current state of each CRM customer.
+
+    The last loaded row of an id decides, with its nulls, and even if it is a delete. Rows without an id share
+    one null id. ``drop_deleted`` leaves both out.
+    """
     return Models.over(spark, data_dir, drop_deleted=drop_deleted).create_view("stg_crm_customers")
 
 
 def stg_ecom_orders(spark: SparkSession, data_dir: str, *, drop_deleted: bool = False) -> DataFrame:
-    """The typed current state of each shop order."""
+    """The typed current state of each shop order.
+
+    The last loaded row of an id decides, whatever its status. Amounts are rounded to cents.
+    """
     return Models.over(spark, data_dir, drop_deleted=drop_deleted).create_view("stg_ecom_orders")
 
 
 def stg_ecom_order_items(spark: SparkSession, data_dir: str, *, drop_deleted: bool = False) -> DataFrame:
-    """The typed current state of each order line, with its total after discount."""
+    """The typed current state of each order line, with its total after discount.
+
+    The last loaded row of an id decides. A missing discount counts as none, and a return has a negative total.
+    """
     return Models.over(spark, data_dir, drop_deleted=drop_deleted).create_view("stg_ecom_order_items")
 
 
 def stg_ga_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed web-traffic record, typed."""
+    """Every landed web-traffic record, typed.
+
+    One row per raw row, so a day comes once for each pull that covered it.
+    """
     return Models.over(spark, data_dir).create_view("stg_ga_sessions")
 
 
 def stg_google_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed search-ad record, typed, with its cost in currency."""
+    """Every landed search-ad record, typed, with its cost in currency.
+
+    One row per raw row. Each record's cost is rounded to cents here, before anything is summed.
+    """
     return Models.over(spark, data_dir).create_view("stg_google_ads")
 
 
 def stg_fb_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed social-ad record, typed, under the shared metric names."""
+    """Every landed social-ad record, typed, under the shared metric names.
+
+    One row per raw row. Spend becomes cost, and the conversion actions become conversions and their value.
+    """
     return Models.over(spark, data_dir).create_view("stg_fb_ads")

@@ -27,61 +27,94 @@ def _catch_up(
 def stream_latest_state(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Keep the current state of every captured source row, applying deletes."""
+    """Keep the current state of every captured source row, applying deletes.
+
+    One row per topic and message key, from its newest message. A late older message neither overwrites it nor
+    brings a deleted row back.
+    """
     return _catch_up(LatestState, "topic_messages", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_dedupe_deliveries(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Pass each message of the at-least-once feed on exactly once."""
+    """Pass each message of the at-least-once feed on exactly once.
+
+    A message is known by its topic, partition and offset, however late its copy comes. Unlisted topics and bad
+    values pass too.
+    """
     return _catch_up(DistinctDeliveries, "topic_messages", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_changes_per_hour(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Count the change events per hour and source table."""
+    """Count the change events per hour and source table.
+
+    One row per change topic and clock hour, with the deletes among them. A late message counts in its own hour,
+    and a redelivery does not count.
+    """
     return _catch_up(HourlyChanges, "topic_messages", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_customer_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Keep the type-2 customer history, splicing late changes into their place."""
+    """Keep the type-2 customer history, splicing late changes into their place.
+
+    Once it has caught up, the table equals ``customer_full_history``.
+    """
     return _catch_up(CustomerHistory, "raw_crm_customers", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Keep completed revenue per day and channel, taking back orders that are later changed or deleted."""
+    """Keep completed revenue per day and channel, taking back orders that are later changed or deleted.
+
+    Only an order's last loaded row counts. A day and channel disappears when its last order is taken back.
+    """
     return _catch_up(DailyRevenue, "raw_ecom_orders", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_order_item_match(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Join order lines to their order's messages within an hour, exposing lines whose order did not come."""
+    """Join order lines to their order's messages within an hour, exposing lines whose order did not come.
+
+    One row per pair of messages, with the seconds between them. A line without a partner has one row with no
+    order until a late one arrives.
+    """
     return _catch_up(OrderItemMatches, "topic_messages", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_campaign_spend(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Keep spend and conversion value per campaign, where a re-pulled day replaces its earlier figures."""
+    """Keep spend and conversion value per campaign, where a re-pulled day replaces its earlier figures.
+
+    One row per platform and campaign id, summing the newest pull of each day and ad set.
+    """
     return _catch_up(CampaignSpend, "topic_messages", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_feed_silences(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Find the stretches in which a change topic was silent beyond the warning or the error limit."""
+    """Find the stretches in which a change topic was silent beyond the warning or the error limit.
+
+    One row per silence between two messages: warn beyond one hour, error beyond six. A late message splits or
+    removes the silence that it falls in.
+    """
     return _catch_up(FeedSilences, "topic_messages", spark, data_dir, output_dir, batch_rows)
 
 
 def stream_page_view_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Group the shop's page views into visits."""
+    """Group the shop's page views into visits.
+
+    One row per visit, which lasts while a visitor's views are at most 30 minutes apart. A late view can join
+    two visits into one.
+    """
     return _catch_up(PageViewSessions, "topic_messages", spark, data_dir, output_dir, batch_rows)

@@ -30,7 +30,11 @@ def warehouse_build(
     as_of: date = REPORT_DAY,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Build every model, take the customer snapshot, test the stored marts, and report one row per model."""
+    """Build every model, take the customer snapshot, test the stored marts, and report one row per model.
+
+    Each row has the model's size and its number of failed tests. A later build into the same folder replaces
+    the tables, extends the daily ad fact unless ``full_refresh``, and merges the snapshot.
+    """
     return Warehouse(spark, output_folder(spark, output_dir), Models.over(spark, data_dir)).build(as_of, full_refresh)
 
 
@@ -48,7 +52,11 @@ def changes_to_customer_360(
     run_time: datetime = BACKLOG_LOAD_TIME,
     batch_rows: int | None = None,
 ) -> DataFrame:
-    """Land the change backlog on top of the raw tables, then rebuild the customer dimension as of ``run_time``."""
+    """Land the change backlog on top of the raw tables, then rebuild the customer dimension as of ``run_time``.
+
+    New rows go to the output folder with ``run_time`` as their load time, and the given tables stay as they
+    are. Nothing lands twice, so a second run gives the same dimension.
+    """
     folder = output_folder(spark, output_dir)
     existing = {name: read_for_parsing(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
     landing = Landing(spark, f"{folder}/customer_landing", existing, run_time)
@@ -60,7 +68,11 @@ def changes_to_customer_360(
 def api_to_campaign_roi(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, days_back: int = DAYS_BACK
 ) -> DataFrame:
-    """Publish the ad APIs' responses, land the messages, and rebuild the daily ad fact and campaign ROI."""
+    """Publish the ad APIs' responses, land the messages, and rebuild the daily ad fact and campaign ROI.
+
+    The result has the columns of ``fct_campaign_roi`` but covers only what this job has landed in its output
+    folder.
+    """
     folder = output_folder(spark, output_dir)
     published = publish_json(read_pages(spark, data_dir), f"{folder}/topics", AD_FEEDS, days_back)
     zone = RawZone(spark, f"{folder}/ad_landing")

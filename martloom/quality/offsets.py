@@ -5,68 +5,82 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.arithmetic import or_zero
-from martloom.operators.joins import stack, union_all
+from martloom.folders import materialize
+from martloom.functions.arithmetic import bit_in_word, or_zero
+from martloom.operators.joins import having_keys, stack, union_all
 from martloom.sinks.message_log import reach_of
 from martloom.sinks.raw_zone import RAW_TABLES, route, target_table
 
 _LOG = ("raw_table", "kafka_partition")
-OFFSETS_PER_SCAN = 2**16
+_PLACE = (*_LOG, "kafka_offset")
+OFFSETS_PER_SCAN = 2**22
 
 
-def first_copies(raw_rows: DataFrame) -> DataFrame:
-    """The earliest copy of each message, with the number of ``copies``. Copies merge before the shuffle."""
+def first_copies(raw: DataFrame) -> DataFrame:
+    """The earliest copy of each message of one raw table, with the number of ``copies``.
+
+    Copies merge before the shuffle. Each task's rows come in load order, so that later scans can skip by it.
+    """
     content = F.struct("record_key", "record_value", "kafka_topic")
-    messages = raw_rows.groupBy(*_LOG, "kafka_offset").agg(
+    messages = raw.groupBy("kafka_partition", "kafka_offset").agg(
         F.min_by(content, "loaded_at").alias("content"),
         F.min("loaded_at").alias("loaded_at"),
         F.count("*").alias("copies"),
     )
-    return messages.select("raw_table", "content.*", "kafka_partition", "kafka_offset", "loaded_at", "copies")
+    in_load_order = messages.sortWithinPartitions("loaded_at")
+    return in_load_order.select("content.*", "kafka_partition", "kafka_offset", "loaded_at", "copies")
 
 
 def offset_gaps(raw_rows: DataFrame, offsets_per_scan: int = OFFSETS_PER_SCAN) -> DataFrame:
     """Each run of absent offsets between two present ones, per ``raw_table`` and partition.
 
-    A partition can be most of a table, so its offsets are scanned in blocks of fixed width. Only the two
-    ends of each block are then brought together, to find the gaps that cross from one block to another.
+    A partition can be most of a table, so its runs are scanned in blocks of fixed width. Only the two ends of
+    each block are then brought together, to find the gaps that cross from one block to another.
     """
-    present = raw_rows.groupBy(*_LOG, "kafka_offset").agg(F.min("loaded_at").alias("resumed_at"))
-    blocked = present.withColumn("block", F.expr(f"kafka_offset DIV {offsets_per_scan}"))
-
-    inside_block = Window.partitionBy(*_LOG, "block").orderBy("kafka_offset")
-    within = blocked.withColumn("before", F.lag("kafka_offset").over(inside_block))
-    ends = blocked.groupBy(*_LOG, "block").agg(
-        F.min("kafka_offset").alias("kafka_offset"),
-        F.min_by("resumed_at", "kafka_offset").alias("resumed_at"),
-        F.max("kafka_offset").alias("last_offset"),
-    )
-    across = ends.withColumn("before", F.lag("last_offset").over(Window.partitionBy(*_LOG).orderBy("block")))
-    return (
-        within.unionByName(across.drop("last_offset"))
-        .where("kafka_offset > before + 1")
-        .selectExpr(
-            *_LOG,
-            "before + 1 AS first_missing",
-            "kafka_offset - 1 AS last_missing",
-            "kafka_offset - before - 1 AS missing_count",
-            "resumed_at",
-        )
+    runs = _present_runs(raw_rows).withColumn("block", F.expr(f"kafka_offset DIV {offsets_per_scan}"))
+    blocks = runs.groupBy(*_LOG, "block").agg(F.min("kafka_offset").alias("kafka_offset"), F.max("last").alias("last"))
+
+    def with_gap_start(spans: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*_LOG, *within).orderBy("kafka_offset")
+        return spans.select(*_PLACE, (F.lag("last").over(in_order) + 1).alias("first_missing"))
+
+    gaps = with_gap_start(runs, "block").union(with_gap_start(blocks))
+    gaps = materialize(gaps.where("first_missing < kafka_offset"))
+    after_gaps = having_keys(raw_rows, gaps.select(*_PLACE))
+    resumed = after_gaps.groupBy(*_PLACE).agg(F.min("loaded_at").alias("resumed_at"))
+    return gaps.join(resumed, list(_PLACE)).selectExpr(
+        *_LOG,
+        "first_missing",
+        "kafka_offset - 1 AS last_missing",
+        "kafka_offset - first_missing AS missing_count",
+        "resumed_at",
     )
 
 
+def _present_runs(raw_rows: DataFrame) -> DataFrame:
+    """Unbroken runs from ``kafka_offset`` to ``last``, found in bitmaps so that 64 offsets are shuffled as one row."""
+    present = F.bit_or(bit_in_word("kafka_offset")).alias("present")
+    words = raw_rows.groupBy(*_LOG, F.expr("kafka_offset & -64 AS base")).agg(present)
+
+    def places(bits: str) -> str:
+        return f"filter(sequence(0, 63), place -> bit_get({bits}, place) = 1)"
+
+    starts, ends = places("present & ~shiftleft(present, 1)"), places("present & ~shiftrightunsigned(present, 1)")
+    runs = f"zip_with({starts}, {ends}, (one, other) -> struct(base + one AS kafka_offset, base + other AS last))"
+    return words.selectExpr(*_LOG, f"inline({runs})")
+
+
 def landing_balance(before: DataFrame, after: DataFrame, messages: DataFrame, appended: Mapping[str, int]) -> DataFrame:
     """Account for a landing run, per raw table.
 
     ``before`` and ``after`` are the raw rows around the run and ``appended`` is what the sink says it wrote.
     All three are counted separately, so that a loss or a double would show as a sum that does not add up.
     """
-    place = [*_LOG, "kafka_offset"]
     listed = messages.withColumn("raw_table", target_table()).dropna(subset="raw_table")
     near_the_messages = before.where(reach_of(listed, "raw_table").condition)
-    sightings = stack({"before": near_the_messages.select(*place), "offered": route(messages).select(*place)}, "seen")
+    sightings = stack({"before": near_the_messages.select(*_PLACE), "offered": route(messages).select(*_PLACE)}, "seen")
     redelivered = (F.some(F.col("seen") == "before") & F.some(F.col("seen") == "offered")).cast("int")
-    per_message = sightings.groupBy(*place).agg(redelivered.alias("already_landed"))
+    per_message = sightings.groupBy(*_PLACE).agg(redelivered.alias("already_landed"))
     reported = [F.struct(F.lit(name), F.lit(appended.get(name, 0)).cast("bigint")) for name in RAW_TABLES]
     counts = union_all(
         [

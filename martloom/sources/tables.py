@@ -29,8 +29,8 @@ INPUT_SCHEMAS = {
 # The size of a micro-batch when no row limit is given.
 BATCH_BYTES = 256 * 2**30
 
-# Spark reads a table up to this size in one or two tasks, although compressed JSON takes long to parse.
-SMALL_TABLE_BYTES = 8 * 2**20
+# Spark reads a table up to this size in a few tasks only, although compressed JSON takes long to parse.
+SMALL_TABLE_BYTES = 16 * 2**20
 # The least share of such a table that is worth a task of its own.
 SHARE_BYTES = 128 * 2**10
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martloom.feeds import CHANGE_TOPICS, MESSAGE_ID
+from martloom.functions.arithmetic import bit_in_word
 from martloom.functions.payloads import read_payload
 from martloom.functions.times import hour_of, seconds_between, slot_of
 from martloom.quality.freshness import ERROR_AFTER, WARN_AFTER, staleness
@@ -19,7 +20,10 @@ _WORD = (*_HOUR, "kafka_partition", "offset_word")
 def change_events(messages: DataFrame) -> DataFrame:
     """The change topics' messages that have a value, each with its time and whether it is a delete."""
     changes = messages.where(F.col("kafka_topic").isin(*CHANGE_TOPICS) & F.col("message_value").isNotNull())
-    return read_payload(changes, {}, source="message_value", keep=[*MESSAGE_ID, "message_time"]).drop("is_object")
+    # A delete has to spell out its flag or escape it, so most messages need no parsing.
+    value = F.col("message_value")
+    suspects = changes.withColumn("record_value", F.when(value.contains("true") | value.contains("\\u"), value))
+    return read_payload(suspects, {}, keep=[*MESSAGE_ID, "message_time"]).drop("is_object")
 
 
 class HourlyChanges(StreamJob):
@@ -38,7 +42,7 @@ class HourlyChanges(StreamJob):
         self._counts = KeyedTable(spark, f"{folder}/counts", _HOUR, schema=schema)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        bit = F.expr("shiftleft(1L, CAST(kafka_offset & 63 AS int))")
+        bit = bit_in_word("kafka_offset")
         return change_events(stream).select(
             "kafka_topic",
             hour_of("message_time").alias("hour_start"),

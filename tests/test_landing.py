@@ -119,10 +119,12 @@ def test_compaction_keeps_the_first_copy_of_each_offset(spark, tmp_path):
 
 @pytest.mark.parametrize("offsets_per_scan", [1, 4, 1000])
 def test_offset_gaps_are_found_inside_and_across_blocks(spark, offsets_per_scan):
-    present = [(ORDERS, 0, offset, offset) for offset in (2, 3, 3, 4, 6, 7, 21, 2**33)] + [(ORDERS, 1, 5, 5)]
+    present = [(ORDERS, 0, offset, offset) for offset in (2, 3, 3, 4, 6, 7, *range(21, 192), 193, 2**33)]
+    present.append((ORDERS, 1, 5, 5))
     raw = spark.createDataFrame(present, "raw_table string, kafka_partition int, kafka_offset bigint, loaded_at bigint")
     assert rows(offset_gaps(raw, offsets_per_scan), "first_missing", "last_missing", "missing_count", "resumed_at") == [
         (5, 5, 1, 6),
         (8, 20, 13, 21),
-        (22, 2**33 - 1, 2**33 - 22, 2**33),
+        (192, 192, 1, 193),
+        (194, 2**33 - 1, 2**33 - 194, 2**33),
     ]
