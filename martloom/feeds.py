@@ -143,3 +143,9 @@ def payload_fields(raw_table: str, *names: str) -> dict[str, str]:
     """The named payload fields of a raw table with their types; all of them when none is named."""
     fields = PAYLOAD_FIELDS[raw_table]
     return {name: fields[name] for name in names or fields}
+
+
+def typed_schema(raw_table: str) -> str:
+    """The columns of a raw table once its payloads have been parsed."""
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in PAYLOAD_FIELDS[raw_table].items())
+    return f"{fields}, deleted boolean, loaded_at timestamp_ntz, kafka_offset bigint, kafka_partition int"

@@ -36,10 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops.
+    """Like :func:`materialize`, for loops and for the small side of a join.
 
-    A checkpoint inherits the size estimate of the plan behind it, which self-joins compound from one
-    iteration to the next. Rows read back from Parquet are planned with their true size.
+    A checkpoint inherits the size estimate of the plan behind it, which joins compound. Rows read back from
+    Parquet are planned with their true size, so Spark broadcasts them if, and only if, they are small.
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None)

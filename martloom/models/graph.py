@@ -45,7 +45,7 @@ class Models:
         return view
 
     def changes(self, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
-        return staging.changes(self.raw(raw_table), raw_table, fields)
+        return staging.typed_rows(self.raw(raw_table), raw_table, fields)
 
     def customers(self, fields: Sequence[str] = ()) -> DataFrame:
         return staging.customers(self.raw("raw_crm_customers"), fields, drop_deleted=self.drop_deleted)

@@ -19,7 +19,7 @@ HISTORY_COLUMNS = ("customer_id", "version_no", *TRACKED_FIELDS, "deleted", "val
 
 def dated_changes(raw: DataFrame) -> DataFrame:
     """The customer changes that can be placed in time, with their update time as ``valid_from``."""
-    changes = staging.changes(raw, "raw_crm_customers", ["customer_id", "updated_at", *TRACKED_FIELDS])
+    changes = staging.typed_rows(raw, "raw_crm_customers", ["customer_id", "updated_at", *TRACKED_FIELDS])
     return changes.withColumnRenamed("updated_at", "valid_from").dropna(subset=VERSION_KEY)
 
 

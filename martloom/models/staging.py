@@ -34,12 +34,15 @@ def loaded_since(rows: DataFrame, last_load_day: date | None) -> DataFrame:
     return rows.where(F.col("loaded_at") >= instant(last_load_day) - LONGEST_LANDING)
 
 
-def changes(raw: DataFrame, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
-    """Every row of a change table: its payload fields, ``deleted`` and its place in the load order.
+def typed_rows(raw: DataFrame, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Every row of a raw table: its payload fields, ``deleted`` and its place in the load order.
 
     Catalyst cannot prune fields out of a strict JSON parse, so callers that need few should name them.
+    Rows that were stored in this form pass through unparsed.
     """
-    return read_payload(raw, payload_fields(raw_table, *fields), keep=LOAD_ORDER).drop("is_object")
+    wanted = payload_fields(raw_table, *fields)
+    parsed = read_payload(raw, wanted, keep=LOAD_ORDER) if "record_value" in raw.columns else raw
+    return parsed.select(*wanted, "deleted", *LOAD_ORDER)
 
 
 def current_state(change_rows: DataFrame, key: str, drop_deleted: bool = False) -> DataFrame:
@@ -51,16 +54,16 @@ def current_state(change_rows: DataFrame, key: str, drop_deleted: bool = False)
 
 
 def customers(raw: DataFrame, fields: Sequence[str] = (), *, drop_deleted: bool = False) -> DataFrame:
-    return current_state(changes(raw, "raw_crm_customers", fields), "customer_id", drop_deleted)
+    return current_state(typed_rows(raw, "raw_crm_customers", fields), "customer_id", drop_deleted)
 
 
 def orders(raw: DataFrame, fields: Sequence[str] = (), *, drop_deleted: bool = False) -> DataFrame:
-    return current_state(changes(raw, "raw_ecom_orders", fields), "order_id", drop_deleted)
+    return current_state(typed_rows(raw, "raw_ecom_orders", fields), "order_id", drop_deleted)
 
 
 def order_items(raw: DataFrame, *, drop_deleted: bool = False) -> DataFrame:
     """Current order lines, each with its ``line_total`` after discount."""
-    items = current_state(changes(raw, "raw_ecom_order_items"), "order_item_id", drop_deleted)
+    items = current_state(typed_rows(raw, "raw_ecom_order_items"), "order_item_id", drop_deleted)
     list_amount = F.col("quantity") * F.col("unit_price")
     reduction = F.coalesce(list_amount * F.col("discount"), F.lit(0))
     return items.withColumn("line_total", (list_amount - reduction).try_cast("decimal(12,2)"))
@@ -68,7 +71,7 @@ def order_items(raw: DataFrame, *, drop_deleted: bool = False) -> DataFrame:
 
 def campaign_responses(raw: DataFrame) -> DataFrame:
     """Every response row. They count as events, so updates and deletes are not merged."""
-    return changes(raw, "raw_crm_campaign_responses")
+    return typed_rows(raw, "raw_crm_campaign_responses")
 
 
 def traffic_reports(raw: DataFrame, *, pull_details: bool = False) -> DataFrame:
@@ -93,7 +96,7 @@ def facebook_reports(raw: DataFrame, *, pull_details: bool = False) -> DataFrame
 
 def _metric_records(raw: DataFrame, raw_table: str, pull_details: bool, platform: str | None = None) -> DataFrame:
     """``pull_details`` adds the columns that serve only to choose between overlapping pulls."""
-    fields = {name: kind for name, kind in payload_fields(raw_table).items() if pull_details or name != "extracted_at"}
+    fields = [name for name in payload_fields(raw_table) if pull_details or name != "extracted_at"]
     load = LOAD_ORDER if pull_details else ["loaded_at"]
     tags = [F.lit(platform).alias("platform")] if platform else []
-    return read_payload(raw, fields, keep=load).select(*fields, *tags, *load)
+    return typed_rows(raw, raw_table, fields).select(*fields, *tags, *load)

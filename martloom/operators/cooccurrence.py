@@ -10,7 +10,7 @@ are then looked up for the candidates alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.folders import materialize
+from martloom.folders import materialize_as_table
 from martloom.operators.joins import lookup
 from martloom.operators.latest import top_per_key
 
@@ -30,7 +30,8 @@ def frequent_pairs(members: DataFrame, least_shared: int, tile_items: int = TILE
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
     largest = top_per_key(lookup(members, sizes, ["basket"], "inner"), ["item"], ["size", "basket"], least_shared - 1)
     sat_out = largest.groupBy("item").agg(F.collect_list("basket").alias("sat_out"))
-    items = materialize(common.join(sat_out, "item", "left").withColumn("sat_out", F.coalesce("sat_out", F.array())))
+    items = common.join(sat_out, "item", "left").withColumn("sat_out", F.coalesce("sat_out", F.array()))
+    items = materialize_as_table(items)
 
     playing = lookup(members, items, ["item"], "inner").where(~F.array_contains("sat_out", F.col("basket")))
     pairs = _count_pairs(lookup(playing, sizes, ["basket"]), tile_items)

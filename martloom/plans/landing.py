@@ -23,6 +23,8 @@ from martloom.streaming.landing import Landing
 
 log = logging.getLogger(__name__)
 
+_MOST_BATCH_ROWS = 10**9
+
 
 def raw_landing_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
@@ -90,7 +92,7 @@ def raw_landing_resume(
     existing = read_tables(spark, data_dir, MODELLED_TABLES)
     backlog = read_table(spark, data_dir, "topic_messages")
     if restart_after and not batch_rows:
-        batch_rows = math.ceil(backlog.count() / 2) or None
+        batch_rows = min(math.ceil(backlog.count() / 2), _MOST_BATCH_ROWS) or None
     stream = stream_table(spark, data_dir, "topic_messages", batch_rows, folder)
 
     landing = Landing(spark, folder, existing)

@@ -1,8 +1,15 @@
-"""The six staging models. Each is also exposed to SQL as a temporary view of its name."""
+"""The six staging models, each also exposed to SQL as a temporary view of its name, and the typed tables."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.concurrency import results_of
+from martloom.feeds import MODELLED_TABLES
+from martloom.folders import output_folder
 from martloom.models.graph import Models
+from martloom.sources.tables import read_tables, stream_table
+from martloom.streaming.typed_tables import extend_typed_table, table_sizes
 
 
 def stg_crm_customers(spark: SparkSession, data_dir: str, *, drop_deleted: bool = False) -> DataFrame:
@@ -52,3 +59,15 @@ def stg_fb_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per raw row. Spend becomes cost, and the conversion actions become conversions and their value.
     """
     return Models.over(spark, data_dir).create_view("stg_fb_ads")
+
+
+def stream_typed_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Parse the raw rows that are new since the last run into typed tables, and report one row per table.
+
+    Given ``<output_dir>/typed`` as their input folder, the models and analyses return the same results without
+    parsing any JSON. Landing, compaction and the payload audits still need the raw tables.
+    """
+    folder = f"{output_folder(spark, output_dir)}/typed"
+    streams = {name: stream_table(spark, data_dir, name) for name in MODELLED_TABLES}
+    results_of(spark, {name: partial(extend_typed_table, raw, name, folder) for name, raw in streams.items()})
+    return table_sizes(read_tables(spark, folder, MODELLED_TABLES))

@@ -1,11 +1,14 @@
-"""Input tables: ``<data_dir>/<name>.parquet``, as one file or a folder of files, or the tables of a raw zone."""
+"""Input tables: ``<data_dir>/<name>.parquet``, as one file or a folder of files.
+
+A raw zone, or a folder of typed tables, can stand in for the raw tables.
+"""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import MESSAGE_SCHEMA, RAW_SCHEMA, RAW_TABLE_OF_TOPIC
+from martloom.feeds import MESSAGE_SCHEMA, RAW_SCHEMA, RAW_TABLE_OF_TOPIC, typed_schema
 from martloom.folders import Folder, output_folder
 
 INPUT_SCHEMAS = {
@@ -26,6 +29,9 @@ INPUT_SCHEMAS = {
     "record_schemas": "schema_id bigint, subject string, schema_version int, definition string",
 }
 
+# What the folder of a typed table has after the name of its raw table.
+TYPED_SUFFIX = ".typed"
+
 # The size of a micro-batch when no row limit is given.
 BATCH_BYTES = 256 * 2**30
 
@@ -82,9 +88,14 @@ class _InputTable:
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
         self._spark, self._name = spark, name
         self._folder = Folder(spark, data_dir)
-        in_raw_zone = self._folder.contains(f"raw_table={name}")
-        self._entry = f"raw_table={name}" if in_raw_zone else f"{name}.parquet"
-        self._reading = {"format": "parquet", "schema": INPUT_SCHEMAS[name], "recursiveFileLookup": in_raw_zone}
+        self._reading = {"format": "parquet", "schema": INPUT_SCHEMAS[name]}
+        if self._folder.contains(entry := f"raw_table={name}"):
+            self._reading["recursiveFileLookup"] = "true"
+        elif self._folder.contains(entry := name + TYPED_SUFFIX):
+            self._reading["schema"] = typed_schema(name)
+        else:
+            entry = f"{name}.parquet"
+        self._entry = entry
 
     def exists(self) -> bool:
         return self._folder.contains(self._entry)
@@ -98,6 +109,8 @@ class _InputTable:
         return self._spark.readStream.load(f"{self._folder.path}/{entry}", **self._reading, **batch_limit)
 
     def spread_if_small(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        if self._entry.endswith(TYPED_SUFFIX):
+            return rows
         size = self._folder.size_of(self._entry)
         shares = min(size // SHARE_BYTES, self._spark.sparkContext.defaultParallelism)
         return rows.repartition(shares, *keys) if shares > 1 and size <= SMALL_TABLE_BYTES else rows

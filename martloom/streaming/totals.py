@@ -75,7 +75,7 @@ class DailyRevenue(RetractingTotals):
 
     def select(self, stream: DataFrame) -> DataFrame:
         fields = ["order_id", "status", "total_amount", *self.group_key]
-        return staging.changes(stream, "raw_ecom_orders", fields).dropna(subset="order_id")
+        return staging.typed_rows(stream, "raw_ecom_orders", fields).dropna(subset="order_id")
 
     def _affected_records(self, incoming: DataFrame) -> DataFrame:
         return self._records.read(matching=incoming.select(*self.record_key))
