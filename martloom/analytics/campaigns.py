@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.folders import materialize
 from martloom.functions.arithmetic import MONEY, exact_sum, money, money_sum, or_zero, ratio
 from martloom.functions.labels import PAID_CHANNELS, first_label
 from martloom.functions.times import day_of, month_of
@@ -108,7 +109,7 @@ def daily_pacing(ads: DataFrame) -> DataFrame:
 def restatements(ad_reports: DataFrame) -> DataFrame:
     """By the age of a report, how far its cost and conversions were from the final ones."""
     figures = ["cost", "conversions", "extracted_at"]
-    reports = distinct_pulls(ad_reports.dropna(subset=figures)).select(*AD_KEY, *figures)
+    reports = materialize(distinct_pulls(ad_reports.dropna(subset=figures)).select(*AD_KEY, *figures))
     finals = reports.groupBy(*AD_KEY).agg(
         F.max_by("cost", "extracted_at").alias("final_cost"),
         F.max_by("conversions", "extracted_at").alias("final_conversions"),

@@ -1,12 +1,13 @@
 """How the models depend on each other and on the raw tables."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.folders import materialize
 from martloom.models import ads, customers, history, purchases, staging, traffic
 from martloom.sources.tables import read_for_parsing
 
@@ -38,6 +39,11 @@ class Models:
     def over(cls, spark: SparkSession, data_dir: str, **options: bool) -> "Models":
         return cls(partial(read_for_parsing, spark, data_dir), **options)
 
+    def parsed_once(self, raw_table: str, fields: Sequence[str]) -> "Models":
+        """The same models, for a job that needs these ``fields`` of a raw table more than once."""
+        typed = materialize(self.changes(raw_table, fields))
+        return replace(self, raw=lambda name: typed if name == raw_table else self.raw(name))
+
     def create_view(self, name: str) -> DataFrame:
         """Expose one of the ``STAGING_VIEWS`` to SQL in the session, and return it."""
         view = STAGING_VIEWS[name](self)

@@ -13,13 +13,14 @@ from martloom.operators.versions import chain_versions, snapshot_changes
 from martloom.sinks.tables import KeyedTable, time_label
 
 TRACKED_FIELDS = ("email", "company", "industry", "segment", "lifecycle_stage", "lead_source")
+CHANGE_FIELDS = ("customer_id", "updated_at", *TRACKED_FIELDS)
 VERSION_KEY = ("customer_id", "valid_from")
 HISTORY_COLUMNS = ("customer_id", "version_no", *TRACKED_FIELDS, "deleted", "valid_from", "valid_to")
 
 
 def dated_changes(raw: DataFrame) -> DataFrame:
     """The customer changes that can be placed in time, with their update time as ``valid_from``."""
-    changes = staging.typed_rows(raw, "raw_crm_customers", ["customer_id", "updated_at", *TRACKED_FIELDS])
+    changes = staging.typed_rows(raw, "raw_crm_customers", CHANGE_FIELDS)
     return changes.withColumnRenamed("updated_at", "valid_from").dropna(subset=VERSION_KEY)
 
 

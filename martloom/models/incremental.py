@@ -3,14 +3,15 @@
 Their rows remember when their records were loaded, so a run parses only the raw rows that are new to it.
 """
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.times import day_of, month_of
 from martloom.models import ads
-from martloom.models.staging import loaded_since
+from martloom.models.staging import loaded_before, loaded_since
 from martloom.operators.joins import union_all
 from martloom.sinks.tables import KeyedTable, Table
 
@@ -38,6 +39,12 @@ class AppendedAdFact:
             later_days = loaded_since(reports, last_load_day).where(F.col("ad_date") > latest_day)
             self._table.append(self._days(later_days))
 
+    def catch_up(self, reports: DataFrame, earlier_loads: Iterable[datetime]) -> None:
+        """Make each earlier load from the records that had landed by its time, and then the present one."""
+        for run_time in sorted(earlier_loads):
+            self.load(loaded_before(reports, run_time))
+        self.load(reports)
+
     def rebuild(self, reports: DataFrame) -> None:
         self._table.replace(self._days(reports))
 

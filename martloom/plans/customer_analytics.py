@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.analytics import buyers, lifecycle
 from martloom.models.graph import Models
+from martloom.models.history import CHANGE_FIELDS
 from martloom.plans.defaults import MID_YEAR, REPORT_DAY
 
 
@@ -15,7 +16,7 @@ def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> Data
     A purchase takes the customer's version at the end of its day, so later promotions do not rewrite the past.
     Purchases without one count under nulls.
     """
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data_dir).parsed_once("raw_crm_customers", CHANGE_FIELDS)
     return lifecycle.revenue_by_segment(models.customer_purchases, models.customer_changes)
 
 

@@ -49,11 +49,8 @@ def fct_ad_performance_incremental(
 
     ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
-    reports = Models.over(spark, data_dir).ad_reports()
     fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
-    for run_time in sorted(earlier_loads):
-        fact.load(loaded_before(reports, run_time))
-    fact.load(reports)
+    fact.catch_up(Models.over(spark, data_dir).ad_reports(), earlier_loads)
     return fact.read()
 
 

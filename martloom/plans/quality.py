@@ -1,15 +1,17 @@
 """Data tests, freshness checks and audits."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.feeds import METRIC_TOPICS, MODELLED_CHANGE_TABLES, MODELLED_TABLES
-from martloom.folders import materialize, output_folder
+from martloom.folders import materialize, materialize_as_table, output_folder
+from martloom.models import ads
 from martloom.models.graph import Models
+from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import stack
-from martloom.plans import marketing
-from martloom.plans.defaults import REPORT_DAY, REPORT_TIME
+from martloom.plans.defaults import EARLIER_AD_LOADS, REPORT_DAY, REPORT_TIME
 from martloom.quality import payload_audits, reconciliation
 from martloom.quality.data_tests import run_data_tests
 from martloom.quality.freshness import ERROR_AFTER, WARN_AFTER, table_freshness
@@ -25,11 +27,12 @@ def data_test_suite(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_
     One row per test with its failures and status. :data:`martloom.quality.data_tests.MART_TESTS` declares them.
     """
     models = Models.over(spark, data_dir)
+    daily = materialize(models.daily_ads)
     marts = {
         "dim_customer_360": models.customer_360(as_of),
-        "fct_ad_performance_daily": models.daily_ads,
+        "fct_ad_performance_daily": daily,
         "fct_marketing_attribution": models.attribution,
-        "fct_campaign_roi": models.campaign_roi,
+        "fct_campaign_roi": ads.campaign_roi(daily),
     }
     return run_data_tests(marts)
 
@@ -89,14 +92,22 @@ def ad_fact_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.duplicate_ad_keys(Models.over(spark, data_dir).daily_ads)
 
 
-def ad_incremental_drift(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ad_incremental_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    earlier_loads: Sequence[datetime] = EARLIER_AD_LOADS,
+) -> DataFrame:
     """Bring the incremental ad fact up to date and set it against a full build, to find days to backfill.
 
     One row per day and platform on which the two differ in rows or cost, because records came after the day was
     stored.
     """
-    incremental = marketing.fct_ad_performance_incremental(spark, data_dir, output_dir=output_dir)
-    return reconciliation.ad_fact_drift(Models.over(spark, data_dir).daily_ads, incremental)
+    reports = materialize_as_table(Models.over(spark, data_dir).ad_reports())
+    fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
+    fact.catch_up(reports, earlier_loads)
+    return reconciliation.ad_fact_drift(ads.daily_performance(reports), fact.read())
 
 
 def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,9 @@ class MessageLog:
         with cached(rows):
             reach = reach_of(rows, self._split_by, self._offsets_per_block)
             holders = [self._read_folders(sorted(reach.folders & stored_blocks)), also_seen]
-            seen = union_all(held for held in holders if held is not None).where(reach.condition)
-            # Copies go first: the join then reuses that shuffle and meets each message only once.
+            held = union_all(holder for holder in holders if holder is not None).where(reach.condition)
+            # Copies go first on both sides: the join then reuses those shuffles and meets each message only once.
+            seen = held.select(*MESSAGE_ID).distinct()
             yield rows.dropDuplicates(list(MESSAGE_ID)).join(seen, list(MESSAGE_ID), "left_anti")
 
     def append(self, rows: DataFrame) -> Counter[str]:
