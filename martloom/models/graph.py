@@ -41,7 +41,7 @@ class Models:
 
     def parsed_once(self, raw_table: str, fields: Sequence[str]) -> "Models":
         """The same models, for a job that needs these ``fields`` of a raw table more than once."""
-        typed = materialize(self.changes(raw_table, fields))
+        typed = materialize(self.typed_rows(raw_table, fields))
         return replace(self, raw=lambda name: typed if name == raw_table else self.raw(name))
 
     def create_view(self, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ class Models:
         view.createOrReplaceTempView(name)
         return view
 
-    def changes(self, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
+    def typed_rows(self, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
         return staging.typed_rows(self.raw(raw_table), raw_table, fields)
 
     def customers(self, fields: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +66,7 @@ class Models:
     @cached_property
     def order_contents(self) -> DataFrame:
         """The order lines without their amounts."""
-        lines = self.changes("raw_ecom_order_items", customers.LINE_FIELDS)
+        lines = self.typed_rows("raw_ecom_order_items", customers.LINE_FIELDS)
         return staging.current_state(lines, "order_item_id", self.drop_deleted)
 
     @cached_property

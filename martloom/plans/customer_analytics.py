@@ -45,7 +45,7 @@ def value_tier_migration(spark: SparkSession, data_dir: str, *, since: datetime
     buyer down.
     """
     fields = ["order_id", "customer_email", "status", "total_amount"]
-    return buyers.tier_migration(Models.over(spark, data_dir).changes("raw_ecom_orders", fields), since)
+    return buyers.tier_migration(Models.over(spark, data_dir).typed_rows("raw_ecom_orders", fields), since)
 
 
 def lifecycle_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +73,5 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per customer id, with the smallest id and the size of its cluster. Addresses match in any case, and
     links are followed however long the chain.
     """
-    changes = Models.over(spark, data_dir).changes("raw_crm_customers", ["customer_id", "email"])
+    changes = Models.over(spark, data_dir).typed_rows("raw_crm_customers", ["customer_id", "email"])
     return lifecycle.identity_clusters(changes)

@@ -22,7 +22,7 @@ def snap_crm_customers(
     One row per version. A run sees the rows loaded before its time, and opens a version only where
     ``updated_at`` has moved forward. A run that is repeated or interrupted changes nothing.
     """
-    changes = Models.over(spark, data_dir).changes("raw_crm_customers")
+    changes = Models.over(spark, data_dir).typed_rows("raw_crm_customers")
     snapshot = Snapshot(spark, f"{output_folder(spark, output_dir)}/snap_crm_customers", "customer_id")
     for run_time in sorted(run_times):
         snapshot.take(changes, run_time)
@@ -42,7 +42,7 @@ def snapshot_hard_deletes(
     A deleted customer's version ends at the time of the run that noticed. One who returns with an old update
     time overlaps that version unless ``no_overlap``.
     """
-    changes = Models.over(spark, data_dir).changes("raw_crm_customers", ["customer_id", *_PROFILE, "updated_at"])
+    changes = Models.over(spark, data_dir).typed_rows("raw_crm_customers", ["customer_id", *_PROFILE, "updated_at"])
     path = f"{output_folder(spark, output_dir)}/snap_live_customers"
     snapshot = Snapshot(spark, path, "customer_id", close_deleted=True, no_overlap=no_overlap)
     for run_time in sorted(run_times):

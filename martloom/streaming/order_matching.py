@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from martloom.feeds import MESSAGE_ID, TOPIC_OF_RAW_TABLE
 from martloom.functions.payloads import read_payload
 from martloom.functions.times import seconds_between, slot_of
-from martloom.operators.joins import having_keys
-from martloom.sinks.tables import REMOVED, KeyedTable, Table
+from martloom.sinks.tables import REMOVED, KeyedTable
 from martloom.streaming.job import StreamJob, by_week, weeks_near
 
 LONGEST_LAG = timedelta(hours=1)
@@ -17,6 +16,7 @@ LONGEST_LAG = timedelta(hours=1)
 _ITEMS = TOPIC_OF_RAW_TABLE["raw_ecom_order_items"]
 _ORDERS = TOPIC_OF_RAW_TABLE["raw_ecom_orders"]
 _FIELDS = {"order_id": "string", "product_id": "string", "status": "string"}
+_MESSAGE = (*MESSAGE_ID, "order_id", "message_time")
 _MATCH = ("item_partition", "item_offset", "order_partition", "order_offset")
 
 
@@ -32,7 +32,7 @@ class OrderItemMatches(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, longest_lag: timedelta = LONGEST_LAG):
         super().__init__(spark, folder)
         self._lag = longest_lag
-        self._messages = Table(spark, f"{folder}/messages", partition_by=by_week("message_time"))
+        self._messages = KeyedTable(spark, f"{folder}/messages", _MESSAGE, partition_by=by_week("message_time"))
         schema = (
             "item_partition int, item_offset bigint, order_partition int, order_offset bigint, "
             "order_id string, product_id string, order_status string, lag_seconds double"
@@ -48,13 +48,12 @@ class OrderItemMatches(StreamJob):
         arrivals = batch.withColumn("is_new", F.lit(True))
         if self._messages.exists():
             arrivals = self.keep(arrivals)
-            recent = self._messages.read(weeks_near(arrivals, "message_time", self._lag))
-            stored = having_keys(recent, arrivals.select("order_id"))
+            stored = self._messages.read(weeks_near(arrivals, "message_time", self._lag), arrivals.select("order_id"))
             arrivals = arrivals.unionByName(stored.withColumn("is_new", F.lit(False)))
         known = self.keep(arrivals.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new")))
         # Messages are stored last, so that a replay still takes them for new.
         self._matches.upsert(self._changed_matches(known), label)
-        self._messages.append(known.where("is_new").drop("is_new"), label)
+        self._messages.upsert(known.where("is_new").drop("is_new"), label)
 
     def _changed_matches(self, known: DataFrame) -> DataFrame:
         # Joining by time slot as well spreads a busy order, and only compares messages that lie close.

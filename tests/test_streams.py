@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from martloom.plans import streams
 from martloom.sinks.message_log import MessageLog
-from martloom.sinks.tables import Table
+from martloom.sinks.tables import KeyedTable, Table
 from martloom.sources.tables import stream_table
 from martloom.streaming import watermarked
 from tests.support import add_file, assert_same_rows, at, message, raw_rows, rows, stated, stored_rows
@@ -50,7 +50,8 @@ def crash_after_one_write(patch: pytest.MonkeyPatch) -> None:
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_shuffled_overlapping_deliveries_and_a_crash(deliver, sample_dir, tmp_path, monkeypatch, name):
+def test_shuffled_overlapping_deliveries_a_crash_and_a_compaction(deliver, sample_dir, monkeypatch, name):
+    monkeypatch.setitem(KeyedTable.__init__.__kwdefaults__, "compact_after", 2)
     everything = stored_rows(sample_dir, INPUTS[name])
     random.Random(5).shuffle(everything)
     fifth = len(everything) // 5
