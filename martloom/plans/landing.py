@@ -116,8 +116,8 @@ def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str
 def raw_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rewrite the raw tables with one row per message, one folder per table, and read them back.
 
-    A sink that lands at least once leaves doubles, which inflate every sum. The first copy is kept, and the
-    given tables stay as they are.
+    A sink that lands at least once leaves doubles, which inflate every sum. The first copy is kept. The given
+    tables stay as they are, and ``<output_dir>/compacted`` can take their place as an input folder.
     """
     folder = f"{output_folder(spark, output_dir)}/compacted"
     rewrites = {

@@ -1,6 +1,6 @@
 """Input tables: ``<data_dir>/<name>.parquet``, as one file or a folder of files.
 
-A raw zone, or a folder of typed tables, can stand in for the raw tables.
+A raw zone, or a folder of typed or compacted tables, can stand in for the raw tables.
 """
 
 from collections.abc import Iterable, Sequence
@@ -93,6 +93,8 @@ class _InputTable:
             self._reading["recursiveFileLookup"] = "true"
         elif self._folder.contains(entry := name + TYPED_SUFFIX):
             self._reading["schema"] = typed_schema(name)
+        elif finished_compactions := self._folder.find(f"{name}/write=*/_SUCCESS"):
+            entry = finished_compactions[-1].removesuffix("/_SUCCESS")
         else:
             entry = f"{name}.parquet"
         self._entry = entry
@@ -106,7 +108,9 @@ class _InputTable:
     def stream(self, **batch_limit: int) -> DataFrame:
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         entry = self._entry if self._folder.has_subfolder(self._entry) else f"{{{self._entry}}}"
-        return self._spark.readStream.load(f"{self._folder.path}/{entry}", **self._reading, **batch_limit)
+        # Left to itself, it also passes over a file that is a week older than the newest one seen.
+        reader = self._spark.readStream.option("maxFileAge", "36500d")
+        return reader.load(f"{self._folder.path}/{entry}", **self._reading, **batch_limit)
 
     def spread_if_small(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         if self._entry.endswith(TYPED_SUFFIX):

@@ -1,12 +1,13 @@
 """The landing sink and the upkeep of the raw tables. The damaged messages are made up for the tests."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
 from martloom.functions.times import utc_now
 from martloom.plans import landing
-from martloom.plans.staging import stg_ecom_orders
+from martloom.plans.staging import stg_ecom_orders, stg_fb_ads
 from martloom.quality.offsets import offset_gaps
 from martloom.sinks.raw_zone import RAW_TABLES, RawZone
 from martloom.sources.tables import stream_table
@@ -87,6 +88,14 @@ def test_a_running_sink_picks_up_new_files(spark, tmp_path):
     assert rows(sink.read(), "kafka_offset") == [(0,), (1,)]
 
 
+def test_a_file_that_was_written_long_ago_still_lands(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", topic_messages=[message(ORDERS, 1, {})])
+    landing.raw_landing_stream(spark, data_dir, output_dir=str(tmp_path))
+    add_file(tmp_path / "in", "topic_messages", [message(ORDERS, 0, {})])
+    os.utime(max(data_files(tmp_path / "in" / "topic_messages.parquet")), (10**9, 10**9))
+    assert rows(landing.raw_landing_stream(spark, data_dir, output_dir=str(tmp_path)), "kafka_offset") == [(0,), (1,)]
+
+
 def test_a_half_written_batch_is_completed_without_doubles(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path), offsets_per_block=2)
     batch = [message(ORDERS, offset, {}) for offset in range(6)]
@@ -110,11 +119,13 @@ def test_resuming_fills_holes_skips_what_is_there_and_leaves_the_given_files(spa
 
 def test_compaction_keeps_the_first_copy_of_each_offset(spark, tmp_path):
     copies = raw_rows(ORDERS, None, None, loaded_at="2024-02-01") + raw_rows(ORDERS, None) * 2
-    compacted = landing.raw_table_compaction(spark, write_tables(tmp_path, raw_ecom_orders=copies))
+    data_dir = write_tables(tmp_path / "in", raw_ecom_orders=copies, raw_fb_ads=raw_rows("raw_fb_ads", {}) * 2)
+    compacted = landing.raw_table_compaction(spark, data_dir, output_dir=str(tmp_path)).where(f"raw_table = '{ORDERS}'")
     assert rows(compacted, "kafka_offset", "loaded_at", "copies") == [
         (0, at("2024-01-01"), 3),
         (1, at("2024-02-01"), 1),
     ]
+    assert stg_fb_ads(spark, f"{tmp_path}/compacted").count() == 1
 
 
 @pytest.mark.parametrize("offsets_per_scan", [1, 4, 1000])
