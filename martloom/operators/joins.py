@@ -28,12 +28,18 @@ def having_keys(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST
     """The rows that equal some row of ``wanted`` in its columns, with null equal to null.
 
     The wanted keys are measured first. Within ``limit_bytes`` they are broadcast, which spares ``rows`` a
-    shuffle; beyond it both sides are shuffled.
+    shuffle; beyond it both sides are shuffled. Either way, a scan of ``rows`` skips what is out of their range.
     """
-    keys = wanted.distinct().select(F.struct(*wanted.columns).alias("_wanted"))
-    size = keys.agg(F.sum(F.octet_length(F.to_json("_wanted")) + _BYTES_PER_BROADCAST_ROW)).first()[0]
+    ranged = [name for name, kind in wanted.dtypes if kind in ("string", "int", "bigint")]
+    keys = wanted.distinct().withColumn("_wanted", F.struct(*wanted.columns))
+    size, *ranges = keys.agg(
+        F.sum(F.octet_length(F.to_json("_wanted")) + _BYTES_PER_BROADCAST_ROW),
+        *(F.struct(F.min(name), F.max(name), F.some(F.isnull(name))) for name in ranged),
+    ).first()
+    for name, (lowest, highest, has_null) in zip(ranged, ranges):
+        rows = rows.where(F.col(name).between(lowest, highest) | (F.isnull(name) & F.lit(bool(has_null))))
     strategy = "broadcast" if (size or 0) <= limit_bytes else "merge"
-    return rows.join(keys.hint(strategy), F.struct(*wanted.columns) == F.col("_wanted"), "left_semi")
+    return rows.join(keys.select("_wanted").hint(strategy), F.struct(*wanted.columns) == F.col("_wanted"), "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that land topic messages in the raw tables, and look after those tables."""
 
 import logging
-import math
 from datetime import timedelta
 from functools import partial
 
@@ -86,13 +85,13 @@ def raw_landing_resume(
     """Land the backlog on top of raw tables whose sink lost its progress, and account for every table's rows.
 
     The job stops after ``restart_after`` batches and resumes from its new progress record, which proves
-    that record before the bulk of the backlog depends on it. Batches are at most half the backlog.
+    that record before the rest of the backlog depends on it. Without ``batch_rows``, there are at least two.
     """
     folder = f"{output_folder(spark, output_dir)}/{Landing.name}"
     existing = read_tables(spark, data_dir, MODELLED_TABLES)
     backlog = read_table(spark, data_dir, "topic_messages")
     if restart_after and not batch_rows:
-        batch_rows = min(math.ceil(backlog.count() / 2), _MOST_BATCH_ROWS) or None
+        batch_rows = min(backlog.count() * 2 // 3, _MOST_BATCH_ROWS) or None
     stream = stream_table(spark, data_dir, "topic_messages", batch_rows, folder)
 
     landing = Landing(spark, folder, existing)

@@ -34,6 +34,8 @@ TYPED_SUFFIX = ".typed"
 
 # The size of a micro-batch when no row limit is given.
 BATCH_BYTES = 256 * 2**30
+# When files are cut to fit a row limit, a batch gets one for each core, unless that makes them smaller than this.
+_LEAST_FILE_ROWS = 10_000
 
 # Spark reads a table up to this size in a few tasks only, although compressed JSON takes long to parse.
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -56,7 +58,8 @@ def present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Like :func:`read_table`, but a small table is dealt out to idle cores. No larger one is shuffled.
 
-    Rows that are equal in ``keys`` stay together, which spares a deduplication by them its own shuffle.
+    For a job that goes on to deduplicate by ``keys``, it is dealt out by them, so that this step does not
+    gather it again.
     """
     table = _InputTable(spark, data_dir, name)
     return table.spread_if_small(table.read(), keys)
@@ -117,15 +120,18 @@ class _InputTable:
             return rows
         size = self._folder.size_of(self._entry)
         shares = min(size // SHARE_BYTES, self._spark.sparkContext.defaultParallelism)
-        return rows.repartition(shares, *keys) if shares > 1 and size <= SMALL_TABLE_BYTES else rows
+        if shares <= 1 or size > SMALL_TABLE_BYTES:
+            return rows
+        return (rows.dropDuplicates(list(keys)) if keys else rows).repartition(shares, *keys)
 
     def rows_in_largest_file(self) -> int:
         return self.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
 
-    def cut_up(self, folder: str, rows_per_file: int) -> "_InputTable":
+    def cut_up(self, folder: str, batch_rows: int) -> "_InputTable":
         """Extend a copy of the table in ``folder`` by the files that it lacks, cut to size."""
+        files_per_batch = min(batch_rows // _LEAST_FILE_ROWS, self._spark.sparkContext.defaultParallelism) or 1
         copy = _InputTable(self._spark, folder, self._name)
         writer = self.stream(maxBytesPerTrigger=BATCH_BYTES).writeStream.trigger(availableNow=True)
-        settings = {"checkpointLocation": f"{folder}/progress", "maxRecordsPerFile": rows_per_file}
+        settings = {"checkpointLocation": f"{folder}/progress", "maxRecordsPerFile": batch_rows // files_per_batch}
         writer.start(f"{folder}/{copy._entry}", "parquet", **settings).awaitTermination()
         return copy

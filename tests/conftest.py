@@ -57,3 +57,16 @@ def settings(spark):
 def many_partitions(settings):
     """Keeps small data spread over all shuffle partitions, as large data would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def visible_skew(settings):
+    """Makes adaptive execution treat a few kilobytes as it would a few hundred megabytes."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )

@@ -67,15 +67,7 @@ def test_a_hot_key_is_numbered_by_several_tasks(events, many_partitions):
     assert max(tasks.values()) < 0.7 * tasks.total()
 
 
-def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark, visible_skew):
     facts = spark.range(0, 20_000, numPartitions=8).selectExpr("id", "IF(id % 10 < 9, 0, id) AS key")
     joined = lookup(facts, facts.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined)

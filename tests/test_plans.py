@@ -8,7 +8,7 @@ from martloom.cli import jobs
 from martloom.models.graph import Models
 from martloom.models.staging import loaded_since
 from martloom.sources import tables
-from tests.support import final_plan
+from tests.support import final_plan, raw_rows, write_tables
 
 
 @pytest.fixture
@@ -54,3 +54,16 @@ def test_only_a_small_table_is_shuffled_for_parsing(spark, data_root, monkeypatc
     assert is_shuffled() or spark.sparkContext.defaultParallelism == 1
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 1000)
     assert not is_shuffled()
+
+
+@pytest.mark.parametrize("shared_email", ["guest@shop.example", None])
+def test_customers_who_share_an_email_are_joined_by_several_tasks(spark, tmp_path, visible_skew, shared_email):
+    people = [{"customer_id": n, "email": shared_email if n % 10 else f"{n}@shop.example"} for n in range(20_000)]
+    order = {"order_id": 1, "customer_email": "guest@shop.example", "status": "completed"}
+    data_dir = write_tables(
+        tmp_path,
+        raw_crm_customers=raw_rows("raw_crm_customers", *people),
+        raw_crm_campaign_responses=raw_rows("raw_crm_campaign_responses", {"customer_id": 1}),
+        raw_ecom_orders=raw_rows("raw_ecom_orders", order),
+    )
+    assert "SortMergeJoin(skew=true) [lower(email" in final_plan(jobs()["customer_scores"](spark, data_dir))

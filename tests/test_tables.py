@@ -74,6 +74,16 @@ def test_upserts_replace_and_remove_keys_across_a_compaction(spark, tmp_path):
     assert first_files.items() <= data_files(tmp_path).items()
 
 
+def test_looking_up_keys_skips_stored_rows_outside_their_range(spark, settings, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100))
+    found = table.read(matching=spark.range(90, 120, 5))
+    assert rows(found) == [(90,), (95,)]
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,115)" in final_plan(found)
+    assert rows(table.read(matching=spark.range(0))) == []
+
+
 def test_an_older_row_written_later_does_not_win(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by=["time"])
     for time in (5, 3):
