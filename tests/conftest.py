@@ -60,7 +60,7 @@ def many_partitions(settings):
 
 
 @pytest.fixture
-def visible_skew(settings):
+def visible_skew(settings, many_partitions):
     """Makes adaptive execution treat a few kilobytes as it would a few hundred megabytes."""
     settings(
         {
