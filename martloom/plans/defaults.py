@@ -11,6 +11,9 @@ REPORT_DAY = REPORT_TIME.date()
 # When the message backlog is landed on top of the raw tables.
 BACKLOG_LOAD_TIME = datetime(2025, 1, 20)
 
+# The day of a build that starts from the change log and the API responses, which are newer than the raw tables.
+SOURCES_REPORT_DAY = date(2025, 3, 1)
+
 # When the ad tables were loaded before the present run.
 EARLIER_AD_LOADS = (datetime(2024, 5, 1), datetime(2024, 9, 1))
 

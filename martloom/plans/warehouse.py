@@ -11,7 +11,8 @@ from martloom.models import ads
 from martloom.models.graph import Models
 from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import union_all
-from martloom.plans.defaults import BACKLOG_LOAD_TIME, REPORT_DAY
+from martloom.plans.defaults import BACKLOG_LOAD_TIME, REPORT_DAY, SOURCES_REPORT_DAY
+from martloom.sinks.backfill import Backfill
 from martloom.sinks.publishing import publish_json
 from martloom.sinks.raw_zone import RawZone
 from martloom.sinks.tables import rebuild
@@ -44,6 +45,27 @@ def warehouse_query(spark: SparkSession, data_dir: str, *, output_dir: str, sql:
     return spark.sql(sql)
 
 
+def sources_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = SOURCES_REPORT_DAY,
+    days_back: int = DAYS_BACK,
+) -> DataFrame:
+    """Take the change log and the API responses through to every model, with no broker in between.
+
+    Both land in one raw zone below ``output_dir``, each change and pull only once however often the job runs.
+    It carries on from a ``database_backfill`` into the same folder, and returns the report of ``warehouse_build``.
+    """
+    folder = output_folder(spark, output_dir)
+    intake = Backfill(spark, f"{folder}/backfill")
+    intake.follow_changes(read_for_parsing(spark, data_dir, "cdc_envelopes"))
+    published = publish_json(read_pages(spark, data_dir), f"{folder}/topics", days_back=days_back)
+    intake.zone.land(union_all(publication.topic.read() for publication in published))
+    return Warehouse(spark, folder, Models(intake.zone.table)).build(as_of)
+
+
 def changes_to_customer_360(
     spark: SparkSession,
     data_dir: str,

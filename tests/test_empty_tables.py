@@ -11,6 +11,7 @@ FIXED_ROWS = {
     "data_test_suite": 10,
     "raw_landing_resume": 11,
     "source_freshness": 7,
+    "sources_to_warehouse": 11,
     "stream_typed_tables": 7,
     "value_tier_report": 5,
     "warehouse_build": 11,

@@ -1,15 +1,17 @@
 """The end-to-end jobs, and running them from the command line."""
 
+import json
+from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from martloom.cli import build_parser, main
-from martloom.feeds import MODELLED_CHANGE_TABLES
+from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, MODELLED_CHANGE_TABLES
 from martloom.plans import sql, warehouse
 from martloom.plans.defaults import BACKLOG_LOAD_TIME, REPORT_DAY
 from martloom.sinks.raw_zone import RawZone
-from tests.support import assert_same_rows, at, database, rows, stated, stored_rows, write_tables
+from tests.support import assert_same_rows, at, database, raw_rows, rows, stated, stored_rows, write_tables
 
 MARTS = ("dim_customer_360", "fct_ad_performance_daily", "fct_campaign_roi", "fct_marketing_attribution")
 
@@ -26,6 +28,22 @@ def test_a_second_build_changes_nothing_and_the_marts_answer_sql(spark, tiny_dir
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("facebook_ads",), ("google_ads",)]
 
 
+def test_both_kinds_of_source_reach_every_mart_once(spark, sample_dir, tmp_path):
+    payloads = defaultdict(list)
+    for topic, _, image in rows(stated("change_images", sample_dir), "kafka_topic", "log_position", "image"):
+        payloads[CHANGE_TOPICS[topic]].append(image)
+    for topic, name in METRIC_TOPICS.items():
+        extracted = stated(topic.replace("marketing.", "extract_"), sample_dir).to_pylist()
+        payloads[name] = [json.dumps(record, default=str) for record in extracted]
+    landed_dir = write_tables(tmp_path / "landed", **{name: raw_rows(name, *texts) for name, texts in payloads.items()})
+
+    for _ in range(2):
+        report = warehouse.sources_to_warehouse(spark, sample_dir, output_dir=str(tmp_path), as_of=REPORT_DAY)
+    assert_same_rows(report, stated("warehouse_build", landed_dir))
+    for mart in MARTS:
+        assert_same_rows(spark.table(mart), stated(mart, landed_dir))
+
+
 def test_the_backlog_reaches_the_dimension_once(spark, sample_dir, tmp_path):
     appended = [row | {"loaded_at": BACKLOG_LOAD_TIME} for row in stated("newly_landed_rows", sample_dir).to_pylist()]
     tables = {
