@@ -41,10 +41,27 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of the plan behind it, which joins compound. Rows read back from
     Parquet are planned with their true size, so Spark broadcasts them if, and only if, they are small.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark, None)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(rows).rows
+
+
+class ScratchTable:
+    """Rows written to a new folder under the shared root. As a context manager, it drops itself at the end."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = Folder(spark, output_folder(spark, None))
+        rows.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def drop(self) -> None:
+        """Delete the folder that this object made. Nothing may read ``rows`` afterwards."""
+        self._folder._file_system.delete(self._folder._child(""), True)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error) -> None:
+        self.drop()
 
 
 @contextmanager

@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 from martloom.folders import materialize_as_table
 from martloom.operators.joins import lookup
 
+LINKS_IN_MEMORY = 2_000_000
 
-def smallest_members(edges: DataFrame) -> DataFrame:
+
+def smallest_members(edges: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Link every ``node`` to the smallest node of its component, its ``root``. Roots themselves get no row.
 
     ``edges`` has two non-null columns of one type. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014): the edges never grow in number, and the passes
-    only with the logarithm of the longest chain. Its small-star step is widened to whole partitions.
+    only with the logarithm of the longest chain. Its small-star step is widened to as much of a partition
+    as ``links_in_memory`` allows.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
     while True:
         # The first contraction leaves a hub one link per partition, so its links can then meet in one task.
-        links = materialize_as_table(_contract_partitions(_contract_partitions(links).repartition("node")))
+        by_node = _contract_partitions(links, links_in_memory).repartition("node").sortWithinPartitions("node")
+        links = materialize_as_table(_contract_partitions(by_node, links_in_memory))
         if _only_stars(links):
             return links
         links = _skip_to_grandparents(links)
@@ -34,14 +38,11 @@ def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     return lookup(links, above, ["root"]).select("node", F.coalesce("above", "root").alias("root"))
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
-    """Replace the links of each partition by links to the smallest node that they reach there."""
+def _contract_partitions(links: DataFrame, links_in_memory: int) -> DataFrame:
+    """Replace the links of each partition, so many at a time, by links to the smallest node that they reach."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.Table.from_batches(received).columns
+    def contract(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.Table.from_batches(held).columns
         nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
         left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
         root = np.arange(len(nodes))
@@ -50,9 +51,19 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         members = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
+        return pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
+
+    def contract_in_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_in_memory:
+                yield contract(held)
+                held = []
+        if held:
+            yield contract(held)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(contract_in_turns, links.schema)
 
 
 def _only_stars(links: DataFrame) -> bool:
