@@ -17,11 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     shuffle. A table that was just aggregated by the same keys would be joined in place instead, leaving
     the hot key in one task. Joining on the keys' hash as well gives it the shuffle that splitting needs.
     """
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The keys {list(keys)} need the same types on both sides, or their hashes differ.")
-    key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash = "_key_hash"
+    while key_hash in {name.lower() for name in rows.columns + table.columns}:
+        key_hash += "_"
+    hashed_rows, hashed_table = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, table))
+    return hashed_rows.join(hashed_table, [key_hash, *keys], how).drop(key_hash)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
