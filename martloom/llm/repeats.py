@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martloom.llm.arrays import RollingHash, changes, offsets_of, ranges, runs, slices, whole_groups
 from martloom.llm.burrows_wheeler import repeated_spans
 from martloom.llm.scratch import store
-from martloom.llm.texts import attach, document_key, in_portions, text_bytes
+from martloom.llm.texts import attach, document_key, in_portions, spare_name, text_bytes
 from martloom.operators.joins import lookup
 
 MIN_LENGTH = 200
@@ -53,8 +53,9 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, home_byte
     levels += [_Level(min_length - slack, 1) for slack in (min_length // 2, min_length // 16, 0)]
     strings = documents.select(document_key(), F.lit(1).cast("long").alias("copies"), text_bytes())
     spans = _find_spans(strings, min_length, home_bytes, levels)
-    by_document = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    return attach(documents, store(by_document).rows).withColumns(_cut_out(F.coalesce("removed", F.array())))
+    listed = spare_name()
+    by_document = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(listed))
+    return attach(documents, store(by_document).rows).withColumns(_cut_out(F.coalesce(listed, F.array()))).drop(listed)
 
 
 def _find_spans(strings: DataFrame, length: int, home_bytes: int, levels: Sequence[_Level]) -> DataFrame:
