@@ -25,15 +25,21 @@ from martloom.llm.tokens import Tokens
 SAMPLE_ROWS = 30_000
 MAX_TERMS = 5_000
 FOLDS = 3
-_STEM_LETTERS = 4
-# A term is telling if its G statistic for a category exceeds this, which chance does once in a thousand terms.
-_LEAST_EVIDENCE = 10.83
-_LASSO, _LASSO_SMOOTHING, _RIDGE = 0.1, 0.01, 0.001
+_STEM_LETTERS = (4, 6, 8)
+# A term is telling if its G statistic for a category exceeds this, which chance does once in a hundred terms.
+_LEAST_EVIDENCE = 6.63
+_LASSO, _LASSO_SMOOTHING, _RIDGE = 0.01, 0.01, 0.02
+# Earlier probabilities are held more firmly, or a link would magnify the slight differences between folds.
+_CHAIN_RIDGE = 0.1
+_OWN_COLUMNS = 2
 
 
 @dataclass(frozen=True)
 class Features:
-    """Some texts as the pairs of ``rows`` and ``terms`` that occur in them, and as ``dense`` columns."""
+    """Some texts as the pairs of ``rows`` and ``terms`` that occur in them, and as ``dense`` columns.
+
+    Those are a constant and the length, and then the probability from each earlier link.
+    """
 
     rows: np.ndarray
     terms: np.ndarray
@@ -116,7 +122,9 @@ def classify(documents: DataFrame, chain: ClassifierChain, threshold: float = 0.
 
 def _terms(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each occurrence of a term, in order of rows."""
-    return np.repeat(tokens.row, 2), np.column_stack([tokens.hash, tokens.stems(_STEM_LETTERS)]).ravel()
+    long_enough = (tokens.end - tokens.start)[:, None] >= (0, *_STEM_LETTERS)
+    terms = np.column_stack([tokens.hash, *map(tokens.stems, _STEM_LETTERS)])
+    return np.repeat(tokens.row, long_enough.sum(axis=1)), terms[long_enough]
 
 
 def _all_terms(texts: list[bytes]) -> pa.Array:
@@ -191,13 +199,14 @@ def _fit_link(features: Features, signs: np.ndarray, usable: np.ndarray) -> np.n
     """Elastic-net weights for labels of +1 and -1; a row with 0 takes no part. Unusable terms keep the weight 0."""
     kept = usable[features.terms]
     features, columns = Features(features.rows[kept], features.terms[kept], features.dense), features.dense.shape[1]
+    ridge = np.repeat([_RIDGE, _CHAIN_RIDGE, _RIDGE], [_OWN_COLUMNS, columns - _OWN_COLUMNS, len(usable)])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         loss, slopes = logistic_loss(signs * features.logits(weights))
         slopes *= signs
         sizes = np.hypot(weights[columns:], _LASSO_SMOOTHING)
         of_terms = np.bincount(features.terms, slopes[features.rows], len(usable)) + _LASSO * weights[columns:] / sizes
-        value = loss + _LASSO * sizes.sum() + _RIDGE * weights @ weights / 2
-        return value, np.concatenate([slopes @ features.dense, of_terms]) + _RIDGE * weights
+        value = loss + _LASSO * sizes.sum() + ridge @ weights**2 / 2
+        return value, np.concatenate([slopes @ features.dense, of_terms]) + ridge * weights
 
     return minimize(objective, columns + len(usable))
