@@ -199,7 +199,8 @@ def _bootstrap(
         if (trusted := patterns.count()) == trusted_before:
             break
         # Patterns on one side of a mention overlap, so only the two sides count as independent evidence.
-        by_side = lookup(graph, patterns, _PATTERN, "inner").groupBy("value", "side").agg(F.max("confidence").alias("best"))
+        announced = lookup(graph, patterns, _PATTERN, "inner")
+        by_side = announced.groupBy("value", "side").agg(F.max("confidence").alias("best"))
         vouched = store(by_side.groupBy("value").agg((1 - F.product(1 - F.col("best"))).alias("trust"))).rows
         instances = seeds.unionByName(vouched).groupBy("value").agg(F.max("trust").alias("trust"))
         trusted_before = trusted

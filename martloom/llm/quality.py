@@ -106,7 +106,7 @@ def separating_level(rated: DataFrame, labels: DataFrame) -> float:
     Of several such levels it is one in the middle. Without labels it is 0, which keeps every row.
     """
     graded = rated.select("doc_id", "strength").join(labels.select("doc_id", "quality").distinct(), "doc_id")
-    steps, good, poor = _histogram(graded.dropna(), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0))
+    steps, good, poor = _histogram(graded.dropna(), *(F.count_if(F.col("quality") == grade) for grade in (1, 0)))
     # Entry i is for a line that has the first i steps below it.
     errors = np.append(0, np.cumsum(good - poor))
     best = np.flatnonzero(errors == errors.min())
