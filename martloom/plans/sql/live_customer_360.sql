@@ -1,4 +1,4 @@
--- uses: report_day, latest_customers, latest_orders, campaign_engagement
+-- uses: report_day, latest_customers, latest_orders, campaign_engagement, value_tiers, recency_statuses
 -- Existing customers with the existing orders of their email, in any case.
 WITH buyers AS (
     SELECT lower(customer_email) AS buyer, count(*) AS orders, sum(total_amount) AS revenue, max(order_date) AS last_order_date
@@ -18,12 +18,11 @@ figures AS (
 )
 SELECT
     * EXCLUDE (idle_days),
-    ['prospect', 'bronze', 'silver', 'gold', 'platinum'][
-        1 + len([edge FOR edge IN [0.01, 250, 1000, 5000] IF lifetime_revenue >= edge])
-    ] AS value_tier,
-    CASE WHEN idle_days IS NULL THEN 'never_purchased' ELSE ['active', 'cooling', 'at_risk', 'churned'][
-        1 + len([edge FOR edge IN [30, 90, 180] IF idle_days > edge])
-    ] END AS engagement_status,
+    (SELECT arg_max(tier, least_revenue) FROM value_tiers WHERE lifetime_revenue >= least_revenue) AS value_tier,
+    ifnull(
+        (SELECT arg_min(recency, most_idle_days) FROM recency_statuses WHERE idle_days <= most_idle_days),
+        'never_purchased'
+    ) AS engagement_status,
     round(least(
         5 * total_orders + 0.01 * least(lifetime_revenue, 3000) + 3 * campaign_responses + if(idle_days <= 30, 20, 0), 100
     ))::INTEGER AS customer_health_score

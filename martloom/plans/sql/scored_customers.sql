@@ -1,17 +1,14 @@
--- uses: report_day, stg_crm_customers, customer_order_summary, campaign_engagement
--- Customers with their figures and scores. A label is found by counting the limits that a figure has
--- passed.
+-- uses: report_day, stg_crm_customers, customer_order_summary, campaign_engagement, value_tiers, recency_statuses, response_levels
+-- Customers with their figures and scores.
 SELECT
     *,
-    ['prospect', 'bronze', 'silver', 'gold', 'platinum'][
-        1 + len([edge FOR edge IN [0.01, 250, 1000, 5000] IF revenue >= edge])
-    ] AS value_tier,
-    CASE WHEN idle_days IS NULL THEN 'never_purchased' ELSE ['active', 'cooling', 'at_risk', 'churned'][
-        1 + len([edge FOR edge IN [30, 90, 180] IF idle_days > edge])
-    ] END AS engagement_status,
-    ['unresponsive', 'responsive', 'engaged', 'highly_engaged'][
-        1 + len([edge FOR edge IN [1, 2, 5] IF responses >= edge])
-    ] AS campaign_engagement_level,
+    (SELECT arg_max(tier, least_revenue) FROM value_tiers WHERE revenue >= least_revenue) AS value_tier,
+    ifnull(
+        (SELECT arg_min(recency, most_idle_days) FROM recency_statuses WHERE idle_days <= most_idle_days),
+        'never_purchased'
+    ) AS engagement_status,
+    (SELECT arg_max(level, least_responses) FROM response_levels WHERE responses >= least_responses)
+        AS campaign_engagement_level,
     round(least(5 * orders + 0.01 * least(revenue, 3000) + 3 * responses + if(idle_days <= 30, 20, 0), 100))::INTEGER
         AS customer_health_score
 FROM (

@@ -1,4 +1,4 @@
--- uses: order_rows
+-- uses: order_rows, value_tiers
 -- Buyers by their tier at mid-year and now.
 WITH states AS (
     SELECT *
@@ -17,12 +17,8 @@ revenues AS (
     GROUP BY lower(customer_email)
 )
 SELECT
-    ['prospect', 'bronze', 'silver', 'gold', 'platinum'][
-        1 + len([edge FOR edge IN [0.01, 250, 1000, 5000] IF revenue_then >= edge])
-    ] AS tier_then,
-    ['prospect', 'bronze', 'silver', 'gold', 'platinum'][
-        1 + len([edge FOR edge IN [0.01, 250, 1000, 5000] IF revenue_now >= edge])
-    ] AS tier_now,
+    (SELECT arg_max(tier, least_revenue) FROM value_tiers WHERE revenue_then >= least_revenue) AS tier_then,
+    (SELECT arg_max(tier, least_revenue) FROM value_tiers WHERE revenue_now >= least_revenue) AS tier_now,
     count(*) AS buyers,
     sum(revenue_now - revenue_then)::DECIMAL(18, 2) AS revenue_change
 FROM revenues
