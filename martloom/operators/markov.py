@@ -1,26 +1,29 @@
-"""The chance of eventually winning from each state of an absorbing Markov chain."""
+"""The chance of eventually winning from each state of an absorbing Markov chain.
+
+The chances solve ``x = Qx + w``. Applying that equation over and over takes as many passes as journeys are long, so
+each pass is extrapolated from the last few by least squares. This is Anderson acceleration, which on a linear
+system matches GMRES (Walker and Ni, "Anderson acceleration for fixed-point iterations", 2011). Moves and chances stay
+distributed; the application sees a few inner products per pass and scenario.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.folders import materialize, materialize_as_table
+from martloom.folders import ScratchTable
 from martloom.operators.joins import lookup
 
-# The most distinct moves that are solved in memory. A larger chain stays distributed.
-MOST_MOVES_IN_MEMORY = 1_000_000
-# Solving stops once no state is more likely than this to be still under way, which bounds the error.
+# Solving stops once a pass would move no chance by more than this.
 TOLERANCE = 1e-14
-_STEPS_PER_WRITE = 4
+# A residual that stops shrinking below this is the rounding error of long sums.
+_ROUNDING_NOISE = 1e-12
+_STEPS_PER_PASS = 4
+_REMEMBERED_PASSES = 6
 
 
-def win_probabilities(
-    steps: DataFrame, blocked: Sequence[str | None] = (None,), most_in_memory: int = MOST_MOVES_IN_MEMORY
-) -> DataFrame:
+def win_probabilities(steps: DataFrame, blocked: Sequence[str | None] = (None,)) -> DataFrame:
     """For each ``state``, the array ``chances``: its probability of winning in each scenario.
 
     ``steps`` counts observed steps in the columns ``state``, ``next_state``, ``steps`` and ``wins``. A null
@@ -31,45 +34,68 @@ def win_probabilities(
     leaving = steps.where(~F.col("state").eqNullSafe(F.col("next_state")))
     totals = leaving.groupBy("state").agg(F.sum("steps").alias("total"))
     shares = ("steps / total AS share", "wins / total AS win")
-    moves = materialize(lookup(leaving, totals, ["state"]).selectExpr("state", "next_state", *shares))
-    solve = _solve_in_memory if moves.count() <= most_in_memory else _solve_distributed
-    return solve(moves, blocked)
-
-
-def _solve_in_memory(moves: DataFrame, blocked: Sequence[str | None]) -> DataFrame:
-    table = moves.toArrow().sort_by([("state", "ascending"), ("next_state", "ascending")])
-    states = pc.unique(table["state"])
-    direct = np.bincount(pc.index_in(table["state"], states).to_numpy(), table["win"].to_numpy(), len(states))
-    onward = table.drop_null()
-    origin, target = (pc.index_in(onward[end], states).to_numpy() for end in ("state", "next_state"))
-    share = onward["share"].to_numpy()
-
-    def one_step_earlier(values: np.ndarray) -> np.ndarray:
-        return np.bincount(origin, share * values[target], len(states))
-
-    is_open = np.array([states.to_numpy(zero_copy_only=False) != state for state in blocked])
-    chances, under_way = np.zeros(is_open.shape), np.ones(len(states))
-    while under_way.max(initial=0) > TOLERANCE:
-        chances = is_open * (direct + [one_step_earlier(scenario) for scenario in chances])
-        under_way = one_step_earlier(under_way)
-    solved = pa.table({"state": states, "chances": pa.array(list(chances.T), pa.list_(pa.float64()))})
-    return moves.sparkSession.createDataFrame(solved)
-
-
-def _solve_distributed(moves: DataFrame, blocked: Sequence[str | None]) -> DataFrame:
-    def expected(value):
-        return F.sum(F.col("share") * F.coalesce(value, F.lit(0.0)))
-
-    chances = [
-        F.when(F.col("state") == F.lit(state), 0.0).otherwise(F.sum("win") + expected(F.col("chances")[index]))
-        for index, state in enumerate(blocked)
+    with ScratchTable(lookup(leaving, totals, ["state"]).selectExpr("state", "next_state", *shares)) as moves:
+        solved = _solve(moves, blocked)
+    chances = F.transform(F.col("images")[0], lambda chance: F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0)))
+    return solved.select("state", chances.alias("chances"))
+
+
+def _solve(moves: DataFrame, blocked: Sequence[str | None]) -> DataFrame:
+    """Each state with the ``images`` and ``residuals`` of the last passes, newest first and by scenario."""
+    no_passes = F.array().cast("array<array<double>>")
+    start = {"guess": F.lit([0.0] * len(blocked)), "images": no_passes, "residuals": no_passes}
+    table = ScratchTable(_next_pass(moves.select("state").distinct().withColumns(start), moves, blocked))
+    passes, setbacks, plain_until, last_residual = 1, 0, 0, np.inf
+    while True:
+        residual, weights = _extrapolation(table.rows, min(passes, _REMEMBERED_PASSES), len(blocked))
+        if residual <= TOLERANCE or last_residual <= residual <= _ROUNDING_NOISE:
+            return table.rows
+        if residual > last_residual:
+            # Plain passes always converge, so each setback is followed by more of them.
+            setbacks += 1
+            plain_until = passes + setbacks - 1
+        guess = F.col("images")[0] if passes < plain_until else _combined_images(weights)
+        with table as states:
+            table = ScratchTable(_next_pass(states.withColumn("guess", guess), moves, blocked))
+        passes, last_residual = passes + 1, residual
+
+
+def _next_pass(states: DataFrame, moves: DataFrame, blocked: Sequence[str | None]) -> DataFrame:
+    """Apply the equation a few times to each ``guess``, and remember the result and its distance from the guess."""
+    one_step_earlier = [
+        F.when(F.col("state") == F.lit(state), 0.0).otherwise(
+            F.sum(F.col("win") + F.coalesce(F.col("share") * F.col("image")[scenario], F.lit(0.0)))
+        )
+        for scenario, state in enumerate(blocked)
     ]
-    one_step_earlier = [F.array(*chances).alias("chances"), expected("under_way").alias("under_way")]
-    start = {"chances": F.lit([0.0] * len(blocked)), "under_way": F.lit(1.0)}
-    values = moves.select("state").distinct().withColumns(start)
-    while not values.where(F.col("under_way") > TOLERANCE).isEmpty():
-        for _ in range(_STEPS_PER_WRITE):
-            reached = lookup(moves, values.withColumnRenamed("state", "next_state"), ["next_state"])
-            values = reached.groupBy("state").agg(*one_step_earlier)
-        values = materialize_as_table(values)
-    return values.select("state", "chances")
+    values = states.select("state", F.col("guess").alias("image"))
+    for _ in range(_STEPS_PER_PASS):
+        reached = lookup(moves, values.withColumnRenamed("state", "next_state"), ["next_state"])
+        values = reached.groupBy("state").agg(F.array(*one_step_earlier).alias("image"))
+    newest = {"images": F.col("image"), "residuals": F.zip_with("image", "guess", lambda image, guess: image - guess)}
+    kept = [F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name) for name, value in newest.items()]
+    return states.join(values, "state").select("state", *kept)
+
+
+def _extrapolation(states: DataFrame, passes: int, scenarios: int) -> tuple[float, np.ndarray]:
+    """The largest newest residual, and for each scenario the weights of the passes that cancel the residual best."""
+    spread = states.select("residuals", F.posexplode(F.col("residuals")[0]).alias("scenario", "newest"))
+    terms = ["newest", *(f"(residuals[{age}][scenario] - newest)" for age in range(1, passes))]
+    products = F.expr(f"array({', '.join(f'sum({one} * {other})' for one in terms for other in terms)})")
+    largest, weights = 0.0, np.zeros((scenarios, passes))
+    for scenario, size, sums in spread.groupBy("scenario").agg(F.max(F.abs("newest")), products).collect():
+        gram = np.reshape(sums, (passes, passes))
+        lengths = np.sqrt(gram.diagonal()[1:])
+        lengths[lengths == 0] = 1
+        older = np.linalg.lstsq(gram[1:, 1:] / np.outer(lengths, lengths), -gram[0, 1:] / lengths, 1e-13)[0] / lengths
+        largest, weights[scenario] = max(largest, size), [1 - older.sum(), *older]
+    return largest, weights
+
+
+def _combined_images(weights: np.ndarray) -> Column:
+    def combined(scenario: int) -> str:
+        newest = f"images[0][{scenario}]"
+        older = enumerate(weights[scenario, 1:].tolist(), 1)
+        return " + ".join([newest, *(f"{weight}D * (images[{age}][{scenario}] - {newest})" for age, weight in older)])
+
+    return F.expr(f"array({', '.join(map(combined, range(len(weights))))})")

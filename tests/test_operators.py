@@ -124,8 +124,10 @@ def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     assert rows(pairs.groupBy(F.expr("item_b - item_a"), "baskets_both").count()) == [(1, 3, 30_000)]
 
 
-@pytest.mark.parametrize("most_in_memory", [1000, 0], ids=["in_memory", "distributed"])
-def test_win_probabilities_solve_the_chain(spark, most_in_memory):
+STEPS = "state string, next_state string, steps bigint, wins bigint"
+
+
+def test_win_probabilities_solve_the_chain(spark):
     states = "abcd"
     onward = np.array([[50, 1, 1, 0], [1, 0, 0, 0], [0, 1, 0, 1], [0, 0, 0, 7]])
     endings, wins = np.array([100, 200, 100, 3]), np.array([10, 150, 0, 0])
@@ -136,7 +138,27 @@ def test_win_probabilities_solve_the_chain(spark, most_in_memory):
         weight = np.array([state != blocked for state in states]) / (onward.sum(axis=1) + endings)
         return np.linalg.solve(np.eye(4) - onward * weight[:, None], wins * weight)
 
-    chain = spark.createDataFrame(steps, "state string, next_state string, steps bigint, wins bigint")
-    chances = dict(win_probabilities(chain, [None, "b"], most_in_memory).collect())
+    chain = spark.createDataFrame(steps, STEPS)
+    chances = dict(win_probabilities(chain, [None, "b"]).collect())
     np.testing.assert_allclose([chances[state] for state in states], np.c_[solved(None), solved("b")], atol=1e-13)
     assert chances["d"] == [0, 0]
+
+
+def test_a_journey_that_alternates_for_long_needs_few_passes(spark):
+    steps = [("a", "b", 20_000, 0), ("b", "a", 19_999, 0), ("a", None, 3, 0), ("b", None, 1, 1)]
+    chances = dict(win_probabilities(spark.createDataFrame(steps, STEPS)).collect())
+    expected = np.linalg.solve([[20_003, -20_000], [-19_999, 20_000]], [0, 1])
+    np.testing.assert_allclose([chances["a"][0], chances["b"][0]], expected, atol=1e-10)
+
+
+def test_a_chain_of_ten_thousand_states_matches_its_direct_solution(spark, many_partitions):
+    # Every state has the same jumps around a ring, so the Fourier transform solves the equations directly.
+    size, jumps, endings = 10_000, {1: 3, 7: 2, 4_321: 1, 9_950: 2}, 6
+    wins = np.random.default_rng(0).integers(endings + 1, size=size)
+    steps = [(str(state), str((state + jump) % size), n, 0) for state in range(size) for jump, n in jumps.items()]
+    steps += [(str(state), None, endings, int(wins[state])) for state in range(size)]
+    equation = np.zeros(size)
+    equation[0], equation[[-jump for jump in jumps]] = sum(jumps.values()) + endings, [-n for n in jumps.values()]
+    chances = dict(win_probabilities(spark.createDataFrame(steps, STEPS)).collect())
+    expected = np.fft.ifft(np.fft.fft(wins) / np.fft.fft(equation)).real
+    np.testing.assert_allclose([chances[str(state)][0] for state in range(size)], expected, atol=1e-12)
