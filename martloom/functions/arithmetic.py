@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 _MILLIONTHS = 1e6
+_LARGEST_SPLIT = 2.0**53 / _MILLIONTHS
 # A quotient of doubles is off by at most 2**-51 of itself. Stretching it by twice that carries a true tie
 # over the half. Any other quotient lies further from a tie unless its numerator, counted in units of its
 # last decimal place and scaled for rounding, exceeds 10**14.
@@ -17,9 +18,9 @@ def _column(value: Column | str) -> Column:
 
 
 def _split(value: Column | str) -> tuple[Column, Column]:
-    """A number as whole millionths, which doubles add without error, and the remainder."""
+    """A number as whole millionths, which doubles add without error, and the remainder. A huge one is all remainder."""
     number = _column(value).cast("double")
-    millionths = F.rint(number * _MILLIONTHS)
+    millionths = F.when(F.abs(number) < _LARGEST_SPLIT, F.rint(number * _MILLIONTHS)).when(number.isNotNull(), 0.0)
     return millionths, number - millionths / _MILLIONTHS
 
 

@@ -20,8 +20,8 @@ _EPOCH_MICROS = "-62135596800000000 AND 253402300799999999"
 def read_as(value: str, sql_type: str) -> str:
     """Read the SQL expression ``value`` as ``sql_type``.
 
-    ``value`` is a variant or the text of a JSON value. Dates and timestamps need a variant, because a
-    JSON integer is an epoch count while a string of digits is not.
+    ``value`` is a variant or the text of a JSON value. Booleans, dates and timestamps need a variant, because a
+    JSON integer is an epoch count while a string of digits is not, and ``"true"`` is no boolean.
     """
     text = f"CAST({value} AS string)"
     if sql_type == "string":
@@ -34,6 +34,8 @@ def read_as(value: str, sql_type: str) -> str:
     if sql_type == "double":
         number = f"try_cast({text} AS double)"
         return f"CASE WHEN abs({number}) < double('Infinity') AND {text} RLIKE '{_NUMBER}' THEN {number} END"
+    if sql_type == "boolean":
+        return f"IF(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
     if sql_type == "date":
         days = f"CAST({_epoch_count(value, _EPOCH_DAYS)} AS int)"
         return _by_json_kind(value, f"date_from_unix_date({days})", day_from_text(text))

@@ -2,9 +2,11 @@
 
 Spark's JSON functions stop after the first value, so they accept ``{"a":1} and then junk``. Here the text
 is parsed as the first element of an array whose second element is an end mark. The mark turns up in second
-place only if the text was exactly one value, and the check costs no second parse.
+place only if the text was exactly one value, and the check costs no second parse. It is drawn at random,
+so that no text can bring its own.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from martloom.feeds import DELETE_FLAG
 from martloom.functions.casts import TEMPORAL_TYPES, read_as
 
-_END_MARK = "_martloom_end"
+_END_MARK = f"_end_{secrets.token_hex(6)}"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 
@@ -78,7 +80,9 @@ def read_payload(
     A field is null where it is missing or unreadable, and all are where the payload is no JSON object. The
     fields come out of a generator, so each is parsed and cast once however many filters test it.
     """
-    held_as = {name: "variant" if kind in TEMPORAL_TYPES else "string" for name, kind in fields.items()}
+    # A fraction that is read as text has passed through a double, while a variant keeps all its digits.
+    exact = (*TEMPORAL_TYPES, "decimal", "boolean")
+    held_as = {name: "variant" if kind.startswith(exact) else "string" for name, kind in fields.items()}
     typed = [f"{read_as(f'payload.`{name}`', kind)} AS `{name}`" for name, kind in fields.items()]
     typed += [f"payload.{DELETE_FLAG} <=> 'true' AS deleted", "payload IS NOT NULL AS is_object"]
     payloads = with_object(rows, source, "payload", held_as | {DELETE_FLAG: "string"})

@@ -34,3 +34,8 @@ def test_sums_do_not_depend_on_the_partitioning(spark):
 
 def test_close_amounts_subtract_without_noise(spark):
     assert spark.sql("SELECT 1000.10d AS a, 1000.05d AS b").select(exact_difference("a", "b")).first()[0] == 0.05
+
+
+def test_huge_figures_are_summed_as_they_are(spark):
+    figures = spark.createDataFrame([(1e303,), (1.5,), (None,)], "value double")
+    assert figures.agg(exact_sum("value")).first()[0] == 1e303

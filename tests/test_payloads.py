@@ -53,6 +53,7 @@ SPELLINGS = {
 
 VALID_JSON = ['{"a":1}', ' {"a":{"b":[]}}\n', "{}", "[]", "[1,{}]", '"text"', "12", "null", "false"]
 INVALID_JSON = [None, "", " ", '{"a":1', '{"a":1} junk', "{}{}", "{},{}", "{'a':1}", "1,2", "1],[2", "NaN", "x"]
+INVALID_JSON += ['{"a":1},{"_martloom_end":1}', '1,"_martloom_end"']
 
 
 @pytest.mark.parametrize("sql_type", SPELLINGS)
@@ -87,6 +88,12 @@ def test_fields_come_from_the_top_level_of_a_whole_object(spark):
     assert {row.record_value: row[:4] for row in typed.collect()} == expected
 
 
+def test_a_decimal_is_rounded_from_all_its_digits(spark):
+    payloads = spark.createDataFrame([('{"bare": 1.00499999999999999, "tie": -1.005}',)], "record_value string")
+    read = read_payload(payloads, dict.fromkeys(["bare", "tie"], "decimal(12,2)")).first()
+    assert (str(read.bare), str(read.tie)) == ("1.00", "-1.01")
+
+
 def test_an_unknown_type_is_refused(spark):
     with pytest.raises(ValueError, match="binary"):
         read_payload(spark.sql("SELECT '{}' AS record_value"), {"a": "binary"})
