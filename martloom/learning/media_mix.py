@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.arithmetic import ratio
-from martloom.functions.labels import PAID_CHANNELS
+from martloom.functions.labels import PAID_CHANNELS, first_label
 from martloom.learning import spend_response
 from martloom.models.staging import PLATFORMS
 from martloom.operators.joins import union_all
@@ -40,12 +40,13 @@ def daily_series(ads: DataFrame, traffic: DataFrame, purchases: DataFrame) -> Da
 
 
 def platform_effects(series: DataFrame, draws: int = DRAWS) -> DataFrame:
-    """One row per platform with its fitted shape and the revenue due to it; none if there are too few days.
+    """One row per platform with its fitted shape, the revenue due to it, and a ``status``.
 
     ``attributed_low`` and ``attributed_high`` enclose nine draws in ten. ``marginal_return`` is the revenue per
     extra unit of spend, which is what budgets should equalise. ``holdout_error`` is the root mean square error
-    on the weeks that a draw left out. Unless it is below ``baseline_holdout_error``, the same without any ad
-    terms, the data shows no effect of spend, and what is attributed comes from having many shapes to choose from.
+    on the weeks that a draw left out. The status is ``estimated`` if that is below ``baseline_holdout_error``, the
+    same without any ad terms, and the interval excludes 0. Otherwise it is ``no_evidence``, and what is attributed
+    may come from having many shapes to choose from; or ``too_few_days``, and nothing is attributed.
     """
     copies = series.withColumn("day", F.unix_date("day")).withColumn("draw", F.explode(F.lit(list(range(draws + 1)))))
     spread = copies.repartition(min(draws + 1, series.sparkSession.sparkContext.defaultParallelism), "draw")
@@ -58,7 +59,7 @@ def platform_effects(series: DataFrame, draws: int = DRAWS) -> DataFrame:
         return F.sqrt(ratio(F.sum(name), F.sum("held_out_days"), None))
 
     attributed, spend = on_all_days("attributed_revenue"), on_all_days("spend")
-    return fits.groupBy("platform").agg(
+    effects = fits.groupBy("platform").agg(
         *(on_all_days(name).alias(name) for name in ("days", "spend", "carry_over", "half_saturation_spend")),
         attributed.alias("attributed_revenue"),
         F.percentile("attributed_revenue", 0.05).alias("attributed_low"),
@@ -69,3 +70,8 @@ def platform_effects(series: DataFrame, draws: int = DRAWS) -> DataFrame:
         on_held_out_days("squared_error").alias("holdout_error"),
         on_held_out_days("baseline_squared_error").alias("baseline_holdout_error"),
     )
+    verdicts = [
+        ("too_few_days", F.col("days") < spend_response.LEAST_DAYS),
+        ("estimated", F.expr("holdout_error < baseline_holdout_error AND attributed_low > 0")),
+    ]
+    return effects.withColumn("status", first_label(verdicts, "no_evidence"))

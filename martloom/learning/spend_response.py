@@ -22,14 +22,18 @@ LEAST_DAYS = 42
 def fit(series: pd.DataFrame, platforms: Sequence[str]) -> pd.DataFrame:
     """One row of ``FIT`` per platform. Draw 0 weighs all days alike; any other resamples whole weeks.
 
-    Only days with a record of spend are fitted. A platform that does best without an effect gets no shape.
-    ``revenue_slope`` is the derivative of the attributed revenue by a factor on all of the platform's spend.
+    Every day from the first to the last ad record is fitted, as far as the shop's records reach. A day without
+    ads counts as no spend; such days are what reveals the baseline. A platform that does best without an effect
+    gets no shape, and too short a series gives only its days and sums. ``revenue_slope`` is the derivative of the
+    attributed revenue by a factor on all of the platform's spend.
     """
-    days = series.dropna(subset=list(platforms), how="all").set_index("day").sort_index()
-    days = days.loc[days.revenue.first_valid_index() : days.revenue.last_valid_index()].fillna(0.0)
+    draw, days = int(series.draw.iloc[0]), _whole_calendar(series, platforms)
+    spend = days[list(platforms)].clip(lower=0).to_numpy()
+    sums = {"days": len(days), "spend": spend.sum(axis=0), "revenue": days.revenue.sum()}
+    known = pd.DataFrame({"draw": draw, "platform": platforms, **sums})
     if len(days) < LEAST_DAYS:
-        return pd.DataFrame()
-    draw, week = int(days.draw.iloc[0]), pd.factorize(days.index // 7)[0]
+        return known.reindex(columns=[column.split()[0] for column in FIT.split(", ")])
+    week = pd.factorize(days.index // 7)[0]
     times_drawn = np.random.default_rng(draw).poisson(size=week.max() + 1)[week] if draw else np.ones(len(days))
 
     # With the baseline taken out of both sides, trying a shape is a regression on one column per platform.
@@ -40,32 +44,33 @@ def fit(series: pd.DataFrame, platforms: Sequence[str]) -> pd.DataFrame:
 
     held_out = times_drawn == 0
     shapes = np.array([(np.nan, np.nan), *SHAPES])[chosen % (len(SHAPES) + 1)]
-    spend, response = days[list(platforms)].clip(lower=0).to_numpy(), responses[:, chosen]
-    return pd.DataFrame(
-        {
-            "draw": draw,
-            "platform": platforms,
-            "days": len(days),
-            "spend": spend.sum(axis=0),
-            "revenue": days.revenue.sum(),
-            "carry_over": shapes[:, 0],
-            "half_saturation_spend": shapes[:, 1] * spend.mean(axis=0),
-            "attributed_revenue": effects * response.sum(axis=0),
-            "revenue_slope": effects * (response * (1 - response)).sum(axis=0),
-            "held_out_days": held_out.sum(),
-            "squared_error": np.sum((revenue - terms[:, chosen] @ effects)[held_out] ** 2),
-            "baseline_squared_error": np.sum(revenue[held_out] ** 2),
-        }
+    response = responses[:, chosen]
+    return known.assign(
+        carry_over=shapes[:, 0],
+        half_saturation_spend=shapes[:, 1] * spend.mean(axis=0),
+        attributed_revenue=effects * response.sum(axis=0),
+        revenue_slope=effects * (response * (1 - response)).sum(axis=0),
+        held_out_days=held_out.sum(),
+        squared_error=np.sum((revenue - terms[:, chosen] @ effects)[held_out] ** 2),
+        baseline_squared_error=np.sum(revenue[held_out] ** 2),
     )
 
 
+def _whole_calendar(series: pd.DataFrame, platforms: Sequence[str]) -> pd.DataFrame:
+    """The days that both the ad feeds and the shop span, without gaps, and with 0 where there is no record."""
+    dated = series.dropna(subset="day").astype({"day": int}).set_index("day")
+    spans = [dated.dropna(subset=names, how="all").index for names in (list(platforms), ["revenue"])]
+    if not all(map(len, spans)):
+        return dated.iloc[:0]
+    return dated.reindex(range(max(map(min, spans)), min(map(max, spans)) + 1)).fillna(0.0)
+
+
 def _responses(spend: pd.Series) -> np.ndarray:
     """How much of its greatest effect a platform has on each day: a column of zeros, then one per shape."""
     spend = spend.clip(lower=0)
-    every_day = spend.reindex(range(spend.index[0], spend.index[-1] + 1), fill_value=0.0)
     curves = [np.zeros(len(spend))]
     for carry_over, half_saturation in SHAPES:
-        pressure = every_day.ewm(alpha=1 - carry_over).mean()[spend.index]
+        pressure = spend.ewm(alpha=1 - carry_over).mean()
         curves.append((pressure / (pressure + half_saturation * spend.mean())).fillna(0.0))
     return np.column_stack(curves)
 
