@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 _BYTES_PER_BROADCAST_ROW = 64
+_MOST_LISTED_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,20 +31,31 @@ def having_keys(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST
     """The rows that equal some row of ``wanted`` in its columns, with null equal to null.
 
     The wanted keys are measured first. Within ``limit_bytes`` they are broadcast, which spares ``rows`` a
-    shuffle; beyond it both sides are shuffled. Either way, a scan of ``rows`` skips what is out of their range.
+    shuffle; beyond it both sides are shuffled. Either way, a scan of ``rows`` skips what is out of their range,
+    and for a short list of single keys also the Parquet pages that hold none of them.
     """
     ranged = [name for name, kind in wanted.dtypes if kind in ("string", "int", "bigint")]
     keys = wanted.distinct().withColumn("_wanted", F.struct(*wanted.columns))
-    size, *ranges = keys.agg(
+    count, size, *ranges = keys.agg(
+        F.count("*"),
         F.sum(F.octet_length(F.to_json("_wanted")) + _BYTES_PER_BROADCAST_ROW),
         *(F.struct(F.min(name), F.max(name), F.some(F.isnull(name))) for name in ranged),
     ).first()
     for name, (lowest, highest, has_null) in zip(ranged, ranges):
-        rows = rows.where(F.col(name).between(lowest, highest) | (F.isnull(name) & F.lit(bool(has_null))))
+        possible = F.col(name).between(lowest, highest)
+        if wanted.columns == [name] and count <= _MOST_LISTED_KEYS:
+            possible &= _one_of(name, [value for (value,) in keys.select(name).dropna().collect()])
+        rows = rows.where(possible | (F.isnull(name) & F.lit(bool(has_null))))
     strategy = "broadcast" if (size or 0) <= limit_bytes else "merge"
     return rows.join(keys.select("_wanted").hint(strategy), F.struct(*wanted.columns) == F.col("_wanted"), "left_semi")
 
 
+def _one_of(name: str, values: Sequence[str | int]) -> Column:
+    """Like ``isin``, but built in one call to the JVM. Text is written in hexadecimal, which needs no escaping."""
+    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value) for value in values]
+    return F.expr(f"`{name}` IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -23,6 +23,9 @@ from martloom.operators.latest import latest_per_key
 # A boolean column by which rows handed to an upsert can ask for their key to be removed.
 REMOVED = "_removed"
 
+# How large the later writes of a keyed table may grow, relative to its first, before all are rewritten.
+_REWRITE_SHARE = 0.25
+
 Layout = Sequence[str] | Mapping[str, Column]
 
 
@@ -57,6 +60,7 @@ class Table:
     does not exist reads as empty.
 
     A write may carry a ``label`` such as a batch id. It is skipped if one with that label has finished.
+    It may also carry a ``note`` of JSON values, which becomes visible together with its rows.
     """
 
     def __init__(
@@ -94,11 +98,16 @@ class Table:
             return (None,) * len(columns)
         return tuple(self._scan(None).agg(*map(F.max, columns)).first())
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        self._write(rows, "replace", label)
+    def last_note(self) -> dict:
+        """The note of the newest write; empty if it has none."""
+        name = self._writes and f"{self._writes[-1].folder}/_note.json"
+        return json.loads(self._folder.read_text(name)) if name and self._folder.contains(name) else {}
+
+    def replace(self, rows: DataFrame, label: str = "", note: Mapping | None = None) -> None:
+        self._write(rows, "replace", label, note)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        self._write(rows, "append", label)
+    def append(self, rows: DataFrame, label: str = "", note: Mapping | None = None) -> None:
+        self._write(rows, "append", label, note)
 
     def superseded(self) -> list[str]:
         """The write folders that are no longer part of the table."""
@@ -106,8 +115,12 @@ class Table:
         return [f"{self._folder.path}/{write.folder}" for write in self._writes if write not in live]
 
     def _live_writes(self) -> list[_Write]:
-        replacing = [index for index, write in enumerate(self._writes) if write.mode == "replace"]
-        return self._writes[max(replacing, default=0) :]
+        """A replacing write supersedes all before it, and a folding one all but the first that is live."""
+        live = []
+        for write in self._writes:
+            live = {"replace": [], "fold": live[:1], "append": live}[write.mode]
+            live.append(write)
+        return live
 
     def _scan(self, where: Column | None) -> DataFrame:
         """The stored rows with the name of their ``write``, which sorts by age."""
@@ -122,7 +135,7 @@ class Table:
         rows = reader.parquet(*(f"{self._folder.path}/{write.folder}" for write in live))
         return (rows if where is None else rows.where(where)).select(*columns, "write")
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, label: str, note: Mapping | None = None) -> None:
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds letters, digits and dashes only, unlike {label!r}.")
         if self.has_write(label):
@@ -133,6 +146,8 @@ class Table:
             rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_by)
         # A partitioned write of no rows leaves no Parquet file to learn the columns from.
         self._folder.write_text(f"{write.folder}/_schema.json", rows.schema.json())
+        if note:
+            self._folder.write_text(f"{write.folder}/_note.json", json.dumps(note))
         writer = rows.write.mode("append").partitionBy(*self._partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder.path}/{write.folder}")
@@ -143,7 +158,8 @@ class KeyedTable(Table):
     """A table with one row per key, where an upsert writes only the rows that changed.
 
     Of a key's stored rows, reading takes the greatest in ``newest_by`` and then the last written. Once the
-    table is made of ``compact_after`` writes, the next upsert first folds them into one.
+    table is made of ``compact_after`` writes, the next upsert first folds all but the first into one. The first
+    holds the bulk, and is rewritten only when the others have grown to a fair share of its size.
 
     Reading shuffles by the keys, or by ``shuffle_by`` so that a following step can reuse that shuffle. These
     have to be some of the keys, and to have few rows per value.
@@ -179,24 +195,38 @@ class KeyedTable(Table):
         if matching is not None:
             rows = having_keys(rows, matching)
         if len(self._live_writes()) > 1:
-            rows = rows.repartition(*self._shuffle_by) if self._shuffle_by else rows
-            rows = latest_per_key(rows, self._keys, [*self._newest_by, "write"])
+            rows = self._newest(rows.repartition(*self._shuffle_by) if self._shuffle_by else rows)
         return rows.where(~F.col(REMOVED)).drop("write", REMOVED)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
+    def upsert(self, rows: DataFrame, label: str = "", note: Mapping | None = None) -> None:
         """Insert, replace or remove keys. A key that is not being removed may occur only once in ``rows``."""
         crowded = self._compact_after is not None and len(self._live_writes()) >= self._compact_after
         if crowded and not self.has_write(label):
-            self.compact()
-        self.append(rows, label)
+            self._reduce_writes()
+        self.append(rows, label, note)
 
     def compact(self) -> None:
         """Fold all writes into one, after which reading needs no shuffle."""
-        self.replace(self.read())
+        self.replace(self._in_key_ranges(self._scan(None)).where(~F.col(REMOVED)), note=self.last_note())
+
+    def _reduce_writes(self) -> None:
+        first, *later = (self._folder.size_of(write.folder) for write in self._live_writes())
+        if sum(later) >= _REWRITE_SHARE * first:
+            self.compact()
+        else:
+            after_first = F.col("write") > ".".join(self._live_writes()[0])
+            self._write(self._in_key_ranges(self._scan(after_first)), "fold", "", self.last_note())
+
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """The newest rows in files of consecutive keys, so that a search for some keys can skip most of them."""
+        return self._newest(rows.repartitionByRange(*self._keys)).drop("write")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, [*self._newest_by, "write"])
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, label: str, note: Mapping | None = None) -> None:
         flagged = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        super()._write(flagged, mode, label)
+        super()._write(flagged, mode, label, note)
 
 
 def rebuild(rows: DataFrame, path: str, partition_by: Layout = ()) -> DataFrame:

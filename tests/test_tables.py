@@ -74,6 +74,16 @@ def test_upserts_replace_and_remove_keys_across_a_compaction(spark, tmp_path):
     assert first_files.items() <= data_files(tmp_path).items()
 
 
+def test_small_upserts_are_folded_without_rewriting_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    (bulk,) = tmp_path.iterdir()
+    for key, removed in [(0, False), (1, True), (2, False), (3, False)]:
+        table.upsert(spark.sql(f"SELECT {key}L AS key, 7L AS value, {removed} AS {REMOVED}"))
+    assert len(table.superseded()) == 4 and str(bulk) not in table.superseded()
+    assert rows(KeyedTable(spark, str(tmp_path), ["key"]).read().where("key < 4")) == [(0, 7), (2, 7), (3, 7)]
+
+
 def test_looking_up_keys_skips_stored_rows_outside_their_range(spark, settings, tmp_path):
     settings({"spark.sql.maxMetadataStringLength": 1000})
     table = KeyedTable(spark, str(tmp_path), ["id"])
