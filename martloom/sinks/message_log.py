@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martloom.feeds import MESSAGE_ID
@@ -83,26 +83,29 @@ class MessageLog:
         """Gives one copy of each of ``rows`` that is neither stored nor in ``also_seen``."""
         stored_blocks = set(self._folder.find(f"{self._split_by}=*/offset_block=*"))
         if not stored_blocks and also_seen is None:
-            yield rows.dropDuplicates(list(MESSAGE_ID))
+            yield self._first_copies(rows, self._empty)
             return
         with cached(rows):
             reach = reach_of(rows, self._split_by, self._offsets_per_block)
             holders = [self._read_folders(sorted(reach.folders & stored_blocks)), also_seen]
-            held = union_all(holder for holder in holders if holder is not None).where(reach.condition)
-            # Copies go first on both sides: the join then reuses those shuffles and meets each message only once.
-            seen = held.select(*MESSAGE_ID).distinct()
-            yield rows.dropDuplicates(list(MESSAGE_ID)).join(seen, list(MESSAGE_ID), "left_anti")
+            held = union_all(holder for holder in holders if holder is not None)
+            yield self._first_copies(rows, held.where(reach.condition))
+
+    def _first_copies(self, rows: DataFrame, held: DataFrame) -> DataFrame:
+        """One shuffle, by stretches of offsets, brings all copies together and also lays the rows out for writing."""
+        marks = held.select(self._split_by, *MESSAGE_ID, F.lit(True).alias("is_held"))
+        stretch = F.floor(F.col("kafka_offset") / (self._offsets_per_block / _STRETCHES_PER_BLOCK))
+        home = (self._split_by, "kafka_topic", "kafka_partition", "stretch")
+        together = union_all([rows, marks]).withColumn("stretch", stretch).repartition(*home)
+        copy = F.row_number().over(Window.partitionBy(*home, "kafka_offset").orderBy(F.desc_nulls_last("is_held")))
+        return together.withColumn("copy", copy).where("copy = 1 AND is_held IS NULL").select(rows.columns)
 
     def append(self, rows: DataFrame) -> Counter[str]:
         """Store rows that came from :meth:`unseen`, and count them by split."""
         counts = Observation()
         per_split = (F.count_if(F.col(self._split_by) == name).alias(name) for name in self._splits)
-        stretch = F.floor(F.col("kafka_offset") / (self._offsets_per_block / _STRETCHES_PER_BLOCK))
         arranged = (
             rows.select(*self._empty.columns, _block(self._offsets_per_block).alias("offset_block"))
-            .withColumn("stretch", stretch)
-            .hint("rebalance", self._split_by, "stretch")
-            .drop("stretch")
             .sortWithinPartitions(self._split_by, "offset_block", "kafka_offset")
             .observe(counts, *per_split)
         )
