@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, RAW_TABLE_OF_TOPIC
 from martloom.folders import materialize_as_table
+from martloom.functions.payloads import is_json, with_computed_once
 from martloom.operators.joins import lookup, stack, union_all
 from martloom.sinks.raw_zone import target_table
 from martloom.sources import change_log
@@ -43,12 +44,16 @@ def capture_activity(envelopes: DataFrame) -> DataFrame:
 
 
 def backlog_by_partition(messages: DataFrame, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many distinct messages lie beyond the highest landed offset of each partition, and since when."""
+    """How many distinct messages wait to land beyond the highest landed offset of each partition, and since when.
+
+    Tombstones and invalid JSON never land, so they do not wait. Only the values beyond that offset are checked.
+    """
     stored = stack(raw_tables, "raw_table").groupBy(*_PARTITION)
     landed = materialize_as_table(stored.agg(F.max("kafka_offset").alias("landed_through")))
-    listed = messages.where(F.col("kafka_topic").isin(*RAW_TABLE_OF_TOPIC))
-    offered = listed.select(target_table().alias("raw_table"), "kafka_partition", "kafka_offset", "message_time")
-    waiting = lookup(offered, landed, _PARTITION).where("landed_through IS NULL OR kafka_offset > landed_through")
+    listed = messages.where(F.col("kafka_topic").isin(*RAW_TABLE_OF_TOPIC) & F.col("message_value").isNotNull())
+    offered = lookup(listed.withColumn("raw_table", target_table()), landed, _PARTITION)
+    beyond = offered.where("landed_through IS NULL OR kafka_offset > landed_through")
+    waiting = with_computed_once(beyond, "landable", is_json("message_value")).where("landable")
     partitions = union_all([landed, waiting]).groupBy(*_PARTITION)
     return partitions.agg(
         F.max("landed_through").alias("landed_through"),
