@@ -12,7 +12,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
+# The supported kinds of field: Avro's primitive types, then its logical ones. A decimal has to fit 64 bits.
+ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp-micros": pa.timestamp("us"),
+    **{f"decimal({size},{scale})": pa.decimal128(size, scale) for size in range(1, 19) for scale in range(size + 1)},
+}
+# The whole numbers that days and instants are written as.
+_COUNTS = {"date": pa.int32(), "timestamp-micros": pa.int64()}
 
 # A 64-bit number is written in up to ten groups of seven bits, lowest first.
 _SHIFTS = np.arange(0, 70, 7, dtype=np.uint64)
@@ -43,14 +55,30 @@ def encode(columns: Mapping[str, pa.Array], fields: Sequence[AvroField]) -> pa.A
 
 def _encode_values(values: pa.Array, kind: str) -> pa.Array:
     if kind == "string":
-        text = values.fill_null("").cast(pa.binary())
-        return pc.binary_join_element_wise(_encode_longs(pc.binary_length(text).to_numpy()), text, b"")
-    numbers = values.fill_null(0).to_numpy()
+        return _with_lengths(values.fill_null("").cast(pa.binary()))
+    if kind == "boolean":
+        return pc.if_else(values, b"\1", b"\0")
+    if kind.startswith("decimal"):
+        halves = np.frombuffer(values.buffers()[1], "<i8", 2 * len(values), 16 * values.offset)
+        return _with_lengths(_shortest_bytes(halves[::2]))
+    numbers = values.cast(_COUNTS.get(kind, values.type)).fill_null(0).to_numpy()
     if kind == "double":
         return _binary_array(numbers.astype("<f8").view(np.uint8), np.arange(len(numbers) + 1) * 8)
     return _encode_longs(numbers)
 
 
+def _with_lengths(values: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(_encode_longs(pc.binary_length(values).to_numpy()), values, b"")
+
+
+def _shortest_bytes(numbers: np.ndarray) -> pa.Array:
+    """Big-endian two's complement, without the leading bytes that only repeat the sign."""
+    below = np.where(numbers < 0, ~numbers, numbers)[:, None] >> np.arange(55, 0, -8)
+    used = np.column_stack([below > 0, np.ones(len(numbers), bool)])
+    digits = numbers.astype(">i8").view(np.uint8).reshape(-1, 8)
+    return _binary_array(digits[used], np.append(0, used.sum(axis=1).cumsum()))
+
+
 def _encode_longs(numbers: np.ndarray) -> pa.Array:
     numbers = numbers.astype(np.int64)
     remaining = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)[:, None] >> _SHIFTS
@@ -95,13 +123,31 @@ class _Cursors:
         if kind == "string":
             return self._strings(present)
         if kind == "double":
-            start = self._advance(present, 8)
-            return pa.array(self._data[start[:, None] + np.arange(8)].view("<f8").ravel())
+            return pa.array(self._eight_bytes(self._advance(present, 8), "<f8"))
+        if kind == "boolean":
+            flags = self._data[self._advance(present, 1)] * present
+            self.valid &= flags <= 1
+            return pa.array(flags == 1)
+        if kind.startswith("decimal"):
+            return self._decimals(present, ARROW_TYPES[kind])
         numbers = self.longs(present)
-        if kind == "int":
+        if kind in ("int", "date"):
             self.valid &= numbers == numbers.astype(np.int32)
+        if kind in _COUNTS:
+            return pa.array(numbers).cast(_COUNTS[kind], safe=False).cast(ARROW_TYPES[kind])
         return pa.array(numbers)
 
+    def _eight_bytes(self, start: np.ndarray, layout: str) -> np.ndarray:
+        return self._data[start[:, None] + np.arange(8)].view(layout).ravel()
+
+    def _decimals(self, present: np.ndarray, decimal: pa.Decimal128Type) -> pa.Array:
+        size = self.longs(present)
+        unscaled = self._eight_bytes(self._advance(present, size), ">i8") >> 8 * (8 - np.clip(size, 1, 8))
+        fits = (size >= 1) & (size <= 8) & (-(10**decimal.precision) < unscaled) & (unscaled < 10**decimal.precision)
+        self.valid &= fits | ~present
+        halves = np.column_stack([unscaled, unscaled >> 63]) * fits[:, None]
+        return pa.Array.from_buffers(decimal, len(present), [None, pa.py_buffer(halves.astype("<i8"))])
+
     def longs(self, present: np.ndarray) -> np.ndarray:
         zigzag = np.zeros(len(present), np.uint64)
         reading = present
@@ -153,7 +199,8 @@ def decode_versions(
 
 
 def _as_type(values: pa.Array | None, wanted: pa.DataType, rows: int) -> pa.Array:
-    """Whole numbers widen to doubles, and numbers to text. A field that is absent or too wide is null."""
-    widths = [pa.int64(), pa.float64(), pa.string()]
-    readable = values is not None and widths.index(values.type) <= widths.index(wanted)
+    """Whole numbers widen to doubles, and anything to text. A field that is absent or of another type is null."""
+    if values is None:
+        return pa.nulls(rows, wanted)
+    readable = wanted in (values.type, pa.string()) or (values.type, wanted) == (pa.int64(), pa.float64())
     return values.cast(wanted, safe=False) if readable else pa.nulls(rows, wanted)

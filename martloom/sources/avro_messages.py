@@ -1,5 +1,7 @@
 """Framed binary messages: a zero byte, a four-byte big-endian schema id, then one Avro record."""
 
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -17,8 +19,9 @@ cloudpickle.register_pickle_by_value(avro_binary)
 
 _MAGIC_BYTE = b"\x00"
 _HEADER_BYTES = 5
-# The type that each kind of field is decoded to, from the narrowest to the widest.
-_SQL_TYPES = {"int": "bigint", "long": "bigint", "double": "double", "string": "string"}
+# The SQL type that a kind of field is decoded to, where that has another name.
+_SQL_TYPES = {"int": "bigint", "long": "bigint", "timestamp-micros": "timestamp_ntz"}
+_JSON_FORMAT = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 # The fields of all three metric records, side by side.
 METRIC_COLUMNS = (
@@ -74,6 +77,7 @@ def with_decoded_record(messages: DataFrame, catalog: SchemaCatalog, columns: st
         [
             ("tombstone", F.col("message_value").isNull()),
             ("bad_frame", F.col("schema_id").isNull()),
+            ("unsupported_schema", F.col("schema_id").isin(catalog.unsupported)),
             ("unknown_schema", ~F.col("schema_id").isin(list(schemas))),
             ("bad_body", F.col("record").isNull()),
         ],
@@ -98,14 +102,22 @@ def as_json_messages(messages: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     A record becomes JSON with every non-null field of its schema. An unreadable value becomes its status and
     its bytes in hexadecimal. That is not JSON, so the sink keeps it as a dead letter.
     """
-    # A field whose kind differs between schemas takes the widest, which comes last.
-    fields = [field for schema in catalog.schemas for field in schema.fields]
-    types = {field.name: sql_type for kind, sql_type in _SQL_TYPES.items() for field in fields if field.kind == kind}
-    columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+    types = defaultdict(set)
+    for field in (field for schema in catalog.schemas for field in schema.fields):
+        types[field.name].add(_SQL_TYPES.get(field.kind, field.kind))
+    columns = ", ".join(f"`{name}` {_widest(sql_types)}" for name, sql_types in types.items())
     status = F.col("status")
-    value = F.when(status == "ok", F.to_json("record", {"ignoreNullFields": "true"})).when(
+    value = F.when(status == "ok", F.to_json("record", _JSON_FORMAT)).when(
         status != "tombstone", F.concat_ws(": ", status, F.hex("message_value"))
     )
+    key = F.col("message_key") if "message_key" in messages.columns else F.lit(None).cast("string")
     return with_decoded_record(messages, catalog, columns or METRIC_COLUMNS).select(
-        *MESSAGE_ID, F.lit(None).cast("string").alias("message_key"), value.alias("message_value"), "message_time"
+        *MESSAGE_ID, key.alias("message_key"), value.alias("message_value"), "message_time"
     )
+
+
+def _widest(sql_types: set[str]) -> str:
+    """The type that holds a field whose type differs between schemas."""
+    if len(sql_types) == 1:
+        return next(iter(sql_types))
+    return "double" if sql_types == {"bigint", "double"} else "string"

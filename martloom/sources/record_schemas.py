@@ -1,6 +1,7 @@
-"""The registered record schemas of the metric topics."""
+"""The registered record schemas of the binary topics."""
 
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.functions.avro_binary import ARROW_TYPES, AvroField
 from martloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The schema version that records are published under and checked against.
 VERSION_IN_FORCE = 2
 # The registry is configuration that every task needs, so it has to stay small.
@@ -15,6 +18,12 @@ MOST_SCHEMAS = 10_000
 
 # The pairs of a written type and a wider one that Avro lets a reader ask for instead.
 _PROMOTIONS = {("int", "long"), ("int", "double"), ("long", "double")}
+# The SQL types that Avro has another name for.
+_DECLARATIONS = {
+    "bigint": "long",
+    "date": {"type": "int", "logicalType": "date"},
+    "timestamp_ntz": {"type": "long", "logicalType": "timestamp-micros"},
+}
 
 
 @dataclass(frozen=True)
@@ -47,13 +56,26 @@ class RecordSchema:
 
 
 class SchemaCatalog:
-    """The rows of a ``record_schemas`` table, held in memory."""
+    """The rows of a ``record_schemas`` table, held in memory.
+
+    A schema that is no flat record of supported types is only listed as ``unsupported``, and affects no other.
+    """
 
     def __init__(self, table: DataFrame):
         rows = table.select("schema_id", "subject", "schema_version", "definition").take(MOST_SCHEMAS + 1)
         if len(rows) > MOST_SCHEMAS:
             raise ValueError(f"The schema table has more than {MOST_SCHEMAS} rows.")
-        self.schemas = [RecordSchema.parse(*row) for row in sorted(rows)]
+        self.schemas: list[RecordSchema] = []
+        self.unsupported: list[int] = []
+        for row in sorted(rows):
+            try:
+                self.schemas.append(RecordSchema.parse(*row))
+            except (ValueError, KeyError, TypeError) as error:
+                log.warning("Schema %s cannot be used: %r", row.schema_id, error)
+                self.unsupported.append(row.schema_id)
+
+    def has_topic(self, topic: str) -> bool:
+        return any(schema.subject == f"{topic}-value" for schema in self.schemas)
 
     def for_topic(self, topic: str, version: int = VERSION_IN_FORCE) -> RecordSchema | None:
         """The schema of a topic's values in the given version, if one is registered."""
@@ -65,11 +87,31 @@ def read_catalog(spark: SparkSession, data_dir: str) -> SchemaCatalog:
     return SchemaCatalog(read_table(spark, data_dir, "record_schemas"))
 
 
+def avro_type(sql_type: str) -> str | dict:
+    """How a schema declares a column of a SQL type."""
+    if sql_type.startswith("decimal"):
+        decimal = ARROW_TYPES[sql_type]
+        return {"type": "bytes", "logicalType": "decimal", "precision": decimal.precision, "scale": decimal.scale}
+    return _DECLARATIONS.get(sql_type, sql_type)
+
+
+def _kind(declared: dict) -> str:
+    """Avro asks readers to ignore a logical type that they do not know."""
+    match declared.get("logicalType"), declared["type"]:
+        case "decimal", "bytes":
+            return f"decimal({declared['precision']},{declared.get('scale', 0)})"
+        case ("date", "int") | ("timestamp-micros", "long"):
+            return declared["logicalType"]
+        case _:
+            return declared["type"]
+
+
 def _field(declaration: dict) -> AvroField:
     name, kind, null_branch = declaration["name"], declaration["type"], None
     if isinstance(kind, list) and len(kind) == 2 and "null" in kind:
         null_branch = kind.index("null")
         kind = kind[1 - null_branch]
+    kind = _kind(kind) if isinstance(kind, dict) else kind
     if not isinstance(kind, str) or kind not in ARROW_TYPES:
         raise ValueError(f"The field {name} has the unsupported type {declaration['type']}.")
     return AvroField(name, kind, null_branch)

@@ -2,6 +2,8 @@
 
 import struct
 from collections.abc import Iterable
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from io import BytesIO
 
 
@@ -34,12 +36,20 @@ def avro_record(body: bytes, fields: list[dict]) -> dict | None:
             raise ValueError
         return (zigzag >> 1) ^ -(zigzag & 1)
 
-    def value(kind: str | list[str]):
+    def value(kind: str | list | dict):
         match kind:
             case [first, second]:
                 return value({0: first, 1: second}[number()])
             case "string":
                 return take(number()).decode()
+            case "boolean":
+                return {b"\0": False, b"\1": True}[take(1)]
+            case {"logicalType": "date"}:
+                return date(1970, 1, 1) + timedelta(number(32))
+            case {"logicalType": "timestamp-micros"}:
+                return datetime(1970, 1, 1) + timedelta(microseconds=number())
+            case {"logicalType": "decimal", "scale": scale}:
+                return Decimal(int.from_bytes(take(number()), signed=True)).scaleb(-scale)
             case "double":
                 return struct.unpack("<d", take(8))[0]
             case "int" | "long":
