@@ -58,11 +58,11 @@ def build_parser() -> argparse.ArgumentParser:
 def _argument_settings(option: inspect.Parameter) -> dict:
     required = option.default is option.empty
     settings = {"required": required, "default": argparse.SUPPRESS}
-    kind = (get_args(option.annotation) or [option.annotation])[0]
+    kind = get_args(option.annotation)[0] if option.default is None else option.annotation
     if kind is bool:
         return settings | {"action": argparse.BooleanOptionalAction}
-    if get_origin(option.annotation) is Sequence:
-        settings |= {"nargs": "*", "help": f"default: {', '.join(map(str, option.default))}"}
+    if get_origin(kind) is Sequence:
+        (kind,), settings["nargs"] = get_args(kind), "*"
     elif not required and option.default is not None:
         settings["help"] = f"default: {option.default}"
     return settings | {"type": _READERS.get(kind, kind), "metavar": _PLACEHOLDERS.get(kind)}

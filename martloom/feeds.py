@@ -134,6 +134,22 @@ PAYLOAD_FIELDS = {
 }
 PAGE_VIEW_FIELDS = {"visitor_id": "string", "viewed_at": "timestamp_ntz"}
 
+# All columns of the source table behind each change table.
+SOURCE_FIELDS = {
+    "raw_crm_customers": PAYLOAD_FIELDS["raw_crm_customers"],
+    "raw_crm_contacts": {"contact_id": "string", "customer_id": "string", "role": "string", "opted_in": "boolean"},
+    "raw_crm_campaigns": {"campaign_id": "string", "name": "string", "status": "string", "budget": "decimal(12,2)"},
+    "raw_crm_campaign_responses": {
+        "response_id": "string",
+        "response_type": "string",
+        **PAYLOAD_FIELDS["raw_crm_campaign_responses"],
+    },
+    "raw_ecom_orders": PAYLOAD_FIELDS["raw_ecom_orders"] | {"gift_wrap": "boolean"},
+    "raw_ecom_order_items": PAYLOAD_FIELDS["raw_ecom_order_items"],
+    "raw_ecom_products": {"product_id": "string", "name": "string", "price": "decimal(12,2)", "stock": "int"},
+    "raw_ecom_page_views": {"page_view_id": "string", "path": "string"} | PAGE_VIEW_FIELDS,
+}
+
 MODELLED_TABLES = tuple(PAYLOAD_FIELDS)
 MODELLED_CHANGE_TABLES = tuple(table for table in MODELLED_TABLES if table in CHANGE_TOPICS.values())
 AD_TABLES = ("raw_google_ads", "raw_fb_ads")

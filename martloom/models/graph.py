@@ -3,13 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.feeds import AD_TABLES, LOAD_ORDER, PRIMARY_KEYS
 from martloom.folders import materialize
 from martloom.models import ads, customers, history, purchases, staging, traffic
-from martloom.sources.tables import read_for_parsing
+from martloom.operators.joins import union_all
+from martloom.sources.tables import read_table
 
 STAGING_VIEWS: dict[str, Callable[["Models"], DataFrame]] = {
     "stg_crm_customers": lambda models: models.customers(),
@@ -27,22 +29,31 @@ class Models:
 
     Without options the feeds are taken as they are. ``drop_deleted`` leaves out deleted source rows and
     rows without a key, ``normalize_email`` merges order emails that differ in case only, and
-    ``newest_pulls_only`` counts a day once however many pulls covered it.
+    ``newest_pulls_only`` counts a day once however many pulls covered it. ``change_order`` settles which change
+    of a source row is its current state.
     """
 
     raw: Callable[[str], DataFrame]
     drop_deleted: bool = False
     normalize_email: bool = False
     newest_pulls_only: bool = False
+    change_order: staging.ChangeOrder = LOAD_ORDER
+
+    def __post_init__(self):
+        # A raw table's files are listed once, so that all models see the same rows while more are landing.
+        object.__setattr__(self, "raw", cache(self.raw))
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, **options: bool) -> "Models":
-        return cls(partial(read_for_parsing, spark, data_dir), **options)
+        return cls(partial(read_table, spark, data_dir), **options)
 
     def parsed_once(self, raw_table: str, fields: Sequence[str]) -> "Models":
         """The same models, for a job that needs these ``fields`` of a raw table more than once."""
-        typed = materialize(self.typed_rows(raw_table, fields))
-        return replace(self, raw=lambda name: typed if name == raw_table else self.raw(name))
+        return self.with_table(raw_table, materialize(self.typed_rows(raw_table, fields)))
+
+    def with_table(self, raw_table: str, rows: DataFrame) -> "Models":
+        """The same models, with these raw or typed rows in place of one table."""
+        return replace(self, raw=lambda name: rows if name == raw_table else self.raw(name))
 
     def create_view(self, name: str) -> DataFrame:
         """Expose one of the ``STAGING_VIEWS`` to SQL in the session, and return it."""
@@ -53,21 +64,29 @@ class Models:
     def typed_rows(self, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
         return staging.typed_rows(self.raw(raw_table), raw_table, fields)
 
+    def current_rows(self, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
+        changes = self.typed_rows(raw_table, fields)
+        return staging.current_state(changes, PRIMARY_KEYS[raw_table], self.drop_deleted, self.change_order)
+
     def customers(self, fields: Sequence[str] = ()) -> DataFrame:
-        return staging.customers(self.raw("raw_crm_customers"), fields, drop_deleted=self.drop_deleted)
+        return self.current_rows("raw_crm_customers", fields)
 
     def orders(self, fields: Sequence[str] = ()) -> DataFrame:
-        return staging.orders(self.raw("raw_ecom_orders"), fields, drop_deleted=self.drop_deleted)
+        return self.current_rows("raw_ecom_orders", fields)
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return staging.order_items(self.raw("raw_ecom_order_items"), drop_deleted=self.drop_deleted)
+        return staging.with_line_totals(self.current_rows("raw_ecom_order_items"))
 
     @cached_property
     def order_contents(self) -> DataFrame:
         """The order lines without their amounts."""
-        lines = self.typed_rows("raw_ecom_order_items", customers.LINE_FIELDS)
-        return staging.current_state(lines, "order_item_id", self.drop_deleted)
+        return self.current_rows("raw_ecom_order_items", customers.LINE_FIELDS)
+
+    @cached_property
+    def raw_ads(self) -> DataFrame:
+        """Where and when each row of the two ad tables was loaded."""
+        return union_all(self.raw(name).select(*LOAD_ORDER) for name in AD_TABLES)
 
     @cached_property
     def responses(self) -> DataFrame:

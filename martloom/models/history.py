@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds import LOAD_ORDER
-from martloom.functions.times import day_of, utc_now
+from martloom.folders import cached
+from martloom.functions.times import utc_now
 from martloom.models import staging
+from martloom.models.consumption import load_checksums, not_consumed
 from martloom.operators.latest import latest_per_key
 from martloom.operators.versions import chain_versions, snapshot_changes
 from martloom.sinks.tables import KeyedTable, time_label
@@ -44,30 +46,40 @@ class Snapshot:
         self, spark: SparkSession, path: str, key: str, *, close_deleted: bool = False, no_overlap: bool = False
     ):
         self._key, self._close_deleted, self._no_overlap = key, close_deleted, no_overlap
-        # A run adds at most one version to a key, so no key is hot.
-        self._table = KeyedTable(spark, path, [key, "version_no"], shuffle_by=[key])
+        # A run adds at most one version to a key, so no key is hot. Versions that have a successor are stored
+        # apart, since no later run needs them.
+        layout = {"succeeded": F.col("closed_by").eqNullSafe("update")}
+        self._table = KeyedTable(spark, path, [key, "version_no"], shuffle_by=[key], partition_by=layout)
 
-    def take(self, change_rows: DataFrame, run_time: datetime) -> None:
-        """Record the source as its change feed showed it at ``run_time``.
+    def take(self, change_rows: DataFrame, raw: DataFrame, run_time: datetime) -> None:
+        """Record the source as it was at ``run_time``, given its ``raw`` table and the rows typed from that.
 
-        A key without new rows cannot have changed, so only the rows loaded since the last run are parsed.
+        A key without new rows cannot have changed, so only the load days with such rows are parsed, and only the
+        last versions of their keys are shuffled.
         """
-        (last_load_day,) = self._table.greatest(day_of("loaded_at"))
-        recent = staging.loaded_before(staging.loaded_since(change_rows, last_load_day), run_time)
+        if self._table.has_write(time_label(run_time)):
+            return
+        present = load_checksums(staging.loaded_before(raw, run_time))
+        recent = staging.loaded_before(change_rows, run_time).where(not_consumed(present, self._table.last_note()))
         latest = latest_per_key(recent.dropna(subset=self._key), [self._key], LOAD_ORDER)
         state = latest.drop("kafka_offset", "kafka_partition")
-        self.merge(state if self._close_deleted else state.drop("deleted"), run_time)
+        with cached(state if self._close_deleted else state.drop("deleted")) as changed:
+            self._table.upsert(self.changes(changed, run_time, is_complete=False), time_label(run_time), present)
 
     def merge(self, state: DataFrame, run_time: datetime | None = None) -> None:
-        """Record rows as they stand now, or stood at ``run_time``. A run time is recorded only once."""
-        changes = snapshot_changes(
+        """Record all rows of the source as they stand now, or stood at ``run_time``, which is recorded only once."""
+        self._table.upsert(self.changes(state, run_time or utc_now(), is_complete=True), time_label(run_time))
+
+    def changes(self, state: DataFrame, run_time: datetime, is_complete: bool) -> DataFrame:
+        """The versions that a run would write. Only a state that ``is_complete`` can show a key to be absent."""
+        keys = None if is_complete else state.select(self._key)
+        return snapshot_changes(
             state,
-            self._table.read() if self._table.exists() else None,
+            self._table.read(~F.col("succeeded"), keys) if self._table.exists() else None,
             self._key,
-            close_deleted_at=(run_time or utc_now()) if self._close_deleted else None,
+            close_deleted_at=run_time if self._close_deleted else None,
             no_overlap=self._no_overlap,
         )
-        self._table.upsert(changes, time_label(run_time))
 
     def read(self) -> DataFrame:
         """All versions, each with a surrogate key ``scd_id``."""

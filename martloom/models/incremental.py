@@ -1,6 +1,7 @@
 """Stored daily ad tables that each run extends instead of rebuilding.
 
-Their rows remember when their records were loaded, so a run parses only the raw rows that are new to it.
+A load takes the ad ``reports`` and the ``raw`` rows behind them. It notes which of these it has consumed, so that the
+next one parses only the load days that have gained rows.
 """
 
 from collections.abc import Iterable
@@ -9,9 +10,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.times import day_of, month_of
+from martloom.functions.times import month_of
 from martloom.models import ads
-from martloom.models.staging import loaded_before, loaded_since
+from martloom.models.consumption import load_checksums, not_consumed
+from martloom.models.staging import loaded_before
 from martloom.operators.joins import union_all
 from martloom.sinks.tables import KeyedTable, Table
 
@@ -31,29 +33,25 @@ class AppendedAdFact:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, partition_by=by_ad_month())
 
-    def load(self, reports: DataFrame) -> None:
-        latest_day, last_load_day = self._table.greatest("ad_date", "load_day")
+    def load(self, reports: DataFrame, raw: DataFrame) -> None:
+        (latest_day,), present = self._table.greatest("ad_date"), load_checksums(raw)
         if latest_day is None:
-            self.rebuild(reports)
-        else:
-            later_days = loaded_since(reports, last_load_day).where(F.col("ad_date") > latest_day)
-            self._table.append(self._days(later_days))
+            self._table.replace(ads.daily_performance(reports), note=present)
+        elif present != (consumed := self._table.last_note()):
+            later_days = reports.where(not_consumed(present, consumed) & (F.col("ad_date") > latest_day))
+            self._table.append(ads.daily_performance(later_days), note=present)
 
-    def catch_up(self, reports: DataFrame, earlier_loads: Iterable[datetime]) -> None:
+    def catch_up(self, reports: DataFrame, raw: DataFrame, earlier_loads: Iterable[datetime]) -> None:
         """Make each earlier load from the records that had landed by its time, and then the present one."""
         for run_time in sorted(earlier_loads):
-            self.load(loaded_before(reports, run_time))
-        self.load(reports)
+            self.load(loaded_before(reports, run_time), loaded_before(raw, run_time))
+        self.load(reports, raw)
 
     def rebuild(self, reports: DataFrame) -> None:
-        self._table.replace(self._days(reports))
+        self._table.replace(ads.daily_performance(reports))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("load_day")
-
-    @staticmethod
-    def _days(reports: DataFrame) -> DataFrame:
-        return ads.daily_performance(reports, F.max(day_of("loaded_at")).alias("load_day"))
+        return self._table.read()
 
 
 class RestatedAdFact:
@@ -63,19 +61,25 @@ class RestatedAdFact:
         # Days before the lookback are never written again, not even to compact the table.
         self._table = KeyedTable(spark, path, ads.AD_KEY, partition_by=by_ad_month(), compact_after=None)
 
-    def load(self, reports: DataFrame, lookback_days: int, run_name: str = "") -> None:
-        """Take the days after the latest stored one less ``lookback_days``. A named run loads only once."""
+    def load(self, reports: DataFrame, raw: DataFrame, lookback_days: int, run_name: str = "") -> None:
+        """Take the days after the latest stored one less ``lookback_days``.
+
+        A named run loads only once, and a run with the same raw rows and lookback as the last changes nothing.
+        """
         if lookback_days < 0:
             raise ValueError("lookback_days cannot be negative.")
-        latest_day, last_load_day, last_run = self._table.greatest(
-            "ad_date", day_of("loaded_at"), F.struct("last_run", "lookback_days")
-        )
+        note, last = {"lookback_days": lookback_days, "consumed": load_checksums(raw)}, self._table.last_note()
+        if note == last and not run_name:
+            return
+        (latest_day,) = self._table.greatest("ad_date")
         if latest_day is not None:
             # A longer lookback reaches days whose late records the earlier runs passed over.
-            unseen = reports if lookback_days > last_run.lookback_days else loaded_since(reports, last_load_day)
+            consumed = last["consumed"] if last and lookback_days <= last["lookback_days"] else {}
+            unseen = reports.where(not_consumed(note["consumed"], consumed))
             reports = self._candidates(unseen, latest_day, lookback_days)
-        run = {"last_run": F.lit(self._table.write_count() + 1), "lookback_days": F.lit(lookback_days)}
-        self._table.upsert(ads.newest_pulls(reports).withColumns(run), run_name)
+        run = F.lit(self._table.write_count() + 1)
+        note |= {"run_name": run_name} if run_name else {}
+        self._table.upsert(ads.newest_pulls(reports).withColumn("last_run", run), run_name, note)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*ads.AD_KEY, *ads.AD_NAMES, *ads.AD_MEASURES, "extracted_at", "last_run")

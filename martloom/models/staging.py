@@ -1,9 +1,9 @@
 """Staging: raw JSON rows become typed rows, and change feeds become current state."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import LOAD_ORDER, payload_fields
@@ -15,8 +15,8 @@ GOOGLE_PLATFORM = "google_ads"
 FACEBOOK_PLATFORM = "facebook_ads"
 PLATFORMS = (GOOGLE_PLATFORM, FACEBOOK_PLATFORM)
 
-# Landing stamps a batch before it commits it, so a row can turn up this long after its load time.
-LONGEST_LANDING = timedelta(days=1)
+# Of two changes of a source row, the greater in these terms of the load columns is the newer.
+ChangeOrder = Sequence[Column | str]
 
 
 def loaded_before(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -24,16 +24,6 @@ def loaded_before(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.where(F.col("loaded_at") < instant(run_time))
 
 
-def loaded_since(rows: DataFrame, last_load_day: date | None) -> DataFrame:
-    """The rows that a run which saw a load of ``last_load_day`` may have missed; all rows for None.
-
-    The filter reaches the Parquet scan, so an incremental run neither reads nor parses the older files.
-    """
-    if last_load_day is None:
-        return rows
-    return rows.where(F.col("loaded_at") >= instant(last_load_day) - LONGEST_LANDING)
-
-
 def typed_rows(raw: DataFrame, raw_table: str, fields: Sequence[str] = ()) -> DataFrame:
     """Every row of a raw table: its payload fields, ``deleted`` and its place in the load order.
 
@@ -45,25 +35,18 @@ def typed_rows(raw: DataFrame, raw_table: str, fields: Sequence[str] = ()) -> Da
     return parsed.select(*wanted, "deleted", *LOAD_ORDER)
 
 
-def current_state(change_rows: DataFrame, key: str, drop_deleted: bool = False) -> DataFrame:
-    """The last loaded change of each key. A key whose last change is a delete stays unless ``drop_deleted``."""
-    state = latest_per_key(change_rows, [key], LOAD_ORDER)
+def current_state(
+    change_rows: DataFrame, key: str, drop_deleted: bool = False, order: ChangeOrder = LOAD_ORDER
+) -> DataFrame:
+    """The last change of each key, by default the last loaded. If it is a delete, it stays unless ``drop_deleted``."""
+    state = latest_per_key(change_rows, [key], order)
     if drop_deleted:
         state = state.where(~F.col("deleted") & F.col(key).isNotNull())
     return state.drop("deleted", "kafka_offset", "kafka_partition")
 
 
-def customers(raw: DataFrame, fields: Sequence[str] = (), *, drop_deleted: bool = False) -> DataFrame:
-    return current_state(typed_rows(raw, "raw_crm_customers", fields), "customer_id", drop_deleted)
-
-
-def orders(raw: DataFrame, fields: Sequence[str] = (), *, drop_deleted: bool = False) -> DataFrame:
-    return current_state(typed_rows(raw, "raw_ecom_orders", fields), "order_id", drop_deleted)
-
-
-def order_items(raw: DataFrame, *, drop_deleted: bool = False) -> DataFrame:
-    """Current order lines, each with its ``line_total`` after discount."""
-    items = current_state(typed_rows(raw, "raw_ecom_order_items"), "order_item_id", drop_deleted)
+def with_line_totals(items: DataFrame) -> DataFrame:
+    """Order lines, each with its ``line_total`` after discount."""
     list_amount = F.col("quantity") * F.col("unit_price")
     reduction = F.coalesce(list_amount * F.col("discount"), F.lit(0))
     return items.withColumn("line_total", (list_amount - reduction).try_cast("decimal(12,2)"))

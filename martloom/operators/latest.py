@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The ``count`` rows of each key that are greatest in ``order``. Null is a key, and orders lowest.
 
     Spark turns the rank filter into a group limit that also runs before the shuffle, so a task sends at
@@ -17,6 +17,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coun
     return ranked.where(F.col("_rank") <= count).drop("_rank")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The one row of each key that is greatest in ``order``."""
     return top_per_key(rows, keys, order, 1)

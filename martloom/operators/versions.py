@@ -38,14 +38,14 @@ def snapshot_changes(
 
     ``state`` holds the present row, with its ``updated_at``, of every key that may have changed; the job
     fails if it holds a key twice. A key without an open version gains one. A later ``updated_at`` closes the
-    open version and opens the next. With ``close_deleted_at``, the column ``deleted`` marks the keys that
-    have left the source, and their versions are closed at that time.
+    open version and opens the next. With ``close_deleted_at``, the versions of keys that have left the source are
+    closed at that time: keys of ``history`` that ``state`` lacks, or marks in a column ``deleted``.
 
     A key that returns opens at its ``updated_at``, which may lie before the end of its last version;
     ``no_overlap`` moves the start up to that end.
     """
     fields = [name for name in state.columns if close_deleted_at is None or name != "deleted"]
-    present = F.lit(True) if close_deleted_at is None else ~F.col("incoming.deleted")
+    present = F.isnotnull("incoming") & (F.lit(True) if fields == state.columns else ~F.col("incoming.deleted"))
     incoming = _one_row_per_key(state, key)
     updated_at = F.col("incoming.updated_at")
 
@@ -73,7 +73,8 @@ def snapshot_changes(
     if close_deleted_at is not None:
         closing = closing.when(is_open & ~present, closed(instant(close_deleted_at), "delete"))
     opening = F.when(updated | (present & ~is_open), opened(or_zero("last.version_no") + 1, start))
-    return incoming.join(last, key, "left").select(F.inline(F.array_compact(F.array(closing, opening))))
+    matched = incoming.join(last, key, "left" if close_deleted_at is None else "full")
+    return matched.select(F.inline(F.array_compact(F.array(closing, opening))))
 
 
 def _one_row_per_key(state: DataFrame, key: str) -> DataFrame:

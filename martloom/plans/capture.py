@@ -1,16 +1,19 @@
 """Jobs on the captured change log of the two databases."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martloom.feeds import CHANGE_TOPICS, PRIMARY_KEYS
+from martloom.feeds import CHANGE_TOPICS, MESSAGE_ID, PRIMARY_KEYS
 from martloom.folders import materialize, output_folder
 from martloom.models.replica import Replica
 from martloom.quality.feed_status import capture_activity
-from martloom.sinks.backfill import backfill_and_follow
+from martloom.sinks.avro_changes import AvroChangeTopics
+from martloom.sinks.backfill import Backfill, backfill_and_follow
 from martloom.sinks.tables import rebuild
+from martloom.sources.avro_messages import as_json_messages, frame_body
 from martloom.sources.change_log import unwrap_changes
 from martloom.sources.databases import read_source_table
-from martloom.sources.tables import read_for_parsing
+from martloom.sources.tables import read_table
 
 
 def cdc_unwrap_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -19,17 +22,39 @@ def cdc_unwrap_changes(spark: SparkSession, data_dir: str, *, output_dir: str |
     One row per distinct change of a captured table. Its value is the whole row as JSON, so a snapshot read acts
     as an insert.
     """
-    messages = unwrap_changes(read_for_parsing(spark, data_dir, "cdc_envelopes"))
+    messages = unwrap_changes(read_table(spark, data_dir, "cdc_envelopes"))
     return rebuild(messages, f"{output_folder(spark, output_dir)}/change_topics", ["kafka_topic"])
 
 
+def avro_change_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Publish the changes of all eight source tables as framed Avro, then decode and land those messages.
+
+    One row per change, with its encoded record in hexadecimal and the JSON that landed. Each topic has one
+    registered schema. A repeated run publishes and lands nothing twice.
+    """
+    folder = f"{output_folder(spark, output_dir)}/avro_changes"
+    topics, zone = AvroChangeTopics(spark, folder), Backfill(spark, folder).zone
+    topics.publish(unwrap_changes(read_table(spark, data_dir, "cdc_envelopes")))
+    zone.land(as_json_messages(topics.read(), topics.catalog))
+    landed = zone.rows().join(topics.read(), list(MESSAGE_ID))
+    return landed.select(
+        F.substring_index("kafka_topic", ".", 1).alias("source_name"),
+        F.col("kafka_offset").alias("log_position"),
+        "raw_table",
+        "record_key",
+        F.hex(frame_body("message_value")).alias("body_hex"),
+        F.size(F.json_object_keys("record_value")).alias("filled_fields"),
+        "record_value",
+    )
+
+
 def cdc_orders_replica(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build a copy of the shop's orders table from its snapshot, then merge all later changes into it.
 
     One row per order that exists. Any change beats the snapshot and a higher log position beats a lower, so
     arrival order does not matter.
     """
-    envelopes = read_for_parsing(spark, data_dir, "cdc_envelopes")
+    envelopes = read_table(spark, data_dir, "cdc_envelopes")
     messages = materialize(unwrap_changes(envelopes, {"ecommerce": ["ecommerce_source.orders"]}))
     replica = Replica(spark, f"{output_folder(spark, output_dir)}/orders_replica", "raw_ecom_orders", "order_id")
     replica.load_snapshot(messages)
@@ -42,7 +67,19 @@ def capture_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per source table. Tables that are not on the allow-list show up too, since their changes go nowhere.
     """
-    return capture_activity(read_for_parsing(spark, data_dir, "cdc_envelopes"))
+    return capture_activity(read_table(spark, data_dir, "cdc_envelopes"))
+
+
+def source_database_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Fill the eight change tables from the snapshot that the change log holds, and from the changes after it.
+
+    Row images land whole and once. A change beats a snapshot read and a higher log position a lower, whenever they
+    arrive. One row per table gives its snapshot rows, changes and existing source rows, and the position from which
+    the feed carries on. ``database_backfill`` reads the snapshot from the databases instead.
+    """
+    backfill = Backfill(spark, f"{output_folder(spark, output_dir)}/backfill")
+    backfill.follow_changes(read_table(spark, data_dir, "cdc_envelopes"))
+    return backfill.inventory()
 
 
 def database_backfill(
@@ -66,5 +103,5 @@ def database_backfill(
         source, _, table = topic.partition(".")
         tables[topic] = read_source_table(spark, urls[source], table, PRIMARY_KEYS[raw_table])
     positions = {"crm": crm_position, "ecommerce": ecommerce_position}
-    envelopes = read_for_parsing(spark, data_dir, "cdc_envelopes")
+    envelopes = read_table(spark, data_dir, "cdc_envelopes")
     return backfill_and_follow(tables, positions, envelopes, f"{output_folder(spark, output_dir)}/backfill")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.analytics import buyers, lifecycle
 from martloom.models.graph import Models
 from martloom.models.history import CHANGE_FIELDS
-from martloom.plans.defaults import MID_YEAR, REPORT_DAY
+from martloom.run_calendar import Calendar
 
 
 def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,21 +29,23 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.cohort_retention(Models.over(spark, data_dir).purchases)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and revenue, relative to all buyers.
 
     A score is the fifth that the buyer falls in by the exact share of those who do worse, so equal values get
     equal scores.
     """
+    as_of = as_of or Calendar.current().report_day
     return buyers.with_rfm_scores(buyers.buyer_profiles(Models.over(spark, data_dir).purchases, as_of))
 
 
-def value_tier_migration(spark: SparkSession, data_dir: str, *, since: datetime = MID_YEAR) -> DataFrame:
+def value_tier_migration(spark: SparkSession, data_dir: str, *, since: datetime | None = None) -> DataFrame:
     """How buyers have moved between value tiers, replaying the order feed as it stood at ``since``.
 
     One row per pair of tiers, with its buyers and the change in their revenue. Refunds since then can move a
-    buyer down.
+    buyer down. By default, the comparison is with half a year ago.
     """
+    since = since or Calendar.current().comparison_time
     fields = ["order_id", "customer_email", "status", "total_amount"]
     return buyers.tier_migration(Models.over(spark, data_dir).typed_rows("raw_ecom_orders", fields), since)
 

@@ -8,7 +8,7 @@ from martloom.folders import output_folder
 from martloom.models import purchases
 from martloom.models.customers import SCORE_COLUMNS
 from martloom.models.graph import Models
-from martloom.plans.defaults import REPORT_DAY
+from martloom.run_calendar import Calendar
 from martloom.sinks.tables import rebuild
 
 
@@ -29,12 +29,13 @@ def campaign_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).engagement
 
 
-def customer_scores(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def customer_scores(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The value tier, recency status, engagement level and health score of every customer.
 
     The rows of ``dim_customer_360`` with the scores only, which is much cheaper.
     :mod:`martloom.functions.labels` has the limits and points.
     """
+    as_of = as_of or Calendar.current().report_day
     return Models.over(spark, data_dir).customer_scores(as_of).select("customer_id", "order_email", *SCORE_COLUMNS)
 
 
@@ -43,7 +44,7 @@ def dim_customer_360(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = REPORT_DAY,
+    as_of: date | None = None,
     drop_deleted: bool = False,
     normalize_email: bool = False,
 ) -> DataFrame:
@@ -52,15 +53,17 @@ def dim_customer_360(
     Orders find their customer by email in any case, and a customer gets one row for each spelling that the
     orders use. Tenure and recency are counted up to ``as_of``.
     """
+    as_of = as_of or Calendar.current().report_day
     models = Models.over(spark, data_dir, drop_deleted=drop_deleted, normalize_email=normalize_email)
     return rebuild(models.customer_360(as_of), f"{output_folder(spark, output_dir)}/dim_customer_360")
 
 
-def live_customer_360(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def live_customer_360(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Each existing customer once: deleted rows are dropped, and order emails match in any case.
 
     This is the list to address campaigns to. Customers who share an email each get all of its orders.
     """
+    as_of = as_of or Calendar.current().report_day
     models = Models.over(spark, data_dir, drop_deleted=True, normalize_email=True)
     return models.customer_scores(as_of).select(
         "customer_id",

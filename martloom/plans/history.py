@@ -6,26 +6,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.folders import output_folder
-from martloom.models.graph import Models
-from martloom.models.history import Snapshot, full_history
+from martloom.models.history import Snapshot, dated_changes, full_history
+from martloom.models.staging import typed_rows
 from martloom.operators.versions import versions_at
-from martloom.plans.defaults import READ_BACK_TIMES, SNAPSHOT_TIMES
+from martloom.run_calendar import Calendar
+from martloom.sources.tables import read_table
 
 _PROFILE = ("email", "segment", "lifecycle_stage")
 
 
 def snap_crm_customers(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_times: Sequence[datetime] = SNAPSHOT_TIMES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_times: Sequence[datetime] | None = None
 ) -> DataFrame:
-    """Merge the customers, as they stood at each of ``run_times``, into a stored type-2 history.
+    """Merge the customers, as they stand now or stood at each of ``run_times``, into a stored type-2 history.
 
     One row per version. A run sees the rows loaded before its time, and opens a version only where
     ``updated_at`` has moved forward. A run that is repeated or interrupted changes nothing.
     """
-    changes = Models.over(spark, data_dir).typed_rows("raw_crm_customers")
+    raw = read_table(spark, data_dir, "raw_crm_customers")
+    changes = typed_rows(raw, "raw_crm_customers")
     snapshot = Snapshot(spark, f"{output_folder(spark, output_dir)}/snap_crm_customers", "customer_id")
-    for run_time in sorted(run_times):
-        snapshot.take(changes, run_time)
+    for run_time in sorted(run_times or Calendar.current().snapshot_times):
+        snapshot.take(changes, raw, run_time)
     return snapshot.read().drop("closed_by")
 
 
@@ -34,7 +36,7 @@ def snapshot_hard_deletes(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_times: Sequence[datetime] = SNAPSHOT_TIMES,
+    run_times: Sequence[datetime] | None = None,
     no_overlap: bool = False,
 ) -> DataFrame:
     """A customer snapshot that closes the versions of deleted customers and reopens those who return.
@@ -42,11 +44,12 @@ def snapshot_hard_deletes(
     A deleted customer's version ends at the time of the run that noticed. One who returns with an old update
     time overlaps that version unless ``no_overlap``.
     """
-    changes = Models.over(spark, data_dir).typed_rows("raw_crm_customers", ["customer_id", *_PROFILE, "updated_at"])
+    raw = read_table(spark, data_dir, "raw_crm_customers")
+    changes = typed_rows(raw, "raw_crm_customers", ["customer_id", *_PROFILE, "updated_at"])
     path = f"{output_folder(spark, output_dir)}/snap_live_customers"
     snapshot = Snapshot(spark, path, "customer_id", close_deleted=True, no_overlap=no_overlap)
-    for run_time in sorted(run_times):
-        snapshot.take(changes, run_time)
+    for run_time in sorted(run_times or Calendar.current().snapshot_times):
+        snapshot.take(changes, raw, run_time)
     return snapshot.read().select("customer_id", "version_no", *_PROFILE, "valid_from", "valid_to", "closed_by")
 
 
@@ -56,7 +59,7 @@ def customer_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per customer and update time, each valid until the next. Unlike a snapshot, it shows the versions
     that lasted less than the time between two runs.
     """
-    return full_history(Models.over(spark, data_dir).customer_changes)
+    return full_history(dated_changes(read_table(spark, data_dir, "raw_crm_customers")))
 
 
 def customers_as_of(
@@ -64,13 +67,14 @@ def customers_as_of(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_times: Sequence[datetime] = SNAPSHOT_TIMES,
-    moments: Sequence[datetime] = READ_BACK_TIMES,
+    run_times: Sequence[datetime] | None = None,
+    moments: Sequence[datetime] | None = None,
 ) -> DataFrame:
-    """The customer base as the snapshot history shows it at each of ``moments``.
+    """The customer base as the snapshot history shows it now, or at each of ``moments``.
 
     The snapshots of ``run_times`` that are not stored yet are taken first. One row per moment and version in
     force.
     """
     history = snap_crm_customers(spark, data_dir, output_dir=output_dir, run_times=run_times)
+    moments = moments or Calendar.current().read_back_times
     return versions_at(history.select("customer_id", *_PROFILE, "valid_from", "valid_to"), moments)

@@ -4,12 +4,14 @@ import logging
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.concurrency import results_of
-from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, MODELLED_TABLES
+from martloom.feeds import MODELLED_TABLES, RAW_TABLE_OF_TOPIC
 from martloom.folders import output_folder
-from martloom.operators.joins import stack
+from martloom.models import erasure
+from martloom.operators.joins import stack, union_all
 from martloom.quality import offsets
 from martloom.quality.feed_status import backlog_by_partition
 from martloom.sinks.raw_zone import RAW_TABLES, rejected_messages
@@ -17,13 +19,11 @@ from martloom.sinks.tables import rebuild
 from martloom.sources.avro_messages import as_json_messages
 from martloom.sources.broker import stream_topics
 from martloom.sources.record_schemas import read_catalog
-from martloom.sources.tables import present_tables, read_for_parsing, read_table, read_tables, stream_table
+from martloom.sources.tables import InputTable, present_tables, read_table, read_tables
 from martloom.streaming.landing import Landing
 
 log = logging.getLogger(__name__)
 
-_MOST_BATCH_ROWS = 10**9
-
 
 def raw_landing_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
@@ -34,20 +34,19 @@ def raw_landing_stream(
     is recorded after each batch of at most ``batch_rows``, and a later run carries on from there.
     """
     folder = f"{output_folder(spark, output_dir)}/{Landing.name}"
-    return Landing(spark, folder).run(stream_table(spark, data_dir, "topic_messages", batch_rows, folder))
+    return Landing(spark, folder).catch_up(InputTable(spark, data_dir, "topic_messages"), batch_rows)
 
 
 def avro_landing_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
-    """Stream the binary metric topics into their raw tables as JSON, setting undecodable messages aside.
+    """Stream framed Avro topics into their raw tables as JSON, setting undecodable messages aside.
 
     The result is that of ``raw_landing_stream``, so staging need not know how a record travelled.
     """
     folder = f"{output_folder(spark, output_dir)}/avro_landing"
-    catalog = read_catalog(spark, data_dir)
-    messages = stream_table(spark, data_dir, "avro_messages", batch_rows, folder)
-    return Landing(spark, folder).run(as_json_messages(messages, catalog))
+    decode = partial(as_json_messages, catalog=read_catalog(spark, data_dir))
+    return Landing(spark, folder).catch_up(InputTable(spark, data_dir, "avro_messages"), batch_rows, prepare=decode)
 
 
 def broker_landing(
@@ -62,16 +61,16 @@ def broker_landing(
 ) -> DataFrame:
     """Land the eleven topics straight from Kafka: until caught up, or with a batch ``every`` so often until stopped.
 
-    With ``avro``, the metric topics are decoded under the record schemas in ``data_dir``. They then have a
+    With ``avro``, the topics that have a record schema in ``data_dir`` are decoded under it. They then have a
     subscription of their own, to which ``batch_rows`` applies separately.
     """
     subscribe = partial(stream_topics, spark, servers, batch_rows=batch_rows)
-    if avro:
-        metrics = as_json_messages(subscribe(METRIC_TOPICS, value_type="binary"), read_catalog(spark, data_dir))
-        messages = subscribe(CHANGE_TOPICS).unionByName(metrics)
-    else:
-        messages = subscribe()
-    return Landing(spark, f"{output_dir}/{Landing.name}").run(messages, every)
+    catalog = read_catalog(spark, data_dir) if avro else None
+    binary = [topic for topic in RAW_TABLE_OF_TOPIC if catalog and catalog.has_topic(topic)]
+    streams = [as_json_messages(subscribe(binary, value_type="binary"), catalog)] if binary else []
+    if textual := [topic for topic in RAW_TABLE_OF_TOPIC if topic not in binary]:
+        streams.append(subscribe(textual))
+    return Landing(spark, f"{output_dir}/{Landing.name}").run(union_all(streams), every)
 
 
 def raw_landing_resume(
@@ -85,20 +84,16 @@ def raw_landing_resume(
     """Land the backlog on top of raw tables whose sink lost its progress, and account for every table's rows.
 
     The job stops after ``restart_after`` batches and resumes from its new progress record, which proves
-    that record before the rest of the backlog depends on it. Without ``batch_rows``, there are at least two.
+    that record before the rest of the backlog depends on it. Without ``batch_rows``, it stops halfway.
     """
     folder = f"{output_folder(spark, output_dir)}/{Landing.name}"
     existing = read_tables(spark, data_dir, MODELLED_TABLES)
-    backlog = read_table(spark, data_dir, "topic_messages")
-    if restart_after and not batch_rows:
-        batch_rows = min(backlog.count() * 2 // 3, _MOST_BATCH_ROWS) or None
-    stream = stream_table(spark, data_dir, "topic_messages", batch_rows, folder)
-
+    backlog = InputTable(spark, data_dir, "topic_messages")
     landing = Landing(spark, folder, existing)
     before = landing.read()
     if restart_after:
-        landing.run(stream, max_batches=restart_after)
-    return offsets.landing_balance(before, landing.run(stream), backlog, landing.landed)
+        landing.catch_up(backlog, batch_rows or backlog.read().count() // (2 * restart_after) + 1, restart_after)
+    return offsets.landing_balance(before, landing.catch_up(backlog, batch_rows), backlog.read(), landing.landed)
 
 
 def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +101,7 @@ def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str
 
     One row per distinct message. The reason is unlisted_topic, tombstone or invalid_json.
     """
-    rejected = rejected_messages(read_for_parsing(spark, data_dir, "topic_messages"))
+    rejected = rejected_messages(read_table(spark, data_dir, "topic_messages"))
     stored = rebuild(rejected, f"{output_folder(spark, output_dir)}/rejected_messages")
     log.info("Messages not landed: %s", dict(stored.groupBy("reason").count().collect()))
     return stored
@@ -126,6 +121,26 @@ def raw_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str
     return stack(results_of(spark, rewrites), "raw_table")
 
 
+def customer_erasure(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the raw tables without the customers whom the CRM has deleted, and read the remaining rows back.
+
+    Their versions and campaign responses go, and their email addresses are taken out of orders, which are marked
+    as ``masked``. The given tables stay as they are; the cleaned ones are in ``<output_dir>/erased``.
+    """
+    folder = f"{output_folder(spark, output_dir)}/erased"
+
+    def rewrite(name: str, marked: DataFrame) -> DataFrame:
+        affected = Observation()
+        counted = marked.observe(affected, F.count_if("erased").alias("rows"))
+        stored = rebuild(erasure.cleaned(counted, name), f"{folder}/{name}")
+        log.info("%s %d rows of %s.", "Masked" if name == "raw_ecom_orders" else "Removed", affected.get["rows"], name)
+        return stored
+
+    marked_tables = erasure.mark_erased(read_tables(spark, data_dir, erasure.PERSON_FIELDS))
+    rewrites = {name: partial(rewrite, name, marked) for name, marked in marked_tables.items()}
+    return stack(results_of(spark, rewrites), "raw_table")
+
+
 def landing_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that never landed, as holes in each raw table's offsets.
 

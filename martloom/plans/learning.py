@@ -1,6 +1,6 @@
 """Jobs that fit a model and return its predictions or its estimates."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,39 +9,42 @@ from martloom.learning import ad_conversions, buyer_outlook, media_mix
 from martloom.learning.buyer_outlook import HORIZON_DAYS
 from martloom.learning.segments import with_segments
 from martloom.models.graph import Models
-from martloom.plans.defaults import FORECAST_CUTOFF, REPORT_DAY
+from martloom.run_calendar import Calendar
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, *, cutoff: date = FORECAST_CUTOFF, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, *, cutoff: date | None = None, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each buyer's chance of making no purchase in the days from ``cutoff`` on.
 
     One row per buyer known at ``cutoff``, with what really happened. The model sees only earlier purchases, and
-    is not fitted to the buyers marked ``holdout``.
+    is not fitted to the buyers marked ``holdout``. By default the horizon ends today, so the outcome is known.
     """
+    cutoff = cutoff or Calendar.current().report_day - timedelta(horizon_days)
     purchases = Models.over(spark, data_dir).purchases
     return buyer_outlook.churn_chances(buyer_outlook.buyer_histories(purchases, cutoff, horizon_days))
 
 
 def buyer_revenue_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = FORECAST_CUTOFF, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, *, cutoff: date | None = None, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each buyer's expected revenue in the days from ``cutoff`` on.
 
     The buyers and the ``holdout`` of ``churn_prediction``, with their real revenue beside the forecast.
     """
+    cutoff = cutoff or Calendar.current().report_day - timedelta(horizon_days)
     purchases = Models.over(spark, data_dir).purchases
     return buyer_outlook.revenue_forecast(buyer_outlook.buyer_histories(purchases, cutoff, horizon_days))
 
 
 def customer_behaviour_segments(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, segments: int = 5
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, segments: int = 5
 ) -> DataFrame:
     """Group buyers into segments by their recency, frequency and revenue.
 
     One row per buyer. The segments come from k-means, so their numbers have no order.
     """
+    as_of = as_of or Calendar.current().report_day
     return with_segments(buyer_profiles(Models.over(spark, data_dir).purchases, as_of), segments)
 
 
@@ -58,7 +61,7 @@ def media_mix_model(spark: SparkSession, data_dir: str, *, draws: int = media_mi
     """Estimate the shop revenue due to each ad platform, allowing for carry-over and saturation.
 
     One row per platform with its attributed revenue, an interval from ``draws`` bootstrap fits, and the return
-    on further spend. Trust it only if ``holdout_error`` is below the baseline's.
+    on further spend. Trust it only if its ``status`` is ``estimated``.
     """
     models = Models.over(spark, data_dir)
     series = media_mix.daily_series(models.newest_ads, models.newest_traffic, models.purchases)

@@ -5,16 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.feeds import AD_TABLES
 from martloom.folders import output_folder
 from martloom.models import ads
 from martloom.models.graph import Models
 from martloom.models.incremental import AppendedAdFact, RestatedAdFact
 from martloom.models.staging import loaded_before
-from martloom.operators.joins import union_all
-from martloom.plans.defaults import EARLIER_AD_LOADS
+from martloom.run_calendar import Calendar
 from martloom.sinks.tables import rebuild, time_label
-from martloom.sources.tables import read_tables
 
 
 def unified_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +40,16 @@ def fct_ad_performance_incremental(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    earlier_loads: Sequence[datetime] = EARLIER_AD_LOADS,
+    earlier_loads: Sequence[datetime] | None = None,
 ) -> DataFrame:
     """Add the days after the latest stored one to the daily ad fact.
 
     ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
+    earlier_loads = Calendar.current().earlier_ad_loads if earlier_loads is None else earlier_loads
+    models = Models.over(spark, data_dir)
     fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
-    fact.catch_up(Models.over(spark, data_dir).ad_reports(), earlier_loads)
+    fact.catch_up(models.ad_reports(), models.raw_ads, earlier_loads)
     return fact.read()
 
 
@@ -100,17 +99,17 @@ def ad_performance_lookback_merge(
     *,
     output_dir: str | None = None,
     lookback_days: int = 8,
-    earlier_loads: Sequence[datetime] = EARLIER_AD_LOADS,
+    earlier_loads: Sequence[datetime] | None = None,
 ) -> DataFrame:
     """Upsert the newest pulls of recent days into a stored table, so that restated figures replace old ones.
 
     ``earlier_loads`` are caught up on first, each seeing only the raw rows that had been loaded by its time.
     """
-    reports = Models.over(spark, data_dir).ad_reports(pull_details=True)
+    earlier_loads = Calendar.current().earlier_ad_loads if earlier_loads is None else earlier_loads
+    models = Models.over(spark, data_dir)
+    reports, raw = models.ad_reports(pull_details=True), models.raw_ads
     fact = RestatedAdFact(spark, f"{output_folder(spark, output_dir)}/ad_performance_restated")
     for run_time in sorted(earlier_loads):
-        fact.load(loaded_before(reports, run_time), lookback_days, time_label(run_time))
-    # The raw tables only grow, so their size tells a repeated run from one that has news.
-    raw_rows = union_all(read_tables(spark, data_dir, AD_TABLES).values()).count()
-    fact.load(reports, lookback_days, f"{raw_rows}-rows-{lookback_days}-days")
+        fact.load(loaded_before(reports, run_time), loaded_before(raw, run_time), lookback_days, time_label(run_time))
+    fact.load(reports, raw, lookback_days)
     return fact.read()

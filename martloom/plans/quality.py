@@ -11,25 +11,27 @@ from martloom.models import ads
 from martloom.models.graph import Models
 from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import stack
-from martloom.plans.defaults import EARLIER_AD_LOADS, REPORT_DAY, REPORT_TIME
 from martloom.quality import payload_audits, reconciliation
 from martloom.quality.data_tests import run_data_tests
 from martloom.quality.freshness import ERROR_AFTER, WARN_AFTER, table_freshness
+from martloom.run_calendar import Calendar
 from martloom.sinks.tables import no_rows, rebuild
 from martloom.sources.api_feeds import API_FEEDS
 from martloom.sources.record_schemas import VERSION_IN_FORCE, read_catalog
-from martloom.sources.tables import read_for_parsing, read_tables
+from martloom.sources.tables import read_table, read_tables
 
 
-def data_test_suite(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def data_test_suite(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Run the declared data tests on the four marts, computed afresh from the raw tables.
 
     One row per test with its failures and status. :data:`martloom.quality.data_tests.MART_TESTS` declares them.
     """
+    as_of = as_of or Calendar.current().report_day
     models = Models.over(spark, data_dir)
     daily = materialize(models.daily_ads)
     marts = {
-        "dim_customer_360": models.customer_360(as_of),
+        # The scores have the rows of the dimension and all its tested columns, and need far less parsing.
+        "dim_customer_360": models.customer_scores(as_of),
         "fct_ad_performance_daily": daily,
         "fct_marketing_attribution": models.attribution,
         "fct_campaign_roi": ads.campaign_roi(daily),
@@ -41,7 +43,7 @@ def source_freshness(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
@@ -49,6 +51,7 @@ def source_freshness(
 
     One row per table, with the status pass, warn or error. A table without rows is an error.
     """
+    as_of = as_of or Calendar.current().report_time
     return table_freshness(read_tables(spark, data_dir, MODELLED_TABLES), as_of, warn_after, error_after)
 
 
@@ -62,7 +65,7 @@ def feed_schema_conformance(spark: SparkSession, data_dir: str, *, schema_versio
     results = {}
     for feed in API_FEEDS:
         if schema := catalog.for_topic(feed.topic, schema_version):
-            raw = read_for_parsing(spark, data_dir, METRIC_TOPICS[feed.topic])
+            raw = read_table(spark, data_dir, METRIC_TOPICS[feed.topic])
             results[feed.name] = payload_audits.schema_conformance(raw, schema)
     return stack(results, "feed") if results else no_rows(spark, f"feed string, {payload_audits.CONFORMANCE_COLUMNS}")
 
@@ -72,7 +75,7 @@ def staging_cast_quarantine(spark: SparkSession, data_dir: str, *, output_dir: s
 
     One row per raw row and field, with the value as it was written and the place of its message.
     """
-    raw_tables = {name: read_for_parsing(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
+    raw_tables = {name: read_table(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
     return rebuild(payload_audits.unreadable_values(raw_tables), f"{output_folder(spark, output_dir)}/cast_quarantine")
 
 
@@ -81,7 +84,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per table, top-level field and kind. A source that adds, drops or retypes a column shows here first.
     """
-    return payload_audits.field_census({name: read_for_parsing(spark, data_dir, name) for name in MODELLED_TABLES})
+    return payload_audits.field_census({name: read_table(spark, data_dir, name) for name in MODELLED_TABLES})
 
 
 def ad_fact_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +100,18 @@ def ad_incremental_drift(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    earlier_loads: Sequence[datetime] = EARLIER_AD_LOADS,
+    earlier_loads: Sequence[datetime] | None = None,
 ) -> DataFrame:
     """Bring the incremental ad fact up to date and set it against a full build, to find days to backfill.
 
     One row per day and platform on which the two differ in rows or cost, because records came after the day was
     stored.
     """
-    reports = materialize_as_table(Models.over(spark, data_dir).ad_reports())
+    earlier_loads = Calendar.current().earlier_ad_loads if earlier_loads is None else earlier_loads
+    models = Models.over(spark, data_dir)
+    reports = materialize_as_table(models.ad_reports())
     fact = AppendedAdFact(spark, f"{output_folder(spark, output_dir)}/fct_ad_performance_daily")
-    fact.catch_up(reports, earlier_loads)
+    fact.catch_up(reports, models.raw_ads, earlier_loads)
     return reconciliation.ad_fact_drift(ads.daily_performance(reports), fact.read())
 
 

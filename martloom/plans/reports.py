@@ -7,24 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.analytics import dashboard, sketches
 from martloom.feeds import MODELLED_CHANGE_TABLES
 from martloom.models.graph import Models
-from martloom.plans.defaults import REPORT_DAY, REPORT_TIME
+from martloom.run_calendar import Calendar
 from martloom.sources.tables import read_table, read_tables
 
 
-def value_tier_report(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def value_tier_report(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The size and mean health score of each value tier.
 
     One row for each of the five tiers, counting the rows of the customer dimension.
     """
+    as_of = as_of or Calendar.current().report_day
     return dashboard.tier_sizes(Models.over(spark, data_dir).customer_scores(as_of))
 
 
-def dashboard_headline(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
+def dashboard_headline(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Customer records, change events per hour, month-to-date ad spend and blended return, in one row.
 
     The change rate is the mean of the 24 hours before ``as_of``. Spend and return run from the first of its
     month through its day.
     """
+    as_of = as_of or Calendar.current().report_time
     models = Models.over(spark, data_dir)
     change_tables = read_tables(spark, data_dir, MODELLED_CHANGE_TABLES).values()
     return dashboard.headline(models.customer_scores(as_of.date()), change_tables, models.ad_reports(), as_of)

@@ -1,18 +1,5 @@
--- uses: distinct_messages
--- Page views grouped into visits at pauses of over 30 minutes.
-WITH views AS (
-    SELECT
-        payload ->> 'visitor_id' AS visitor_id,
-        CASE WHEN json_type(payload, 'viewed_at') LIKE '%BIGINT' THEN make_timestamp((payload ->> 'viewed_at')::BIGINT)
-             ELSE try_cast(payload ->> 'viewed_at' AS TIMESTAMP) END AS viewed_at
-    FROM distinct_messages
-    WHERE raw_table = 'raw_ecom_page_views' AND (payload ->> '__deleted') IS DISTINCT FROM 'true'
-),
-pauses AS (
-    SELECT *, viewed_at > lag(viewed_at) OVER (PARTITION BY visitor_id ORDER BY viewed_at) + INTERVAL 30 MINUTE AS paused
-    FROM views
-    WHERE visitor_id IS NOT NULL AND viewed_at IS NOT NULL
-)
+-- uses: visit_views
+-- The span and size of each visit.
 SELECT visitor_id, min(viewed_at) AS session_start, max(viewed_at) AS session_end, count(*) AS page_views
-FROM (SELECT *, count(*) FILTER (paused) OVER (PARTITION BY visitor_id ORDER BY viewed_at) AS visit FROM pauses)
+FROM visit_views
 GROUP BY visitor_id, visit

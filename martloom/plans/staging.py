@@ -8,7 +8,7 @@ from martloom.concurrency import results_of
 from martloom.feeds import MODELLED_TABLES
 from martloom.folders import output_folder
 from martloom.models.graph import Models
-from martloom.sources.tables import read_tables, stream_table
+from martloom.sources.tables import InputTable, read_tables
 from martloom.streaming.typed_tables import extend_typed_table, table_sizes
 
 
@@ -68,6 +68,6 @@ def stream_typed_tables(spark: SparkSession, data_dir: str, *, output_dir: str |
     parsing any JSON. Landing, compaction and the payload audits still need the raw tables.
     """
     folder = f"{output_folder(spark, output_dir)}/typed"
-    streams = {name: stream_table(spark, data_dir, name) for name in MODELLED_TABLES}
-    results_of(spark, {name: partial(extend_typed_table, raw, name, folder) for name, raw in streams.items()})
+    raw_tables = [InputTable(spark, data_dir, name) for name in MODELLED_TABLES]
+    results_of(spark, {raw.name: partial(extend_typed_table, raw, folder) for raw in raw_tables})
     return table_sizes(read_tables(spark, folder, MODELLED_TABLES))

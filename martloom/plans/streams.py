@@ -7,7 +7,7 @@ size of a micro-batch and has no effect on the result.
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.folders import output_folder
-from martloom.sources.tables import stream_table
+from martloom.sources.tables import InputTable
 from martloom.streaming.activity import FeedSilences, HourlyChanges
 from martloom.streaming.job import StreamJob
 from martloom.streaming.landing import DistinctDeliveries
@@ -21,7 +21,7 @@ def _catch_up(
     job: type[StreamJob], table: str, spark: SparkSession, data_dir: str, output_dir: str | None, batch_rows: int | None
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/{job.name}"
-    return job(spark, folder).run(stream_table(spark, data_dir, table, batch_rows, folder))
+    return job(spark, folder).catch_up(InputTable(spark, data_dir, table), batch_rows)
 
 
 def stream_latest_state(

@@ -1,26 +1,27 @@
 """End-to-end jobs: the whole warehouse from the raw tables, and each kind of source through to its mart."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import MODELLED_CHANGE_TABLES, TOPIC_OF_RAW_TABLE
+from martloom.feeds import MODELLED_CHANGE_TABLES, MODELLED_TABLES, RAW_SCHEMA, TOPIC_OF_RAW_TABLE
 from martloom.folders import output_folder
 from martloom.models import ads
 from martloom.models.graph import Models
 from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import union_all
-from martloom.plans.defaults import BACKLOG_LOAD_TIME, REPORT_DAY, SOURCES_REPORT_DAY
+from martloom.run_calendar import Calendar
 from martloom.sinks.backfill import Backfill
-from martloom.sinks.publishing import publish_json
-from martloom.sinks.raw_zone import RawZone
-from martloom.sinks.tables import rebuild
+from martloom.sinks.publishing import PublishingRun, publish_json
+from martloom.sinks.raw_zone import RAW_TABLES, RawZone
+from martloom.sinks.tables import Table, no_rows, rebuild, time_label
 from martloom.sources.api_feeds import AD_FEEDS
 from martloom.sources.api_pages import DAYS_BACK, read_pages
-from martloom.sources.tables import read_for_parsing, stream_table
+from martloom.sources.tables import InputTable, present_tables, read_table, read_tables
 from martloom.streaming.landing import Landing
-from martloom.warehouse import Warehouse
+from martloom.warehouse import Warehouse, build_report, health_report
 
 
 def warehouse_build(
@@ -28,20 +29,65 @@ def warehouse_build(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = REPORT_DAY,
+    as_of: date | None = None,
     full_refresh: bool = False,
+    hard_deletes: bool = False,
 ) -> DataFrame:
     """Build every model, take the customer snapshot, test the stored marts, and report one row per model.
 
     Each row has the model's size and its number of failed tests. A later build into the same folder replaces
-    the tables, extends the daily ad fact unless ``full_refresh``, and merges the snapshot.
+    the tables, extends the daily ad fact unless ``full_refresh``, and merges the snapshot. With ``hard_deletes``
+    that closes the versions of customers who are deleted or gone.
     """
-    return Warehouse(spark, output_folder(spark, output_dir), Models.over(spark, data_dir)).build(as_of, full_refresh)
+    models = Models(partial(_raw_table, spark, data_dir))
+    warehouse = Warehouse(spark, output_folder(spark, output_dir), models, hard_deletes)
+    return build_report(warehouse.build(as_of or Calendar.current().report_day, full_refresh))
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    batch_rows: int | None = None,
+) -> DataFrame:
+    """One scheduled cycle: land the backlog, refresh and test every model, and close deleted customers' history.
+
+    A new warehouse is first built from the given raw tables alone, which stay as they are. The result is the log of
+    all runs, with one row per run and relation. A ``run_time`` that was completed before changes nothing.
+    """
+    calendar, folder = Calendar.current(), output_folder(spark, output_dir)
+    run_time = run_time or calendar.landing_time
+    given = read_tables(spark, data_dir, present_tables(spark, data_dir, RAW_TABLES))
+    landing, run_log = Landing(spark, f"{folder}/{Landing.name}", given, run_time), Table(spark, f"{folder}/run_log")
+
+    def warehouse() -> Warehouse:
+        return Warehouse(spark, folder, Models(landing.zone.table), hard_deletes=True)
+
+    def build(moment: datetime, snapshot_time: datetime | None) -> None:
+        report = health_report(warehouse().build(moment.date(), run_time=snapshot_time))
+        run_log.append(report.select(F.lit(run_log.write_count() + 1).alias("run_no"), "*"), time_label(snapshot_time))
+
+    if not run_log.exists():
+        build(min(calendar.report_time, run_time), None)
+    if run_log.has_write(time_label(run_time)):
+        warehouse().create_views()
+    else:
+        landing.catch_up(InputTable(spark, data_dir, "topic_messages"), batch_rows)
+        build(run_time, run_time)
+    return run_log.read()
 
 
 def warehouse_query(spark: SparkSession, data_dir: str, *, output_dir: str, sql: str) -> DataFrame:
-    """Run a Spark SQL query over the models of the warehouse that was built into ``output_dir``."""
-    Warehouse(spark, output_folder(spark, output_dir), Models.over(spark, data_dir)).create_views()
+    """Run a Spark SQL query over the eleven raw tables and the models of the warehouse in ``output_dir``.
+
+    The raw tables include what ``warehouse_refresh`` has landed there.
+    """
+    folder, raw = output_folder(spark, output_dir), partial(_raw_table, spark, data_dir)
+    if Table(spark, f"{folder}/run_log").exists():
+        raw = RawZone(spark, f"{folder}/{Landing.name}/raw", {name: raw(name) for name in RAW_TABLES}).table
+    Warehouse(spark, folder, Models(raw)).create_views()
     return spark.sql(sql)
 
 
@@ -50,20 +96,21 @@ def sources_to_warehouse(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = SOURCES_REPORT_DAY,
+    as_of: date | None = None,
     days_back: int = DAYS_BACK,
 ) -> DataFrame:
     """Take the change log and the API responses through to every model, with no broker in between.
 
     Both land in one raw zone below ``output_dir``, each change and pull only once however often the job runs.
     It carries on from a ``database_backfill`` into the same folder, and returns the report of ``warehouse_build``.
+    Log positions decide between changes, not arrival. If a feed fails, the rest is landed but no model is built.
     """
     folder = output_folder(spark, output_dir)
     intake = Backfill(spark, f"{folder}/backfill")
-    intake.follow_changes(read_for_parsing(spark, data_dir, "cdc_envelopes"))
-    published = publish_json(read_pages(spark, data_dir), f"{folder}/topics", days_back=days_back)
-    intake.zone.land(union_all(publication.topic.read() for publication in published))
-    return Warehouse(spark, folder, Models(intake.zone.table)).build(as_of)
+    intake.follow_changes(read_table(spark, data_dir, "cdc_envelopes"))
+    _land_all(publish_json(read_pages(spark, data_dir), f"{folder}/topics", days_back=days_back), intake.zone)
+    warehouse = Warehouse(spark, folder, Models(intake.zone.table, change_order=intake.change_order()))
+    return build_report(warehouse.build(as_of or Calendar.current().sources_day))
 
 
 def changes_to_customer_360(
@@ -71,7 +118,7 @@ def changes_to_customer_360(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_time: datetime = BACKLOG_LOAD_TIME,
+    run_time: datetime | None = None,
     batch_rows: int | None = None,
 ) -> DataFrame:
     """Land the change backlog on top of the raw tables, then rebuild the customer dimension as of ``run_time``.
@@ -79,11 +126,12 @@ def changes_to_customer_360(
     New rows go to the output folder with ``run_time`` as their load time, and the given tables stay as they
     are. Nothing lands twice, so a second run gives the same dimension.
     """
-    folder = output_folder(spark, output_dir)
-    existing = {name: read_for_parsing(spark, data_dir, name) for name in MODELLED_CHANGE_TABLES}
+    folder, run_time = output_folder(spark, output_dir), run_time or Calendar.current().landing_time
+    existing = read_tables(spark, data_dir, MODELLED_CHANGE_TABLES)
     landing = Landing(spark, f"{folder}/customer_landing", existing, run_time)
-    messages = stream_table(spark, data_dir, "topic_messages", batch_rows, landing.folder)
-    landing.run(messages.where(F.col("kafka_topic").isin([TOPIC_OF_RAW_TABLE[name] for name in existing])))
+    is_needed = F.col("kafka_topic").isin([TOPIC_OF_RAW_TABLE[name] for name in existing])
+    backlog = InputTable(spark, data_dir, "topic_messages")
+    landing.catch_up(backlog, batch_rows, prepare=lambda messages: messages.where(is_needed))
     return rebuild(Models(landing.zone.table).customer_360(run_time.date()), f"{folder}/dim_customer_360")
 
 
@@ -93,12 +141,23 @@ def api_to_campaign_roi(
     """Publish the ad APIs' responses, land the messages, and rebuild the daily ad fact and campaign ROI.
 
     The result has the columns of ``fct_campaign_roi`` but covers only what this job has landed in its output
-    folder.
+    folder. If a feed fails, the other is landed and the job fails without touching the facts.
     """
     folder = output_folder(spark, output_dir)
-    published = publish_json(read_pages(spark, data_dir), f"{folder}/topics", AD_FEEDS, days_back)
     zone = RawZone(spark, f"{folder}/ad_landing")
-    zone.land(union_all(publication.topic.read() for publication in published))
+    _land_all(publish_json(read_pages(spark, data_dir), f"{folder}/topics", AD_FEEDS, days_back), zone)
     daily = AppendedAdFact(spark, f"{folder}/fct_ad_performance_daily")
     daily.rebuild(Models(zone.table).ad_reports())
     return rebuild(ads.campaign_roi(daily.read()), f"{folder}/fct_campaign_roi")
+
+
+def _land_all(run: PublishingRun, zone: RawZone) -> None:
+    """Land what was published, and fail if a feed was not, since its days would be missing from the facts for good."""
+    zone.land(union_all(publication.topic.read() for publication in run.published))
+    run.raise_errors()
+
+
+def _raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table of the input folder. One that no model reads may be missing there, and is then empty."""
+    table = InputTable(spark, data_dir, name)
+    return table.read() if name in MODELLED_TABLES or table.exists() else no_rows(spark, RAW_SCHEMA)

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from martloom.operators.latest import latest_per_key
 from martloom.sinks.raw_zone import RawZone
 from martloom.sinks.tables import Table
 from martloom.sinks.topics import number_in_task
-from martloom.sources.change_log import unwrap_changes
+from martloom.sources.change_log import SNAPSHOT_READ, unwrap_changes
 
 # Changes land with their log position as offset. That is a byte address, so blocks have to be much wider.
-_LOG_BYTES_PER_BLOCK = 2**36
+LOG_BYTES_PER_BLOCK = 2**36
+# The partitions that the log's changes and its own snapshot reads land in. Bulk reads get negative ones.
+_CHANGES, _LOGGED_READS = 0, 1
 _PAYLOAD_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -26,16 +28,26 @@ _PAYLOAD_FORMAT = {
 }
 
 
+def as_messages(changes: DataFrame) -> DataFrame:
+    """Unwrapped changes as topic messages, whose partition and offset keep what is needed to order them."""
+    partition = F.when(F.col("op") == SNAPSHOT_READ, _LOGGED_READS).otherwise(_CHANGES)
+    names = {"log_position": "kafka_offset", "record_key": "message_key", "captured_at": "message_time"}
+    renamed = changes.withColumnsRenamed(names)
+    return renamed.select("kafka_topic", partition.alias("kafka_partition"), "message_value", *names.values())
+
+
 class Backfill:
     """A raw zone that starts from, or is put right by, a snapshot of the source tables.
 
     A snapshot comes with each source's log position, noted before the tables are read. The snapshot reflects
     every change up to that position, and the change log takes over right after it. A change that the read
     happened to see as well does no harm, because it carries the whole row.
+
+    Changes may land in any order, so models over this zone have to rank them by :meth:`change_order`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.zone = RawZone(spark, f"{folder}/raw", offsets_per_block=_LOG_BYTES_PER_BLOCK)
+        self.zone = RawZone(spark, f"{folder}/raw", offsets_per_block=LOG_BYTES_PER_BLOCK)
         self.zone.create_missing_tables()
         schema = (
             "kafka_topic string, message_key string, message_value string, "
@@ -69,15 +81,42 @@ class Backfill:
         """Land the captured changes that no snapshot reflects, each once."""
         covered_until = _by_topic(self.handover_positions())
         changes = unwrap_changes(envelopes).where(covered_until.isNull() | (F.col("log_position") > covered_until))
-        messages = changes.withColumnsRenamed({"log_position": "kafka_offset", "record_key": "message_key"})
-        return self.zone.land(messages.withColumn("kafka_partition", F.lit(0)))
+        return self.zone.land(as_messages(changes))
 
-    def live_keys(self, raw_table: str) -> DataFrame:
-        """The primary key, as text, and the ``record_key`` of each row that the raw table shows to exist."""
-        key = PRIMARY_KEYS[raw_table]
-        changes = read_payload(self.zone.table(raw_table), {key: "string"}, keep=["record_key", *LOAD_ORDER])
-        latest = latest_per_key(changes.dropna(subset=key), [key], LOAD_ORDER)
-        return latest.where(~F.col("deleted")).select(key, "record_key")
+    def change_order(self) -> list[Column]:
+        """Which of a source row's raw rows is the newest: the one that reflects the highest log position.
+
+        A bulk read reflects its handover position. A snapshot read in the log loses to everything else, since it
+        may be logged after changes that it does not reflect.
+        """
+        partition, position = F.col("kafka_partition"), F.col("kafka_offset")
+        reads = self._reads.read().groupBy("kafka_topic", "log_position").agg(F.min(partition), F.max(partition))
+        for _, handover, lowest, highest in reads.collect():
+            position = F.when(partition.between(lowest, highest), handover).otherwise(position)
+        return [partition != _LOGGED_READS, position, -partition]
+
+    def inventory(self) -> DataFrame:
+        """One row per change table: its rows from snapshots and from changes, and the source rows that exist."""
+        is_change = F.col("kafka_partition") == _CHANGES
+        landed = self.zone.rows().select("raw_table", is_change.alias("is_change"), "kafka_offset")
+        live = self.live_keys(list(CHANGE_TOPICS.values())).select("raw_table", "primary_key")
+        listed = landed.sparkSession.range(1).select(F.explode(F.lit(list(CHANGE_TOPICS.values()))).alias("raw_table"))
+        tables = union_all([listed, landed, live]).groupBy("raw_table")
+        return tables.agg(
+            F.count_if(~F.col("is_change")).alias("snapshot_rows"),
+            F.count_if("is_change").alias("change_rows"),
+            F.count("primary_key").alias("live_rows"),
+            F.max(F.when(F.col("is_change"), F.col("kafka_offset"))).alias("last_log_position"),
+        )
+
+    def live_keys(self, raw_tables: Sequence[str]) -> DataFrame:
+        """The ``raw_table``, ``primary_key`` as text, and ``record_key`` of each row that the tables show to exist."""
+        keys = {PRIMARY_KEYS[name]: "string" for name in raw_tables}
+        changes = read_payload(self.zone.rows(raw_tables), keys, keep=["raw_table", "record_key", *LOAD_ORDER])
+        own_key = F.coalesce(*(F.when(F.col("raw_table") == name, F.col(PRIMARY_KEYS[name])) for name in raw_tables))
+        keyed = changes.withColumn("primary_key", own_key).dropna(subset="primary_key")
+        latest = latest_per_key(keyed, ["raw_table", "primary_key"], self.change_order())
+        return latest.where(~F.col("deleted")).select("raw_table", "primary_key", "record_key")
 
     def _snapshot_messages(self, topic: str, rows: DataFrame) -> DataFrame:
         raw_table = CHANGE_TOPICS[topic]
@@ -88,7 +127,8 @@ class Backfill:
 
         messages = rows.select(F.to_json(F.struct(key)), value("*", deleted="false"))
         if self._reads.exists():
-            vanished = self.live_keys(raw_table).join(rows.select(F.col(key).cast("string")), key, "left_anti")
+            landed = self.live_keys([raw_table]).withColumnRenamed("primary_key", key)
+            vanished = landed.join(rows.select(F.col(key).cast("string")), key, "left_anti")
             messages = messages.union(vanished.select("record_key", value(key, deleted="true")))
         return messages.toDF("message_key", "message_value").select(F.lit(topic).alias("kafka_topic"), "*")
 

@@ -27,9 +27,21 @@ class Publication(NamedTuple):
     topic: Topic
 
 
+class PublishingRun(NamedTuple):
+    """What became of the feeds, after each has run to its end or failed."""
+
+    published: list[Publication]
+    errors: dict[str, Exception]
+
+    def raise_errors(self) -> None:
+        """For a caller whose result would not show that a feed is missing from it."""
+        if self.errors:
+            raise ExceptionGroup(f"Feeds failed: {', '.join(self.errors)}.", list(self.errors.values()))
+
+
 def publish_json(
     pages: DataFrame, folder: str, feeds: Sequence[ApiFeed] = API_FEEDS, days_back: int = DAYS_BACK
-) -> list[Publication]:
+) -> PublishingRun:
     def value(feed: ApiFeed, records: DataFrame) -> Column:
         return F.to_json(F.struct(*records.drop("pull_id").columns), {"ignoreNullFields": "false"})
 
@@ -42,7 +54,7 @@ def publish_avro(
     catalog: SchemaCatalog,
     feeds: Sequence[ApiFeed] = API_FEEDS,
     days_back: int = DAYS_BACK,
-) -> list[Publication]:
+) -> PublishingRun:
     """A feed without a registered schema publishes nothing."""
 
     def value(feed: ApiFeed, records: DataFrame) -> Column:
@@ -59,8 +71,8 @@ def _publish(
     days_back: int,
     value: Callable[[ApiFeed, DataFrame], Column],
     value_type: str,
-) -> list[Publication]:
-    """Failed feeds are logged and left out of the result. Only if all of them fail does the run fail."""
+) -> PublishingRun:
+    """Failed feeds are logged and returned as errors. Only if all of them fail does this raise."""
 
     def publish(feed: ApiFeed) -> Publication:
         extraction = Extraction(pages, feed, days_back)
@@ -75,9 +87,10 @@ def _publish(
     errors = {name: job.exception() for name, job in jobs.items() if job.exception()}
     for name, error in errors.items():
         log.error("The feed %s failed and published nothing.", name, exc_info=error)
-    if errors and len(errors) == len(jobs):
-        raise ExceptionGroup("Every feed failed.", list(errors.values()))
-    return [job.result() for name, job in jobs.items() if name not in errors]
+    run = PublishingRun([job.result() for name, job in jobs.items() if name not in errors], errors)
+    if not run.published:
+        run.raise_errors()
+    return run
 
 
 def pull_report(pages: DataFrame, published: Sequence[Publication]) -> DataFrame:

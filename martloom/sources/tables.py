@@ -3,13 +3,12 @@
 A raw zone, or a folder of typed or compacted tables, can stand in for the raw tables.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martloom.feeds import MESSAGE_SCHEMA, RAW_SCHEMA, RAW_TABLE_OF_TOPIC, typed_schema
-from martloom.folders import Folder, output_folder
+from martloom.folders import Folder
 
 INPUT_SCHEMAS = {
     **dict.fromkeys(RAW_TABLE_OF_TOPIC.values(), RAW_SCHEMA),
@@ -31,20 +30,16 @@ INPUT_SCHEMAS = {
 
 # What the folder of a typed table has after the name of its raw table.
 TYPED_SUFFIX = ".typed"
+# The file that marks a typed table as having caught up with the compaction that it was made from.
+COMPLETE_MARK = "_complete"
 
-# The size of a micro-batch when no row limit is given.
-BATCH_BYTES = 256 * 2**30
-# When files are cut to fit a row limit, a batch gets one for each core, unless that makes them smaller than this.
-_LEAST_FILE_ROWS = 10_000
-
-# Spark reads a table up to this size in a few tasks only, although compressed JSON takes long to parse.
-SMALL_TABLE_BYTES = 16 * 2**20
-# The least share of such a table that is worth a task of its own.
-SHARE_BYTES = 128 * 2**10
+# How much one trigger of a stream takes up, and what a row is reckoned at when the limit is given in rows.
+TRIGGER_BYTES = 256 * 2**30
+_BYTES_PER_ROW = 128
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _InputTable(spark, data_dir, name).read()
+    return InputTable(spark, data_dir, name).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -52,52 +47,34 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str]:
-    return [name for name in names if _InputTable(spark, data_dir, name).exists()]
-
+    return [name for name in names if InputTable(spark, data_dir, name).exists()]
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`read_table`, but a small table is dealt out to idle cores. No larger one is shuffled.
 
-    For a job that goes on to deduplicate by ``keys``, it is dealt out by them, so that this step does not
-    gather it again.
-    """
-    table = _InputTable(spark, data_dir, name)
-    return table.spread_if_small(table.read(), keys)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return InputTable(spark, data_dir, name).stream()
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_rows: int | None = None, work_dir: str | None = None
-) -> DataFrame:
-    """The table as a stream of its files, oldest first, in batches of at most ``batch_rows`` rows.
+class InputTable:
+    """One table of an input folder, in whichever form the folder holds it.
 
-    A batch is made of whole files. If one of those present is over the limit, the files not seen before are
-    first cut into smaller ones below ``work_dir``, and the stream reads these.
+    A compaction replaces all files of a table. ``generation`` tells its results apart, and is empty for a table
+    that only grows. Progress through the files of one generation says nothing about another.
     """
-    table = _InputTable(spark, data_dir, name)
-    if not table.exists():
-        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    if batch_rows is None:
-        return table.spread_if_small(table.stream(maxBytesPerTrigger=BATCH_BYTES))
-    if batch_rows < 1:
-        raise ValueError("batch_rows must be at least 1.")
-    largest = table.rows_in_largest_file()
-    if largest > batch_rows:
-        table = table.cut_up(f"{output_folder(spark, work_dir)}/spool", batch_rows)
-        largest = table.rows_in_largest_file()
-    return table.stream(maxFilesPerTrigger=max(batch_rows // largest, 1))
-
-
-class _InputTable:
+
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        self._spark, self._name = spark, name
-        self._folder = Folder(spark, data_dir)
+        self._spark, self._folder = spark, Folder(spark, data_dir)
+        self.name, self.generation = name, ""
         self._reading = {"format": "parquet", "schema": INPUT_SCHEMAS[name]}
         if self._folder.contains(entry := f"raw_table={name}"):
             self._reading["recursiveFileLookup"] = "true"
+        elif retyped := self._folder.find(f"{name}{TYPED_SUFFIX}.*/{COMPLETE_MARK}"):
+            entry = retyped[-1].removesuffix(f"/{COMPLETE_MARK}")
+            self._reading["schema"], self.generation = typed_schema(name), entry.removeprefix(name + TYPED_SUFFIX)
         elif self._folder.contains(entry := name + TYPED_SUFFIX):
             self._reading["schema"] = typed_schema(name)
         elif finished_compactions := self._folder.find(f"{name}/write=*/_SUCCESS"):
             entry = finished_compactions[-1].removesuffix("/_SUCCESS")
+            self.generation = "." + entry.removeprefix(f"{name}/write=").partition(".")[0]
         else:
             entry = f"{name}.parquet"
         self._entry = entry
@@ -108,30 +85,13 @@ class _InputTable:
     def read(self) -> DataFrame:
         return self._spark.read.load(f"{self._folder.path}/{self._entry}", **self._reading)
 
-    def stream(self, **batch_limit: int) -> DataFrame:
+    def stream(self, about_rows: int | None = None) -> DataFrame:
+        """The files as a stream, oldest first. A trigger takes whole files, and at least one however large."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table {self.name} in {self._folder.path}.")
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         entry = self._entry if self._folder.has_subfolder(self._entry) else f"{{{self._entry}}}"
         # Left to itself, it also passes over a file that is a week older than the newest one seen.
         reader = self._spark.readStream.option("maxFileAge", "36500d")
-        return reader.load(f"{self._folder.path}/{entry}", **self._reading, **batch_limit)
-
-    def spread_if_small(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        if self._entry.endswith(TYPED_SUFFIX):
-            return rows
-        size = self._folder.size_of(self._entry)
-        shares = min(size // SHARE_BYTES, self._spark.sparkContext.defaultParallelism)
-        if shares <= 1 or size > SMALL_TABLE_BYTES:
-            return rows
-        return (rows.dropDuplicates(list(keys)) if keys else rows).repartition(shares, *keys)
-
-    def rows_in_largest_file(self) -> int:
-        return self.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
-
-    def cut_up(self, folder: str, batch_rows: int) -> "_InputTable":
-        """Extend a copy of the table in ``folder`` by the files that it lacks, cut to size."""
-        files_per_batch = min(batch_rows // _LEAST_FILE_ROWS, self._spark.sparkContext.defaultParallelism) or 1
-        copy = _InputTable(self._spark, folder, self._name)
-        writer = self.stream(maxBytesPerTrigger=BATCH_BYTES).writeStream.trigger(availableNow=True)
-        settings = {"checkpointLocation": f"{folder}/progress", "maxRecordsPerFile": batch_rows // files_per_batch}
-        writer.start(f"{folder}/{copy._entry}", "parquet", **settings).awaitTermination()
-        return copy
+        reader = reader.option("maxBytesPerTrigger", about_rows * _BYTES_PER_ROW if about_rows else TRIGGER_BYTES)
+        return reader.load(f"{self._folder.path}/{entry}", **self._reading)

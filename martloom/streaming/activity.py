@@ -75,7 +75,6 @@ class FeedSilences(StreamJob):
     """
 
     name = "feed_silences"
-    output_mode = "complete"
 
     def __init__(
         self, spark: SparkSession, folder: str, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
@@ -83,25 +82,29 @@ class FeedSilences(StreamJob):
         super().__init__(spark, folder)
         self._warn_after, self._error_after = warn_after, error_after
         schema = "kafka_topic string, silent_from timestamp_ntz, silent_until timestamp_ntz, severity string"
+        self._slots = Table(spark, f"{folder}/slots")
         self._alerts = Table(spark, f"{folder}/alerts", schema=schema)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(F.col("kafka_topic").isin(*CHANGE_TOPICS))
-            .groupBy("kafka_topic", slot_of("message_time", self._warn_after).alias("slot"))
-            .agg(F.min("message_time").alias("first_heard"), F.max("message_time").alias("last_heard"))
+        return stream.where(F.col("kafka_topic").isin(*CHANGE_TOPICS)).select(
+            "kafka_topic",
+            slot_of("message_time", self._warn_after).alias("slot"),
+            F.col("message_time").alias("first_heard"),
+            F.col("message_time").alias("last_heard"),
         )
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        pauses = batch.select(
+        heard = batch.unionByName(self._slots.read()) if self._slots.exists() else batch
+        span = F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard")
+        self._slots.replace(heard.groupBy("kafka_topic", "slot").agg(*span), label)
+        pauses = self._slots.read().select(
             "kafka_topic",
             F.lag("last_heard").over(Window.partitionBy("kafka_topic").orderBy("slot")).alias("silent_from"),
             F.col("first_heard").alias("silent_until"),
         ).dropna()
         length = seconds_between(F.col("silent_from"), F.col("silent_until"))
         rated = pauses.withColumn("severity", staleness(length, self._warn_after, self._error_after))
-        # Unlabelled, since a replay has to compute the batch for Spark to commit its state.
-        self._alerts.replace(rated.where(F.col("severity") != "pass"))
+        self._alerts.replace(rated.where(F.col("severity") != "pass"), label)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -1,6 +1,7 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import timedelta
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.folders import cached
+from martloom.sources.tables import InputTable
+from martloom.streaming.batches import Batches, with_places
 
 
 class BatchLimitReached(Exception):
@@ -25,7 +28,6 @@ class StreamJob(ABC):
 
     # What the job's folder is called when several jobs share an output folder.
     name: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,7 +35,7 @@ class StreamJob(ABC):
         self._batch_scope = ExitStack()
 
     def select(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs inside the streaming query."""
+        """The part of the job that treats each row by itself."""
         return stream
 
     @abstractmethod
@@ -48,31 +50,67 @@ class StreamJob(ABC):
         """Cache rows until the current batch is merged."""
         return self._batch_scope.enter_context(cached(rows))
 
-    def start(
-        self, stream: DataFrame, every: timedelta | None = None, max_batches: int | None = None
-    ) -> StreamingQuery:
-        """Start the job in the background. :meth:`run` explains the options."""
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start the job in the background, on a stream whose source limits the size of a batch.
+
+        It ends when it has caught up, or with ``every`` looks for more at that interval.
+        """
+
+        def merge_delivery(delivery: DataFrame, number: int) -> None:
+            self._merge_batch(delivery, self._label(number))
+
+        return self._start(self.select(stream), merge_delivery, "progress", every)
+
+    def run(self, stream: DataFrame, every: timedelta | None = None) -> DataFrame:
+        """Like :meth:`start`, but wait for the end and return the result."""
+        return self._result_after(self.start(stream, every))
+
+    def catch_up(
+        self,
+        table: InputTable,
+        batch_rows: int | None = None,
+        max_batches: int | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Merge the rows that a table has gained, at most ``batch_rows`` at a time, and return the result.
+
+        The run stops early after ``max_batches``. Both limits may differ from run to run. A table that was compacted
+        since the last run is delivered anew, which like any redelivery changes nothing.
+        """
+        if batch_rows is not None and batch_rows < 1:
+            raise ValueError("batch_rows must be at least 1.")
         merged = 0
 
-        def run_batch(batch: DataFrame, batch_id: int) -> None:
+        def merge_batch(batch: DataFrame, label: str) -> None:
             nonlocal merged
-            if merged == max_batches:
-                raise BatchLimitReached
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with self._batch_scope:
-                self.merge(batch, f"{query_id}-{batch_id}")
+            self._merge_batch(self.select(prepare(batch)), label)
             merged += 1
 
-        trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        writer = self.select(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(run_batch).start(checkpointLocation=f"{self.folder}/progress")
+        def merge_delivery(delivery: DataFrame, number: int) -> None:
+            with Batches(delivery, f"{self.folder}/batches", self._label(number)) as batches:
+                while batches.remain():
+                    if merged == max_batches:
+                        raise BatchLimitReached
+                    batches.merge_next(merge_batch, batch_rows)
 
-    def run(self, stream: DataFrame, every: timedelta | None = None, max_batches: int | None = None) -> DataFrame:
-        """Merge what has arrived since the last run, or only its first ``max_batches``, and return the result.
+        stream = with_places(table.stream(batch_rows))
+        return self._result_after(self._start(stream, merge_delivery, f"progress{table.generation}"))
 
-        With ``every``, the job does not end when it has caught up but looks for more at that interval.
-        """
-        query = self.start(stream, every, max_batches)
+    def _label(self, delivery_number: int) -> str:
+        return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{delivery_number}"
+
+    def _merge_batch(self, batch: DataFrame, label: str) -> None:
+        with self._batch_scope:
+            self.merge(batch, label)
+
+    def _start(
+        self, stream: DataFrame, sink: Callable[[DataFrame, int], None], progress: str, every: timedelta | None = None
+    ) -> StreamingQuery:
+        trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+        writer = stream.writeStream.trigger(**trigger).foreachBatch(sink)
+        return writer.start(checkpointLocation=f"{self.folder}/{progress}")
+
+    def _result_after(self, query: StreamingQuery) -> DataFrame:
         try:
             query.awaitTermination()
         except StreamingQueryException as error:

@@ -18,6 +18,21 @@ _PAGE_VIEWS = "raw_ecom_page_views"
 _SESSION = ("visitor_id", "session_start", "session_end")
 
 
+def page_views(messages: DataFrame, **more_fields: str) -> DataFrame:
+    """The messages that tell of a view by some visitor at some time, with further payload fields by SQL type."""
+    own = messages.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[_PAGE_VIEWS])
+    views = read_payload(own, PAGE_VIEW_FIELDS | more_fields, source="message_value", keep=MESSAGE_ID)
+    return views.where(~F.col("deleted")).dropna(subset=list(PAGE_VIEW_FIELDS))
+
+
+def numbered_sessions(pieces: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """Give a visitor's spans from ``session_start`` to ``session_end`` one ``session_no`` until a longer pause."""
+    in_time = Window.partitionBy("visitor_id").orderBy("session_start", "session_end")
+    active_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_pause", F.col("session_start") > active_until + longest_pause)
+    return marked.withColumn("session_no", F.count_if("after_pause").over(in_time)).drop("after_pause")
+
+
 class PageViewSessions(StreamJob):
     """Sessions that a view can extend or merge however late it comes.
 
@@ -37,10 +52,7 @@ class PageViewSessions(StreamJob):
         self._sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION, partition_by=layout, schema=schema)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        messages = stream.where(F.col("kafka_topic") == TOPIC_OF_RAW_TABLE[_PAGE_VIEWS])
-        views = read_payload(messages, PAGE_VIEW_FIELDS, source="message_value", keep=MESSAGE_ID)
-        complete = views.where(~F.col("deleted")).dropna(subset=list(PAGE_VIEW_FIELDS))
-        return complete.select(F.lit(_PAGE_VIEWS).alias("target"), *MESSAGE_ID, *PAGE_VIEW_FIELDS)
+        return page_views(stream).select(F.lit(_PAGE_VIEWS).alias("target"), *MESSAGE_ID, *PAGE_VIEW_FIELDS)
 
     def merge(self, batch: DataFrame, label: str) -> None:
         with self._counted.unseen(batch) as unseen:
@@ -66,11 +78,7 @@ class PageViewSessions(StreamJob):
 
     def _stitch(self, pieces: DataFrame) -> DataFrame:
         """The sessions that new views are part of, and removals of the stored sessions that these absorb."""
-        in_time = Window.partitionBy("visitor_id").orderBy("session_start", "session_end")
-        active_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = pieces.withColumn("after_pause", F.col("session_start") > active_until + self._pause).withColumn(
-            "session_no", F.count_if("after_pause").over(in_time)
-        )
+        numbered = numbered_sessions(pieces, self._pause)
         span = F.struct("session_start", "session_end")
         sessions = numbered.groupBy("visitor_id", "session_no").agg(
             F.min("session_start").alias("session_start"),

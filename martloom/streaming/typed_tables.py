@@ -9,16 +9,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.folders import Folder
 from martloom.models.staging import typed_rows
 from martloom.operators.joins import stack
-from martloom.sources.tables import TYPED_SUFFIX
+from martloom.sources.tables import COMPLETE_MARK, TYPED_SUFFIX, InputTable
 
 
-def extend_typed_table(raw_stream: DataFrame, raw_table: str, folder: str) -> None:
-    """Parse the raw files that no earlier run has, without a shuffle. Spark's file sink adds each exactly once."""
-    writer = typed_rows(raw_stream, raw_table).writeStream.trigger(availableNow=True)
-    progress = f"{folder}/progress/{raw_table}"
-    writer.start(f"{folder}/{raw_table}{TYPED_SUFFIX}", "parquet", checkpointLocation=progress).awaitTermination()
+def extend_typed_table(raw: InputTable, folder: str) -> None:
+    """Parse the raw files that no earlier run has, without a shuffle. Spark's file sink adds each exactly once.
+
+    A new compaction of the raw table is typed into a new folder, which takes over once it is complete.
+    """
+    rows, name = typed_rows(raw.stream(), raw.name), raw.name + TYPED_SUFFIX + raw.generation
+    progress = f"{folder}/progress/{raw.name}{raw.generation}"
+    writer = rows.writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}/{name}", "parquet", checkpointLocation=progress).awaitTermination()
+    typed = Folder(rows.sparkSession, f"{folder}/{name}")
+    if not typed.contains(COMPLETE_MARK):
+        typed.write_text(COMPLETE_MARK, "")
 
 
 def table_sizes(typed_tables: Mapping[str, DataFrame]) -> DataFrame:

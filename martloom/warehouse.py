@@ -1,19 +1,22 @@
 """The warehouse: six staging views over the raw tables, four stored marts and the customer snapshot."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.concurrency import results_of
-from martloom.folders import materialize_as_table
-from martloom.models import ads, customers
+from martloom.folders import ScratchTable
+from martloom.functions.arithmetic import money
+from martloom.models import ads
 from martloom.models.graph import STAGING_VIEWS, Models
 from martloom.models.history import Snapshot
 from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import stack, union_all
 from martloom.quality.data_tests import run_data_tests
+from martloom.sinks.raw_zone import RAW_TABLES
 from martloom.sinks.tables import Table, rebuild
 
 MATERIALIZATIONS = {
@@ -25,15 +28,15 @@ MATERIALIZATIONS = {
     "snap_crm_customers": "snapshot",
 }
 
-# The views that have one row for each row of a raw table.
-_RECORD_VIEWS = {"stg_ga_sessions": "raw_ga_sessions", "stg_google_ads": "raw_google_ads", "stg_fb_ads": "raw_fb_ads"}
-
 
 class Warehouse:
-    """The models over one set of raw tables, with the stored ones in ``folder`` under their names."""
+    """The models over one set of raw tables, with the stored ones in ``folder`` under their names.
+
+    With ``hard_deletes``, the snapshot closes the versions of customers who are deleted or no longer there.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, models: Models):
-        self._spark, self._folder, self._models = spark, folder, models
+    def __init__(self, spark: SparkSession, folder: str, models: Models, hard_deletes: bool = False):
+        self._spark, self._folder, self._models, self._hard_deletes = spark, folder, models, hard_deletes
 
     def read(self, model: str) -> DataFrame:
         match MATERIALIZATIONS[model]:
@@ -47,70 +50,78 @@ class Warehouse:
                 return Table(self._spark, f"{self._folder}/{model}").read()
 
     def create_views(self) -> dict[str, DataFrame]:
-        """Expose every model of a built warehouse to SQL in the session, under its name."""
-        views = {model: self.read(model) for model in MATERIALIZATIONS}
-        for model, rows in views.items():
-            rows.createOrReplaceTempView(model)
+        """Expose every raw table and every model of a built warehouse to SQL in the session, under its name."""
+        views = {name: self._models.raw(name) for name in RAW_TABLES}
+        views |= {model: self.read(model) for model in MATERIALIZATIONS}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
         return views
 
-    def build(self, as_of: date, full_refresh: bool = False) -> DataFrame:
-        """Bring the stored models up to date and test them. Returns each model's size and failed tests.
+    def build(self, as_of: date, full_refresh: bool = False, run_time: datetime | None = None) -> dict[str, DataFrame]:
+        """Bring the stored models up to date, and return all relations as :meth:`create_views` does.
 
         Every raw table is parsed once. Chains of models that do not depend on each other are built side by
-        side, and one that fails stops no other. ``full_refresh`` rebuilds the daily ad fact as well.
+        side, and one that fails stops no other. ``full_refresh`` rebuilds the daily ad fact as well. The snapshot
+        is taken now, or once for a given ``run_time``.
         """
         chains = {
-            "customers": partial(self._build_customer_models, as_of),
+            "customers": partial(self._build_customer_models, as_of, run_time),
             "ads": partial(self._build_ad_models, full_refresh),
             "traffic": lambda: rebuild(self._models.attribution, f"{self._folder}/fct_marketing_attribution"),
         }
-        staged = results_of(self._spark, chains)["customers"]
-        built = self.create_views()
-        unparsed = {view: self._models.raw(raw_table) for view, raw_table in _RECORD_VIEWS.items()}
-        return _build_report(built | staged | unparsed, run_data_tests(built))
-
-    def _build_customer_models(self, as_of: date) -> dict[str, DataFrame]:
-        """Returns the staged rows that the models were built from, by the name of their view."""
-        needed = {
-            "stg_crm_customers": self._models.customers(),
-            "stg_ecom_orders": self._models.orders(customers.ORDER_FIELDS),
-            "stg_ecom_order_items": self._models.order_contents,
-        }
-        staged = results_of(self._spark, {view: partial(materialize_as_table, rows) for view, rows in needed.items()})
-        profiles, orders, items = staged.values()
-
-        def build_dimension() -> None:
-            summary = customers.order_summary(orders, items, normalize_email=self._models.normalize_email)
-            scored = customers.scored_customers(profiles, summary, self._models.engagement, as_of)
-            rebuild(customers.customer_360(scored, as_of), f"{self._folder}/dim_customer_360")
-
-        def merge_snapshot() -> None:
-            self._snapshot().merge(profiles.dropna(subset="customer_id"))
-
-        results_of(self._spark, {"dimension": build_dimension, "snapshot": merge_snapshot})
-        return staged
+        results_of(self._spark, chains)
+        return self.create_views()
+
+    def _build_customer_models(self, as_of: date, run_time: datetime | None) -> None:
+        # Customers alone feed two models, so only their typed rows are stored in between.
+        with ScratchTable(self._models.typed_rows("raw_crm_customers")) as typed:
+            models = self._models.with_table("raw_crm_customers", typed)
+            tracked = replace(models, drop_deleted=True) if self._hard_deletes else models
+            steps = {
+                "dimension": partial(rebuild, models.customer_360(as_of), f"{self._folder}/dim_customer_360"),
+                "snapshot": partial(self._snapshot().merge, tracked.customers().dropna(subset="customer_id"), run_time),
+            }
+            results_of(self._spark, steps)
 
     def _build_ad_models(self, full_refresh: bool) -> None:
         daily = self._daily_ads()
-        load = daily.rebuild if full_refresh else daily.load
-        load(self._models.counted_ads)
+        if full_refresh:
+            daily.rebuild(self._models.counted_ads)
+        else:
+            daily.load(self._models.counted_ads, self._models.raw_ads)
         rebuild(ads.campaign_roi(daily.read()), f"{self._folder}/fct_campaign_roi")
 
     def _daily_ads(self) -> AppendedAdFact:
         return AppendedAdFact(self._spark, f"{self._folder}/fct_ad_performance_daily")
 
     def _snapshot(self) -> Snapshot:
-        return Snapshot(self._spark, f"{self._folder}/snap_crm_customers", "customer_id")
+        path = f"{self._folder}/snap_crm_customers"
+        return Snapshot(self._spark, path, "customer_id", close_deleted=self._hard_deletes)
+
+
+def build_report(relations: dict[str, DataFrame]) -> DataFrame:
+    """One row per model: how it is kept, its rows as counted from the relation itself, and its failed tests."""
+    figures = {model: [F.lit(kind).alias("materialization")] for model, kind in MATERIALIZATIONS.items()}
+    return _report(relations, figures).selectExpr("relation AS model", "materialization", "row_count", "failed_tests")
+
+
+def health_report(relations: dict[str, DataFrame]) -> DataFrame:
+    """One row per raw table and model: its rows, its failed tests and, for some, a figure to compare between runs."""
+    figures = {
+        "dim_customer_360": [
+            money(F.sum("lifetime_revenue")).alias("amount"),
+            F.count_if(F.col("engagement_status") == "active").alias("active_customers"),
+        ],
+        "fct_ad_performance_daily": [money(F.sum("cost")).alias("amount")],
+        "fct_campaign_roi": [money(F.sum("total_spend")).alias("amount")],
+        "snap_crm_customers": [F.count_if(F.isnull("closed_by")).alias("open_versions")],
+    }
+    return _report(relations, {name: figures.get(name, []) for name in relations})
 
 
-def _build_report(counted: dict[str, DataFrame], test_results: DataFrame) -> DataFrame:
-    sizes = {
-        model: rows.agg(F.lit(MATERIALIZATIONS[model]).alias("materialization"), F.count("*").alias("row_count"))
-        for model, rows in counted.items()
-    }
-    per_model = union_all([stack(sizes, "model"), test_results]).groupBy("model")
-    return per_model.agg(
-        F.max("materialization").alias("materialization"),
-        F.max("row_count").alias("row_count"),
-        F.count_if(F.col("status") != "pass").alias("failed_tests"),
-    )
+def _report(relations: dict[str, DataFrame], figures: dict[str, list[Column]]) -> DataFrame:
+    measured = {name: relations[name].agg(F.count("*").alias("row_count"), *own) for name, own in figures.items()}
+    measured = stack(measured, "relation")
+    row_count, *others = (F.max(name).alias(name) for name in measured.columns[1:])
+    failed_tests = F.count_if(F.col("status") != "pass").alias("failed_tests")
+    return union_all([measured, run_data_tests(relations)]).groupBy("relation").agg(row_count, failed_tests, *others)

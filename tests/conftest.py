@@ -2,11 +2,26 @@ import os
 
 import pytest
 
+from martloom.run_calendar import Calendar
 from martloom.session import build_session
+from tests.sample_calendar import SAMPLE_CALENDAR
 
 pytest.register_assert_rewrite("tests.support")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_calendar():
+    """Jobs that are given no dates run as of the sample tables."""
+    Calendar.pin(SAMPLE_CALENDAR)
+
+
+@pytest.fixture
+def real_clock():
+    Calendar.pin(None)
+    yield
+    Calendar.pin(SAMPLE_CALENDAR)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -25,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

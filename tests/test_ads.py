@@ -80,3 +80,9 @@ def test_a_lookback_takes_restatements_of_recent_days_only(load):
     assert restated == [("02-28", 1, 1), ("02-29", 1, 2), ("03-01", 2, 2), ("03-02", 1, 2), ("03-03", 2, 2)]
     assert run([], 3) == restated
     assert ("02-28", 2, 3) in run([], 30)
+
+
+@pytest.mark.parametrize("job", [marketing.fct_ad_performance_incremental, marketing.ad_performance_lookback_merge])
+def test_a_row_with_a_month_old_stamp_is_loaded_if_its_day_qualifies(load, job):
+    load(job, pull("03-10", {"02-01": 1}), earlier_loads=())
+    assert load(job, pull("02-06", {"02-05": 2}), "clicks", earlier_loads=()) == [("02-01", 1), ("02-05", 2)]

@@ -8,11 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martloom.feeds import MESSAGE_ID, METRIC_TOPICS
+from martloom.feeds import CHANGE_TOPICS, MESSAGE_ID, METRIC_TOPICS, SOURCE_FIELDS
 from martloom.functions.avro_binary import ARROW_TYPES, AvroField, decode, encode
+from martloom.functions.payloads import read_payload
+from martloom.plans.capture import avro_change_feed, cdc_unwrap_changes
 from martloom.plans.extraction import avro_decode_metrics, avro_publish_metrics, schema_version_usage
 from martloom.plans.landing import avro_landing_stream
-from martloom.sources.record_schemas import RecordSchema
+from martloom.sinks.avro_changes import record_definition
+from martloom.sources.record_schemas import RecordSchema, avro_type
 from tests.brute_force import avro_record
 from tests.support import at, message, records, rows, stated, stored_rows, write_tables
 
@@ -200,3 +203,56 @@ def test_types_resolve_only_by_widening(written, wanted, readable):
         for kind in (written, wanted)
     )
     assert reader.unreadable_fields(writer) == ([] if readable else ["a"])
+
+
+LOGICAL_VALUES = {
+    "boolean": st.booleans(),
+    "date": st.dates(),
+    "timestamp_ntz": st.datetimes(),
+    "decimal(18,2)": st.decimals("-9999999999999999.99", "9999999999999999.99", places=2),
+}
+
+
+@examples
+@given(st.lists(st.fixed_dictionaries({name: st.none() | own for name, own in LOGICAL_VALUES.items()}), min_size=1))
+def test_booleans_days_instants_and_decimals_make_the_round_trip(batch):
+    declared = [{"name": name, "type": ["null", avro_type(name)]} for name in LOGICAL_VALUES]
+    fields = RecordSchema.parse(1, "subject", 1, json.dumps({"fields": declared})).fields
+    bodies = encoded(batch, fields)
+    columns, valid = decode(pa.array(bodies), fields)
+    assert valid.all() and pa.table(columns).to_pylist() == [avro_record(body, declared) for body in bodies] == batch
+
+
+def test_decimals_take_the_fewest_bytes():
+    bodies = encoded([{"n": number} for number in (0, 127, 128, -128, -129)], [AvroField("n", "decimal(18,0)")])
+    assert [body.hex() for body in bodies] == ["0200", "027f", "040080", "0280", "04ff7f"]
+
+
+def test_an_unsupported_schema_affects_only_its_own_messages(spark, tmp_path):
+    kinds = {1: "long", 2: {"type": "array", "items": "long"}}
+    schemas = [
+        {"schema_id": number, "subject": "s", "definition": json.dumps({"fields": [{"name": "clicks", "type": kind}]})}
+        for number, kind in kinds.items()
+    ]
+    messages = [message("raw_fb_ads", n, None) | {"message_value": bytes([0, 0, 0, 0, n, 0])} for n in kinds]
+    data_dir = write_tables(tmp_path, record_schemas=schemas, avro_messages=messages)
+    assert rows(avro_decode_metrics(spark, data_dir), "status", "clicks") == [("ok", 0), ("unsupported_schema", None)]
+
+
+def test_every_change_reads_the_same_before_on_and_after_the_wire(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        landed = avro_change_feed(spark, sample_dir, output_dir=str(tmp_path))
+    every_field = {"__deleted": "string"} | {name: kind for own in SOURCE_FIELDS.values() for name, kind in own.items()}
+
+    def read(table, source: str) -> list[dict]:
+        typed = read_payload(table, every_field, source=source, keep=table.columns)
+        return records(typed.sort("source_name", "log_position"))
+
+    sent = read(cdc_unwrap_changes(spark, sample_dir).drop("deleted"), "message_value")
+    for before, after in zip(sent, read(landed, "record_value"), strict=True):
+        raw_table = CHANGE_TOPICS[before["kafka_topic"]]
+        on_the_wire = avro_record(bytes.fromhex(after["body_hex"]), json.loads(record_definition(raw_table))["fields"])
+        assert list(on_the_wire) == sorted(["__deleted", *SOURCE_FIELDS[raw_table]])
+        assert all(before[name] == value == after[name] for name, value in on_the_wire.items())
+        assert (after["raw_table"], after["record_key"]) == (raw_table, before["record_key"] or "")
+        assert after["filled_fields"] == len(without_nulls(on_the_wire))

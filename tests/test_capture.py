@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from martloom.feeds import CHANGE_TOPICS, PRIMARY_KEYS, TOPIC_OF_RAW_TABLE
-from martloom.models import staging
-from martloom.plans.capture import capture_status, cdc_orders_replica, cdc_unwrap_changes, database_backfill
+from martloom.models.graph import Models
+from martloom.plans.capture import (
+    capture_status,
+    cdc_orders_replica,
+    cdc_unwrap_changes,
+    database_backfill,
+    source_database_backfill,
+)
+from martloom.plans.warehouse import sources_to_warehouse
 from martloom.sinks.backfill import Backfill, backfill_and_follow
 from martloom.sources.change_log import CHANGE_ID, unwrap_changes
 from martloom.sources.databases import range_predicates, range_starts_query
@@ -93,6 +100,39 @@ def test_the_replica_takes_changes_late_twice_and_out_of_order(spark, tmp_path):
     ]
 
 
+def test_the_warehouse_orders_changes_like_the_replica_however_they_arrive(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in")
+    for delivery in [
+        [change(20, "u", 1, "refunded"), change(5, "u", 2, "shipped"), change(9, "r", 2), change(2, "r", 3)],
+        [change(15, "u", 1, "completed"), change(30, "r", 1), change(1, "u", 3, "completed"), change(4, "r", 4)],
+    ]:
+        add_file(tmp_path / "in", "cdc_envelopes", delivery)
+        sources_to_warehouse(spark, data_dir, output_dir=str(tmp_path))
+    expected = [("1", "refunded"), ("2", "shipped"), ("3", "completed"), ("4", "pending")]
+    assert rows(spark.table("stg_ecom_orders"), "order_id", "status") == expected
+    assert rows(cdc_orders_replica(spark, data_dir), "order_id", "status") == expected
+
+
+def test_the_logged_snapshot_and_its_changes_land_whole_and_once(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        report = source_database_backfill(spark, sample_dir, output_dir=str(tmp_path))
+    log = stated("change_images", sample_dir).to_pylist()
+    expected = []
+    for topic, raw_table in CHANGE_TOPICS.items():
+        own = sorted((row["op"] != "r", row["log_position"], row) for row in log if row["kafka_topic"] == topic)
+        exists = {str(json.loads(row["image"]).get(PRIMARY_KEYS[raw_table])): not row["deleted"] for *_, row in own}
+        changes = [position for is_change, position, _ in own if is_change]
+        live_rows = sum(exists.values()) - exists.get("None", 0)
+        expected.append((raw_table, len(own) - len(changes), len(changes), live_rows, max(changes, default=None)))
+    assert rows(report) == sorted(expected)
+
+    landed = rows(Backfill(spark, f"{tmp_path}/backfill").zone.rows(), "kafka_topic", "kafka_offset", "record_value")
+    assert {(topic, position): json.loads(value) for topic, position, value in landed} == {
+        (row["kafka_topic"], row["log_position"]): json.loads(row["image"]) | {"__deleted": json.dumps(row["deleted"])}
+        for row in log
+    }
+
+
 def test_a_backfill_hands_over_to_the_log_and_a_resync_repairs_what_the_log_lost(spark, tmp_path):
     def run(position: int, source_rows: list[tuple], changes: list[dict]) -> list[tuple]:
         tables = {ORDERS: spark.createDataFrame(source_rows, "order_id bigint, status string")}
@@ -101,8 +141,9 @@ def test_a_backfill_hands_over_to_the_log_and_a_resync_repairs_what_the_log_lost
         return rows(report, "snapshot_rows", "change_rows", "stored_rows")
 
     def staged() -> list[tuple]:
-        raw = Backfill(spark, str(tmp_path)).zone.table("raw_ecom_orders")
-        return rows(staging.orders(raw, drop_deleted=True), "order_id", "status")
+        backfill = Backfill(spark, str(tmp_path))
+        models = Models(backfill.zone.table, drop_deleted=True, change_order=backfill.change_order())
+        return rows(models.orders(), "order_id", "status")
 
     source, log = [(1, "shipped"), (2, "pending")], [change(10, "c", 1), change(30, "u", 2, "completed")]
     assert run(20, source, log) == [(2, 1, 3)]

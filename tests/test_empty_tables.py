@@ -10,11 +10,13 @@ FIXED_ROWS = {
     "dashboard_headline": 1,
     "data_test_suite": 10,
     "raw_landing_resume": 11,
+    "source_database_backfill": 8,
     "source_freshness": 7,
     "sources_to_warehouse": 11,
     "stream_typed_tables": 7,
     "value_tier_report": 5,
     "warehouse_build": 11,
+    "warehouse_refresh": 44,
 }
 SELF_CONTAINED_JOBS = sorted(name for name, job in jobs().items() if not required_options(job))
 

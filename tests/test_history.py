@@ -4,8 +4,8 @@ import pytest
 
 from martloom.models.history import Snapshot
 from martloom.operators.versions import versions_at
-from martloom.plans import history
-from tests.support import add_file, at, data_files, raw_rows, rows, write_tables
+from martloom.plans import history, quality
+from tests.support import add_file, at, data_files, final_plan, raw_rows, rows, write_tables
 
 RUNS = [at("2024-02-01"), at("2024-03-01"), at("2024-04-01")]
 VERSION = ("customer_id", "version_no", "segment", "valid_from", "valid_to")
@@ -27,7 +27,7 @@ def test_only_a_later_update_time_opens_a_version(spark, tmp_path):
     history.snap_crm_customers(spark, data_dir, output_dir=str(tmp_path), run_times=RUNS[:1])
 
     february = changed("2024-02-20", ("a", "2024-02-10", "y"), ("b", "2024-01-10", "y"), ("c", "2024-02-10", "y"))
-    committed_late = changed("2024-01-19 23:00", ("d", "2024-01-19", "x"))
+    committed_late = changed("2023-12-15", ("d", "2024-01-19", "x"))
     add_file(tmp_path / "in", "raw_crm_customers", february + committed_late)
     snapshot = history.snap_crm_customers(spark, data_dir, output_dir=str(tmp_path), run_times=RUNS)
     assert rows(snapshot, *VERSION) == [
@@ -63,6 +63,39 @@ def test_a_deleted_customer_is_closed_and_can_return(spark, tmp_path, no_overlap
     ]
 
 
+def test_late_rows_reach_the_snapshot_unless_a_later_load_overrules_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", raw_crm_customers=changed("2024-01-20", ("a", "2024-01-10", "x")))
+    history.snapshot_hard_deletes(spark, data_dir, output_dir=str(tmp_path), run_times=RUNS[:1])
+    add_file(tmp_path / "in", "raw_crm_customers", changed("2023-12-01", ("a", "2024-01-15", "gone"), ("b", None, "y")))
+    snapshot = history.snapshot_hard_deletes(spark, data_dir, output_dir=str(tmp_path), run_times=RUNS[:2])
+    assert rows(snapshot, *VERSION) == [("a", 1, "x", at("2024-01-10"), None), ("b", 1, "y", None, None)]
+
+
+def test_a_key_that_is_absent_from_a_full_state_is_closed(spark, tmp_path):
+    state = spark.range(2).selectExpr("string(id) AS key", "TIMESTAMP_NTZ '2024-01-01' AS updated_at")
+    snapshot = Snapshot(spark, str(tmp_path), "key", close_deleted=True)
+    snapshot.merge(state, RUNS[0])
+    for run_time in RUNS[1:]:
+        snapshot.merge(state.where("key = '0'"), run_time)
+    assert rows(snapshot.read(), "key", "valid_to", "closed_by") == [("0", None, None), ("1", RUNS[1], "delete")]
+
+
+def test_only_the_last_versions_of_the_incoming_keys_are_shuffled(spark, tmp_path):
+    state = spark.range(100).selectExpr("string(id) AS key", "TIMESTAMP_NTZ '2024-01-01' AS updated_at")
+    snapshot = Snapshot(spark, str(tmp_path), "key")
+    snapshot.merge(state)
+    plan = final_plan(snapshot.changes(state.where("key = '7'"), RUNS[0], is_complete=False))
+    above_the_scan, scan = plan.split("FileScan")
+    assert "BroadcastHashJoin" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+    assert "NOT succeeded" in scan
+
+
+def test_without_dates_jobs_run_as_of_now(spark, tmp_path, real_clock):
+    data_dir = write_tables(tmp_path, raw_crm_customers=changed("2025-06-15", ("a", "2025-06-10", "x")))
+    assert rows(history.customers_as_of(spark, data_dir), "customer_id", "valid_from") == [("a", at("2025-06-10"))]
+    assert set(rows(quality.source_freshness(spark, data_dir), "status")) == {("error",)}
+
+
 def test_a_snapshot_refuses_a_key_twice_and_stays_as_it_was(spark, tmp_path):
     state = spark.sql("SELECT 'a' AS key, TIMESTAMP_NTZ '2024-01-01' AS updated_at")
     Snapshot(spark, str(tmp_path), "key").merge(state)

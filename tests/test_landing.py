@@ -6,11 +6,11 @@ from datetime import timedelta
 import pytest
 
 from martloom.functions.times import utc_now
-from martloom.plans import landing
+from martloom.plans import landing, streams
 from martloom.plans.staging import stg_ecom_orders, stg_fb_ads
 from martloom.quality.offsets import offset_gaps
 from martloom.sinks.raw_zone import RAW_TABLES, RawZone
-from martloom.sources.tables import stream_table
+from martloom.sources.tables import InputTable, stream_table
 from martloom.streaming.landing import Landing
 from tests.support import (
     add_file,
@@ -69,12 +69,50 @@ def test_no_batch_exceeds_the_limit_and_a_restart_carries_on(spark, tmp_path):
     landed = []
     for _ in range(4):
         sink = Landing(spark, str(tmp_path))
-        sink.run(stream_table(spark, data_dir, "topic_messages", 3, sink.folder), max_batches=1)
+        sink.catch_up(InputTable(spark, data_dir, "topic_messages"), 3, max_batches=1)
         landed.append(sink.landed.total())
-    assert sorted(landed) == [0, 1, 3, 3]
+    assert landed == [3, 3, 1, 0]
     assert rows(sink.read(), "kafka_offset") == [(offset,) for offset in range(7)]
 
 
+def test_the_limit_can_change_after_a_stop_midway_and_the_input_is_not_copied(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "in", topic_messages=[message(ORDERS, offset, {}) for offset in range(150)])
+    add_file(tmp_path / "in", "topic_messages", [message(ORDERS, offset, {}) for offset in range(150, 250)])
+    sink, batches = Landing(spark, str(tmp_path / "out")), []
+    monkeypatch.setattr(sink, "merge", lambda batch, label: batches.append(rows(batch, "kafka_offset")))
+    for batch_rows, max_batches in [(100, 1), (70, 1), (None, None)]:
+        sink.catch_up(InputTable(spark, data_dir, "topic_messages"), batch_rows, max_batches)
+    assert batches == [[(offset,) for offset in range(*span)] for span in [(0, 100), (100, 170), (170, 250)]]
+    assert data_files(tmp_path / "out") == {}
+
+
+@pytest.mark.parametrize(
+    "job, first_limit, second_limit",
+    [
+        (landing.raw_landing_stream, 2, 2),
+        (streams.stream_latest_state, 2, 2),
+        (landing.raw_landing_stream, None, 3),
+        (landing.raw_landing_resume, None, None),
+    ],
+)
+def test_a_stream_restarts_whatever_the_file_sizes_and_limits(spark, tmp_path, job, first_limit, second_limit):
+    messages = [message(ORDERS, offset, {}, key=str(offset)) for offset in range(7)]
+    data_dir = write_tables(tmp_path / "in", topic_messages=messages[:2])
+    job(spark, data_dir, output_dir=str(tmp_path), batch_rows=first_limit)
+    add_file(tmp_path / "in", "topic_messages", messages[2:])
+    result = job(spark, data_dir, output_dir=str(tmp_path), batch_rows=second_limit)
+    if job is landing.raw_landing_resume:
+        assert (ORDERS, 2, 2, 5, 7) in rows(result)
+    else:
+        assert rows(result, "kafka_offset") == [(offset,) for offset in range(7)]
+
+
+def test_a_sink_that_has_caught_up_has_no_backlog(spark, tmp_path):
+    messages = [message(ORDERS, 1, {}), message(ORDERS, 2, None), message(ORDERS, 3, "{")]
+    data_dir = write_tables(tmp_path, topic_messages=messages, raw_ecom_orders=raw_rows(ORDERS, {}, first_offset=1))
+    assert rows(landing.landing_backlog(spark, data_dir)) == [(ORDERS, 0, 1, 0, None)]
+
+
 def test_a_running_sink_picks_up_new_files(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", topic_messages=[message(ORDERS, 1, {})])
     sink = Landing(spark, str(tmp_path))

@@ -11,9 +11,11 @@ from martloom.learning import ad_conversions, buyer_outlook, media_mix
 from martloom.learning.segments import MEASURES
 from martloom.models.graph import Models
 from martloom.plans import learning
-from martloom.plans.defaults import FORECAST_CUTOFF
+from tests.sample_calendar import SAMPLE_CALENDAR
 from tests.support import assert_same_rows, records, stated
 
+FORECAST_CUTOFF = SAMPLE_CALENDAR.report_day - timedelta(buyer_outlook.HORIZON_DAYS)
+
 
 @pytest.fixture(scope="module")
 def large_dir(data_root) -> str:
@@ -111,6 +113,25 @@ def test_the_media_mix_model_recovers_planted_effects(spark):
     assert search["marginal_return"] == pytest.approx((with_more - caused).sum() / (0.001 * search["spend"]), rel=0.05)
     assert 0 <= social["attributed_revenue"] < 0.1 * caused.sum()
     assert search["holdout_error"] < 0.2 * search["baseline_holdout_error"]
+    assert (search["status"], social["status"]) == ("estimated", "no_evidence")
+
+
+def test_days_without_ads_reveal_the_baseline_and_a_short_series_says_so(spark):
+    def search_effect(day_count: int) -> dict:
+        has_ads = [number // 10 % 2 == 0 for number in range(day_count)]
+        days = [
+            (date(2024, 1, 1) + timedelta(number), 100.0 if on else None, None, None, 1000.0 + 500 * on)
+            for number, on in enumerate(has_ads)
+        ]
+        columns = "day date, google_ads double, facebook_ads double, unpaid_sessions double, revenue double"
+        effects = media_mix.platform_effects(spark.createDataFrame(days, columns), draws=20)
+        return records(effects.where("platform = 'google_ads'"))[0]
+
+    long, short = search_effect(190), search_effect(30)
+    assert (long["days"], long["status"]) == (190, "estimated")
+    assert long["attributed_revenue"] == pytest.approx(50_000, rel=0.01)
+    assert (short["days"], short["status"]) == (30, "too_few_days")
+    assert (short["spend"], short["attributed_revenue"]) == (2000, None)
 
 
 def test_the_media_mix_model_reports_both_platforms_of_the_sample(spark, sample_dir):

@@ -1,13 +1,13 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
-from datetime import date
-
 import pytest
 
 from martloom.cli import jobs
+from martloom.feeds import MESSAGE_SCHEMA
+from martloom.models.consumption import load_checksums, not_consumed
 from martloom.models.graph import Models
-from martloom.models.staging import loaded_since
-from martloom.sources import tables
+from martloom.sinks.message_log import MessageLog
+from martloom.sources.tables import read_table
 from tests.support import final_plan, raw_rows, write_tables
 
 
@@ -36,24 +36,35 @@ def test_each_payload_is_parsed_once_and_shuffles_are_few(plan_of, name, parses,
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["source_freshness", "landing_offset_audit", "landing_backlog"])
+@pytest.mark.parametrize("name", ["source_freshness", "landing_offset_audit"])
 def test_bookkeeping_jobs_read_no_payloads(plan_of, name):
     assert "_value" not in plan_of(name)
 
 
-def test_an_incremental_run_skips_old_rows_in_the_scan(spark, tiny_dir):
-    recent = loaded_since(Models.over(spark, tiny_dir).ad_reports(), date(2024, 12, 1))
-    assert final_plan(recent).count("GreaterThanOrEqual(loaded_at,2024-11-30") == 2
+def test_an_incremental_run_skips_consumed_days_in_the_scan(spark, tiny_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    models = Models.over(spark, tiny_dir)
+    present = load_checksums(models.raw_ads)
+    late_day = sorted(present)[-2]
+    recent = models.ad_reports().where(not_consumed(present, present | {late_day: "fewer rows"}))
+    assert final_plan(recent).count(f"GreaterThanOrEqual(loaded_at,{late_day}") == 2
+
+
+def test_small_and_large_inputs_get_the_same_plan(spark, data_root):
+    def operators(scale: str) -> list[str]:
+        plan = jobs()["stg_ecom_orders"](spark, f"{data_root}/{scale}")._jdf.queryExecution().executedPlan()
+        return [line.lstrip("+-: ").split()[0] for line in plan.toString().splitlines()]
 
+    assert operators("sf0.001") == operators("sf0.1")
 
-def test_only_a_small_table_is_shuffled_for_parsing(spark, data_root, monkeypatch):
-    def is_shuffled() -> bool:
-        pages = tables.read_for_parsing(spark, f"{data_root}/sf0.1", "api_pages")
-        return "Exchange" in final_plan(pages.select("feed"))
 
-    assert is_shuffled() or spark.sparkContext.defaultParallelism == 1
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 1000)
-    assert not is_shuffled()
+def test_landing_shuffles_each_payload_once(spark, tiny_dir, tmp_path):
+    log = MessageLog(spark, str(tmp_path), MESSAGE_SCHEMA, "target", ["all"])
+    messages = read_table(spark, tiny_dir, "topic_messages").selectExpr("'all' AS target", "*")
+    for _ in range(2):
+        with log.unseen(messages) as new_messages:
+            assert new_messages._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+            log.append(new_messages)
 
 
 @pytest.mark.parametrize("shared_email", ["guest@shop.example", None])

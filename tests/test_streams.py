@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from martloom.plans import streams
 from martloom.sinks.message_log import MessageLog
 from martloom.sinks.tables import KeyedTable, Table
-from martloom.sources.tables import stream_table
+from martloom.sources.tables import InputTable
 from martloom.streaming import watermarked
 from tests.support import add_file, assert_same_rows, at, message, raw_rows, rows, stated, stored_rows
 
@@ -30,9 +30,9 @@ INPUTS = {
 def deliver(spark, tmp_path):
     """A function that adds rows to a stream's input and restarts the job."""
 
-    def run(name: str, new_rows: list[dict]):
+    def run(name: str, new_rows: list[dict], **options):
         add_file(tmp_path, INPUTS[name], new_rows)
-        return getattr(streams, name)(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+        return getattr(streams, name)(spark, str(tmp_path), output_dir=str(tmp_path / "out"), **options)
 
     return run
 
@@ -99,6 +99,15 @@ def test_a_refund_takes_back_the_revenue_of_its_day(deliver):
     assert rows(deliver(name, raw_rows(table, order | {"status": "refunded"}, first_offset=1))) == []
 
 
+def test_an_interrupted_batch_is_repeated_as_it_was_under_another_limit(deliver, monkeypatch):
+    name, completed = "stream_daily_revenue", {"order_date": "2024-01-01", "status": "completed"}
+    orders = [completed | {"order_id": n, "total_amount": 10**n} for n in range(3)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        crash_after_one_write(patch)
+        deliver(name, raw_rows("raw_ecom_orders", *orders), batch_rows=1)
+    assert rows(deliver(name, []), "order_count", "revenue") == [(3, 111)]
+
+
 @pytest.mark.parametrize(
     "form, mode, name",
     [
@@ -107,7 +116,10 @@ def test_a_refund_takes_back_the_revenue_of_its_day(deliver):
     ],
 )
 def test_watermarked_forms_agree_while_nothing_is_later_than_promised(spark, tiny_dir, tmp_path, form, mode, name):
-    stream = form(stream_table(spark, tiny_dir, "topic_messages", 500, str(tmp_path)), timedelta(days=40))
+    messages = stored_rows(tiny_dir, "topic_messages")
+    for start in range(0, len(messages), 500):
+        add_file(tmp_path, "topic_messages", messages[start : start + 500])
+    stream = form(InputTable(spark, str(tmp_path), "topic_messages").stream(about_rows=1), timedelta(days=40))
     writer = stream.writeStream.format("memory").queryName(name).outputMode(mode).trigger(availableNow=True)
     writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert_same_rows(spark.table(name), stated(name, tiny_dir))

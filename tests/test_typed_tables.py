@@ -4,10 +4,11 @@ import pytest
 
 from martloom.cli import jobs
 from martloom.plans.customers import campaign_engagement
-from martloom.plans.landing import raw_landing_stream
-from martloom.plans.staging import stg_ecom_orders, stream_typed_tables
+from martloom.plans.landing import raw_landing_stream, raw_table_compaction
+from martloom.plans.staging import stg_ecom_orders, stg_fb_ads, stream_typed_tables
+from martloom.plans.streams import stream_daily_revenue
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_same_rows, data_files, final_plan, stated, write_tables
+from tests.support import add_file, assert_same_rows, data_files, final_plan, raw_rows, rows, stated, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,16 @@ def test_a_landed_raw_zone_can_be_typed(spark, tiny_dir, tmp_path):
     orders = stg_ecom_orders(spark, f"{tmp_path}/typed").toArrow()
     assert orders.num_rows > 0
     assert_same_rows(orders, stg_ecom_orders(spark, f"{tmp_path}/landing/raw"))
+
+
+def test_streams_over_compacted_tables_outlast_the_next_compaction(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in"), str(tmp_path)
+    for offset in range(2):
+        order = {"order_id": offset, "order_date": "2024-01-01", "status": "completed"}
+        add_file(tmp_path / "in", "raw_ecom_orders", raw_rows("raw_ecom_orders", order, first_offset=offset))
+        add_file(tmp_path / "in", "raw_fb_ads", raw_rows("raw_fb_ads", {"clicks": offset}, first_offset=offset) * 2)
+        raw_table_compaction(spark, data_dir, output_dir=output)
+        stream_typed_tables(spark, f"{output}/compacted", output_dir=output)
+        revenue = stream_daily_revenue(spark, f"{output}/typed", output_dir=output)
+    assert rows(stg_fb_ads(spark, f"{output}/typed"), "clicks") == [(0,), (1,)]
+    assert rows(revenue, "order_count") == [(2,)]

@@ -8,11 +8,14 @@ import pytest
 
 from martloom.cli import build_parser, main
 from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, MODELLED_CHANGE_TABLES
-from martloom.plans import sql, warehouse
-from martloom.plans.defaults import BACKLOG_LOAD_TIME, REPORT_DAY
-from martloom.sinks.raw_zone import RawZone
-from tests.support import assert_same_rows, at, database, raw_rows, rows, stated, stored_rows, write_tables
-
+from martloom.models.graph import STAGING_VIEWS
+from martloom.plans import extraction, sql, warehouse
+from martloom.sinks.raw_zone import RAW_TABLES, RawZone
+from martloom.sinks.topics import Topic
+from tests.sample_calendar import SAMPLE_CALENDAR
+from tests.support import assert_same_rows, at, database, message, raw_rows, rows, stated, stored_rows, write_tables
+
+REPORT_DAY, BACKLOG_LOAD_TIME = SAMPLE_CALENDAR.report_day, SAMPLE_CALENDAR.landing_time
 MARTS = ("dim_customer_360", "fct_ad_performance_daily", "fct_campaign_roi", "fct_marketing_attribution")
 
 
@@ -26,6 +29,67 @@ def test_a_second_build_changes_nothing_and_the_marts_answer_sql(spark, tiny_dir
     query = "SELECT DISTINCT platform FROM fct_campaign_roi"
     main(["warehouse_query", tiny_dir, "--output-dir", folder, "--sql", query, "--save", str(tmp_path / "answer")])
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("facebook_ads",), ("google_ads",)]
+    assert sum(not spark.table(name).isEmpty() for name in RAW_TABLES) == 7
+
+
+def test_a_view_that_loses_rows_shows_in_the_report(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, raw_ga_sessions=raw_rows("raw_ga_sessions", {"sessions": 1}, {"sessions": 2}))
+    monkeypatch.setitem(STAGING_VIEWS, "stg_ga_sessions", lambda models: models.traffic_reports().where("sessions > 1"))
+    assert ("stg_ga_sessions", "view", 1, 0) in rows(warehouse.warehouse_build(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    "job", [extraction.avro_publish_metrics, warehouse.api_to_campaign_roi, warehouse.sources_to_warehouse]
+)
+def test_a_failed_feed_reaches_the_caller_after_the_others_finish(spark, tiny_dir, tmp_path, monkeypatch, job):
+    publish, published = Topic.publish, {}
+
+    def publish_all_but_one(topic, messages):
+        if topic.name == "marketing.google_ads":
+            raise OSError("The topic cannot be written.")
+        return published.setdefault(topic.name, publish(topic, messages))
+
+    monkeypatch.setattr(Topic, "publish", publish_all_but_one)
+    with pytest.raises(ExceptionGroup, match="google_ads"):
+        job(spark, tiny_dir, output_dir=str(tmp_path))
+    assert published["marketing.fb_ads"] > 0
+    assert not (tmp_path / "fct_ad_performance_daily").exists()
+
+
+def test_a_refresh_lands_the_backlog_closes_deleted_customers_and_can_be_repeated(spark, tmp_path):
+    people = [{"customer_id": name, "email": name} for name in ("stays", "leaves")]
+    order = {"order_id": 1, "customer_email": "stays", "status": "completed", "order_date": "2025-01-10"}
+    backlog = [
+        message("raw_crm_customers", 1, people[1]),
+        message("raw_crm_customers", 2, people[1] | {"__deleted": "true"}),
+        message("raw_crm_contacts", 0, {}),
+        message("raw_crm_contacts", 1, "{"),
+        message("raw_ecom_orders", 0, order | {"total_amount": 70}),
+        message("raw_fb_ads", 1, {"date": "2024-12-01", "spend": 100}),
+        message("raw_fb_ads", 2, {"date": "2024-12-02", "spend": 20}),
+    ]
+    data_dir = write_tables(
+        tmp_path / "in",
+        raw_crm_customers=raw_rows("raw_crm_customers", *people),
+        raw_fb_ads=raw_rows("raw_fb_ads", {"date": "2024-12-01", "spend": 5, "campaign_name": "Winter"}),
+        topic_messages=backlog,
+    )
+    first, again = (rows(warehouse.warehouse_refresh(spark, data_dir, output_dir=str(tmp_path))) for _ in range(2))
+    assert first == again and len(first) == 44
+    assert set(first) >= {
+        (1, "raw_crm_contacts", 0, 0, None, None, None),
+        (2, "raw_crm_contacts", 1, 0, None, None, None),
+        (2, "raw_crm_customers", 3, 0, None, None, None),
+        (1, "dim_customer_360", 2, 0, 0, 0, None),
+        (2, "dim_customer_360", 2, 0, 70, 1, None),
+        (1, "fct_campaign_roi", 1, 0, 5, None, None),
+        (2, "fct_campaign_roi", 2, 1, 25, None, None),
+        (1, "snap_crm_customers", 2, 0, None, None, 2),
+        (2, "snap_crm_customers", 2, 0, None, None, 1),
+    }
+    query = "SELECT max(valid_to), (SELECT count(*) FROM raw_crm_contacts) FROM snap_crm_customers"
+    answer = warehouse.warehouse_query(spark, data_dir, output_dir=str(tmp_path), sql=query)
+    assert rows(answer) == [(BACKLOG_LOAD_TIME, 1)]
 
 
 def test_both_kinds_of_source_reach_every_mart_once(spark, sample_dir, tmp_path):
