@@ -124,4 +124,5 @@ def _report(relations: dict[str, DataFrame], figures: dict[str, list[Column]]) -
     measured = stack(measured, "relation")
     row_count, *others = (F.max(name).alias(name) for name in measured.columns[1:])
     failed_tests = F.count_if(F.col("status") != "pass").alias("failed_tests")
-    return union_all([measured, run_data_tests(relations)]).groupBy("relation").agg(row_count, failed_tests, *others)
+    test_results = run_data_tests(relations).withColumnRenamed("model", "relation")
+    return union_all([measured, test_results]).groupBy("relation").agg(row_count, failed_tests, *others)
