@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _argument_settings(option: inspect.Parameter) -> dict:
     required = option.default is option.empty
     settings = {"required": required, "default": argparse.SUPPRESS}
-    kind = get_args(option.annotation)[0] if option.default is None else option.annotation
+    kind = get_args(option.annotation)[0] if get_origin(option.annotation) is UnionType else option.annotation
     if kind is bool:
         return settings | {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Sequence:
