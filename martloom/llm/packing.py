@@ -8,7 +8,7 @@ shards are then pooled and packed once more.
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +19,15 @@ from tokenizers import Tokenizer
 from martloom.llm.arrays import offsets_of
 from martloom.llm.bin_completion import complete_bins
 from martloom.llm.scratch import store
-from martloom.llm.texts import in_portions, spare_name, text_bytes
+from martloom.llm.texts import portions, spare_name
+from martloom.llm.token_ids import ID_BYTES, WordEncoder, encode_texts, works_by_word
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 16_384
 STEPS_PER_PIECE = 100
 _LOOSE_SEQUENCES, _POOLED_SHARDS = 64, 64
 _PIECE_ORDER = ("doc_id", "piece")
-_ID_BYTES = 4
-_REMEMBERED_WORDS = 600_000
-_TRAILING_MARKS = b".,;:!?"
-_PROBE = "It's 10:45, Zoë.\n\nWell...  (maybe) not!".encode()
+_PORTION_BYTES = 2**23
 
 
 def cut_into_pieces(
@@ -41,7 +39,7 @@ def cut_into_pieces(
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece that holds ``end_id``. Each row is
     cut by itself, so a repeated row gives its pieces again. The tokenizer file is read by the application only.
 
-    ``by_word`` encodes each distinct word of a task once, which is several times faster. It is for tokenizers that
+    ``by_word`` encodes each distinct word of a portion once, which is many times faster. It is for tokenizers that
     drop white space and never join a word with the punctuation after it; others are refused.
     """
     if capacity < 1:
@@ -49,14 +47,14 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and _WordEncoder(tokenizer).encode([_PROBE]) != _TextEncoder(tokenizer).encode([_PROBE]):
+    if by_word and not works_by_word(tokenizer):
         raise ValueError("This tokenizer cannot be applied word by word.")
-    ending, step = struct.pack("<I", end_id), capacity * _ID_BYTES
+    ending, step = struct.pack("<I", end_id), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(tokenizer)
-        for rows, texts in in_portions(batches):
-            encoded = [ids + ending for ids in encoder.encode(texts)]
+        encode = WordEncoder(tokenizer) if by_word else partial(encode_texts, tokenizer)
+        for rows in portions(batches, _PORTION_BYTES):
+            encoded = [ids.as_py() + ending for ids in encode(rows["text"])]
             cuts = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), step)]
             yield pa.record_batch(
                 {
@@ -66,9 +64,9 @@ def cut_into_pieces(
                 }
             )
 
-    texts = documents.select("doc_id", text_bytes())
+    texts = documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     pieces = texts.mapInArrow(cut, f"doc_id {dict(texts.dtypes)['doc_id']}, piece int, token_ids binary")
-    start, length = F.col("piece").cast("long") * capacity, (F.length("token_ids") / _ID_BYTES).cast("long")
+    start, length = F.col("piece").cast("long") * capacity, (F.length("token_ids") / ID_BYTES).cast("long")
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "token_ids")
 
 
@@ -141,38 +139,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return listed.select(
         "sequence_id", ids, F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
     )
-
-
-class _TextEncoder:
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-
-class _WordEncoder:
-    def __init__(self, tokenizer: Tokenizer):
-        self._plain = _TextEncoder(tokenizer)
-        self._ids: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._ids) > _REMEMBERED_WORDS:
-            self._ids.clear()
-        words = [text.split() for text in texts]
-        new_words = {word: self._parts(word) for word in set(chain(*words)).difference(self._ids)}
-        new_parts = list(set(chain(*new_words.values())).difference(self._ids))
-        self._ids.update(zip(new_parts, self._plain.encode(new_parts)))
-        self._ids.update({word: self._joined(parts) for word, parts in new_words.items()})
-        return [self._joined(own) for own in words]
-
-    def _joined(self, parts: list[bytes]) -> bytes:
-        return b"".join(map(self._ids.__getitem__, parts))
-
-    @staticmethod
-    def _parts(word: bytes) -> list[bytes]:
-        """A word and the punctuation after it are encoded apart, which leaves far fewer distinct ones."""
-        stem = word.rstrip(_TRAILING_MARKS)
-        return [stem, word[len(stem) :]] if stem != word and stem[-1:].isalpha() else [word]

@@ -31,13 +31,18 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a non-null ``text`` column into portions of about ``limit`` bytes, or of one longer text."""
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW, limit):
+            yield batch[rows]
+
+
 def in_portions(
     batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches with a binary ``text`` column into portions, each given as its rows and its texts."""
-    for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW, limit):
-            yield batch[rows], batch["text"][rows].to_pylist()
+    """Each portion of batches with a binary ``text`` column, as its rows and its texts."""
+    return ((rows, rows["text"].to_pylist()) for rows in portions(batches, limit))
 
 
 def per_text(compute: Callable[[list[bytes]], pa.Array], result_type: str, limit: int = PORTION_BYTES) -> Column:
