@@ -24,10 +24,11 @@ from martloom.llm.texts import in_portions, per_text, spare_name, text_bytes
 UNDETERMINED = "und"
 ORDER = 4
 MAX_GRAMS = 1_000_000
+MAX_LANGUAGES = 4_000
 _VERDICT_FIELDS = {"lang_pred": "string", "score": "double", "code_bits": "double"}
 _LENGTH_SHIFT = 56
 # Each distinct gram of a portion is looked up once, which pays more the larger the portion is.
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -172,11 +173,12 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Cut each language at a power of two. A gram is never more frequent than its endings, so these stay with it."""
     magnitudes = counts.groupBy("lang", F.floor(F.log2("n")).alias("magnitude")).count()
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
+    if (languages := counts.select("lang").distinct().count()) > MAX_LANGUAGES:
+        raise ValueError(f"{languages} distinct labels cannot all be languages.")
+    share = max_grams // max(languages, 1)
     from_the_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
     fitting = magnitudes.withColumn("grams", from_the_top).where(F.col("grams") <= share)
     cuts = fitting.groupBy("lang").agg(F.min("magnitude").alias("least"))
     is_single_byte = F.shiftright("gram", _LENGTH_SHIFT) == 1
-    # One row per language.
     cut = counts.join(F.broadcast(cuts), "lang", "left")
     return cut.where(is_single_byte | (F.floor(F.log2("n")) >= F.col("least"))).drop("least")

@@ -87,7 +87,7 @@ def pack_pieces(
     count, valid = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if valid < count:
         raise ValueError(f"{count - valid} pieces do not have a length from 1 to {capacity}.")
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(-(-count // shard_pieces), 1)))
+    shard = F.pmod(F.xxhash64(row), F.lit(max(-(-count // shard_pieces), 1)))
     # To begin with, every piece has a sequence to itself.
     places = numbered.select(
         F.col(row).alias("row"),
