@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. Its result
 is written to the shared folder and read back, so a failure never repeats an earlier stage.
 
+The first stage drops null and empty texts, and the second leaves one of any repeated rows. Run alone, the others
+keep them: an empty text leaks nothing, has nothing to redact and is packed as its end token. Extra columns pass
+through all stages but the last, and no documents give no rows.
+
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
