@@ -14,7 +14,7 @@ from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import union_all
 from martloom.run_calendar import Calendar
 from martloom.sinks.backfill import Backfill
-from martloom.sinks.publishing import PublishingRun, publish_json
+from martloom.sinks.publishing import publish_json
 from martloom.sinks.raw_zone import RAW_TABLES, RawZone
 from martloom.sinks.tables import Table, no_rows, rebuild, time_label
 from martloom.sources.api_feeds import AD_FEEDS
@@ -108,7 +108,10 @@ def sources_to_warehouse(
     folder = output_folder(spark, output_dir)
     intake = Backfill(spark, f"{folder}/backfill")
     intake.follow_changes(read_table(spark, data_dir, "cdc_envelopes"))
-    _land_all(publish_json(read_pages(spark, data_dir), f"{folder}/topics", days_back=days_back), intake.zone)
+    run = publish_json(read_pages(spark, data_dir), f"{folder}/topics", days_back=days_back)
+    intake.zone.land(union_all(publication.topic.read() for publication in run.published))
+    # The ad fact never revisits a stored day, so a missing feed would stay missing from it.
+    run.raise_errors()
     warehouse = Warehouse(spark, folder, Models(intake.zone.table, change_order=intake.change_order()))
     return build_report(warehouse.build(as_of or Calendar.current().sources_day))
 
@@ -141,20 +144,17 @@ def api_to_campaign_roi(
     """Publish the ad APIs' responses, land the messages, and rebuild the daily ad fact and campaign ROI.
 
     The result has the columns of ``fct_campaign_roi`` but covers only what this job has landed in its output
-    folder. If a feed fails, the other is landed and the job fails without touching the facts.
+    folder. If a feed fails, the other still reaches the tables, and then the job fails.
     """
     folder = output_folder(spark, output_dir)
+    run = publish_json(read_pages(spark, data_dir), f"{folder}/topics", AD_FEEDS, days_back)
     zone = RawZone(spark, f"{folder}/ad_landing")
-    _land_all(publish_json(read_pages(spark, data_dir), f"{folder}/topics", AD_FEEDS, days_back), zone)
+    zone.land(union_all(publication.topic.read() for publication in run.published))
     daily = AppendedAdFact(spark, f"{folder}/fct_ad_performance_daily")
     daily.rebuild(Models(zone.table).ad_reports())
-    return rebuild(ads.campaign_roi(daily.read()), f"{folder}/fct_campaign_roi")
-
-
-def _land_all(run: PublishingRun, zone: RawZone) -> None:
-    """Land what was published, and fail if a feed was not, since its days would be missing from the facts for good."""
-    zone.land(union_all(publication.topic.read() for publication in run.published))
+    roi = rebuild(ads.campaign_roi(daily.read()), f"{folder}/fct_campaign_roi")
     run.raise_errors()
+    return roi
 
 
 def _raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

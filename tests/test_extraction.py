@@ -7,6 +7,7 @@ import pytest
 
 from martloom.plans import extraction
 from martloom.plans.warehouse import api_to_campaign_roi
+from martloom.sinks.tables import Table
 from martloom.sinks.topics import Topic
 from tests.support import add_file, as_text, assert_same_rows, at, rows, stated, write_tables
 
@@ -140,8 +141,9 @@ def test_a_second_run_publishes_only_new_pulls(spark, pages_dir, tmp_path):
 def test_a_feed_that_cannot_be_written_stops_no_other(spark, pages_dir, tmp_path, caplog):
     (tmp_path / "topics").mkdir()
     (tmp_path / "topics" / "marketing.google_ads").write_text("A file is in the way of the topic's folder.")
-    with caplog.at_level(logging.INFO, "martloom"):
-        roi = api_to_campaign_roi(spark, pages_dir, output_dir=str(tmp_path))
+    with caplog.at_level(logging.INFO, "martloom"), pytest.raises(ExceptionGroup, match="google_ads"):
+        api_to_campaign_roi(spark, pages_dir, output_dir=str(tmp_path))
+    roi = Table(spark, f"{tmp_path}/fct_campaign_roi").read()
     assert rows(roi.selectExpr("campaign_name", "string(total_spend)", "total_clicks")) == [("Spring", "7.53", 12)]
     assert "The feed google_ads failed" in caplog.text
     assert "Published 3 records to marketing.fb_ads" in caplog.text

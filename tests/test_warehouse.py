@@ -38,9 +38,7 @@ def test_a_view_that_loses_rows_shows_in_the_report(spark, tmp_path, monkeypatch
     assert ("stg_ga_sessions", "view", 1, 0) in rows(warehouse.warehouse_build(spark, data_dir))
 
 
-@pytest.mark.parametrize(
-    "job", [extraction.avro_publish_metrics, warehouse.api_to_campaign_roi, warehouse.sources_to_warehouse]
-)
+@pytest.mark.parametrize("job", [extraction.avro_publish_metrics, warehouse.sources_to_warehouse])
 def test_a_failed_feed_reaches_the_caller_after_the_others_finish(spark, tiny_dir, tmp_path, monkeypatch, job):
     publish, published = Topic.publish, {}
 
