@@ -118,9 +118,9 @@ def separating_level(rated: DataFrame, labels: DataFrame) -> float:
 
 
 def quality_score(line: float, score_at_line: float = 0.5) -> Column:
-    """The chance that a row's ``strength`` beats a reference, which a text on the line beats with ``score_at_line``."""
-    reference = line - math.log(score_at_line / (1 - score_at_line))
-    return 1 / (1 + F.exp(reference - F.col("strength")))
+    """The chance that a row's ``strength`` beats a yardstick, which a text on the line beats with ``score_at_line``."""
+    yardstick = line - math.log(score_at_line / (1 - score_at_line))
+    return 1 / (1 + F.exp(yardstick - F.col("strength")))
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:

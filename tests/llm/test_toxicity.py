@@ -79,8 +79,8 @@ def test_nothing_is_flagged_without_labels(spark):
 def test_held_out_precision_and_recall_on_the_sample(spark, data_root):
     documents, labels = (read_corpus_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     chain = fit_chain(documents, labels.where("doc_id % 4 > 0"), ["toxic"])
-    judged = labels.where(f"doc_id % 4 = 0 AND {LABEL_SHOWS_IN_TEXT}")
-    held_out = documents.join(judged.selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
+    unseen = labels.where(f"doc_id % 4 = 0 AND {LABEL_SHOWS_IN_TEXT}")
+    held_out = documents.join(unseen.selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
     outcomes = rows(classify(held_out, chain), "truth", "toxic")
     caught = outcomes.count((True, True))
     assert caught >= 0.9 * (caught + outcomes.count((True, False)))
