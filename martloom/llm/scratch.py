@@ -5,14 +5,18 @@ from pyspark.sql import DataFrame
 from martloom.folders import ScratchTable
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame) -> ScratchTable:
-    """Write rows to the shared folder, and free the shuffle files behind them unless the session says otherwise.
+    """Write rows to the shared folder, under two settings that change no result and that the session can overrule.
 
-    Spark would keep those files until the application next collects its garbage, and they can hold the corpus.
+    The shuffle files behind the rows are freed at once. Spark would keep them until the application next collects
+    its garbage, and they can hold the corpus. And from here on, Arrow batches are 8 MiB: with long texts, Spark's own
+    limit lets every task hold several copies of 64 MiB outside the heap.
     """
     settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, None) or "8m")
     if settings.get(_RELEASE_SHUFFLES, None) is not None:
         return ScratchTable(rows)
     settings.set(_RELEASE_SHUFFLES, True)
