@@ -91,10 +91,30 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
     """Re-cut batches that are sorted by an integer column, so that no value of it spans two tables."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        last_start = int(runs(batch[column].to_numpy())[0][-1])
-        if last_start:
+        values = batch[column].to_numpy()
+        last_start = int(runs(values)[0][-1])
+        if last_start or (held and held[-1][column][0].as_py() != values[0]):
             yield pa.Table.from_batches([*held, batch[:last_start]])
             held = []
         held.append(batch[last_start:])
     if held:
         yield pa.Table.from_batches(held)
+
+
+def summed(tallies: Iterable[pa.Table], most_rows: int = 2**20) -> Iterator[pa.RecordBatch]:
+    """Add up tables of a key and a count, holding about ``most_rows`` at a time. A key can still come twice."""
+
+    def total(tables: list[pa.Table]) -> pa.Table:
+        key, count = tables[0].column_names
+        sums = pa.concat_tables(tables).group_by(key, use_threads=False).aggregate([(count, "sum")])
+        return sums.rename_columns([key, count])
+
+    held: list[pa.Table] = []
+    for tally in tallies:
+        held.append(tally)
+        if sum(map(len, held)) >= most_rows:
+            held = [total(held)]
+            if 2 * len(held[0]) >= most_rows:
+                yield from held.pop().to_batches()
+    if held:
+        yield from total(held).to_batches()

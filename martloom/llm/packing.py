@@ -39,7 +39,7 @@ def cut_into_pieces(
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece that holds ``end_id``. Each row is
     cut by itself, so a repeated row gives its pieces again. The tokenizer file is read by the application only.
 
-    ``by_word`` encodes each distinct word of a portion once, which is many times faster. It is for tokenizers that
+    ``by_word`` encodes each distinct word of a task once, which is many times faster. It is for tokenizers that
     drop white space and never join a word with the punctuation after it; others are refused.
     """
     if capacity < 1:

@@ -194,10 +194,15 @@ def _cut_out(spans: Column) -> dict[str, Column]:
     """The maximal removed runs and the remaining bytes, given spans whose starts and ends both ascend."""
     starts = F.filter(spans["start"], lambda start, i: (i == 0) | (start > F.get(spans, i - 1)["end"]))
     ends = F.filter(spans["end"], lambda end, i: F.coalesce(end < F.get(spans, i + 1)["start"], F.lit(True)))
-    kept_from, kept_to = F.array_prepend(ends, 0), F.array_append(starts, F.length(text_bytes()))
-    # Bytes pass through the string type unchanged, and only strings can be joined in one step.
-    pieces = F.zip_with(kept_from, kept_to, lambda low, high: text_bytes().substr(low + 1, high - low).cast("string"))
+
+    def remainder(text: Column) -> Column:
+        kept_from, kept_to = F.array_prepend(ends, 0), F.array_append(starts, F.length(text))
+        # Bytes pass through the string type unchanged, and only strings can be joined in one step.
+        pieces = F.zip_with(kept_from, kept_to, lambda low, high: text.substr(low + 1, high - low).cast("string"))
+        return F.array_join(pieces, "").cast("binary")
+
     return {
         "removed": F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"))),
-        "kept": F.array_join(pieces, "").cast("binary"),
+        # As a lambda's argument, the text is copied out of its row once and not for every piece.
+        "kept": F.transform(F.array(text_bytes()), remainder)[0],
     }
