@@ -24,6 +24,7 @@ from martloom.llm.neighbour_lists import (
     empty_lists,
     merge_proposals,
     score_to_beat,
+    store_lists,
     usable_vectors,
 )
 from martloom.llm.scratch import store
@@ -44,10 +45,11 @@ _SCORES_AT_ONCE = 2**19
 class NeighbourGraph(NamedTuple):
     # One row per distinct vector: ``node``, ``vector`` and the ``links`` that a search follows.
     nodes: DataFrame
-    # One row per indexed ``vec_id`` with its ``node``.
+    # The ``vec_id`` and ``node`` of each indexed row.
     members: DataFrame
     blocks: int
     dimensions: int
+    most_links: int
 
 
 def build_graph(
@@ -67,20 +69,20 @@ def build_graph(
     dimensions, rows, scale = commonest or (0, 0, 1.0)
     vectors, blocks = usable_vectors(embeddings, dimensions), block_count(rows, block_nodes)
 
-    with store(as_nodes(vectors, blocks)) as nodes:
+    with store(as_nodes(vectors, blocks).coalesce(blocks)) as nodes:
         size = nodes.count()
         # Single precision is enough to choose links, and halves what the passes shuffle.
         narrow = nodes.withColumn("vector", F.transform("vector", lambda part: (part / scale).cast("float")))
-        table = store(_improve(empty_lists(narrow), _random_circles(nodes, size), degree, blocks))
+        table, fresh = store_lists(_improve(empty_lists(narrow), _random_circles(nodes, size), degree, blocks), blocks)
         for number in range(max_passes):
-            if (table.rows.agg(F.sum(F.size("fresh"))).first()[0] or 0) <= _SETTLED_SHARE * size * degree:
+            if fresh <= _SETTLED_SHARE * size * degree:
                 break
             with table as lists:
-                table = store(_improve(lists, _circles(lists, degree, number), degree, blocks))
+                table, fresh = store_lists(_improve(lists, _circles(lists, degree, number), degree, blocks), blocks)
         with table as lists:
-            linked = store(nodes.join(_links(lists, degree, size), "node")).rows
-        members = store(lookup(vectors, nodes, ["vector"], "inner").select("vec_id", "node").distinct()).rows
-    return NeighbourGraph(linked, members, blocks, dimensions)
+            linked = store(nodes.join(_links(lists, degree, size), "node").coalesce(blocks)).rows
+    members = lookup(vectors, linked.select("vector", "node"), ["vector"], "inner").select("vec_id", "node")
+    return NeighbourGraph(linked, members, blocks, dimensions, 2 * degree + _RANDOM_LINKS)
 
 
 def _seat(circle: Column, fresh: Column) -> Column:

@@ -7,10 +7,12 @@ A node's number is its slot times the number of blocks plus its block, so a task
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
+from martloom.folders import ScratchTable
 from martloom.llm.arrays import as_lists, changes, from_lists, ranges, runs
+from martloom.llm.scratch import store
 
 PROPOSALS = "node long, neighbours array<long>, scores array<double>"
 _LEAST_BLOCKS = 12
@@ -91,5 +93,12 @@ def merge_proposals(lists: DataFrame, proposals: DataFrame, size: int, blocks: i
     return by_block(lists, blocks).cogroup(by_block(proposals, blocks)).applyInArrow(merge, schema)
 
 
-def by_block(rows: DataFrame, blocks: int):
+def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.withColumn("block", F.col("node") % blocks).groupBy("block")
+
+
+def store_lists(lists: DataFrame, blocks: int) -> tuple[ScratchTable, int]:
+    """The lists in at most one file per block, and their fresh neighbours as counted during the write."""
+    written = Observation()
+    table = store(lists.coalesce(blocks).observe(written, F.sum(F.size("fresh")).alias("fresh")))
+    return table, written.get["fresh"] or 0

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.arrays import as_matrix, changes, from_lists, runs, slices
@@ -23,6 +23,7 @@ from martloom.llm.neighbour_lists import (
     empty_lists,
     merge_proposals,
     score_to_beat,
+    store_lists,
     usable_vectors,
 )
 from martloom.llm.scratch import store
@@ -31,6 +32,7 @@ from martloom.operators.joins import lookup
 BEAM = 160
 RECALL_QUERIES = 500
 _BLOCK_QUERIES = 128
+_LANE_VISITS = 2**14
 _PARTS_AT_ONCE = 2**17
 
 
@@ -44,14 +46,15 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
     if not 0 < k < beam:
         raise ValueError("Expected 0 < k < beam.")
     vectors = usable_vectors(queries, graph.dimensions)
-    blocks = block_count(vectors.count(), _BLOCK_QUERIES)
-    table = store(_entrances(graph, as_nodes(vectors, blocks)))
-    with store(_matrices(graph)) as matrices:
-        while not table.rows.where(F.size("fresh") > 0).isEmpty():
-            with table as beams:
-                proposals = _score(_visits(graph, beams, beam, blocks), matrices, graph)
-                table = store(merge_proposals(beams, proposals, beam, blocks))
-    return _ranked(graph, table.rows, vectors.distinct(), k)
+    count = vectors.count()
+    blocks = block_count(count, _BLOCK_QUERIES)
+    table, fresh = store_lists(_entrances(graph, as_nodes(vectors, blocks)), blocks)
+    while fresh:
+        visits_per_block = min(count, fresh * graph.most_links // graph.blocks)
+        with table as beams:
+            proposals = _score(graph, _visits(graph, beams, beam, blocks), visits_per_block // _LANE_VISITS + 1)
+            table, fresh = store_lists(merge_proposals(beams, proposals, beam, blocks), blocks)
+    return _ranked(graph, table.rows, vectors, k)
 
 
 def measure_recall(
@@ -61,7 +64,8 @@ def measure_recall(
 
     Up to ``max_queries`` queries, picked by hash, are compared with every row. With nothing to find it is 1.
     """
-    asked = usable_vectors(queries).dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+    asked = usable_vectors(queries).dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id"))
+    asked = asked.limit(max_queries).toArrow()
     if not len(asked):
         return 1.0
     ids, matrix = asked["vec_id"].to_numpy().astype(np.int64), as_matrix(asked["vector"])
@@ -77,8 +81,8 @@ def measure_recall(
     rows = usable_vectors(embeddings, matrix.shape[1]).distinct()
     scores = rows.mapInArrow(best_scores, "query_id long, score double").where(F.col("score") > float("-inf"))
     ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"))))
-    bars = ranked.where(F.col("rank") <= k).groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n"))
-    with store(bars) as truth:
+    nearest = ranked.where(F.col("rank") <= k).groupBy("query_id")
+    with store(nearest.agg(F.min("score").alias("bar"), F.count("*").alias("n"))) as truth:
         reaches_bar = F.col("score") >= F.col("bar") - 1e-12 * F.greatest(F.abs("bar"), F.lit(1))
         hits = found.where(F.col("rank") <= k).join(F.broadcast(truth), "query_id").where(reaches_bar).count()
         wanted = truth.agg(F.sum("n")).first()[0]
@@ -92,12 +96,6 @@ def _entrances(graph: NeighbourGraph, seekers: DataFrame) -> DataFrame:
     return empty_lists(located, F.array_compact(F.array("twin", first)))
 
 
-def _matrices(graph: NeighbourGraph) -> DataFrame:
-    """One row per ``block`` of the graph, with all its vectors in the order of their slots."""
-    vectors = F.sort_array(F.collect_list(F.struct("node", "vector")))["vector"]
-    return by_block(graph.nodes, graph.blocks).agg(F.flatten(vectors).alias("vector"))
-
-
 def _visits(graph: NeighbourGraph, beams: DataFrame, beam: int, blocks: int) -> DataFrame:
     """One row per query and ``block`` of the graph, with the ``slots`` there that the query is to be scored on."""
     moving = beams.where(F.size("fresh") > 0)
@@ -129,26 +127,22 @@ def _visits(graph: NeighbourGraph, beams: DataFrame, beam: int, blocks: int) ->
     return by_block(seekers, blocks).cogroup(by_block(followed, blocks)).applyInArrow(route, schema)
 
 
-def _score(visits: DataFrame, matrices: DataFrame, graph: NeighbourGraph) -> DataFrame:
-    """A block's matrix is sorted before its visits, so a task holds one matrix and streams any number of visits."""
-    blocks, dimensions = graph.blocks, graph.dimensions
+def _score(graph: NeighbourGraph, visits: DataFrame, lanes: int) -> DataFrame:
+    """Join the visits with the vectors of their block. Many queries come in ``lanes``, each with its own copy."""
+    blocks = graph.blocks
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = matrix = None
-        for batch in batches:
-            for start, end in zip(*runs(batch["block"].to_numpy())):
-                rows = batch[start:end]
-                if not rows["node"][0].is_valid:
-                    block, matrix = rows["block"][0].as_py(), as_matrix(rows["vector"][:1]).reshape(-1, dimensions)
-                    rows = rows[1:]
-                if len(rows) and rows["block"][0].as_py() == block:
-                    yield from _score_block(rows, matrix, block, blocks).to_batches()
+    def score(visiting: pa.Table, nodes: pa.Table) -> pa.Table:
+        if not (len(visiting) and len(nodes)):
+            return as_proposals(*np.zeros((4, 0), np.int64))
+        return _score_block(visiting, as_matrix(nodes.sort_by("node")["vector"]), nodes["block"][0].as_py(), blocks)
 
-    together = visits.unionByName(matrices, allowMissingColumns=True).repartition("block")
-    return together.sortWithinPartitions("block", F.asc_nulls_first("node")).mapInArrow(score, PROPOSALS)
+    places = {"block": F.col("node") % blocks, "lane": F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))}
+    copies = graph.nodes.select("node", "vector").withColumns(places).groupBy(*places)
+    queued = visits.withColumn("lane", F.pmod(F.hash("node"), F.lit(lanes))).groupBy(*places)
+    return queued.cogroup(copies).applyInArrow(score, PROPOSALS)
 
 
-def _score_block(visits: pa.RecordBatch, matrix: np.ndarray, block: int, blocks: int) -> pa.Table:
+def _score_block(visits: pa.Table, matrix: np.ndarray, block: int, blocks: int) -> pa.Table:
     queries, (owners, slots) = as_matrix(visits["vector"]), from_lists(visits["slots"])
     # Blocks differ a little in size, so a random link can point past the end of one.
     slots, scores = slots % len(matrix), np.empty(len(slots))
@@ -162,16 +156,14 @@ def _score_block(visits: pa.RecordBatch, matrix: np.ndarray, block: int, blocks:
 def _ranked(graph: NeighbourGraph, beams: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Turn nodes back into ids. One more than ``k`` is kept throughout, since one may be the query's own."""
 
-    def first(rows: DataFrame, count: int, group: list[str], *order) -> DataFrame:
+    def first(rows: DataFrame, count: int, group: list[str], *order: Column) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order, "vec_id"))
         return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
+    seekers = beams.select(F.col("node").alias("seeker"), "vector", "neighbours", "scores", score_to_beat(k + 1))
+    asked = lookup(queries.distinct().withColumnRenamed("vec_id", "query_id"), seekers, ["vector"], "inner")
     entries = F.inline(F.arrays_zip("neighbours", "scores")).alias("node", "score")
-    best = beams.select(F.col("node").alias("seeker"), score_to_beat(k + 1), entries).where("score >= to_beat")
-    named = lookup(best, first(graph.members, k + 1, ["node"]).drop("rank"), ["node"], "inner")
-    answers = first(named, k + 1, ["seeker"], F.desc("score")).select("seeker", "vec_id", "score")
-
-    askers = lookup(queries, beams.select(F.col("node").alias("seeker"), "vector"), ["vector"], "inner")
-    answered = lookup(askers.select(F.col("vec_id").alias("query_id"), "seeker"), answers, ["seeker"], "inner")
-    others = answered.where(F.col("vec_id") != F.col("query_id"))
+    best = asked.select("query_id", "seeker", "to_beat", entries).where("score >= to_beat")
+    named = lookup(best, first(graph.members.distinct(), k + 1, ["node"]).drop("rank"), ["node"], "inner")
+    others = named.where(F.col("vec_id") != F.col("query_id"))
     return first(others, k, ["query_id", "seeker"], F.desc("score")).select("query_id", "rank", "vec_id", "score")
