@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.arrays import as_lists, find
+from martloom.llm.arrays import as_lists, find, summed
 from martloom.llm.key_filter import key_filter
 from martloom.llm.pii_formats import FORMATS, may_hold_mentions, mentions
 from martloom.llm.scratch import store
@@ -168,12 +168,13 @@ def _occurrences(documents: DataFrame, grams: DataFrame) -> DataFrame:
     wanted = key_filter(grams)
     widths = {width for _, width in _CONTEXTS}
 
+    def count_portion(texts: list[bytes]) -> pa.Table:
+        tokens = Tokens(texts)
+        seen = np.concatenate([tokens.grams(width)[1] for width in widths])
+        return pa.table(list(np.unique(seen[wanted.passing(seen)], return_counts=True)), ["gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in in_portions(batches):
-            tokens = Tokens(texts)
-            seen = np.concatenate([tokens.grams(width)[1] for width in widths])
-            distinct, counts = np.unique(seen[wanted.passing(seen)], return_counts=True)
-            yield pa.record_batch({"gram": distinct, "n": counts})
+        yield from summed(count_portion(texts) for _, texts in in_portions(batches))
 
     counted = documents.select(text_bytes()).mapInArrow(count, "gram long, n long")
     return counted.groupBy("gram").agg(F.sum("n").alias("occurrences"))
