@@ -7,11 +7,11 @@ string tiling measures how much of the item each pair covers. Whole texts are ne
 Words are runs of letters and digits; case, punctuation and spacing play no part.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.arrays import as_lists
@@ -37,8 +37,8 @@ def benchmark_overlaps(
     ``end`` in code points of the document. An item that is null or shorter than a tile matches nothing. Repeated
     rows of either table count once.
     """
-    overlaps = _overlaps(documents, benchmark, min_tile_words, min_coverage)
-    return overlaps.select(F.col("key.id").alias("doc_id"), "item_id", "coverage", "tiles")
+    overlaps = _overlaps(documents, benchmark, min_tile_words, min_coverage).distinct()
+    return overlaps.selectExpr("key.id AS doc_id", "item.id AS item_id", "coverage", "tiles")
 
 
 def flag_contamination(
@@ -51,8 +51,8 @@ def flag_contamination(
     overlaps = _overlaps(documents, benchmark, min_tile_words, min_coverage)
     worst = overlaps.groupBy("key").agg(
         F.lit(True).alias("contaminated"),
-        F.count("*").alias("n_items"),
-        F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
+        F.count_distinct("item").alias("n_items"),
+        F.min_by("item.id", F.struct(-F.col("coverage"), "item.id")).alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
     clean = {"contaminated": False, "n_items": 0, "coverage": 0.0}
@@ -71,18 +71,18 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, min_tile_words: int, m
         raise ValueError("Expected min_tile_words >= 1 and 0 < min_coverage <= 1.")
     with store(_items(benchmark, min_tile_words)) as items:
         known_seeds = key_filter(items.select(F.explode("seeds")))
-        with store(_extracts(documents, known_seeds, min_tile_words).distinct()) as extracts:
+        with store(_extracts(documents, known_seeds, min_tile_words)) as extracts:
             pairs = _candidates(extracts, items, min_tile_words, min_coverage)
             pairs = lookup(pairs, items.drop("seeds"), ["item"], "inner")
             pairs = lookup(pairs, extracts.drop("seeds"), ["key"], "inner")
             tiled = pairs.withColumn("tiles", _tiler(min_tile_words)("words", "extract"))
             covered = F.aggregate("tiles.words", F.lit(0), lambda total, words: total + words)
-            measured = tiled.select("key", "item_id", (covered / F.size("words")).alias("coverage"), "tiles")
+            measured = tiled.select("key", "item", (covered / F.size("words")).alias("coverage"), "tiles")
             return store(measured).rows.where(F.col("coverage") >= min_coverage)
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each item under a number of its own, with the hashes of its ``words`` and ``seeds`` in order."""
+    """Each ``item``, known by its id and text, with the hashes of its ``words`` and ``seeds`` in order."""
 
     def split(texts: list[bytes]) -> pa.Array:
         tokens = Tokens(texts, symbols=False)
@@ -90,9 +90,9 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
         fields = [as_lists(tokens.hash, tokens.row, len(texts)), as_lists(seeds, tokens.row[firsts], len(texts))]
         return pa.StructArray.from_arrays(fields, ["words", "seeds"])
 
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.withColumn("split", per_text(split, "words array<long>, seeds array<long>"))
-    return items.select(F.monotonically_increasing_id().alias("item"), "item_id", "split.*")
+    item = F.struct(F.col("item_id").alias("id"), F.xxhash64("text").alias("version")).alias("item")
+    hashed = benchmark.select(item, per_text(split, "words array<long>, seeds array<long>").alias("hashes"))
+    return hashed.select("item", "hashes.*")
 
 
 def _extracts(documents: DataFrame, known_seeds: KeyFilter, seed_words: int) -> DataFrame:
@@ -134,17 +134,17 @@ def _candidates(extracts: DataFrame, items: DataFrame, seed_words: int, min_cove
     seeds = items.select("item", F.size("words").alias("size"), F.posexplode("seeds").alias("first", "seed"))
     seeds = lookup(seeds, spread, ["seed"], "inner")
 
-    words = seeds.withColumn("word", F.explode(F.sequence("first", F.col("first") + seed_words - 1)))
-    by_word = words.groupBy("item", "size", "word").agg(F.max("spread").alias("spread"))
-    spreads = F.sort_array(F.collect_list("spread"), asc=False)
-    needed = F.filter(spreads, lambda _, rank: (rank + 1) / F.col("size") >= min_coverage)
-    limits = by_word.groupBy("item", "size").agg(F.get(needed, 0).alias("widest")).drop("size")
-
-    telling = seeds.join(limits, "item").where(F.col("spread") <= F.col("widest")).select("item", "seed").distinct()
-    return lookup(found, telling, ["seed"], "inner").select("key", "item").distinct()
+    listed = F.sort_array(F.collect_set(F.struct("spread", "first", "seed")), asc=False)
+    by_item = seeds.groupBy("item", "size").agg(listed.alias("seeds"))
+    words = F.flatten(F.transform("seeds.first", lambda first: F.sequence(first, first + seed_words - 1)))
+    # Taking the seeds from the most widespread on, this word is the one with which they cover enough.
+    decisive = F.get(F.filter(F.array_distinct(words), lambda _, rank: (rank + 1) / F.col("size") >= min_coverage), 0)
+    needed = F.slice("seeds.seed", F.ceil(F.array_position(words, decisive) / seed_words), F.size("seeds"))
+    telling = by_item.select("item", F.explode(F.array_distinct(needed)).alias("seed"))
+    return found.join(telling, "seed").select("key", "item").distinct()
 
 
-def _tiler(min_tile_words: int):
+def _tiler(min_tile_words: int) -> Callable[..., Column]:
     def tiles_of(item_words: list[int], extract: pa.StructArray) -> list[tuple]:
         words, places, starts, ends = (field.to_numpy() for field in extract.flatten())
         # One empty slot stands for each gap in the extract, so that no tile spans it.
