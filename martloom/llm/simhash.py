@@ -92,7 +92,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, slice_rows: in
         sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
         with store(sizes.where("slices > 1")) as crowded:
             links = _link_tiles(_tiles(members.join(crowded, "bucket", "left")), max_distance)
-            return smallest_members(links).withColumnRenamed("node", "fingerprint")
+            # Every table that holds a pair finds its link. Dropping those repeats also ends the stage, so that
+            # no task needs a second Python process for the components.
+            return smallest_members(links.distinct()).withColumnRenamed("node", "fingerprint")
 
 
 def _with_roots(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -149,7 +151,8 @@ def _link_tiles(tiled: DataFrame, max_distance: int) -> DataFrame:
             linked = np.flatnonzero(root != np.arange(len(prints)))
             yield pa.record_batch({"fingerprint": prints[linked], "partner": prints[root[linked]]})
 
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "fingerprint long, partner long")
+    by_tile = tiled.repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    return by_tile.mapInArrow(link, "fingerprint long, partner long")
 
 
 def _united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
