@@ -22,8 +22,8 @@ def text_bytes() -> Column:
 
 
 def document_key() -> Column:
-    """What identifies a document: its ``id`` and a hash of its text. Keys with null ids can be equal."""
-    return F.struct(F.col("doc_id").alias("id"), F.hash("text").alias("version")).alias("key")
+    """What identifies a document: its ``id`` and a hash of its text, which parts rows with a null or shared id."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version")).alias("key")
 
 
 def spare_name() -> str:
