@@ -27,6 +27,8 @@ MAX_GRAMS = 1_000_000
 MAX_LANGUAGES = 4_000
 _VERDICT_FIELDS = {"lang_pred": "string", "score": "double", "code_bits": "double"}
 _LENGTH_SHIFT = 56
+# Enough for a few rare bytes, so that they do not make a very short text foreign.
+_SPARE_BITS = 64
 # Each distinct gram of a portion is looked up once, which pays more the larger the portion is.
 _PORTION_BYTES = 2**20
 
@@ -96,8 +98,14 @@ def identify_languages(documents: DataFrame, trees: Mapping[str, ContextTree]) -
 
 
 def keep_identified(documents: DataFrame, trees: Mapping[str, ContextTree], min_score: float = 0.5) -> DataFrame:
-    """The documents to which :func:`identify_languages` gives a language with a score above ``min_score``."""
-    return documents.where(_verdict(trees)["score"] > min_score)
+    """The documents to which :func:`identify_languages` gives a language with a score above ``min_score``.
+
+    The score only compares the learned languages, and is high for a foreign script too. So a text also goes if its
+    best code is clearly longer than its own bytes.
+    """
+    verdict = _verdict(trees)
+    is_familiar = verdict["code_bits"] <= 8.0 * F.octet_length("text") + _SPARE_BITS
+    return documents.where((verdict["score"] > min_score) & is_familiar)
 
 
 def _verdict(trees: Mapping[str, ContextTree]) -> Column:

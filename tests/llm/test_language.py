@@ -67,6 +67,13 @@ def test_a_pruned_model_keeps_its_budget_and_texts_without_letters_are_undetermi
     assert identify_languages(corpus(spark, []), trees).isEmpty()
 
 
+def test_a_foreign_script_is_rejected_although_one_language_fits_it_best(spark, labelled):
+    foreign, trees = prose(0, 40, "абвгде"), fit_languages(labelled)
+    documents = corpus(spark, [foreign, f"{prose(1, 200, 'cdxyz')} {foreign[:20]}", "Xyz!"])
+    assert all(score > 0.9 for (score,) in rows(identify_languages(documents, trees), "score"))
+    assert rows(keep_identified(documents, trees), "doc_id") == [(1,), (2,)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     trees = fit_languages(table(spark, "lang string, text string", [("zz", "same"), ("yy", "same")]))
     assert rows(identify_languages(corpus(spark, ["same"]), trees), "lang_pred", "score") == [("yy", 0.5)]
