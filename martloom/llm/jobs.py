@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm import decontamination, language, packing, pii, quality, repeats, simhash, toxicity
 from martloom.llm.neighbour_graph import build_graph
-from martloom.llm.neighbour_search import search_graph
+from martloom.llm.neighbour_search import search_to_recall
 from martloom.llm.scratch import store
 from martloom.llm.texts import id_remainder, text_bytes
 
@@ -67,7 +67,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
     """The ``k`` largest inner products with other rows, for each row whose id is divisible by ``query_every``."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return search_to_recall(build_graph(embeddings), embeddings, queries, k).found
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

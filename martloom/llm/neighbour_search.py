@@ -6,6 +6,7 @@ search ends when no beam changes. Neither the graph nor the queries are ever bro
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,47 @@ from martloom.llm.neighbour_lists import (
 )
 from martloom.llm.scratch import store
 from martloom.operators.joins import lookup
+from martloom.sinks.tables import no_rows
 
 BEAM = 160
+MIN_RECALL = 0.93
 RECALL_QUERIES = 500
-_BLOCK_QUERIES = 128
+# The wider the beams, the fewer queries share a block.
+_BLOCK_ENTRIES = 128 * BEAM
 _LANE_VISITS = 2**14
 _PARTS_AT_ONCE = 2**17
 
 
+class MeasuredSearch(NamedTuple):
+    found: DataFrame
+    beam: int
+    recall: float
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    min_recall: float = MIN_RECALL,
+    beam: int = BEAM,
+) -> MeasuredSearch:
+    """Repeat :func:`search_graph` with twice the beam until :func:`measure_recall` reaches ``min_recall``.
+
+    A fixed beam finds fewer of the true neighbours as the table grows. Doubling it costs at most about twice the
+    last search. A beam that holds the whole graph cannot do better, so that ends the widening too.
+    """
+    queries, beam = queries.where(F.size("embedding") == graph.dimensions), max(beam, k + 1)
+    with store(_true_nearest(embeddings, queries, k, RECALL_QUERIES)) as truth:
+        while True:
+            found = store(search_graph(graph, queries, k, beam))
+            recall = _recall(found.rows, truth, k)
+            if recall >= min_recall or beam >= graph.nodes.count():
+                return MeasuredSearch(found.rows, beam, recall)
+            found.drop()
+            beam *= 2
+
+
 def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
     """The ``k`` best indexed rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -47,7 +81,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         raise ValueError("Expected 0 < k < beam.")
     vectors = usable_vectors(queries, graph.dimensions)
     count = vectors.count()
-    blocks = block_count(count, _BLOCK_QUERIES)
+    blocks = block_count(count, max(_BLOCK_ENTRIES // beam, 1))
     table, fresh = store_lists(_entrances(graph, as_nodes(vectors, blocks)), blocks)
     while fresh:
         visits_per_block = min(count, fresh * graph.most_links // graph.blocks)
@@ -64,10 +98,16 @@ def measure_recall(
 
     Up to ``max_queries`` queries, picked by hash, are compared with every row. With nothing to find it is 1.
     """
+    with store(_true_nearest(embeddings, queries, k, max_queries)) as truth:
+        return _recall(found, truth, k)
+
+
+def _true_nearest(embeddings: DataFrame, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
+    """For some ``query_id``, the number ``n`` of its true nearest and the lowest of their scores, the ``bar``."""
     asked = usable_vectors(queries).dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id"))
     asked = asked.limit(max_queries).toArrow()
     if not len(asked):
-        return 1.0
+        return no_rows(queries.sparkSession, "query_id long, bar double, n long")
     ids, matrix = asked["vec_id"].to_numpy().astype(np.int64), as_matrix(asked["vector"])
 
     def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +122,14 @@ def measure_recall(
     scores = rows.mapInArrow(best_scores, "query_id long, score double").where(F.col("score") > float("-inf"))
     ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"))))
     nearest = ranked.where(F.col("rank") <= k).groupBy("query_id")
-    with store(nearest.agg(F.min("score").alias("bar"), F.count("*").alias("n"))) as truth:
-        reaches_bar = F.col("score") >= F.col("bar") - 1e-12 * F.greatest(F.abs("bar"), F.lit(1))
-        hits = found.where(F.col("rank") <= k).join(F.broadcast(truth), "query_id").where(reaches_bar).count()
-        wanted = truth.agg(F.sum("n")).first()[0]
-    return hits / wanted if wanted else 1.0
+    return nearest.agg(F.min("score").alias("bar"), F.count("*").alias("n"))
+
+
+def _recall(found: DataFrame, truth: DataFrame, k: int) -> float:
+    reaches_bar = F.col("score") >= F.col("bar") - 1e-12 * F.abs("bar")
+    hits = found.where(F.col("rank") <= k).join(F.broadcast(truth), "query_id").where(reaches_bar)
+    wanted = truth.agg(F.sum("n")).first()[0]
+    return hits.select("query_id", "rank").distinct().count() / wanted if wanted else 1.0
 
 
 def _entrances(graph: NeighbourGraph, seekers: DataFrame) -> DataFrame:

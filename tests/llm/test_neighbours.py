@@ -6,7 +6,7 @@ import pytest
 from martloom.llm import neighbour_search
 from martloom.llm.jobs import nearest_neighbours, read_corpus_table
 from martloom.llm.neighbour_graph import build_graph
-from martloom.llm.neighbour_search import measure_recall, search_graph
+from martloom.llm.neighbour_search import measure_recall, search_graph, search_to_recall
 from tests.llm.support import sample_rows, table, with_clashes
 from tests.support import records, rows
 
@@ -56,6 +56,17 @@ def test_descent_finds_the_neighbours_and_outside_queries_reach_their_cluster(sp
     assert recall(found, brute_force(vectors, queries, 10)) >= 0.9
 
 
+def test_a_beam_that_finds_too_few_is_widened(spark):
+    # Scores this small all lie within any absolute tolerance of each other.
+    vectors = dict(enumerate((1e-9 * np.random.default_rng(1).normal(size=(600, 32))).tolist()))
+    embeddings = table(spark, VECTORS, [*vectors.items(), (-20, [1.0])])
+    graph = build_graph(embeddings, degree=6, max_passes=0)
+    search = search_to_recall(graph, embeddings, embeddings.where("vec_id % 20 = 0"), 10, min_recall=0.99, beam=16)
+    expected = brute_force(vectors, {vec_id: vectors[vec_id] for vec_id in range(0, 600, 20)}, 10)
+    assert search.beam > 16
+    assert search.recall == recall(rows(search.found), expected) >= 0.99
+
+
 @pytest.mark.parametrize("values", [[], [(0, [1.0, 2.0])]])
 def test_too_few_rows_to_find_any(spark, values):
     embeddings = table(spark, VECTORS, values)
