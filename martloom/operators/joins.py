@@ -1,12 +1,16 @@
 """Joins and unions that keep their balance on skewed keys."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.folders import ScratchTable
+
 BROADCAST_LIMIT_BYTES = 128 * 2**20
+PAIRS_PER_LANE = 2**22
 _BYTES_PER_BROADCAST_ROW = 64
 _MOST_LISTED_KEYS = 1_000
 
@@ -27,6 +31,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, [key_hash, *keys], how).drop(key_hash)
 
 
+@contextmanager
+def in_lanes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_lane: int = PAIRS_PER_LANE
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of a block, both sides of an inner or left join, each with a ``lane`` to join on as well.
+
+    Adaptive execution sees the size of a join's input, and not the pairs that a key makes. So a key's ``left`` rows
+    are dealt to as many lanes as its pairs need, and its ``right`` rows go to each of them.
+    """
+    sides = stack({"left": left.select(*keys), "right": right.select(*keys)}, "side")
+    lefts, rights = (F.count_if(F.col("side") == side) for side in ("left", "right"))
+    needed = F.least(lefts, F.ceil(lefts / pairs_per_lane * rights))
+    with ScratchTable(sides.groupBy(*keys).agg(needed.alias("lanes")).where("lanes > 1")) as busy:
+        lanes = F.coalesce("lanes", F.lit(1))
+        dealt = left.join(busy, list(keys), "left").withColumn("lane", F.pmod(F.xxhash64(*left.columns), lanes))
+        copied = right.join(busy, list(keys), "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        yield dealt.drop("lanes"), copied.drop("lanes")
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The rows that equal some row of ``wanted`` in its columns, with null equal to null.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.feeds import MESSAGE_ID, TOPIC_OF_RAW_TABLE
 from martloom.functions.payloads import read_payload
 from martloom.functions.times import seconds_between, slot_of
+from martloom.operators.joins import PAIRS_PER_LANE, in_lanes
 from martloom.sinks.tables import REMOVED, KeyedTable
 from martloom.streaming.job import StreamJob, by_week, weeks_near
 
@@ -51,11 +52,12 @@ class OrderItemMatches(StreamJob):
             stored = self._messages.read(weeks_near(arrivals, "message_time", self._lag), arrivals.select("order_id"))
             arrivals = arrivals.unionByName(stored.withColumn("is_new", F.lit(False)))
         known = self.keep(arrivals.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new")))
+        with in_lanes(*self._items_and_orders(known), ["order_id", "slot"], PAIRS_PER_LANE) as (items, orders):
+            self._matches.upsert(self._changed_matches(items, orders), label)
         # Messages are stored last, so that a replay still takes them for new.
-        self._matches.upsert(self._changed_matches(known), label)
         self._messages.upsert(known.where("is_new").drop("is_new"), label)
 
-    def _changed_matches(self, known: DataFrame) -> DataFrame:
+    def _items_and_orders(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Joining by time slot as well spreads a busy order, and only compares messages that lie close.
         slot = slot_of("message_time", self._lag)
         items = known.where(F.col("kafka_topic") == _ITEMS).select(
@@ -64,8 +66,12 @@ class OrderItemMatches(StreamJob):
         orders = known.where(F.col("kafka_topic") == _ORDERS).select(
             "order_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), F.struct("*").alias("head")
         )
+        return items, orders
+
+    def _changed_matches(self, items: DataFrame, orders: DataFrame) -> DataFrame:
         lag = seconds_between(F.col("head.message_time"), F.col("item.message_time"))
-        close = F.expr("i.order_id = o.order_id AND i.slot = o.slot") & (F.abs(lag) <= self._lag.total_seconds())
+        together = F.expr("i.order_id = o.order_id AND i.slot = o.slot AND i.lane = o.lane")
+        close = together & (F.abs(lag) <= self._lag.total_seconds())
         pairs = items.alias("i").join(orders.alias("o"), close, "left").where("item.is_new OR head.is_new")
 
         # A stored line that now meets an order loses its row without one, if it had such a row.

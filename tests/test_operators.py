@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martloom.operators import ordered
 from martloom.operators.components import smallest_members
 from martloom.operators.cooccurrence import frequent_pairs
-from martloom.operators.joins import having_keys, lookup
+from martloom.operators.joins import having_keys, in_lanes, lookup
 from martloom.operators.latest import latest_per_key
 from martloom.operators.markov import win_probabilities
 from tests.brute_force import cluster_roots
@@ -162,3 +162,12 @@ def test_a_chain_of_ten_thousand_states_matches_its_direct_solution(spark, many_
     chances = dict(win_probabilities(spark.createDataFrame(steps, STEPS)).collect())
     expected = np.fft.ifft(np.fft.fft(wins) / np.fft.fft(equation)).real
     np.testing.assert_allclose([chances[str(state)][0] for state in range(size)], expected, atol=1e-12)
+
+
+def test_lanes_spread_the_pairs_of_a_busy_key_and_lose_none(spark):
+    left = spark.range(330).selectExpr("if(id < 300, 0, nullif(id % 10, 0)) AS key", "id AS one")
+    right = spark.range(105).selectExpr("greatest(id - 99, 0) AS key", "id AS other")
+    with in_lanes(left, right, ["key"], pairs_per_lane=3_000) as (dealt, copied):
+        pairs = dealt.join(copied, ["key", "lane"], "left")
+        assert_same_rows(pairs.drop("lane"), left.join(right, "key", "left"))
+        assert max(Counter(rows(pairs, "key", "lane")).values()) <= 6_000

@@ -10,7 +10,7 @@ from martloom.plans import streams
 from martloom.sinks.message_log import MessageLog
 from martloom.sinks.tables import KeyedTable, Table
 from martloom.sources.tables import InputTable
-from martloom.streaming import watermarked
+from martloom.streaming import order_matching, watermarked
 from tests.support import add_file, assert_same_rows, at, message, raw_rows, rows, stated, stored_rows
 
 INPUTS = {
@@ -85,6 +85,14 @@ def test_a_late_order_withdraws_the_row_of_an_unmatched_line(deliver):
     assert rows(deliver(name, heads), "order_offset", "lag_seconds") == [(0, 3600.0)]
 
 
+def test_an_order_whose_busy_hour_is_split_has_each_pair_once(deliver, monkeypatch):
+    monkeypatch.setattr(order_matching, "PAIRS_PER_LANE", 10)
+    name, order = "stream_order_item_match", {"order_id": 1}
+    deliver(name, [message("raw_ecom_order_items", offset, order) for offset in range(12)])
+    matches = deliver(name, [message("raw_ecom_orders", offset, order) for offset in range(5)])
+    assert rows(matches, "item_offset", "order_offset") == [(item, head) for item in range(12) for head in range(5)]
+
+
 def test_an_older_message_does_not_revive_a_deleted_row(deliver):
     name, table = "stream_latest_state", "raw_crm_contacts"
     deliver(name, [message(table, offset, {"__deleted": "true"}, "2025-01-02", key) for offset, key in enumerate("ab")])
