@@ -70,11 +70,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicate_groups`, the one with the smallest id."""
+    """Exactly one row of each group of :func:`near_duplicate_groups`, the one with the smallest id.
+
+    Between rows with one id the hash of the text decides, and then the other columns, compared as text.
+    """
     key, copy = spare_name(), spare_name()
     leaders = _leaders(_with_roots(documents, shingle_words, max_distance)).select(F.col("leader").alias(key))
-    numbered = documents.withColumn(key, document_key())
-    numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+    # With exactly the leaders' type, the key needs no cast in the join, which can then reuse the window's shuffle.
+    keyed = documents.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    other_columns = F.struct(documents["*"]).dropFields("text").cast("string")
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(other_columns)))
     return numbered.where(F.col(copy) == 1).join(leaders, key, "left_semi").drop(key, copy)
 
 

@@ -12,7 +12,7 @@ from martloom.llm import simhash
 from martloom.llm.bit_slices import close_pairs
 from martloom.llm.jobs import near_duplicates
 from tests.llm.support import corpus, prose, sample_rows, table
-from tests.support import rows
+from tests.support import final_plan, rows
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -72,6 +72,15 @@ def test_groups_and_survivors_with_null_and_repeated_ids(spark):
     assert rows(kept, "doc_id", "text") == [(None, third), (3, text + " more"), (7, " "), (9, other)]
 
 
+def test_texts_are_shuffled_once_and_the_other_columns_settle_between_repeats(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    values = [(1, "same words", source, {"from": source}) for source in "cab"]
+    kept = simhash.drop_near_duplicates(table(spark, "doc_id int, text string, s string, m map<string,string>", values))
+    assert rows(kept, "s") == [("a",)]
+    between_join_and_window = final_plan(kept).partition("LeftSemi")[2].partition("Window")[0]
+    assert between_join_and_window and "Exchange" not in between_join_and_window
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(corpus(spark, [])).isEmpty()
 
