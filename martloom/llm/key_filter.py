@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter never exceeds 16 MiB. More keys than it has room for let more rows through to the join; none is lost.
@@ -24,6 +25,17 @@ class KeyFilter:
             places = places[((words[places] >> ((keys[places] >> place) & 63)) & 1).astype(bool)]
         return places
 
+    def passes(self, key: Column) -> Column:
+        """Whether a key, which is never null, may be in the set."""
+
+        @F.arrow_udf("boolean")
+        def test(keys: pa.Array) -> pa.Array:
+            passed = np.zeros(len(keys), bool)
+            passed[self.passing(keys.to_numpy())] = True
+            return pa.array(passed)
+
+        return test(key)
+
 
 def key_filter(keys: DataFrame) -> KeyFilter:
     """The filter of a table whose one column holds 64-bit hashes. Tasks set the bits; only words are collected."""

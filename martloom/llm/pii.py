@@ -82,7 +82,7 @@ def with_spans(documents: DataFrame, found: PersonalData) -> DataFrame:
 def redact(documents: DataFrame, found: PersonalData) -> DataFrame:
     """Replace each finding in ``text`` by its kind, as in ``<EMAIL>``. Overlapping findings become the first one.
 
-    Other texts stay as they are, null ones too.
+    Other texts stay as they are, null ones too, and a filter on the findings' keys spares them the shuffle.
     """
 
     @F.arrow_udf("string")
@@ -91,9 +91,12 @@ def redact(documents: DataFrame, found: PersonalData) -> DataFrame:
         return pa.array([_masked(text, own) if own else None for text, own in pairs], pa.string())
 
     spans = spare_name()
-    joined = attach(documents, found.findings.withColumnRenamed("spans", spans))
+    suspect = key_filter(found.findings.select(F.xxhash64("key"))).passes(F.xxhash64(document_key()))
+    # A merge join puts the filter and the masking in separate stages, so no task needs two Python processes.
+    joined = attach(documents.where(suspect), found.findings.withColumnRenamed("spans", spans).hint("merge"))
     affected_text = F.when(F.isnotnull(spans), text_bytes())
-    return joined.withColumn("text", F.coalesce(masked(affected_text, spans), "text")).drop(spans)
+    redacted = joined.withColumn("text", F.coalesce(masked(affected_text, spans), "text")).drop(spans)
+    return documents.where(~suspect).union(redacted)
 
 
 def _masked(encoded: bytes, spans: list[dict]) -> str:

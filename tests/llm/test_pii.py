@@ -103,3 +103,13 @@ def test_the_job_on_the_sample(spark, sample_dir):
         counts = [sum(span[2] == kind for span in spans) for kind in PLAIN_PATTERNS]
         expected.append((row["doc_id"], *counts, hashlib.sha256(written.encode()).hexdigest(), written))
     assert rows(personal_data(spark, sample_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**15])
+def test_redaction_returns_each_row_once_however_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("martloom.llm.key_filter._MOST_WORDS", filter_words)
+    clean = [None, "", "nothing", "nothing", "room 7"]
+    documents = corpus(spark, [*clean, *(f"user{number}@example.com" for number in range(200))])
+    redacted = redact(documents, find_personal_data(documents))
+    assert redacted.columns == documents.columns
+    assert rows(redacted, "doc_id", "text") == list(enumerate(clean + ["<EMAIL>"] * 200))
