warehouse_refresh: read each table once for all that needs it

Symptom: A refresh parsed the same raw payloads up to four times and scanned every mart twice for its report.
Evidence: On sf0.01 it read 221,147 rows through 131 Parquet scans and 95 exchanges; counting a staging view parsed its whole raw table again.
Fix: Given and landed rows are parsed once into checkpoints that marts and views share; a mart's figures come from the pass that tests it, and the other relations are counted in one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2472 -> 2049 s, shuffle 3.93 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.90 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9576 -> 6300 s, shuffle 23.63 -> 23.76 GB, spill 1.83 -> 1.92 GB, read 41.15 -> 29.01 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2282 -> 2116 s, shuffle 3.93 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.90 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,7 +1,7 @@
 """End-to-end jobs: the whole warehouse from the raw tables, and each kind of source through to its mart."""
 
 from datetime import date, datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from martloom.sources.api_feeds import AD_FEEDS
 from martloom.sources.api_pages import DAYS_BACK, read_pages
 from martloom.sources.tables import InputTable, present_tables, read_table, read_tables
 from martloom.streaming.landing import Landing
-from martloom.warehouse import Warehouse, build_report, health_report
+from martloom.warehouse import STAGED_TABLES, Warehouse, build_report, health_report, parse_staged_tables
 
 
 def warehouse_build(
@@ -61,12 +61,17 @@ def warehouse_refresh(
     run_time = run_time or calendar.landing_time
     given = read_tables(spark, data_dir, present_tables(spark, data_dir, RAW_TABLES))
     landing, run_log = Landing(spark, f"{folder}/{Landing.name}", given, run_time), Table(spark, f"{folder}/run_log")
+    # Landing leaves the given rows as they are, so the builds before and after it share one parse of them.
+    typed_given = cache(partial(parse_staged_tables, spark, given))
 
-    def warehouse() -> Warehouse:
-        return Warehouse(spark, folder, Models(landing.zone.table), hard_deletes=True)
+    def warehouse(typed: dict[str, DataFrame] | None = None) -> Warehouse:
+        return Warehouse(spark, folder, Models(landing.zone.table), hard_deletes=True, typed=typed)
 
     def build(moment: datetime, snapshot_time: datetime | None) -> None:
-        report = health_report(warehouse().build(moment.date(), run_time=snapshot_time))
+        landed = {name: landing.zone.own_rows([name]) for name in STAGED_TABLES}
+        typed_landed = parse_staged_tables(spark, {name: rows for name, rows in landed.items() if rows.inputFiles()})
+        typed = {name: union_all([typed_landed[name], rows]) for name, rows in typed_given().items()}
+        report = health_report(warehouse(typed).build(moment.date(), run_time=snapshot_time))
         run_log.append(report.select(F.lit(run_log.write_count() + 1).alias("run_no"), "*"), time_label(snapshot_time))
 
     if not run_log.exists():

@@ -65,6 +65,8 @@ class Unique:
 
 RowTest = NotNull | AcceptedValues | Between
 DataTest = RowTest | Unique
+# Named values of a row, each to be added up over all rows.
+Totals = Mapping[str, Column]
 
 MART_TESTS: Mapping[str, Sequence[DataTest]] = {
     "dim_customer_360": (
@@ -80,37 +82,50 @@ MART_TESTS: Mapping[str, Sequence[DataTest]] = {
 }
 
 
-def run_data_tests(models: Mapping[str, DataFrame], tests: Mapping[str, Sequence[DataTest]] = MART_TESTS) -> DataFrame:
+def run_data_tests(
+    models: Mapping[str, DataFrame],
+    tests: Mapping[str, Sequence[DataTest]] = MART_TESTS,
+    totals: Mapping[str, Totals] | None = None,
+) -> DataFrame:
     """One row per test with its number of ``failures`` and its ``status``.
 
     Failures are results and never stop the run. A test that cannot be evaluated, say because its column
-    does not exist, gets the status ``error``.
+    does not exist, gets the status ``error``. A model's ``totals`` are added up in the pass that tests it,
+    and come as further columns of that pass's rows.
     """
-    per_model = {name: _model_results(models[name], declared) for name, declared in tests.items() if declared}
+    per_model = {
+        name: _model_results(models[name], declared, (totals or {}).get(name, {}))
+        for name, declared in tests.items()
+        if declared
+    }
     results = stack(per_model, "model")
     failures = F.col("failures")
     return results.withColumn("status", first_label([("pass", failures == 0), ("fail", failures > 0)], "error"))
 
 
-def _model_results(model: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+def _model_results(model: DataFrame, tests: Sequence[DataTest], totals: Totals) -> DataFrame:
     runnable = [test for test in tests if _is_runnable(model, test)]
     row_tests = [test for test in runnable if not isinstance(test, Unique)]
     first_unique, *other_uniques = [test for test in runnable if isinstance(test, Unique)] or [None]
     errors = [_result(test, F.lit(None)) for test in tests if test not in runnable]
-    passes = [_one_pass(model, row_tests, first_unique, errors)]
-    return union_all(passes + [_one_pass(model, [], unique, []) for unique in other_uniques])
+    passes = [_one_pass(model, row_tests, first_unique, errors, totals)]
+    return union_all(passes + [_one_pass(model, [], unique, [], {}) for unique in other_uniques])
 
 
-def _one_pass(model: DataFrame, row_tests: Sequence[RowTest], unique: Unique | None, known: list[Column]) -> DataFrame:
+def _one_pass(
+    model: DataFrame, row_tests: Sequence[RowTest], unique: Unique | None, known: list[Column], totals: Totals
+) -> DataFrame:
     """The row tests are counted inside the grouping that the uniqueness test needs anyway."""
     groups = model.groupBy(*([unique.column] if unique else [])).agg(
         F.count("*").alias("_rows"),
         *(F.count_if(test.violated()).alias(f"_failures_{index}") for index, test in enumerate(row_tests)),
+        *(F.sum(value).alias(f"_total_{name}") for name, value in totals.items()),
     )
     results = [_result(test, or_zero(F.sum(f"_failures_{index}"))) for index, test in enumerate(row_tests)]
     if unique:
         results.append(_result(unique, F.count_if(F.col(unique.column).isNotNull() & (F.col("_rows") > 1))))
-    return groups.agg(F.array(*results, *known).alias("results")).select(F.inline("results"))
+    sums = (F.sum(f"_total_{name}").alias(name) for name in totals)
+    return groups.agg(F.array(*results, *known).alias("results"), *sums).select(F.inline("results"), *totals)
 
 
 def _result(test: DataTest, failures: Column) -> Column:

@@ -92,6 +92,10 @@ class RawZone:
         landed = self._log.read(tables)
         return union_all([landed, stack(earlier, "raw_table")]) if earlier else landed
 
+    def own_rows(self, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+        """Like :meth:`rows`, without the inherited ones."""
+        return self._log.read(tables)
+
     def table(self, name: str) -> DataFrame:
         return self.rows([name]).drop("raw_table")
 

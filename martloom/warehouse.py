@@ -1,5 +1,6 @@
 """The warehouse: six staging views over the raw tables, four stored marts and the customer snapshot."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -8,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.concurrency import results_of
-from martloom.folders import ScratchTable
-from martloom.functions.arithmetic import money
-from martloom.models import ads
+from martloom.feeds import typed_schema
+from martloom.folders import ScratchTable, materialize
+from martloom.functions.arithmetic import money, or_zero
+from martloom.models import ads, staging
 from martloom.models.graph import STAGING_VIEWS, Models
 from martloom.models.history import Snapshot
 from martloom.models.incremental import AppendedAdFact
 from martloom.operators.joins import stack, union_all
-from martloom.quality.data_tests import run_data_tests
+from martloom.quality.data_tests import MART_TESTS, Totals, run_data_tests
 from martloom.sinks.raw_zone import RAW_TABLES
-from martloom.sinks.tables import Table, rebuild
+from martloom.sinks.tables import Table, no_rows, rebuild
 
 MATERIALIZATIONS = {
     **dict.fromkeys(STAGING_VIEWS, "view"),
@@ -27,15 +29,35 @@ MATERIALIZATIONS = {
     "fct_campaign_roi": "table",
     "snap_crm_customers": "snapshot",
 }
+# The raw tables behind the staging views. A build needs their payloads, and so does its report.
+STAGED_TABLES = tuple(view.replace("stg_", "raw_") for view in STAGING_VIEWS)
+
+
+def parse_staged_tables(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The typed rows of the ``STAGED_TABLES``, stored for all their readers. A table that ``raw`` lacks is empty."""
+    typed = {name: staging.typed_rows(raw[name], name) for name in STAGED_TABLES if name in raw}
+    empty = {name: no_rows(spark, typed_schema(name)) for name in STAGED_TABLES if name not in raw}
+    return results_of(spark, {name: partial(materialize, rows) for name, rows in typed.items()}) | empty
 
 
 class Warehouse:
     """The models over one set of raw tables, with the stored ones in ``folder`` under their names.
 
     With ``hard_deletes``, the snapshot closes the versions of customers who are deleted or no longer there.
+    ``typed`` holds the parsed rows of some raw tables, which the models then read in place of the payloads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, models: Models, hard_deletes: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        models: Models,
+        hard_deletes: bool = False,
+        typed: Mapping[str, DataFrame] | None = None,
+    ):
+        self._raw = models.raw
+        for name, rows in (typed or {}).items():
+            models = models.with_table(name, rows)
         self._spark, self._folder, self._models, self._hard_deletes = spark, folder, models, hard_deletes
 
     def read(self, model: str) -> DataFrame:
@@ -51,7 +73,7 @@ class Warehouse:
 
     def create_views(self) -> dict[str, DataFrame]:
         """Expose every raw table and every model of a built warehouse to SQL in the session, under its name."""
-        views = {name: self._models.raw(name) for name in RAW_TABLES}
+        views = {name: self._raw(name) for name in RAW_TABLES}
         views |= {model: self.read(model) for model in MATERIALIZATIONS}
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
@@ -101,28 +123,40 @@ class Warehouse:
 
 def build_report(relations: dict[str, DataFrame]) -> DataFrame:
     """One row per model: how it is kept, its rows as counted from the relation itself, and its failed tests."""
-    figures = {model: [F.lit(kind).alias("materialization")] for model, kind in MATERIALIZATIONS.items()}
-    return _report(relations, figures).selectExpr("relation AS model", "materialization", "row_count", "failed_tests")
+    kinds = F.map_from_arrays(F.lit(list(MATERIALIZATIONS)), F.lit(list(MATERIALIZATIONS.values())))
+    report = _report({model: relations[model] for model in MATERIALIZATIONS}, {}).withColumnRenamed("relation", "model")
+    return report.select("model", kinds[F.col("model")].alias("materialization"), "row_count", "failed_tests")
 
 
 def health_report(relations: dict[str, DataFrame]) -> DataFrame:
     """One row per raw table and model: its rows, its failed tests and, for some, a figure to compare between runs."""
     figures = {
-        "dim_customer_360": [
-            money(F.sum("lifetime_revenue")).alias("amount"),
-            F.count_if(F.col("engagement_status") == "active").alias("active_customers"),
-        ],
-        "fct_ad_performance_daily": [money(F.sum("cost")).alias("amount")],
-        "fct_campaign_roi": [money(F.sum("total_spend")).alias("amount")],
-        "snap_crm_customers": [F.count_if(F.isnull("closed_by")).alias("open_versions")],
+        "dim_customer_360": {
+            "amount": F.col("lifetime_revenue"),
+            "active_customers": (F.col("engagement_status") == "active").cast("int"),
+        },
+        "fct_ad_performance_daily": {"amount": F.col("cost")},
+        "fct_campaign_roi": {"amount": F.col("total_spend")},
+        "snap_crm_customers": {"open_versions": F.isnull("closed_by").cast("int")},
     }
-    return _report(relations, {name: figures.get(name, []) for name in relations})
+    return _report(relations, figures).withColumn("amount", F.when(F.isnotnull("amount"), money("amount")))
+
+
+def _report(relations: dict[str, DataFrame], figures: dict[str, Totals]) -> DataFrame:
+    """Reads each relation once: a tested one in the pass of its tests, and all others in one shared aggregation."""
+    totals = {name: {"row_count": F.lit(1), **figures.get(name, {})} for name in relations}
+    tested = run_data_tests(relations, totals=totals).withColumnRenamed("model", "relation")
+    untested = [name for name in relations if not MART_TESTS.get(name)]
+    values = {name: relations[name].withColumns(totals[name]).select(*totals[name]) for name in untested}
+    values = stack(values, "relation")
+    summed = values.groupBy("relation").agg(*(F.sum(name).alias(name) for name in values.columns[1:]))
+    # An empty relation forms no group, but is reported all the same.
+    listed = values.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(untested)).alias("relation"))
 
+    def reported(figure: str) -> Column:
+        applies = F.col("relation").isin([name for name, own in totals.items() if figure in own])
+        return F.when(applies, or_zero(F.max(figure))).alias(figure)
 
-def _report(relations: dict[str, DataFrame], figures: dict[str, list[Column]]) -> DataFrame:
-    measured = {name: relations[name].agg(F.count("*").alias("row_count"), *own) for name, own in figures.items()}
-    measured = stack(measured, "relation")
-    row_count, *others = (F.max(name).alias(name) for name in measured.columns[1:])
+    row_count, *others = map(reported, dict.fromkeys(figure for own in totals.values() for figure in own))
     failed_tests = F.count_if(F.col("status") != "pass").alias("failed_tests")
-    test_results = run_data_tests(relations).withColumnRenamed("model", "relation")
-    return union_all([measured, test_results]).groupBy("relation").agg(row_count, failed_tests, *others)
+    return union_all([listed, summed, tested]).groupBy("relation").agg(row_count, failed_tests, *others)

@@ -1,17 +1,19 @@
 """The end-to-end jobs, and running them from the command line."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from martloom.cli import build_parser, main
 from martloom.feeds import CHANGE_TOPICS, METRIC_TOPICS, MODELLED_CHANGE_TABLES
+from martloom.models import staging
 from martloom.models.graph import STAGING_VIEWS
 from martloom.plans import extraction, sql, warehouse
 from martloom.sinks.raw_zone import RAW_TABLES, RawZone
 from martloom.sinks.topics import Topic
+from martloom.warehouse import MATERIALIZATIONS, health_report
 from tests.sample_calendar import SAMPLE_CALENDAR
 from tests.support import assert_same_rows, at, database, message, raw_rows, rows, stated, stored_rows, write_tables
 
@@ -90,6 +92,42 @@ def test_a_refresh_lands_the_backlog_closes_deleted_customers_and_can_be_repeate
     assert rows(answer) == [(BACKLOG_LOAD_TIME, 1)]
 
 
+def test_a_refresh_parses_each_staged_file_once_and_counts_odd_rows(spark, tmp_path, monkeypatch):
+    # The damaged payloads are made up for the test.
+    odd = [None, "", "{", "[]", {}]
+    orders = raw_rows("raw_ecom_orders", {"order_id": 1}, {"order_id": 1}, *odd) * 2
+    backlog = [message("raw_ecom_orders", offset, {"order_id": offset - 10}) for offset in (11, 12, 12)]
+    traffic = raw_rows("raw_ga_sessions", *odd)
+    data_dir = write_tables(tmp_path / "in", raw_ecom_orders=orders, raw_ga_sessions=traffic, topic_messages=backlog)
+    read_payload, parses = staging.read_payload, Counter()
+
+    def counted_read(raw, *arguments, **options):
+        parses.update(file for file in raw.inputFiles() if "raw_crm_campaign_responses" not in file)
+        return read_payload(raw, *arguments, **options)
+
+    monkeypatch.setattr(staging, "read_payload", counted_read)
+    assert set(rows(warehouse.warehouse_refresh(spark, data_dir))) >= {
+        (1, "raw_ecom_orders", 14, 0, None, None, None),
+        (2, "raw_ecom_orders", 16, 0, None, None, None),
+        (1, "stg_ecom_orders", 2, 0, None, None, None),
+        (2, "stg_ecom_orders", 3, 0, None, None, None),
+        (2, "stg_ga_sessions", 5, 0, None, None, None),
+        (2, "fct_marketing_attribution", 1, 1, None, None, None),
+        (2, "dim_customer_360", 0, 0, 0, 0, None),
+        (2, "snap_crm_customers", 0, 0, None, None, 0),
+    }
+    assert spark.table("raw_ecom_orders").where("record_value = '{'").count() == 2
+    assert list(parses.values()) == [1] * (len(STAGING_VIEWS) + 1)
+
+
+def test_the_report_scans_each_mart_once(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    warehouse.warehouse_build(spark, write_tables(tmp_path))
+    report = health_report({name: spark.table(name) for name in (*RAW_TABLES, *MATERIALIZATIONS)})
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"/{mart}/write=") for mart in MARTS] == [1] * len(MARTS)
+
+
 def test_both_kinds_of_source_reach_every_mart_once(spark, sample_dir, tmp_path):
     payloads = defaultdict(list)
     for topic, _, image in rows(stated("change_images", sample_dir), "kafka_topic", "log_position", "image"):
