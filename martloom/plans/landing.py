@@ -90,10 +90,12 @@ def raw_landing_resume(
     existing = read_tables(spark, data_dir, MODELLED_TABLES)
     backlog = InputTable(spark, data_dir, "topic_messages")
     landing = Landing(spark, folder, existing)
-    before = landing.read()
+    before = landing.zone.own_rows()
     if restart_after:
         landing.catch_up(backlog, batch_rows or backlog.read().count() // (2 * restart_after) + 1, restart_after)
-    return offsets.landing_balance(before, landing.catch_up(backlog, batch_rows), backlog.read(), landing.landed)
+    landing.catch_up(backlog, batch_rows)
+    after = landing.zone.own_rows()
+    return offsets.landing_balance(stack(existing, "raw_table"), before, after, backlog.read(), landing.landed)
 
 
 def landing_dead_letters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -70,26 +70,44 @@ def _present_runs(raw_rows: DataFrame) -> DataFrame:
     return words.selectExpr(*_LOG, f"inline({runs})")
 
 
-def landing_balance(before: DataFrame, after: DataFrame, messages: DataFrame, appended: Mapping[str, int]) -> DataFrame:
+def landing_balance(
+    given: DataFrame, before: DataFrame, after: DataFrame, messages: DataFrame, appended: Mapping[str, int]
+) -> DataFrame:
     """Account for a landing run, per raw table.
 
-    ``before`` and ``after`` are the raw rows around the run and ``appended`` is what the sink says it wrote.
+    ``before`` and ``after`` are the sink's own rows around the run and ``appended`` is what it says it wrote.
     All three are counted separately, so that a loss or a double would show as a sum that does not add up.
+    The ``given`` rows were landed elsewhere and stay as they are, so one count of them serves both sides.
     """
-    listed = messages.withColumn("raw_table", target_table()).dropna(subset="raw_table")
-    near_the_messages = before.where(reach_of(listed, "raw_table").condition)
-    sightings = stack({"before": near_the_messages.select(*_PLACE), "offered": route(messages).select(*_PLACE)}, "seen")
+    stored = stack({"given": given, "before": before, "after": after}, "part")
+    was_there, is_there = F.col("part") != "after", F.col("part") != "before"
+    partitions = stored.groupBy(*_LOG).agg(
+        F.count_if(was_there).alias("rows_before"),
+        F.count_if(is_there).alias("rows_after"),
+        F.max(F.when(was_there, F.col("kafka_offset"))).alias("landed_through"),
+    )
+    partitions = materialize(partitions)
+    # A message beyond its partition's highest offset cannot have been there, so its value need not be checked.
+    offered = materialize(route(_not_beyond(messages, partitions)).select(*_PLACE))
+    near_the_messages = union_all([given, before]).where(reach_of(offered, "raw_table").condition)
+    sightings = stack({"before": near_the_messages.select(*_PLACE), "offered": offered}, "seen")
     redelivered = (F.some(F.col("seen") == "before") & F.some(F.col("seen") == "offered")).cast("int")
     per_message = sightings.groupBy(*_PLACE).agg(redelivered.alias("already_landed"))
     reported = [F.struct(F.lit(name), F.lit(appended.get(name, 0)).cast("bigint")) for name in RAW_TABLES]
     counts = union_all(
         [
-            before.select("raw_table", F.lit(1).alias("rows_before")),
+            partitions,
             per_message,
             before.sparkSession.range(1).select(F.inline(F.array(*reported)).alias("raw_table", "rows_appended")),
-            after.select("raw_table", F.lit(1).alias("rows_after")),
         ]
     )
     figures = ("rows_before", "already_landed", "rows_appended", "rows_after")
     totals = counts.groupBy("raw_table").agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
     return totals.where(F.col("raw_table").isin(*RAW_TABLES))
+
+
+def _not_beyond(messages: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The messages up to the ``landed_through`` of their partition. One row per partition is broadcast."""
+    ends = partitions.select("raw_table", F.col("kafka_partition").alias("landed_partition"), "landed_through")
+    same_partition = (target_table() == F.col("raw_table")) & F.expr("kafka_partition <=> landed_partition")
+    return messages.join(F.broadcast(ends), same_partition & F.expr("kafka_offset <= landed_through"), "left_semi")

@@ -8,8 +8,9 @@ import pytest
 from martloom.functions.times import utc_now
 from martloom.plans import landing, streams
 from martloom.plans.staging import stg_ecom_orders, stg_fb_ads
+from martloom.quality import offsets
 from martloom.quality.offsets import offset_gaps
-from martloom.sinks.raw_zone import RAW_TABLES, RawZone
+from martloom.sinks.raw_zone import RAW_TABLES, RawZone, route
 from martloom.sources.tables import InputTable, stream_table
 from martloom.streaming.landing import Landing
 from tests.support import (
@@ -17,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    final_plan,
     frame,
     message,
     raw_rows,
@@ -155,6 +157,36 @@ def test_resuming_fills_holes_skips_what_is_there_and_leaves_the_given_files(spa
     assert data_files(tmp_path / "in") == given
 
 
+def test_the_balance_looks_only_where_a_message_can_have_landed_before(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    backlog = [message(ORDERS, offset, {}) for offset in range(2, 9)] + [message("raw_crm_contacts", 0, {})]
+    backlog.append(message(ORDERS, 1, {}) | {"kafka_partition": 1})
+    data_dir = write_tables(tmp_path, raw_ecom_orders=raw_rows(ORDERS, {}, {}, {}, {}), topic_messages=backlog)
+    checked = []
+
+    def noting_route(messages):
+        checked.extend(rows(messages, "kafka_offset"))
+        return route(messages)
+
+    monkeypatch.setattr(offsets, "route", noting_route)
+    balance = landing.raw_landing_resume(spark, data_dir)
+    assert (ORDERS, 4, 2, 6, 10) in rows(balance)
+    assert checked == [(2,), (3,)]
+    (scan,) = (line for line in final_plan(balance).splitlines() if f"{ORDERS}.parquet" in line)
+    assert "GreaterThanOrEqual(kafka_offset,2)" in scan
+
+
+def test_the_balance_takes_repeated_damaged_and_unplaced_messages(spark, tmp_path):
+    no_partition, no_offset = {"kafka_partition": None}, {"kafka_offset": None}
+    held = raw_rows(ORDERS, None, {}, {}, {}, first_offset=3)
+    held += [held[0] | no_partition, held[0] | no_offset]
+    backlog = [*MESSAGES, message(ORDERS, 3, {}) | no_partition, message(ORDERS, 3, {}) | no_offset]
+    data_dir = write_tables(tmp_path, raw_ecom_orders=held * 2, topic_messages=backlog * 2)
+    balance = rows(landing.raw_landing_resume(spark, data_dir))
+    # A message without an offset cannot be recognised, so it lands in both halves of the run.
+    assert [row for row in balance if any(row[1:])] == [("raw_crm_contacts", 0, 0, 1, 1), (ORDERS, 12, 2, 3, 15)]
+
+
 def test_compaction_keeps_the_first_copy_of_each_offset(spark, tmp_path):
     copies = raw_rows(ORDERS, None, None, loaded_at="2024-02-01") + raw_rows(ORDERS, None) * 2
     data_dir = write_tables(tmp_path / "in", raw_ecom_orders=copies, raw_fb_ads=raw_rows("raw_fb_ads", {}) * 2)
