products_bought_together: keep small baskets out of the joins for large ones

Symptom: Pairing products shuffled almost four times the size of the input.
Evidence: On 0.03 GB it wrote 119 MB of shuffle and read 111 MB in 17 exchanges; every basket went through the size lookups, the tile self-join and the membership probe that only large baskets need.
Fix: Baskets are sized once and split by size. Small ones are gathered once and paired in place, only large ones are tiled and probed, and product counts are joined to the final pairs. No broadcast is forced.
Effect: at 1 GB of input CPU 487 -> 490 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 1834 -> 1570 s, shuffle 10.28 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.87 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 544 -> 397 s, shuffle 1.28 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -11,7 +11,7 @@ from martloom.functions.arithmetic import money, money_sum, ratio
 from martloom.functions.labels import value_tier
 from martloom.functions.text import email_key
 from martloom.functions.times import instant, month_of
-from martloom.operators.cooccurrence import frequent_pairs
+from martloom.operators.cooccurrence import basket_sizes, frequent_pairs
 from martloom.operators.joins import lookup
 from martloom.operators.latest import latest_per_key
 from martloom.operators.ordered import group_sum, in_order, running_sum
@@ -97,7 +97,8 @@ def product_pairs(purchases: DataFrame, items: DataFrame, least_baskets: int) ->
     """Products that share at least ``least_baskets`` purchases, and how much more often than by chance."""
     lines = items.select("order_id", "product_id").dropna()
     members = materialize(lookup(lines, purchases, ["order_id"], "left_semi").distinct().toDF("basket", "item"))
-    all_baskets = members.select("basket").distinct().count()
+    sizes = materialize(basket_sizes(members))
+    all_baskets = sizes.count()
     lift = F.col("baskets_both") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    pairs = frequent_pairs(members, least_baskets).withColumn("lift", lift)
+    pairs = frequent_pairs(members, least_baskets, sizes=sizes).withColumn("lift", lift)
     return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})

@@ -18,55 +18,81 @@ from martloom.operators.latest import top_per_key
 TILE_ITEMS = 128
 
 
-def frequent_pairs(members: DataFrame, least_shared: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def basket_sizes(members: DataFrame) -> DataFrame:
+    """Each basket with the number of its items as ``size``."""
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def frequent_pairs(
+    members: DataFrame, least_shared: int, tile_items: int = TILE_ITEMS, sizes: DataFrame | None = None
+) -> DataFrame:
     """Every pair ``item_a < item_b`` that shares at least ``least_shared`` baskets.
 
-    ``members`` holds distinct, non-null ``(basket, item)`` rows and is read several times. The result also
-    has ``baskets_both``, and the number of baskets of each item in ``baskets_a`` and ``baskets_b``.
+    ``members`` holds distinct, non-null ``(basket, item)`` rows and is read several times. A caller who already
+    has their :func:`basket_sizes` can pass these as ``sizes``. The result also has ``baskets_both``, and the
+    number of baskets of each item in ``baskets_a`` and ``baskets_b``.
     """
     if least_shared < 1:
         raise ValueError("least_shared must be at least 1.")
-    common = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least_shared)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
-    largest = top_per_key(lookup(members, sizes, ["basket"], "inner"), ["item"], ["size", "basket"], least_shared - 1)
-    sat_out = largest.groupBy("item").agg(F.collect_list("basket").alias("sat_out"))
-    items = common.join(sat_out, "item", "left").withColumn("sat_out", F.coalesce("sat_out", F.array()))
-    items = materialize_as_table(items)
-
-    playing = lookup(members, items, ["item"], "inner").where(~F.array_contains("sat_out", F.col("basket")))
-    pairs = _count_pairs(lookup(playing, sizes, ["basket"]), tile_items)
+    sizes = basket_sizes(members) if sizes is None else sizes
+    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    # Stored, the lookup tables are planned with their true size, and a small one spares the other side its shuffle.
+    common = materialize_as_table(counts.where(F.col("baskets") >= least_shared))
+    large = materialize_as_table(sizes.where(F.col("size") > tile_items))
+    in_small = lookup(lookup(members, large, ["basket"], "left_anti"), common, ["item"], "left_semi")
+    in_large = materialize_as_table(lookup(lookup(members, large, ["basket"], "inner"), common, ["item"], "left_semi"))
+    largest = top_per_key(in_large, ["item"], ["size", "basket"], least_shared - 1)
+    sat_out = materialize_as_table(largest.groupBy("item").agg(F.collect_list("basket").alias("sat_out")))
+
+    playing = _with_sat_out(in_large, sat_out).where(~F.array_contains("sat_out", F.col("basket")))
+    pairs = _count_pairs(in_small, playing, tile_items)
     for side in "ab":
-        pairs = lookup(pairs, items.toDF(*(f"{name}_{side}" for name in items.columns)), [f"item_{side}"])
+        pairs = _with_sat_out(pairs, sat_out, f"_{side}")
     hopeful = pairs.where(F.col("counted") + F.size(F.array_union("sat_out_a", "sat_out_b")) >= least_shared)
-    return _add_sat_out_baskets(hopeful, members).where(F.col("baskets_both") >= least_shared)
+    totals = _add_sat_out_baskets(materialize_as_table(hopeful), in_large)
+    frequent = totals.where(F.col("baskets_both") >= least_shared)
+    for side in "ab":
+        frequent = lookup(frequent, common.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
+    return frequent.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
 
 
-def _count_pairs(playing: DataFrame, tile_items: int) -> DataFrame:
-    """Count the pairs that meet in a basket. The tiles of a large basket are paired in different tasks."""
-    tile_count = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
-    tiles = playing.groupBy("basket", F.pmod(F.xxhash64("item"), tile_count).alias("tile")).agg(
-        F.collect_list("item").alias("items")
-    )
+def _with_sat_out(rows: DataFrame, sat_out: DataFrame, suffix: str = "") -> DataFrame:
+    """Add ``sat_out``, the baskets that the ``item`` of a row sits out. Both names end in ``suffix``."""
+    item, baskets = f"item{suffix}", f"sat_out{suffix}"
+    return lookup(rows, sat_out.toDF(item, baskets), [item]).withColumn(baskets, F.coalesce(baskets, F.array()))
+
+
+def _count_pairs(in_small: DataFrame, in_large: DataFrame, tile_items: int) -> DataFrame:
+    """Count the pairs that meet in a basket.
+
+    A small basket is paired in the task that gathers it. The tiles of a large one are paired in different tasks.
+    """
+    items = F.collect_list("item").alias("items")
+    whole = in_small.groupBy("basket").agg(items).selectExpr("items", "items AS other_items", "true AS same_tile")
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_items))
+    tiles = in_large.groupBy("basket", tile.alias("tile")).agg(items)
     own = tiles.select("basket", "tile", "items", F.explode(F.sequence(F.lit(0).cast("long"), "tile")).alias("other"))
     others = tiles.select("basket", F.col("tile").alias("other"), F.col("items").alias("other_items"))
+    tiled = own.join(others.hint("merge"), ["basket", "other"])
     return (
-        own.join(others.hint("merge"), ["basket", "other"])
-        .select("tile", "other", "other_items", F.explode("items").alias("one"))
-        .select("tile", "other", "one", F.explode("other_items").alias("two"))
-        .where("tile <> other OR one < two")
+        whole.unionByName(tiled.selectExpr("items", "other_items", "tile = other AS same_tile"))
+        .select("same_tile", "other_items", F.explode("items").alias("one"))
+        .select("same_tile", "one", F.explode("other_items").alias("two"))
+        .where("NOT same_tile OR one < two")
         .groupBy(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
         .agg(F.count("*").alias("counted"))
     )
 
 
 def _add_sat_out_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """A basket that one item of a pair sat out is shared if the other item is in it."""
+    """A basket that one item of a pair sat out is shared if the other item is in it. ``pairs`` is read twice."""
     probes = F.expr(
         "concat(transform(sat_out_a, basket -> named_struct('basket', basket, 'item', item_b)), "
         "transform(array_except(sat_out_b, sat_out_a), basket -> named_struct('basket', basket, 'item', item_a)))"
     )
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b", "counted"]
+    pair = ["item_a", "item_b", "counted"]
     found = members.withColumn("found", F.lit(1))
-    probed = lookup(pairs.select(*pair, F.inline_outer(probes)), found, ["basket", "item"])
+    probed = lookup(pairs.select(*pair, F.inline(probes)), found, ["basket", "item"])
     totals = probed.groupBy(*pair).agg((F.col("counted") + F.count("found")).alias("baskets_both"))
-    return totals.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
+    fully_counted = pairs.where(F.size(probes) == 0).select(*pair, F.col("counted").alias("baskets_both"))
+    return totals.unionByName(fully_counted).drop("counted")

@@ -132,3 +132,16 @@ def test_each_verdict_of_the_order_reconciliation(spark, tmp_path):
         ("3", 1, 1, 10, None, "incomplete"),
         ("4", 0, 0, None, None, "no_items"),
     ]
+
+
+def test_baskets_count_a_product_once_and_leave_out_lines_without_keys(spark, tmp_path):
+    small = [(order, product) for order in (0, 1, None, 9) for product in ("a", "a", "b", None)]
+    large = [(2, product) for product in ("a", "b", *map(str, range(200)))]
+    lines = [
+        {"order_item_id": number, "order_id": order, "product_id": product}
+        for number, (order, product) in enumerate([*small, *large, (3, "a"), (4, None)])
+    ]
+    # The damaged payloads are made up for the test.
+    items = raw_rows("raw_ecom_order_items", *lines, None, "", "{") * 2
+    data_dir = write_tables(tmp_path, raw_ecom_orders=orders(*[(None, "01-05", 10)] * 6), raw_ecom_order_items=items)
+    assert rows(customer_analytics.products_bought_together(spark, data_dir)) == [("a", "b", 3, 4, 3, 1.0)]

@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs in which one key holds most rows."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martloom.operators import ordered
+from martloom.folders import materialize_as_table
+from martloom.operators import cooccurrence, ordered
 from martloom.operators.components import smallest_members
 from martloom.operators.cooccurrence import frequent_pairs
 from martloom.operators.joins import having_keys, in_lanes, lookup
@@ -124,6 +126,23 @@ def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     assert rows(pairs.groupBy(F.expr("item_b - item_a"), "baskets_both").count()) == [(1, 3, 30_000)]
 
 
+def test_small_baskets_are_shuffled_only_to_be_counted_and_gathered(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    members = spark.range(20_000).selectExpr("id DIV 2 AS basket", "id % 10 AS item")
+    plans = []
+
+    def noting_the_plan(step):
+        plans.append(final_plan(step))
+        return materialize_as_table(step)
+
+    monkeypatch.setattr(cooccurrence, "materialize_as_table", noting_the_plan)
+    pairs = noting_the_plan(frequent_pairs(members, 3))
+    assert rows(pairs) == [(item, item + 1, 2000, 2000, 2000) for item in range(0, 10, 2)]
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", "".join(plans))
+    # Items are counted and their large baskets ranked, baskets are sized and gathered, and pairs are counted.
+    assert Counter(shuffled_by) == {"item": 2, "basket": 2, "_groupingexpression": 1}
+
+
 STEPS = "state string, next_state string, steps bigint, wins bigint"
 
 
