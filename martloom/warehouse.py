@@ -143,15 +143,20 @@ def health_report(relations: dict[str, DataFrame]) -> DataFrame:
 
 
 def _report(relations: dict[str, DataFrame], figures: dict[str, Totals]) -> DataFrame:
-    """Reads each relation once: a tested one in the pass of its tests, and all others in one shared aggregation."""
+    """Reads each relation once: a tested one in the pass of its tests, and plain counts in one aggregation."""
     totals = {name: {"row_count": F.lit(1), **figures.get(name, {})} for name in relations}
     tested = run_data_tests(relations, totals=totals).withColumnRenamed("model", "relation")
     untested = [name for name in relations if not MART_TESTS.get(name)]
-    values = {name: relations[name].withColumns(totals[name]).select(*totals[name]) for name in untested}
-    values = stack(values, "relation")
-    summed = values.groupBy("relation").agg(*(F.sum(name).alias(name) for name in values.columns[1:]))
+    plain = stack({name: relations[name].select() for name in untested if name not in figures}, "relation")
+    counted = plain.groupBy("relation").agg(F.count("*").alias("row_count"))
+    # In the shared stage, the snapshot's versions would be sorted in fewer and larger tasks.
+    summed = (
+        relations[name].agg(F.lit(name).alias("relation"), *(F.sum(own[figure]).alias(figure) for figure in own))
+        for name, own in totals.items()
+        if name in untested and name in figures
+    )
     # An empty relation forms no group, but is reported all the same.
-    listed = values.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(untested)).alias("relation"))
+    listed = plain.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(untested)).alias("relation"))
 
     def reported(figure: str) -> Column:
         applies = F.col("relation").isin([name for name, own in totals.items() if figure in own])
@@ -159,4 +164,4 @@ def _report(relations: dict[str, DataFrame], figures: dict[str, Totals]) -> Data
 
     row_count, *others = map(reported, dict.fromkeys(figure for own in totals.values() for figure in own))
     failed_tests = F.count_if(F.col("status") != "pass").alias("failed_tests")
-    return union_all([listed, summed, tested]).groupBy("relation").agg(row_count, failed_tests, *others)
+    return union_all([listed, counted, *summed, tested]).groupBy("relation").agg(row_count, failed_tests, *others)
